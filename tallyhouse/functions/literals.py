@@ -1,0 +1,25 @@
+"""Constants that become part of a plan."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def array_as_json(array: Column) -> Column:
+    """Render an array of bounded size for ``array_literal``."""
+    return F.to_json(array, _FULL_PRECISION)
+
+
+def array_literal(json_text: str, element_type: str) -> Column:
+    """A constant array as a single expression, where ``lit`` would build one per element."""
+    return F.from_json(F.lit(json_text), f"array<{element_type}>", _FULL_PRECISION)
+
+
+def clock_time(moment: datetime) -> Column:
+    """A naive ``datetime`` as TIMESTAMP_NTZ, untouched by any time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
