@@ -12,12 +12,13 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def definition_files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement over views named like the input tables."""
-    path = next(Path(__file__).parent.rglob(f"{name}.sql"), None)
-    if path is None:
-        raise LookupError(f"there is no SQL definition named {name}")
-    text = path.read_text(encoding="utf-8")
+    text = definition_files()[name].read_text(encoding="utf-8")
     uses = _USES.search(text)
     if uses is None:
         return text

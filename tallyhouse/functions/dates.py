@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def iso_weekday(day: Column | str) -> Column:
-    """1 for Monday to 7 for Sunday."""
-    return F.weekday(day) + 1
+def clock_time(moment: datetime) -> Column:
+    """A naive ``datetime`` as TIMESTAMP_NTZ, untouched by any time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def increment_label(moment: Column) -> Column:
@@ -28,6 +28,7 @@ def increment_label(moment: Column) -> Column:
 
     ``date_format`` would pass through the session's time zone and shift an hour that it skips.
     """
-    parts = [part(moment) for part in (F.year, F.month, F.day, F.hour, F.minute)]
-    stamp = F.when(F.isnotnull(moment), F.format_string("%04d%02d%02d_%02d%02d", *parts))
+    day = F.year(moment) * 10_000 + F.month(moment) * 100 + F.day(moment)
+    time = F.hour(moment) * 100 + F.minute(moment)
+    stamp = F.concat(F.lpad(day, 8, "0"), F.lit("_"), F.lpad(time, 4, "0"))
     return F.concat(F.lit(INCREMENT_PREFIX), F.coalesce(stamp, F.lit("undated")))

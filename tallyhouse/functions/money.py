@@ -11,6 +11,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def summable(amount: Column) -> Column:
+    """The amount as a decimal, whose sums lose nothing when large terms cancel, in any order."""
+    return amount.cast("decimal(38,12)")
+
+
 def round_half_even(amount: Column) -> Column:
     """The nearest whole number as BIGINT; a cast alone would cut the fraction off."""
     return F.rint(amount).cast("bigint")

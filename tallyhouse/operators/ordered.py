@@ -1,29 +1,32 @@
 """Window functions over ordered groups that may be too large for one task.
 
 A sample of the rows shows whether any group is hot. If none is, a scan is a plain Spark window.
-Otherwise the hot groups are cut into blocks of consecutive rows. Each block is windowed on its own
-and then corrected from a one-row summary of each of its group's other blocks. The cuts decide how
-the work is spread, never what the result is.
+Otherwise range partitioning cuts the hot groups into blocks of consecutive rows. Each block is
+windowed on its own and then corrected from a one-row summary of each of its group's other blocks.
+The sample decides how the work is spread, never what the result is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import array_as_json, array_literal
+from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.sources.scratch import stage
 
-# A group up to this size is left in one task. The session setting overrides the default.
+# A group up to this size is always left in one task. The session setting overrides the default.
 BLOCK_ROWS_SETTING = "spark.tallyhouse.blockRows"
-DEFAULT_BLOCK_ROWS = 25_000
+DEFAULT_BLOCK_ROWS = 50_000
 
-# Blocks grow once there would be more than this many, which bounds the sample that is sorted in
-# one task, the cuts that become part of the plan and the summaries that are broadcast.
-MAX_BLOCKS = 4096
-SAMPLES_PER_BLOCK = 16
+# Blocks grow once there would be more than this many per shuffle partition. That bounds the hot
+# groups that are collected and the summaries that are broadcast, whatever the size of the data.
+BLOCKS_PER_PARTITION = 4
+
+SAMPLES_PER_BLOCK = 32
 
 _WindowFunction = Callable[[Column, WindowSpec], Column]
 
@@ -125,7 +128,7 @@ def nulls_last(column: str) -> list[Column | str]:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups by ``keys``, each ascending by ``order`` with nulls first, and where they are cut.
+    """Groups by ``keys``, each ascending by ``order`` with nulls first, and which of them are hot.
 
     Without keys the whole table is one group. Rows that tie in ``order`` cannot be cut apart, so
     it should end in something unique.
@@ -133,69 +136,50 @@ class Ordering:
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    # A JSON array of the positions at which blocks start. ``{}`` is the lowest position of all.
-    cuts: str = "[{}]"
-    cut_count: int = 0
+    blocks: int = 1
+    hot_hashes: Sequence[int] = ()
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        at_most: int | None = None,
-    ) -> Ordering:
-        """Find cuts by sampling ``rows``, which should be cheap to read: a table or staged.
-
-        ``at_most`` is a bound on the number of rows, if the caller knows one.
-        """
-        uncut = cls(keys, order)
-        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-        if at_most is not None and at_most <= block_rows:
-            return uncut
-
-        positions = rows.select(uncut._position().alias("position"))
-        stride = min(SAMPLES_PER_BLOCK, block_rows)
-        fraction = stride / block_rows
-        group_sizes = positions.sample(fraction, seed=1).groupBy("position.group").count()
-        sampled, largest = group_sizes.agg(F.sum("count"), F.max("count")).first()
-        thinning = max(1.0, (sampled or 0) / (stride * MAX_BLOCKS))
-        if not sampled or largest <= stride * thinning:
-            return uncut
-
-        # Every stride-th sampled position is a cut, provided its group reaches a whole block back.
-        cuts = F.expr(
-            f"filter(sample, (p, i) -> i % {stride} = 0 AND p.group = get(sample, i - {stride}).group)"
-        )
-        cuts_json, cut_count = (
-            positions.sample(fraction / thinning, seed=2)
-            .agg(F.sort_array(F.collect_list("position")).alias("sample"))
-            .select(array_as_json(cuts), F.size(cuts))
-            .first()
-        )
-        return replace(uncut, cuts=cuts_json, cut_count=cut_count) if cut_count else uncut
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Ordering:
+        """Find the hot groups by sampling ``rows``, which should be a table or staged."""
+        if not keys:
+            return cls.of_whole(rows.sparkSession, order, rows.count())
+        fraction = min(1.0, SAMPLES_PER_BLOCK / _least_block_rows(rows.sparkSession))
+        sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=1)
+        sizes = sample.groupBy("hash").agg((F.count("*") / fraction).alias("size"))
+        total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+        blocks = _block_count(rows.sparkSession, total or 0)
+        if blocks == 1 or largest <= total / blocks:
+            return cls(keys, order)
+        hot = sizes.where(F.col("size") > total / blocks).collect()
+        return cls(keys, order, blocks, [group.hash for group in hot])
+
+    @classmethod
+    def of_whole(cls, spark: SparkSession, order: Sequence[Column | str], size: int) -> Ordering:
+        """The ordering of a single group of about ``size`` rows."""
+        return cls([], order, _block_count(spark, size))
 
     def scan(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add one column per step. ``rows`` may be any frame with the key and order columns."""
-        if self.keys and not self.cut_count:
+        if self.keys and not self.hot_hashes:
             return rows.withColumns(self._windows(self.keys, steps))
-        blocks = self._with_blocks(rows)
+
+        is_hot = F.xxhash64(*self.keys).isin(list(self.hot_hashes)) if self.keys else F.lit(True)
+        # All rows of a group that is not hot get the same sort key, which keeps them together.
+        ranges = [*self.keys, *[F.when(is_hot, _column(column)) for column in self.order]]
+        blocks = rows.repartitionByRange(self.blocks, *ranges)
+        blocks = blocks.withColumn("_block", F.spark_partition_id())
         columns = self._windows([*self.keys, "_block"], steps)
-        if self.cut_count:
-            carries = F.broadcast(self._carries(blocks, steps))
-            blocks = blocks.join(carries, ["_cut_group", "_block"], "left")
+        if self.blocks > 1:
+            # Staging fixes the block numbers for both of their readers.
+            blocks = stage(blocks)
+            carries = F.broadcast(self._carries(blocks.where(is_hot), steps))
+            blocks = join_null_safe(blocks, carries, [*self.keys, "_block"], "left")
             columns = {
-                name: step.combine(columns[name], F.col(f"_carry_{name}"))
+                name: step.combine(columns[name], F.col(f"_carry.{name}"))
                 for name, step in steps.items()
             }
-        return blocks.withColumns(columns).drop("_position", "_block", "_cut_group")
-
-    def _position(self) -> Column:
-        def packed(columns: Sequence[Column | str]) -> Column:
-            return F.struct(*[_column(column).alias(f"c{n}") for n, column in enumerate(columns)])
-
-        group = packed(self.keys or [F.lit(0)])
-        return F.struct(group.alias("group"), packed(self.order).alias("place"))
+        return blocks.withColumns(columns).drop("_block", "_carry")
 
     def _windows(self, partition: Sequence[str], steps: dict[str, Step]) -> dict[str, Column]:
         return {
@@ -203,43 +187,26 @@ class Ordering:
             for name, step in steps.items()
         }
 
-    def _with_blocks(self, rows: DataFrame) -> DataFrame:
-        """Add ``_block``, the number of cuts at or before the row, and ``_cut_group``.
-
-        The binary search is unrolled into projections, which keeps it inside generated code.
-        ``_cut_group`` is the row's group if that is cut, and null otherwise.
-        """
-        rows = rows.withColumns({"_position": self._position(), "_block": F.lit(0)})
-        cuts = array_literal(self.cuts, rows.schema["_position"].dataType.simpleString())
-        rows = rows.withColumn("_cuts", F.sort_array(cuts))
-        for bit in reversed(range(max(self.cut_count, 1).bit_length())):
-            ahead = f"_block + {1 << bit}"
-            search = f"IF(get(_cuts, {ahead} - 1) <= _position, {ahead}, _block)"
-            rows = rows.withColumn("_block", F.expr(search))
-        cut_group = F.expr(
-            """CASE _position.group
-                 WHEN get(_cuts, _block).group THEN get(_cuts, _block).group
-                 WHEN get(_cuts, _block - 1).group THEN get(_cuts, _block - 1).group
-               END"""
+    def _carries(self, hot_rows: DataFrame, steps: dict[str, Step]) -> DataFrame:
+        """What each block of a hot group needs from the others: under two rows per block."""
+        position = F.struct(*self.order)
+        summaries = hot_rows.groupBy(*self.keys, "_block").agg(
+            *[step.summarize(step.value, position).alias(name) for name, step in steps.items()]
         )
-        return rows.withColumn("_cut_group", cut_group).drop("_cuts")
-
-    @staticmethod
-    def _carries(blocks: DataFrame, steps: dict[str, Step]) -> DataFrame:
-        """What each block of a cut group needs from the others: at most two rows per cut."""
-        position = F.col("_position")
-        summaries = (
-            blocks.where("_cut_group IS NOT NULL")
-            .groupBy("_cut_group", "_block")
-            .agg(*[step.summarize(step.value, position).alias(name) for name, step in steps.items()])
-        )
-        carries = {
-            f"_carry_{name}": step.across_blocks(
-                F.col(name), _window(["_cut_group"], ["_block"], step.backward)
-            )
+        carried = [
+            step.across_blocks(F.col(name), _window(self.keys, ["_block"], step.backward)).alias(name)
             for name, step in steps.items()
-        }
-        return summaries.withColumns(carries).drop(*steps)
+        ]
+        return summaries.select(*self.keys, "_block", F.struct(*carried).alias("_carry"))
+
+
+def _least_block_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
+def _block_count(spark: SparkSession, rows: float) -> int:
+    most = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, math.ceil(rows / _least_block_rows(spark))))
 
 
 def _window(partition: Sequence[str], order: Sequence[Column | str], backward: bool) -> WindowSpec:
@@ -253,9 +220,7 @@ def scan(
     return Ordering.of(rows, keys, order).scan(rows, **steps)
 
 
-def assign_ids(
-    rows: DataFrame, order: Sequence[Column | str], after: int, at_most: int | None = None
-) -> DataFrame:
-    """Add ``id``: consecutive numbers above ``after``, however the rows are split."""
-    numbered = Ordering.of(rows, [], order, at_most).scan(rows, _number=row_number())
+def assign_ids(rows: DataFrame, order: Sequence[Column | str], after: int, count: int) -> DataFrame:
+    """Add ``id`` to ``count`` rows: consecutive numbers above ``after``, however they are split."""
+    numbered = Ordering.of_whole(rows.sparkSession, order, count).scan(rows, _number=row_number())
     return numbered.withColumn("id", F.col("_number") + after).drop("_number")

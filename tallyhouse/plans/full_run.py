@@ -6,8 +6,6 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +78,7 @@ def run_once(
                     job(tx)
                     tx.set_mark(mark, [*finished, name])
             return
-        except (PySparkException, Py4JJavaError, OSError):
+        except Exception:
             if not attempts_left:
                 raise
             logger.warning("run %s: %s failed, trying again", run_id, name, exc_info=True)

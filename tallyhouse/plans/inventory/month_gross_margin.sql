@@ -18,7 +18,8 @@ WITH priced AS (
     GROUP BY 1, 2, 3, 4
 )
 SELECT shop_id, date_trunc('month', revizion_date)::DATE AS revizion_month, count(*) AS periods,
-       sum(units * price_sale_out) AS revenue, sum(units * unit_cost) AS purchase_cost,
-       sum(units * price_sale_out) - sum(units * unit_cost) AS margin
+       sum((units * price_sale_out)::VARCHAR::DECIMAL(38, 12))::DOUBLE AS revenue,
+       sum((units * unit_cost)::VARCHAR::DECIMAL(38, 12))::DOUBLE AS purchase_cost,
+       revenue - purchase_cost AS margin
 FROM periods
 GROUP BY 1, 2

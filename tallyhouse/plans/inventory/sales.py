@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.money import summable
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import following, running_sum
 from tallyhouse.plans.inventory.series import (
@@ -55,13 +56,16 @@ def gross_margin(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
         bought_so_far=running_sum("delivered"),
         spent_so_far=running_sum("spent"),
     )
+    # A mistyped count makes one period hugely positive and its neighbour as hugely negative.
+    revenue = summable(F.expr("units_gone * opening.price_sale_out"))
+    cost = summable(F.expr("units_gone * (spent_so_far / bought_so_far)"))
     return (
         periods.where("bought_so_far > 0")
         .groupBy("shop_id", month_start("opening.revizion_date").alias("revizion_month"))
         .agg(
             F.count("*").alias("periods"),
-            F.expr("sum(units_gone * opening.price_sale_out) AS revenue"),
-            F.expr("sum(units_gone * (spent_so_far / bought_so_far)) AS purchase_cost"),
+            F.sum(revenue).cast("double").alias("revenue"),
+            F.sum(cost).cast("double").alias("purchase_cost"),
         )
         .withColumn("margin", F.expr("revenue - purchase_cost"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import summable
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import join_null_safe, union_all
 from tallyhouse.operators.ordered import previous, running_sum, scan
@@ -29,9 +30,8 @@ def fifo_values(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
     where the range begins has to be looked up. The running cost is a decimal, so that nothing is
     lost in the subtraction.
     """
-    counts = usable_counts(counts)
     lots = in_series(purchases(deliveries), counts).withColumnRenamed("delivery_day", "day")
-    stocked = counts.where("stock_count > 0").selectExpr(
+    stocked = usable_counts(counts.where("stock_count > 0")).selectExpr(
         *SERIES, "revizion_date AS day", "id", "stock_count"
     )
     # Lots have no id, which sorts them ahead of the counts of the same day.
@@ -41,7 +41,7 @@ def fifo_values(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
             SERIES,
             ["day", "id", "vendor_id", "product_id"],
             units_so_far=running_sum(F.expr("coalesce(deliv_count, 0)")),
-            cost_so_far=running_sum(F.expr("CAST(deliv_count * price_sale_in AS DECIMAL(38, 12))")),
+            cost_so_far=running_sum(summable(F.expr("deliv_count * price_sale_in"))),
         ).drop("vendor_id", "product_id", "deliv_count")
     )
     ranges = ledger.where("id IS NOT NULL").selectExpr(

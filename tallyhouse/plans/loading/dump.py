@@ -14,7 +14,12 @@ from tallyhouse.sources.sequences import ensure_sequence, position_sequence
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
-REJECTED_LINES = Table("quarantine", "dump_lines", {**DUMP_LINES.columns, "reason": "string"})
+REJECTED_LINES = Table(
+    "quarantine",
+    "dump_lines",
+    {**DUMP_LINES.columns, "reason": "string"},
+    key=list(DUMP_LINES.columns),
+)
 
 
 def check_dump(lines: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def merge_dump(tx: Transaction, lines: DataFrame, table: Table) -> DataFrame:
     Returns the rows that made a difference, with ``is_new`` for those that were added.
     """
     parsed = stage(parse_dump(lines.where(F.col("target_table") == table.name), [table]))
-    tx.append(REJECTED_LINES, parsed.where("reason IS NOT NULL"))
+    tx.append(REJECTED_LINES, tx.unseen(parsed.where("reason IS NOT NULL"), REJECTED_LINES))
     changes = stage(changed_rows(latest_rows(parsed, table), tx.read(table), table.key))
     if "id" in table.key:
         ensure_sequence(tx, table)

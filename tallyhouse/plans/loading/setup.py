@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import enforce_constraints
+from tallyhouse.operators.constraints import enforce_constraints, row_fault
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.loading.dump import REJECTED_LINES, check_dump
 from tallyhouse.plans.marts.profit import PROFIT_MART
@@ -15,8 +15,8 @@ from tallyhouse.plans.marts.stock import STOCK_MART
 from tallyhouse.schemas import DUMP_LINES, MARKET_BANDS, RETAIL_TABLES, SETTINGS_LOG, Table
 from tallyhouse.sources.dump_lines import sound_rows
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.sequences import position_sequence, sequence_value
-from tallyhouse.sources.tables import FORMAT_OPTIONS, read_tables, table_path
+from tallyhouse.sources.sequences import ensure_sequence, position_sequence, sequence_value
+from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Snapshot, Transaction, scratch_warehouse
 
 BAND_SIZES = Table(
@@ -30,6 +30,10 @@ BAND_STAFFING = Table(
     key=["size_name"],
 )
 
+REJECTED_ROWS = Table(
+    "quarantine", "extract_rows", {"target_table": "string", "row_json": "string", "reason": "string"}
+)
+
 # The standard floor-area bands: name, least area, normal staff and base cost.
 STANDARD_BANDS = [
     ("Ларек", 0, 1, 15000),
@@ -41,8 +45,9 @@ STANDARD_BANDS = [
 
 
 def load_report(snapshot: Snapshot) -> DataFrame:
-    """Per retail table: the rows it holds, their nulls, its quarantined lines and its sequence."""
-    rejected = snapshot.read(REJECTED_LINES).groupBy("target_table").count()
+    """Per retail table: the rows it holds, their nulls, its quarantined rows and its sequence."""
+    quarantined = union_all([snapshot.read(REJECTED_LINES), snapshot.read(REJECTED_ROWS)])
+    rejected = quarantined.groupBy("target_table").count()
 
     def summary(table: Table) -> DataFrame:
         nulls = " + ".join(f"count_if({name} IS NULL)" for name in table.columns)
@@ -67,7 +72,8 @@ def create_tables(tx: Transaction, bands: DataFrame | None = None) -> None:
         if tx.declared(table.full_name) is None:
             tx.create(table)
     if bands is None:
-        bands = tx.spark.createDataFrame(STANDARD_BANDS, list(MARKET_BANDS.columns))
+        literals = [F.struct(*map(F.lit, band)) for band in STANDARD_BANDS]
+        bands = tx.spark.tvf.inline(F.array(*literals)).toDF(*MARKET_BANDS.columns)
     tx.replace(BAND_SIZES, bands)
     tx.replace(BAND_STAFFING, bands)
 
@@ -96,13 +102,29 @@ def load_extracts(
     file_format: str = "parquet",
     tables: Sequence[Table] = RETAIL_TABLES,
 ) -> None:
-    """Fill empty tables from ``<folder>/<table>.<format>``. One broken constraint loads nothing."""
+    """Fill empty tables from ``<folder>/<table>.<format>``, keeping the supplied ids.
+
+    A row with a null in a required column or overlong text is quarantined. A repeated key fails
+    the whole load, since nothing in an extract says which of its rows is right.
+    """
     _require_empty(tx, tables)
+    rejected = []
+    for table in tables:
+        rows = read_table(tx.spark, folder, table, file_format)
+        row = F.struct(*table.columns)
+        checked = rows.withColumn("reason", row_fault(row, table))
+        sound = checked.where("reason IS NULL")
+        tx.append(table, sound)
+        enforce_constraints(sound, table)
+        rejected.append(
+            checked.where("reason IS NOT NULL").select(
+                F.lit(table.name).alias("target_table"), F.to_json(row).alias("row_json"), "reason"
+            )
+        )
+    tx.append(REJECTED_ROWS, union_all(rejected))
     for table in tables:
-        path = table_path(folder, table, file_format)
-        rows = tx.spark.read.load(path, file_format, table.ddl, **FORMAT_OPTIONS[file_format])
-        enforce_constraints(rows, table)
-        tx.append(table, rows)
+        if "id" in table.key:
+            ensure_sequence(tx, table)
 
 
 def _require_empty(snapshot: Snapshot, tables: Sequence[Table]) -> None:
@@ -116,3 +138,12 @@ def warehouse_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.transaction() as tx:
         load_dump(tx, *read_tables(spark, data_dir, DUMP_LINES, MARKET_BANDS))
     return load_report(warehouse.snapshot())
+
+
+def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a warehouse from one Parquet extract per table and report what each table took."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    with warehouse.transaction() as tx:
+        create_tables(tx)
+        load_extracts(tx, data_dir)
+    return load_report(warehouse.snapshot())

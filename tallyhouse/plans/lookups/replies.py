@@ -13,6 +13,7 @@ from tallyhouse.functions.parsing import parse_date
 from tallyhouse.operators.ordered import group_sum, row_number, scan
 from tallyhouse.plans.marts.stock import STOCK_MART, dm_revizion, stock_mart
 from tallyhouse.schemas import DELIVERIES, REQUESTS, STOCK_COUNTS, Table
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Transaction
 
@@ -102,7 +103,7 @@ def paged_replies(
 ) -> DataFrame:
     """Every lookup's matches, by name, date and shop, as numbered JSON pages of bounded size."""
     numbered = scan(
-        match_lookups(parse_lookups(requests), mart),
+        stage(match_lookups(parse_lookups(requests), mart)),
         ["request_id"],
         ["product_name", "revizion_date", "shop_id"],
         place=row_number(),
@@ -158,3 +159,9 @@ def lookup_revizion_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lookup's matches as rows, keeping inner spaces so that longer names are found."""
     lookups = parse_lookups(read_table(spark, data_dir, REQUESTS), keep_inner_spaces=True)
     return match_lookups(lookups, stock_mart(*read_tables(spark, data_dir, STOCK_COUNTS, DELIVERIES)))
+
+
+def validate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every lookup is understood, without the mart: its names, its dates and any problem."""
+    lookups = parse_lookups(read_table(spark, data_dir, REQUESTS))
+    return lookups.withColumn("names", F.array_join(F.array_sort("names"), ","))

@@ -14,6 +14,7 @@ from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.plans.inventory.series import with_next_count
 from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS, Table
 from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.tables import read_tables
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
 # The mart's marker for a period without a closing count, and the two texts of its `info` column.
@@ -35,6 +36,16 @@ PROFIT_MART = Table(
 )
 
 
+def period_deliveries(periods: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
+    """Join each period to the deliveries booked on its opening count, both end days included."""
+    in_period = F.expr(
+        "id = product_id AND shop_id = to_shop"
+        " AND delivery_day BETWEEN revizion_date AND next_revizion_date"
+    )
+    paired = periods.join(deliveries.withColumnRenamed("shop_id", "to_shop"), in_period, how)
+    return paired.drop("product_id", "to_shop")
+
+
 def profit_mart(counts: DataFrame, deliveries: DataFrame, chain_by_name: bool = True) -> DataFrame:
     """The mart's rows, each with ``scored_rows``, the number of scores added up in it.
 
@@ -54,12 +65,8 @@ def profit_mart(counts: DataFrame, deliveries: DataFrame, chain_by_name: bool =
         )
 
     # One row per day bounds what a single count can bring to the outer join.
-    daily = deliveries.groupBy("product_id", F.col("shop_id").alias("to_shop"), "delivery_day").agg(
-        F.count("*").alias("deliveries"), sum_or_zero("deliv_count").alias("delivered")
-    )
-    in_period = F.expr(
-        "id = product_id AND shop_id = to_shop"
-        " AND delivery_day BETWEEN revizion_date AND next_revizion_date"
+    daily = deliveries.groupBy("product_id", "shop_id", "delivery_day").agg(
+        F.count("*").alias("scores"), sum_or_zero("deliv_count").alias("delivered")
     )
     score = F.expr(
         f"""IF(next_revizion_count IS NULL,
@@ -68,9 +75,8 @@ def profit_mart(counts: DataFrame, deliveries: DataFrame, chain_by_name: bool =
     )
     is_unknown = F.col("total") < 0
     return (
-        periods.join(daily, in_period, "left")
-        .fillna({"deliveries": 1, "delivered": 0})
-        .withColumnRenamed("deliveries", "scores")
+        period_deliveries(periods, daily, "left")
+        .fillna({"scores": 1, "delivered": 0})
         .groupBy("shop_id", "product_name", month_start("revizion_date").alias("revizion_month"))
         .agg(F.sum(score).alias("total"), F.sum("scores").alias("scored_rows"))
         .select(
@@ -105,3 +111,9 @@ def dm_month_profit_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.transaction() as tx:
         refresh_profit_mart(tx)
     return warehouse.read(PROFIT_MART)
+
+
+def join_interval_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that the profit mart scores, each beside its period, to trace a row."""
+    counts, deliveries = read_tables(spark, data_dir, STOCK_COUNTS, DELIVERIES)
+    return period_deliveries(with_next_count(counts), deliveries, "inner")

@@ -88,3 +88,8 @@ def dm_revizion(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_mart_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock mart with each count added once and the latest purchase price."""
     return latest_price_mart(*read_tables(spark, data_dir, STOCK_COUNTS, DELIVERIES))
+
+
+def join_prior_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of a count and an earlier delivery that the stock mart adds up, to trace a row."""
+    return prior_deliveries(*read_tables(spark, data_dir, STOCK_COUNTS, DELIVERIES))

@@ -109,7 +109,7 @@ def weekly_segments(
 def _cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     count = profiles.count()
     if count < 2:
-        return profiles.withColumn("cluster", F.lit(0))
+        return profiles.withColumn("cluster", F.col("shop_id"))
     # K-means draws its starting points per partition, so the seed holds only for a fixed layout.
     points = (
         profiles.repartition(math.ceil(count / SHOPS_PER_TASK), "shop_id")
@@ -125,6 +125,11 @@ def forecast_shop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_visits(read_table(spark, data_dir, VISITS), backtest=True)
 
 
+def forecast_next_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shop's expected daily visits in the four weeks after the newest visit."""
+    return forecast_visits(read_table(spark, data_dir, VISITS)).drop("actual_visits")
+
+
 def segment_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shops in four segments by how their visits spread over the week."""
     return weekly_segments(read_table(spark, data_dir, VISITS))

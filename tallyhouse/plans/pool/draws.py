@@ -8,8 +8,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import INCREMENT_PREFIX
-from tallyhouse.functions.literals import clock_time
+from tallyhouse.functions.dates import INCREMENT_PREFIX, clock_time
 from tallyhouse.functions.randomness import DEFAULT_SEED, Seed, uniform
 from tallyhouse.operators.joins import join_null_safe, union_all
 from tallyhouse.operators.ordered import assign_ids, group_sum, nulls_last, row_number, scan
@@ -103,7 +102,7 @@ def consume_draw(
         ensure_sequence(tx, pool)
         tx.delete(pool, drawn.selectExpr("pool_id AS id"))
         before = reserve_ids(tx, VISITS, count)
-        tx.append(VISITS, assign_ids(tx.read(increment), list(VISIT_FIELDS), before, at_most=count))
+        tx.append(VISITS, assign_ids(tx.read(increment), list(VISIT_FIELDS), before, count))
         tx.drop(increment)
     return drawn
 
@@ -209,9 +208,10 @@ def expire_pool_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_visit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every pool row the id it would get as a visit, by day, employee and pool id."""
-    pool = read_table(spark, data_dir, VISIT_POOL).withColumnRenamed("id", "pool_id")
+    pool = read_table(spark, data_dir, VISIT_POOL)
+    pool = pool.selectExpr("id AS pool_id", "pool_date", "employers_id")
     count = pool.count()
     with scratch_warehouse(spark, data_dir, VISITS).transaction() as tx:
         before = reserve_ids(tx, VISITS, count)
     order = [*nulls_last("pool_date"), *nulls_last("employers_id"), "pool_id"]
-    return assign_ids(pool, order, before, at_most=count).selectExpr("pool_id", "id AS new_id")
+    return assign_ids(pool, order, before, count).selectExpr("pool_id", "id AS new_id")

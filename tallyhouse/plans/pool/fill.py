@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import array_as_json, array_literal
 from tallyhouse.functions.randomness import DEFAULT_SEED, Seed, random_in_range, uniform
 from tallyhouse.operators.ordered import assign_ids
 from tallyhouse.operators.sampling import sample_n
@@ -79,12 +78,14 @@ def build_candidates(
         sampled = facts[column.name]
         stride //= sampled.size
         place = F.expr(f"int(combination div {stride} % {sampled.size})")
-        values[column.name] = F.get(array_literal(sampled.json, column.data_type), place)
+        # As JSON the keys are one expression, where ``lit`` would build one for each.
+        choices = F.from_json(F.lit(sampled.json), f"array<{column.data_type}>")
+        values[column.name] = F.get(choices, place)
     for column in ranges:
         draw = uniform(f"{seed}/{column.name}", primary.name, "combination")
         values[column.name] = random_in_range(facts[column.name].low, facts[column.name].high, draw)
 
-    numbered = assign_ids(keys, [primary.name], after=0, at_most=facts.key_count)
+    numbered = assign_ids(keys, [primary.name], after=0, count=facts.key_count)
     return Candidates(_expand(numbered, per_key, count).withColumns(values), count)
 
 
@@ -136,7 +137,7 @@ def _source_facts(
         sample = sample_n(rows, identity, keys_per_column, f"{seed}/{column.name}")
         # Collecting structs keeps the null keys, which a plain list would drop.
         values = F.sort_array(F.collect_list(F.struct(column.name)))[column.name]
-        facts = F.struct(array_as_json(values).alias("json"), F.count("*").alias("size"))
+        facts = F.struct(F.to_json(values).alias("json"), F.count("*").alias("size"))
         return sample.agg(facts).scalar().alias(column.name)
 
     def bounds(column: PoolColumn) -> Column:
@@ -233,3 +234,12 @@ def fill_pool_from_any_spec(
             tx, settings.pool_name, settings.spec_json, settings.keys_per_column, day, seed
         )
     return warehouse.read(pool)
+
+
+def count_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates and employees that the pool has left per day; a day without any needs a fill."""
+    return (
+        read_table(spark, data_dir, VISIT_POOL)
+        .groupBy("pool_date")
+        .agg(F.count("*").alias("candidates"), F.count_distinct("employers_id").alias("employees"))
+    )

@@ -129,3 +129,8 @@ def apply_settings_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.transaction() as tx:
         apply_patches(tx, read_table(spark, data_dir, REQUESTS))
     return warehouse.read(PATCH_RESULTS)
+
+
+def validate_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every patch is understood, without the log: its typed values or its problem."""
+    return parse_patches(read_table(spark, data_dir, REQUESTS)).drop("sent")

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import clock_time
+from tallyhouse.functions.dates import clock_time
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.ordered import (
     Ordering,
@@ -24,7 +24,7 @@ from tallyhouse.operators.ordered import (
 )
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.plans.pool.spec import DEFAULT_SPEC_JSON
-from tallyhouse.schemas import INCREMENTS, SETTINGS_LOG
+from tallyhouse.schemas import INCREMENTS, SETTINGS_LOG, VISIT_POOL, VISITS
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.sequences import reserve_ids
 from tallyhouse.sources.tables import read_table, read_tables
@@ -109,10 +109,24 @@ def append_versions(tx: Transaction, versions: DataFrame, tiebreak: str) -> int:
     count = versions.count()
     before = reserve_ids(tx, SETTINGS_LOG, count)
     if count:
-        tx.append(SETTINGS_LOG, assign_ids(versions, ["dt", tiebreak], before, at_most=count))
+        tx.append(SETTINGS_LOG, assign_ids(versions, ["dt", tiebreak], before, count))
     return before
 
 
+def add_pool(tx: Transaction, name: str, at: datetime) -> None:
+    """Append a default version for one pool, which need not be in the log yet."""
+    values = {
+        **DEFAULT_SETTINGS,
+        "source_schema": VISITS.namespace,
+        "gen_store_schema": VISIT_POOL.namespace,
+        "day_gen_store": name,
+        "external_day_gen_store": f"drawn_{name}",
+    }
+    columns = {column: F.lit(value) for column, value in values.items()}
+    version = tx.spark.range(1).withColumns({**columns, "dt": clock_time(at)})
+    append_versions(tx, version, tiebreak="day_gen_store")
+
+
 def reset_to_defaults(tx: Transaction, at: datetime | None = None) -> int:
     """Append a default version for every pool, keeping its namespaces and staging name.
 

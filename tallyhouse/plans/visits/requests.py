@@ -184,3 +184,9 @@ def replay_visit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_request_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each insert or delete request held, and how many it changed."""
     return preview_receipts(*read_tables(spark, data_dir, VISITS, REQUESTS))
+
+
+def json_recordset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON of every accepted insert and delete request as typed rows."""
+    parsed = parse_visit_requests(read_table(spark, data_dir, REQUESTS))
+    return batch_records(parsed.select("request_id", "route", "records"))

@@ -42,7 +42,7 @@ def new_visits(tx: Transaction, batches: DataFrame, origin: str, record_count: i
     """
     before = reserve_ids(tx, VISITS, record_count)
     batches = batches.where("size(records) > 0").select("origin_id", "entered_at", "records")
-    ordering = Ordering.of(batches, [], ["entered_at", "origin_id"], at_most=record_count)
+    ordering = Ordering.of_whole(tx.spark, ["entered_at", "origin_id"], record_count)
     placed = ordering.scan(batches, through=running_sum(F.size("records")))
     records = batch_records(placed.withColumn("start", F.expr("through - size(records)")))
     return records.withColumns(

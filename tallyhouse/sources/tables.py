@@ -1,4 +1,4 @@
-"""Input tables: one Parquet file or folder per table, read with its declared schema."""
+"""Input tables: one file or folder per table, read with its declared schema."""
 
 from __future__ import annotations
 
@@ -32,8 +32,14 @@ def table_path(data_dir: str, table: Table, file_format: str = "parquet") -> str
     return f"{data_dir}/{table.name}.{file_format}"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, file_format: str = "parquet"
+) -> DataFrame:
+    reader = spark.read.format(file_format).schema(table.ddl).options(**FORMAT_OPTIONS[file_format])
+    if file_format == "csv" and "string" in table.columns.values():
+        # Text may hold line breaks. The price is that such a file cannot be split between tasks.
+        reader = reader.option("multiLine", True)
+    return reader.load(table_path(data_dir, table, file_format))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

@@ -9,6 +9,7 @@ One writer at a time is assumed.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -79,10 +80,20 @@ class Snapshot:
         return rows.select(*table.columns)
 
     def unseen(self, rows: DataFrame, table: Table) -> DataFrame:
-        """The ``rows`` whose key is not in ``table`` yet."""
+        """The ``rows`` whose key is not in ``table`` yet.
+
+        The table is first narrowed to these keys, so that few rows cost it a scan but no shuffle.
+        """
         if not self.is_written(table):
             return rows
-        return rows.join(self.read(table), list(table.key), "left_anti")
+        seen = join_null_safe(self.read(table), rows.select(*table.key), table.key, "left_semi")
+        return join_null_safe(rows, seen.select(*table.key), table.key, "left_anti")
+
+    def register_views(self) -> None:
+        """Let ``spark.sql`` see every table as a temporary view named ``<namespace>_<table>``."""
+        for table in self.tables():
+            view = re.sub(r"\W", "_", table.full_name)
+            self.read(table).createOrReplaceTempView(f"`{view}`")
 
     def _table_folder(self, table: Table) -> str:
         # Pool names come from the settings log, so they are escaped down to one plain folder name.
@@ -170,6 +181,8 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, kind: str, replaces: str | None = None) -> None:
         if table.full_name not in self._tables:
             self.create(table)
+        # A write may bring further columns, which older files read as null.
+        self._tables[table.full_name]["declared"]["columns"].update(table.columns)
         names = {*table.key, *table.partition_by} if kind == "delete" else table.columns
         typed = [
             f"CAST(`{name}` AS {data_type}) AS `{name}`"

@@ -43,7 +43,7 @@ def start_mart_refresh(
         batch = stage(batch)
         for table in (STOCK_COUNTS, DELIVERIES):
             arrived = batch.select(*table.columns).dropna(subset=table.key)
-            tx.append(table, tx.unseen(arrived.dropDuplicates(table.key), table))
+            tx.append(table, tx.unseen(arrived, table).dropDuplicates(table.key))
         touched_ids = batch.selectExpr("coalesce(id, product_id)")
         for mart in marts:
             rebuild, touched_rows = _MAINTENANCE[mart.name]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -51,6 +52,43 @@ def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
     return Counter(map(tuple, rows))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def lowest_connected(nodes: Iterable, edges: Iterable[tuple]) -> dict:
+    """For each node, the lowest node that the edges connect it with."""
+    groups = {node: {node} for node in nodes}
+    for a, b in edges:
+        merged = groups[a] | groups[b]
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
+def edit_distance(a: str, b: str) -> int:
+    costs = list(range(len(b) + 1))
+    for i, letter in enumerate(a, 1):
+        above, costs = costs, [i]
+        for j, other in enumerate(b, 1):
+            costs.append(min(above[j] + 1, costs[-1] + 1, above[j - 1] + (letter != other)))
+    return costs[-1]
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
@@ -58,9 +96,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Same columns, types and rows as the SQL definition; fractions may differ in the last digits."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql_definition(name))
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, sql_definition(name))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
