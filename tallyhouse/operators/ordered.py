@@ -121,11 +121,6 @@ def next_known(value: Column | str) -> Step:
     return _nearest_known(value, backward=True)
 
 
-def nulls_last(column: str) -> list[Column | str]:
-    """Sort keys that put the nulls of ``column`` after its values."""
-    return [F.isnull(column), column]
-
-
 @dataclass(frozen=True)
 class Ordering:
     """Groups by ``keys``, each ascending by ``order`` with nulls first, and which of them are hot.
@@ -145,7 +140,7 @@ class Ordering:
         if not keys:
             return cls.of_whole(rows.sparkSession, order, rows.count())
         fraction = min(1.0, SAMPLES_PER_BLOCK / _least_block_rows(rows.sparkSession))
-        sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=1)
+        sample = rows.sample(fraction, seed=1).select(F.xxhash64(*keys).alias("hash"))
         sizes = sample.groupBy("hash").agg((F.count("*") / fraction).alias("size"))
         total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
         blocks = _block_count(rows.sparkSession, total or 0)

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import not_null
+
 
 def fit_linear(rows: DataFrame, features: Sequence[str], label: Column) -> Column | None:
     """The fitted prediction as an expression over ``features``, or None without labelled rows.
@@ -24,7 +26,7 @@ def fit_linear(rows: DataFrame, features: Sequence[str], label: Column) -> Colum
     upper = np.triu_indices(size + 1)
     sums = ", ".join(f"sum(t{row} * t{column})" for row, column in zip(*upper, strict=True))
     low, high, products = (
-        design.dropna(subset=f"t{size}")
+        design.where(not_null(f"t{size}"))
         .selectExpr(f"min(t{size})", f"max(t{size})", f"array({sums})")
         .first()
     )

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.similar_sets import similar_sets
 from tallyhouse.schemas import STOCK_COUNTS
 from tallyhouse.sources.tables import read_table
@@ -16,7 +17,7 @@ MIN_NAMES = 3
 
 def similar_shops(counts: DataFrame, min_ratio: Fraction = MIN_SHARED_RATIO) -> DataFrame:
     """The pairs of shops that share at least ``min_ratio`` of the names either of them counts."""
-    ranges = counts.select("shop_id", "product_name").dropna()
+    ranges = counts.where(not_null("shop_id", "product_name")).select("shop_id", "product_name")
     pairs = similar_sets(ranges, min_ratio, MIN_NAMES)
     return pairs.toDF("shop_a", "shop_b", "shared_names", "shared_ratio")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.functions.randomness import DEFAULT_SEED, Seed
 from tallyhouse.operators.sampling import sample_n, sample_per_group
 from tallyhouse.schemas import STOCK_COUNTS, VISITS
@@ -13,7 +14,7 @@ from tallyhouse.sources.tables import read_table
 
 def estimate_turnover(visits: DataFrame, k: int = 400, seed: Seed = DEFAULT_SEED) -> DataFrame:
     """Each shop's turnover from ``k`` of its visits, with the standard error of a finite sample."""
-    amounts = visits.select("id", "shop_id", "line_size").dropna()
+    amounts = visits.where(not_null("shop_id", "line_size")).select("id", "shop_id", "line_size")
     error = """IF(sample_size = visit_count, 0,
                   sqrt(variance * visit_count * (visit_count - sample_size) / sample_size))"""
     return (

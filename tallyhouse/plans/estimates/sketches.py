@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans.reports.products import monthly_name_visits
 from tallyhouse.schemas import STOCK_COUNTS, VISITS, Table
@@ -30,7 +31,7 @@ PRODUCT_SKETCHES = Table(
 def sketch_products(visits: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the visited products per shop and month."""
     return (
-        visits.dropna(subset=["shop_id", "visit_date", "product_id"])
+        visits.where(not_null("shop_id", "visit_date", "product_id"))
         .groupBy("shop_id", month_start("visit_date").alias("visit_month"))
         .agg(
             F.count("*").alias("visit_count"),
@@ -58,7 +59,7 @@ def amount_quantiles(visits: DataFrame) -> DataFrame:
     """The median and tails of ``line_size`` per shop and for the chain; each is a real amount."""
     estimates = F.percentile_approx("line_size", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        visits.dropna(subset="line_size")
+        visits.where(not_null("line_size"))
         .rollup("shop_id")
         .agg(
             F.expr("IF(grouping_id() = 0, 'shop', 'chain') AS grain"),

@@ -10,16 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import OPEN_END
 from tallyhouse.functions.money import sum_or_zero
+from tallyhouse.functions.nulls import not_null, nulls_last
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ordered import (
-    Ordering,
-    Step,
-    following,
-    next_known,
-    nulls_last,
-    previous,
-    scan,
-)
+from tallyhouse.operators.ordered import Ordering, Step, following, next_known, previous, scan
 from tallyhouse.schemas import STOCK_COUNTS
 from tallyhouse.sources.tables import read_table
 
@@ -29,7 +22,7 @@ SERIES_ORDER = ["revizion_date", "id"]
 
 def usable_counts(counts: DataFrame, *also_required: str) -> DataFrame:
     """The counts that have a place in a series and a value in ``also_required``."""
-    return counts.dropna(subset=[*SERIES, "revizion_date", *also_required])
+    return counts.where(not_null(*SERIES, "revizion_date", *also_required))
 
 
 def purchases(deliveries: DataFrame) -> DataFrame:
@@ -70,7 +63,7 @@ def with_flows(counts: DataFrame, flows: DataFrame, **steps: Step) -> DataFrame:
     measures = [name for name in flows.columns if name not in ("product_id", "shop_id", "day")]
     own_columns = [name for name in counts.columns if name not in SERIES]
     daily = (
-        in_series(flows.dropna(subset="day"), counts)
+        in_series(flows.where(not_null("day")), counts)
         .groupBy(*SERIES, F.col("day").alias("revizion_date"))
         .agg(*[F.sum(name).alias(name) for name in measures])
     )
@@ -78,7 +71,7 @@ def with_flows(counts: DataFrame, flows: DataFrame, **steps: Step) -> DataFrame:
     ordering = Ordering.of(counts, SERIES, SERIES_ORDER)
     totals = (
         ordering.scan(union_all([counts, daily]), _count_id=next_known("id"))
-        .dropna(subset="_count_id")
+        .where(not_null("_count_id"))
         .groupBy(*SERIES, "_count_id")
         .agg(
             *[F.max(name).alias(name) for name in own_columns],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import round_half_even
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.joins import union_all
 from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS, Table
 from tallyhouse.sources.tables import read_tables
@@ -55,8 +56,8 @@ def stock_mart(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def latest_price_mart(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The mart with every count added once, unrounded, and the latest purchase price before it."""
-    counts = counts.dropna(subset=["shop_id", "revizion_date"])
-    purchases = prior_deliveries(counts, deliveries.dropna(subset="price_sale_in")).select(
+    counts = counts.where(not_null("shop_id", "revizion_date"))
+    purchases = prior_deliveries(counts, deliveries.where(not_null("price_sale_in"))).select(
         *STOCK_MART.key,
         F.struct("delivery_day", "vendor_id", "id", "price_sale_in").alias("purchase"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans.inventory.series import closed_periods, delivered_units, usable_counts
 from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS
@@ -23,7 +24,7 @@ def price_levels(counts: DataFrame, passes: int = 10) -> DataFrame:
     """
     cells = stage(
         counts.where("price_sale_out > 0")
-        .dropna(subset=["shop_id", "product_name"])
+        .where(not_null("shop_id", "product_name"))
         .groupBy("shop_id", "product_name")
         .agg(F.count("*").alias("prices"), F.sum(F.ln("price_sale_out")).alias("log_total"))
     )

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.functions.randomness import DEFAULT_SEED
 from tallyhouse.plans.reports.shops import daily_visits
 from tallyhouse.schemas import VISITS
@@ -33,7 +34,7 @@ def forecast_visits(visits: DataFrame, backtest: bool = False) -> DataFrame:
     ``actual_visits`` can be compared. The forecast is the shop's share of visits on that weekday
     times its weekly level, an exponentially weighted mean in which a day without visits is 0.
     """
-    newest = visits.dropna(subset="shop_id").agg(F.max("visit_date")).scalar()
+    newest = visits.where(not_null("shop_id")).agg(F.max("visit_date")).scalar()
     origin = F.date_sub(newest, HORIZON_DAYS if backtest else 0)
     decay = f"{0.5 ** (1 / HALF_LIFE_DAYS)}D"
     on_weekday = [
@@ -73,7 +74,7 @@ def weekday_profiles(visits: DataFrame, min_visits: int) -> DataFrame:
     """Per shop with enough visits, the fraction of them on each day from Monday to Sunday."""
     per_weekday = ", ".join(f"count_if(weekday(visit_date) = {day})" for day in range(7))
     return (
-        visits.dropna(subset=["shop_id", "visit_date"])
+        visits.where(not_null("shop_id", "visit_date"))
         .groupBy("shop_id")
         .agg(F.count("*").alias("visit_count"), F.expr(f"array({per_weekday}) AS weekdays"))
         .where(F.col("visit_count") >= min_visits)

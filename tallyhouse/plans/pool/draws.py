@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import INCREMENT_PREFIX, clock_time
+from tallyhouse.functions.nulls import nulls_last
 from tallyhouse.functions.randomness import DEFAULT_SEED, Seed, uniform
 from tallyhouse.operators.joins import join_null_safe, union_all
-from tallyhouse.operators.ordered import assign_ids, group_sum, nulls_last, row_number, scan
+from tallyhouse.operators.ordered import assign_ids, group_sum, row_number, scan
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.pool.fill import DEFAULT_DAY, DEFAULT_SOURCES, fill_pool
 from tallyhouse.plans.pool.spec import DEFAULT_SPEC_JSON, SpecError
@@ -51,8 +52,8 @@ def draw(pool: DataFrame, k: int, seed: Seed) -> DataFrame:
     candidates = pool.withColumnsRenamed({"id": "pool_id", **POOL_TO_VISIT})
     at_random = [uniform(seed, "pool_id"), "pool_id"]
     drawn = top_per_group(candidates, ["employer_id"], at_random, k, rank_as="draw_no")
-    left = candidates.groupBy("employer_id").agg(F.expr(f"greatest(count(*) - {k}, 0) AS rows_left"))
-    return join_null_safe(drawn, left, ["employer_id"]).select(
+    sizes = candidates.groupBy("employer_id").count()
+    return join_null_safe(drawn, sizes, ["employer_id"]).selectExpr(
         "employer_id",
         "draw_no",
         "pool_id",
@@ -60,7 +61,7 @@ def draw(pool: DataFrame, k: int, seed: Seed) -> DataFrame:
         "visit_date",
         "line_size",
         "shop_id",
-        "rows_left",
+        f"greatest(count - {k}, 0) AS rows_left",
     )
 
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.joins import union_all
 from tallyhouse.schemas import DELIVERIES, EMPLOYEES, SHOPS, STOCK_COUNTS, VENDORS, VISITS, Table
 from tallyhouse.sources.tables import read_table, read_tables
@@ -72,7 +73,7 @@ def foreign_bookings(
     )
     return (
         union_all([visit_links, delivery_links])
-        .dropna(subset="shop_id")
+        .where(not_null("shop_id"))
         .groupBy("shop_id", "link", "id")
         .agg(
             F.expr("count_if(delivery IS NULL) AS visits"),

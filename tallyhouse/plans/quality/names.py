@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import plain_name
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.components import link_by_shared_key, with_component
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.near_text import EDIT_KEY, with_edit_keys
@@ -19,7 +20,7 @@ MIN_TYPO_LENGTH = 6
 
 def name_frequencies(counts: DataFrame) -> DataFrame:
     """Each distinct ``product_name`` with its number of stock counts, ``count_rows``."""
-    named = counts.dropna(subset="product_name")
+    named = counts.where(not_null("product_name"))
     return named.groupBy("product_name").agg(F.count("*").alias("count_rows"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import to_cents
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.ordered import group_sum, row_number, running_sum, scan
 from tallyhouse.operators.ranking import top_per_group
@@ -21,14 +22,14 @@ CLASS_B_PERCENT = 95
 
 def with_product_name(rows: DataFrame, counts: DataFrame) -> DataFrame:
     """The rows whose ``product_id`` is a named stock count of any shop, with that name."""
-    names = counts.selectExpr("id AS product_id", "product_name").dropna()
+    names = counts.selectExpr("id AS product_id", "product_name").where(not_null("product_name"))
     return rows.join(names, "product_id")
 
 
 def monthly_name_visits(visits: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
     """``visit_count`` per ``keys``, month and product name. Visits are counted before the join."""
     per_id = (
-        visits.dropna(subset=["visit_date", *keys])
+        visits.where(not_null("visit_date", *keys))
         .groupBy(*keys, month_start("visit_date").alias("visit_month"), "product_id")
         .count()
     )
@@ -82,11 +83,10 @@ def outlying_amounts(
     The quartiles are exact, and come from a histogram of each name's amounts rather than a sort of
     its visits.
     """
-    amounts = with_product_name(visits.dropna(subset="line_size"), counts).select(
-        "id", "product_name", to_cents(F.col("line_size")).alias("cents")
-    )
+    amounts = visits.select("id", "product_id", to_cents(F.col("line_size")).alias("cents"))
+    named = with_product_name(amounts.where("line_size IS NOT NULL"), counts)
     histogram = scan(
-        stage(amounts.groupBy("product_name", "cents").count()),
+        stage(named.groupBy("product_name", "cents").count()),
         ["product_name"],
         ["cents"],
         so_far=running_sum("count"),
@@ -103,8 +103,14 @@ def outlying_amounts(
     reach = f"{spreads} * (upper_quartile - lower_quartile)"
     side = f"""CASE WHEN cents < lower_quartile - {reach} THEN 'low'
                     WHEN cents > upper_quartile + {reach} THEN 'high' END"""
-    judged = join_null_safe(amounts, quartiles, ["product_name"]).withColumn("side", F.expr(side))
-    return judged.dropna(subset="side")
+    # Bringing the quartiles to the product ids first leaves the visits a single join.
+    names = counts.selectExpr("id AS product_id", "product_name")
+    return (
+        amounts.join(join_null_safe(names, quartiles, ["product_name"]), "product_id")
+        .withColumn("side", F.expr(side))
+        .where("side IS NOT NULL")
+        .select("id", "product_name", "cents", "lower_quartile", "upper_quartile", "side")
+    )
 
 
 def top_products_per_shop_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import sum_or_zero
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.schemas import EMPLOYEES, MARKET_BANDS, SHOPS, VISITS
 from tallyhouse.sources.tables import read_table, read_tables
@@ -15,7 +16,7 @@ from tallyhouse.sources.tables import read_table, read_tables
 def with_size_band(shops: DataFrame, bands: DataFrame) -> DataFrame:
     """Add ``band``, the one with the greatest least area that the shop's area reaches."""
     edges = (
-        bands.dropna(subset="min_square")
+        bands.where(not_null("min_square"))
         .groupBy(F.col("min_square").cast("double").alias("area"))
         .agg(F.min(F.struct("size_name", "count_employers", "base_cost")).alias("band"))
     )
@@ -44,7 +45,7 @@ def staffing_against_band(shops: DataFrame, bands: DataFrame, employees: DataFra
 def daily_visits(visits: DataFrame) -> DataFrame:
     """``visit_count`` and ``line_total`` for each shop and day that has visits."""
     return (
-        visits.dropna(subset=["shop_id", "visit_date"])
+        visits.where(not_null("shop_id", "visit_date"))
         .groupBy("shop_id", "visit_date")
         .agg(F.count("*").alias("visit_count"), sum_or_zero("line_size").alias("line_total"))
     )
@@ -89,7 +90,7 @@ def monthly_performance(visits: DataFrame, shops: DataFrame, employees: DataFram
         return F.coalesce(F.sum("visit_count").over(that_month), F.lit(0))
 
     return (
-        visits.dropna(subset="visit_date")
+        visits.where(not_null("visit_date"))
         .groupBy("shop_id", month_start("visit_date").alias("visit_month"))
         .agg(F.count("*").alias("visit_count"), sum_or_zero("line_size").alias("line_total"))
         .join(shops.selectExpr("id AS shop_id", "square"), "shop_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import sum_or_zero
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.components import with_component
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.schemas import EMPLOYEES, VISITS
@@ -22,7 +23,7 @@ def rank_employees(visits: DataFrame, employees: DataFrame) -> DataFrame:
     """
     homes = employees.selectExpr("id AS employer_id", "shop_id AS home_shop_id", "salary")
     months = stage(
-        visits.dropna(subset="visit_date")
+        visits.where(not_null("visit_date"))
         .groupBy("employer_id", month_start("visit_date").alias("visit_month"))
         .agg(
             F.count("*").alias("visit_count"),
@@ -30,7 +31,7 @@ def rank_employees(visits: DataFrame, employees: DataFrame) -> DataFrame:
             F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(visit_date))))) AS active_days"),
             sum_or_zero("line_size").alias("line_total"),
         )
-        .join(homes.dropna(subset="home_shop_id"), "employer_id")
+        .join(homes.where(not_null("home_shop_id")), "employer_id")
     )
     tie = ["home_shop_id", "visit_month", "visit_count"]
     best_first = Window.partitionBy("home_shop_id", "visit_month").orderBy(F.desc("visit_count"))
@@ -51,7 +52,7 @@ def rank_employees(visits: DataFrame, employees: DataFrame) -> DataFrame:
 def staff_sharing_groups(visits: DataFrame, min_visits: int = 5) -> DataFrame:
     """Groups of shops connected by employees who served at least ``min_visits`` in each."""
     posts = (
-        visits.dropna(subset=["employer_id", "shop_id"])
+        visits.where(not_null("employer_id", "shop_id"))
         .groupBy("employer_id", "shop_id")
         .count()
         .where(F.col("count") >= min_visits)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans.reports.products import with_product_name
 from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS, VENDORS
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import read_tables
 
 
@@ -16,18 +17,27 @@ def score_vendors(deliveries: DataFrame, counts: DataFrame, vendors: DataFrame)
 
     ``price_index`` is the spend relative to buying each product at its best price of the quarter.
     """
-    supplies = with_product_name(
-        deliveries.where("price_sale_in > 0 AND deliv_count > 0"), counts
-    ).withColumn("quarter_start", F.trunc("delivery_day", "quarter"))
     market = ["product_name", "quarter_start"]
-    best_prices = supplies.groupBy(*market).agg(F.min("price_sale_in").alias("best_price"))
+    supplies = stage(
+        with_product_name(deliveries.where("price_sale_in > 0 AND deliv_count > 0"), counts)
+        .withColumn("quarter_start", F.trunc("delivery_day", "quarter"))
+        .groupBy("vendor_id", "shop_id", *market)
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.sum("deliv_count").alias("units"),
+            F.expr("sum(price_sale_in * deliv_count) AS spend"),
+            F.min("price_sale_in").alias("lowest_price"),
+        )
+    )
+    best_prices = supplies.groupBy(*market).agg(F.min("lowest_price").alias("best_price"))
     measures = {
-        "deliveries": F.count("*"),
+        "deliveries": F.sum("deliveries"),
         "shops_served": F.count_distinct("shop_id"),
         "names_supplied": F.count_distinct("product_name"),
-        "units": F.sum("deliv_count"),
-        "spend": F.expr("sum(price_sale_in * deliv_count)"),
-        "price_index": F.expr("sum(price_sale_in * deliv_count) / sum(best_price * deliv_count)"),
+        "units": F.sum("units"),
+        "spend": F.sum("spend"),
+        # Rounding alone could put the cheapest vendor a hair under 1.
+        "price_index": F.expr("greatest(sum(spend) / sum(best_price * units), 1)"),
     }
     return (
         join_null_safe(supplies, best_prices, market)

@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.schemas import VISIT_FIELDS, VISITS, Table
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.sequences import ensure_sequence
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
 REMOVED_COPIES = Table("audit", "removed_copies", {"id": "bigint", "kept_id": "bigint"}, key=["id"])
 
 
-def extra_copies(visits: DataFrame) -> DataFrame:
-    """Each visit ``id`` that repeats the five fields of a lower one, with the lowest as ``kept_id``.
+def first_copies(visits: DataFrame) -> DataFrame:
+    """Of each group of visits with equal fields the lowest id, with the group's size as ``copies``.
 
-    Null equals null here. Only the few groups that have copies are joined back to the table.
+    Null equals null here.
     """
-    repeated = (
-        visits.groupBy(*VISIT_FIELDS)
-        .agg(F.min("id").alias("kept_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
+    others = [name for name in visits.columns if name not in (*VISITS.columns, "copies")]
+    return visits.groupBy(*VISIT_FIELDS).agg(
+        F.min("id").alias("id"),
+        *[F.min_by(name, "id").alias(name) for name in others],
+        F.count("*").alias("copies"),
     )
-    members = join_null_safe(visits, repeated, list(VISIT_FIELDS))
-    return members.where("id != kept_id").select("id", "kept_id")
 
 
-def remove_copies(tx: Transaction) -> None:
-    """Keep the lowest id of every group of copies, and record which ids went in its favour."""
-    extra = stage(extra_copies(tx.read(VISITS)))
-    tx.append(REMOVED_COPIES, extra)
+def remove_copies(tx: Transaction) -> Table:
+    """Rewrite the visits without extra copies, and record the id that each of those gave way to.
+
+    Returns the table's declaration, which gains the column ``copies``.
+    """
+    stored = tx.declared(VISITS.full_name) or VISITS
+    cleaned = replace(stored, columns={**stored.columns, "copies": "bigint"})
     ensure_sequence(tx, VISITS)
-    tx.delete(VISITS, extra)
+    visits = tx.read(stored)
+    tx.replace(cleaned, first_copies(visits))
+
+    repeated = tx.read(cleaned).where("copies > 1").selectExpr(*VISIT_FIELDS, "id AS kept_id")
+    members = join_null_safe(visits, repeated, list(VISIT_FIELDS))
+    tx.append(REMOVED_COPIES, members.where("id != kept_id"))
+    return cleaned
 
 
 def dedupe_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated visits; return the cleaned table with the ``copies`` each visit had."""
     warehouse = scratch_warehouse(spark, data_dir, VISITS)
     with warehouse.transaction() as tx:
-        remove_copies(tx)
-    removed = warehouse.read(REMOVED_COPIES).groupBy(F.col("kept_id").alias("id")).count()
-    cleaned = warehouse.read(VISITS).join(removed, "id", "left")
-    return cleaned.selectExpr(*VISITS.columns, "coalesce(count, 0) + 1 AS copies")
+        cleaned = remove_copies(tx)
+    return warehouse.read(cleaned)

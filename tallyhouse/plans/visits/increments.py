@@ -11,7 +11,7 @@ from tallyhouse.plans.visits.table import TRACED_VISITS, new_visits
 from tallyhouse.schemas import INCREMENTS, VISIT_FIELDS, VISITS, Table
 from tallyhouse.sources.csv_batches import parse_csv_batches
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import on_all_cores, read_table
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
 # A file listed here is retired: it is never looked at again. The file itself is left where it is.
@@ -39,7 +39,8 @@ def inspect_increments(files: DataFrame) -> DataFrame:
     """Per file: its status, its bad and late lines, and the earlier file that it is a copy of."""
     files = files.withColumn("digest", F.sha2("csv_text", 256))
     originals = files.groupBy("digest").agg(F.min("file_id").alias("original_id"))
-    checked = parse_csv_batches(files, "csv_text", VISIT_FIELDS).selectExpr(
+    parsed = parse_csv_batches(on_all_cores(files, INCREMENTS), "csv_text", VISIT_FIELDS)
+    checked = parsed.selectExpr(
         "file_id",
         """CASE WHEN size(lines) = 0 THEN 'empty'
                 WHEN reason IS NULL THEN 'accepted'
@@ -57,8 +58,9 @@ def inspect_increments(files: DataFrame) -> DataFrame:
 
 def load_increments(tx: Transaction, files: DataFrame) -> None:
     """Load the files that are not retired yet, each whole or not at all, and retire them."""
+    pending = tx.unseen(on_all_cores(files, INCREMENTS), RETIRED_FILES)
     parsed = stage(
-        parse_csv_batches(tx.unseen(files, RETIRED_FILES), "csv_text", VISIT_FIELDS).selectExpr(
+        parse_csv_batches(pending, "csv_text", VISIT_FIELDS).selectExpr(
             "file_id",
             "written_at",
             "records",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import join_null_safe, union_all
 from tallyhouse.plans.visits.table import TRACED_VISITS, batch_records, new_visits
@@ -17,7 +18,7 @@ from tallyhouse.schemas import REQUESTS, VISIT_FIELDS, VISITS, Table
 from tallyhouse.sources.json_batches import parse_json_batches
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.sequences import ensure_sequence
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.tables import on_all_cores, read_table, read_tables
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
 RECEIPTS = Table(
@@ -72,7 +73,7 @@ def parse_visit_requests(requests: DataFrame) -> DataFrame:
 
 def preview_receipts(visits: DataFrame, requests: DataFrame) -> DataFrame:
     """The receipts that applying ``requests`` to ``visits`` would give, without changing a table."""
-    parsed = stage(parse_visit_requests(requests))
+    parsed = stage(parse_visit_requests(on_all_cores(requests, REQUESTS)))
     inserted = batch_records(_batches(parsed, "insert")).withColumn("origin", F.lit("inserted"))
     deletes = _deletes(parsed)
     return _receipts(parsed, stage(_removed(union_all([visits, inserted]), deletes)), deletes)
@@ -85,7 +86,7 @@ def _batches(parsed: DataFrame, route: str) -> DataFrame:
 
 def _deletes(parsed: DataFrame) -> DataFrame:
     """Delete records with their request's ``turn``. One with a null field can match nothing."""
-    records = batch_records(_batches(parsed, "delete")).dropna(subset=FIELDS)
+    records = batch_records(_batches(parsed, "delete")).where(not_null(*FIELDS))
     return records.selectExpr(*FIELDS, "struct(entered_at, origin_id) AS turn")
 
 
@@ -126,7 +127,7 @@ def _receipts(
 
 def apply_requests(tx: Transaction, requests: DataFrame) -> None:
     """Apply the inserts and deletes that have no receipt yet, each request whole or not at all."""
-    parsed = stage(parse_visit_requests(tx.unseen(requests, RECEIPTS)))
+    parsed = stage(parse_visit_requests(tx.unseen(on_all_cores(requests, REQUESTS), RECEIPTS)))
     totals = parsed.selectExpr(
         "count(*) AS requests",
         "count(reason) AS rejected",
@@ -188,5 +189,5 @@ def visit_request_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_recordset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON of every accepted insert and delete request as typed rows."""
-    parsed = parse_visit_requests(read_table(spark, data_dir, REQUESTS))
+    parsed = parse_visit_requests(on_all_cores(read_table(spark, data_dir, REQUESTS), REQUESTS))
     return batch_records(parsed.select("request_id", "route", "records"))

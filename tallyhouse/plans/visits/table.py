@@ -30,7 +30,8 @@ TRACED_VISITS = replace(
 def batch_records(batches: DataFrame) -> DataFrame:
     """One row per element of each batch's ``records``, with its ``record_no`` from 1."""
     kept = [name for name in batches.columns if name != "records"]
-    exploded = batches.select(*kept, F.posexplode("records"))
+    # For a plain explode Spark adds a filter on the array, which would parse each batch again.
+    exploded = batches.select(*kept, F.posexplode_outer("records")).where("pos IS NOT NULL")
     return exploded.selectExpr(*kept, "pos + 1 AS record_no", "col.*")
 
 

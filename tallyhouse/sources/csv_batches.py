@@ -54,11 +54,11 @@ def read_csv_folder(
 ) -> DataFrame:
     """The ``.csv`` files of a folder in the shape of the increments table; a stream if ``watch``.
 
-    ``file_id`` is a hash of the file's name, and ``written_at`` its modification time in UTC.
+    ``file_id`` is a hash of the file's path, and ``written_at`` its modification time in UTC.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if watch else spark.read
     return reader.text(folder, wholetext=True, pathGlobFilter="*.csv").selectExpr(
-        "xxhash64(_metadata.file_name) AS file_id",
+        "xxhash64(_metadata.file_path) AS file_id",
         "convert_timezone('UTC', _metadata.file_modification_time) AS written_at",
         "value AS csv_text",
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import has_bad_value, parse_record
 from tallyhouse.operators.constraints import row_fault
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.schemas import RETAIL_TABLES, Table
+from tallyhouse.schemas import DUMP_LINES, RETAIL_TABLES, Table
+from tallyhouse.sources.tables import on_all_cores
 
 NULL_MARKER = r"\N"
 
@@ -49,7 +50,8 @@ def parse_dump(lines: DataFrame, tables: Sequence[Table] = RETAIL_TABLES) -> Dat
         F.coalesce(*[on_lines_of(table, fault(table)) for table in tables]),
     ).otherwise("unknown_table")
     return (
-        lines.withColumn("_fields", F.split("line_text", "\t"))
+        on_all_cores(lines, DUMP_LINES)
+        .withColumn("_fields", F.split("line_text", "\t"))
         .withColumns(fields)
         .withColumns(records)
         .withColumn("reason", reason)

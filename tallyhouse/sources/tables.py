@@ -37,8 +37,9 @@ def read_table(
 ) -> DataFrame:
     reader = spark.read.format(file_format).schema(table.ddl).options(**FORMAT_OPTIONS[file_format])
     if file_format == "csv" and "string" in table.columns.values():
-        # Text may hold line breaks. The price is that such a file cannot be split between tasks.
-        reader = reader.option("multiLine", True)
+        # Text may hold line breaks, at the price that a file cannot be split between tasks. With
+        # another null marker, only a bare empty field is null and a quoted one stays empty text.
+        reader = reader.options(multiLine=True, nullValue="\0")
     return reader.load(table_path(data_dir, table, file_format))
 
 
@@ -46,6 +47,15 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def on_all_cores(rows: DataFrame, table: Table) -> DataFrame:
+    """Spread rows read from ``table`` over every core, if its files give fewer splits than that.
+
+    Worth its shuffle ahead of parsing text, which is small on disk but costly per byte.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *table.key)
+
+
 def check_schemas(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:
     """Compare file footers with the declarations; a plain read would fill gaps with nulls."""
     problems = []

@@ -22,7 +22,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, union_all
 from tallyhouse.schemas import Table
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
@@ -65,10 +65,17 @@ class Snapshot:
         """The table's current rows; none if it was never written."""
         entry = self._tables.get(table.full_name, {"source": None, "writes": []})
         writes = entry["writes"]
-        rows = self._scan(table, [write for write in writes if write["kind"] != "delete"])
+        parts = []
         if entry["source"]:
             adopted = self.spark.read.schema(table.ddl).parquet(entry["source"])
-            rows = adopted.withColumn("write_id", F.lit("")).unionByName(rows)
+            parts.append(adopted.withColumn("write_id", F.lit("")))
+        if with_rows := [write for write in writes if write["kind"] != "delete"]:
+            parts.append(self._scan(table, with_rows))
+        if not parts:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+            return self.spark.range(1).selectExpr(*nulls).where("false")
+
+        rows = union_all(parts)
         for write in writes:
             if write["replaces"]:
                 in_scope = F.expr(write["replaces"]).eqNullSafe(True)
@@ -104,10 +111,6 @@ class Snapshot:
         return f"{self._table_folder(table)}/write_id={write_id}"
 
     def _scan(self, table: Table, writes: list[dict]) -> DataFrame:
-        columns = {**table.columns, "write_id": "string"}
-        if not writes:
-            nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
         return self.spark.read.load(
             [self._folder(table, write["id"]) for write in writes],
             format=table.file_format,

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.marts.late_changes import touched_profit_rows, touched_stock_rows
 from tallyhouse.plans.marts.profit import PROFIT_MART, refresh_profit_mart
@@ -42,7 +43,7 @@ def start_mart_refresh(
     def refresh(tx: Transaction, batch: DataFrame) -> None:
         batch = stage(batch)
         for table in (STOCK_COUNTS, DELIVERIES):
-            arrived = batch.select(*table.columns).dropna(subset=table.key)
+            arrived = batch.select(*table.columns).where(not_null(*table.key))
             tx.append(table, tx.unseen(arrived, table).dropDuplicates(table.key))
         touched_ids = batch.selectExpr("coalesce(id, product_id)")
         for mart in marts:
