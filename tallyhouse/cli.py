@@ -142,6 +142,12 @@ def _compact(args: Arguments) -> None:
         tx.compact(table)
 
 
+def _unused(args: Arguments) -> None:
+    """List the folders of replaced table versions, which can go once no job reads or writes."""
+    for folder in _warehouse(args).unused_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -181,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help='keep running at this interval, such as "30 minutes"')
     command("export", _export, "warehouse")
     command("compact", _compact, "warehouse", "table")
+    command("unused", _unused, "warehouse")
     return parser
 
 

@@ -1,4 +1,4 @@
-"""Joins on grouping keys, where null is a key like any other."""
+"""Joins in which null is a key like any other, and broadcasts of a measured size."""
 
 from __future__ import annotations
 
@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import stage
+
+# The most that ``broadcast_if_small`` sends to every executor. The session setting overrides it.
+BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def join_null_safe(
     rows: DataFrame,
@@ -28,6 +34,27 @@ def join_null_safe(
     return rows.join(other.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stage and measure one side of a join: broadcast if it is small, sort-merge if it is not.
+
+    Spark can only guess the size of a derived frame. Adaptive execution corrects a wrong guess,
+    but not before the other side has been shuffled. Columns other than text must be of fixed size.
+    """
+    rows = stage(rows)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    fixed_bytes = 8 * (len(rows.columns) + 1)
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    # Measuring stops at the number of rows that is too many in any case.
+    enough_rows = rows.coalesce(1).limit(limit // fixed_bytes + 1)
+    size = enough_rows.selectExpr(f"sum({' + '.join([str(fixed_bytes), *texts])})").first()[0]
+    return rows.hint("broadcast" if (size or 0) <= limit else "merge")
+
+
+def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of ``keys`` in its columns; only a scan if those are few."""
+    return join_null_safe(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

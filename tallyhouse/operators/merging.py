@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_null_safe, with_key_in
+from tallyhouse.sources.scratch import stage
 
 
 def changed_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -15,7 +16,9 @@ def changed_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) ->
 
     Both frames have one row per key. Null equals null, in the key and in the values.
     """
+    incoming = stage(incoming)
     values = F.struct(*[name for name in incoming.columns if name not in key])
-    paired = join_null_safe(incoming, stored.select(*key, values.alias("_stored")), key, "left")
+    stored = with_key_in(stored, incoming.select(*key)).select(*key, values.alias("_stored"))
+    paired = join_null_safe(incoming, stored, key, "left")
     changed = paired.where(~values.eqNullSafe(F.col("_stored")))
     return changed.withColumn("is_new", F.isnull("_stored")).drop("_stored")

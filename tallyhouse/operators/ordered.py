@@ -8,7 +8,6 @@ The sample decides how the work is spread, never what the result is.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,15 +17,17 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.sources.scratch import stage
 
-# A group up to this size is always left in one task. The session setting overrides the default.
-BLOCK_ROWS_SETTING = "spark.tallyhouse.blockRows"
-DEFAULT_BLOCK_ROWS = 50_000
+# A group is hot if it exceeds both a shuffle partition's fair share and this number of rows, which
+# the session setting overrides.
+HOT_ROWS_SETTING = "spark.tallyhouse.hotGroupRows"
+DEFAULT_HOT_ROWS = 40_000
 
-# Blocks grow once there would be more than this many per shuffle partition. That bounds the hot
-# groups that are collected and the summaries that are broadcast, whatever the size of the data.
+# There are never more blocks than this per shuffle partition. That bounds the summaries that are
+# broadcast, whatever the size of the data.
 BLOCKS_PER_PARTITION = 4
 
-SAMPLES_PER_BLOCK = 32
+# How many rows of the smallest hot group the sample is expected to hold.
+SAMPLES_PER_HOT_GROUP = 32
 
 _WindowFunction = Callable[[Column, WindowSpec], Column]
 
@@ -137,22 +138,23 @@ class Ordering:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Ordering:
         """Find the hot groups by sampling ``rows``, which should be a table or staged."""
+        spark = rows.sparkSession
         if not keys:
-            return cls.of_whole(rows.sparkSession, order, rows.count())
-        fraction = min(1.0, SAMPLES_PER_BLOCK / _least_block_rows(rows.sparkSession))
+            return cls.of_whole(spark, order, rows.count())
+        fraction = min(1.0, SAMPLES_PER_HOT_GROUP / _hot_size(spark, total=0))
         sample = rows.sample(fraction, seed=1).select(F.xxhash64(*keys).alias("hash"))
         sizes = sample.groupBy("hash").agg((F.count("*") / fraction).alias("size"))
         total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-        blocks = _block_count(rows.sparkSession, total or 0)
-        if blocks == 1 or largest <= total / blocks:
+        if not total or largest <= _hot_size(spark, total):
             return cls(keys, order)
-        hot = sizes.where(F.col("size") > total / blocks).collect()
-        return cls(keys, order, blocks, [group.hash for group in hot])
+        # Fewer groups than there are shuffle partitions can exceed a fair share.
+        hot = sizes.where(F.col("size") > _hot_size(spark, total)).collect()
+        return cls(keys, order, _block_count(spark, total), [group.hash for group in hot])
 
     @classmethod
     def of_whole(cls, spark: SparkSession, order: Sequence[Column | str], size: int) -> Ordering:
         """The ordering of a single group of about ``size`` rows."""
-        return cls([], order, _block_count(spark, size))
+        return cls([], order, _block_count(spark, size) if size > _hot_size(spark, size) else 1)
 
     def scan(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add one column per step. ``rows`` may be any frame with the key and order columns."""
@@ -195,13 +197,13 @@ class Ordering:
         return summaries.select(*self.keys, "_block", F.struct(*carried).alias("_carry"))
 
 
-def _least_block_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+def _hot_size(spark: SparkSession, total: float) -> float:
+    fair_share = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(fair_share, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))))
 
 
-def _block_count(spark: SparkSession, rows: float) -> int:
-    most = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, math.ceil(rows / _least_block_rows(spark))))
+def _block_count(spark: SparkSession, total: float) -> int:
+    return round(BLOCKS_PER_PARTITION * total / _hot_size(spark, total))
 
 
 def _window(partition: Sequence[str], order: Sequence[Column | str], backward: bool) -> WindowSpec:

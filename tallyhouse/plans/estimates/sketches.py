@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.nulls import not_null
-from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.plans.reports.products import monthly_name_visits
 from tallyhouse.schemas import STOCK_COUNTS, VISITS, Table
 from tallyhouse.sources.tables import read_table, read_tables
@@ -78,8 +77,9 @@ def frequent_products(visits: DataFrame, counts: DataFrame, percent: int = 1) ->
     """
     names = monthly_name_visits(visits, counts)
     totals = names.groupBy("visit_month").agg(F.sum("visit_count").alias("month_visits"))
+    # The calendar bounds the totals.
     return (
-        join_null_safe(names, totals, ["visit_month"])
+        names.join(F.broadcast(totals), "visit_month")
         .where(f"visit_count * 100 >= month_visits * {percent}")
         .selectExpr("visit_month", "product_name", "month_visits", "visit_count AS visit_estimate")
     )

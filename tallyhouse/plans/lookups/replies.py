@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import split_names
 from tallyhouse.functions.parsing import parse_date
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordered import group_sum, row_number, scan
 from tallyhouse.plans.marts.stock import STOCK_MART, dm_revizion, stock_mart
 from tallyhouse.schemas import DELIVERIES, REQUESTS, STOCK_COUNTS, Table
@@ -59,11 +60,12 @@ def match_lookups(lookups: DataFrame, mart: DataFrame) -> DataFrame:
         return f"floor(unix_date({day}) / {SLOT_DAYS})"
 
     last_span = f"least({span('end_day')}, {span('start_day')} + {SLOTS - 1})"
-    asked = (
+    asked = broadcast_if_small(
         lookups.where("problem IS NULL")
         .withColumn("product_name", F.explode("names"))
         .withColumn("span", F.expr(f"explode(sequence({span('start_day')}, {last_span}))"))
         .withColumn("slot", F.expr(f"pmod(span, {SLOTS})"))
+        .select("request_id", "product_name", "slot", "start_day", "end_day")
     )
     stored = mart.withColumn("slot", F.expr(f"pmod({span('revizion_date')}, {SLOTS})"))
     return (

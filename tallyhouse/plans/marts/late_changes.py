@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import with_key_in
 from tallyhouse.operators.merging import changed_rows
 from tallyhouse.plans.inventory.series import SERIES
 from tallyhouse.plans.loading.dump import merge_dump
@@ -18,22 +18,24 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Snapshot, Transaction, scratch_warehouse
 
 
-def _whole_groups(counts: DataFrame, count_ids: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The counts that share ``keys`` with one of ``count_ids``."""
-    groups = counts.join(count_ids.toDF("id").distinct(), "id", "left_semi").select(*keys).distinct()
-    return join_null_safe(counts, groups, keys, "left_semi")
+def _touched_groups(
+    snapshot: Snapshot, count_ids: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The counts that share ``keys`` with one of ``count_ids``, and their deliveries."""
+    counts = snapshot.read(STOCK_COUNTS)
+    groups = with_key_in(counts, count_ids.toDF("id")).select(*keys)
+    counts = stage(with_key_in(counts, groups))
+    return counts, with_key_in(snapshot.read(DELIVERIES), counts.selectExpr("id AS product_id"))
 
 
 def touched_stock_rows(snapshot: Snapshot, count_ids: DataFrame) -> DataFrame:
     """Fresh stock mart rows for the groups of counts that are new or have new deliveries."""
-    counts = _whole_groups(snapshot.read(STOCK_COUNTS), count_ids, STOCK_MART.key)
-    return stock_mart(counts, snapshot.read(DELIVERIES))
+    return stock_mart(*_touched_groups(snapshot, count_ids, STOCK_MART.key))
 
 
 def touched_profit_rows(snapshot: Snapshot, count_ids: DataFrame) -> DataFrame:
     """Fresh profit mart rows for their whole series, as a late count splits an earlier period."""
-    counts = stage(_whole_groups(snapshot.read(STOCK_COUNTS), count_ids, SERIES))
-    return profit_mart(counts, snapshot.read(DELIVERIES))
+    return profit_mart(*_touched_groups(snapshot, count_ids, SERIES))
 
 
 def correct_stock_mart(tx: Transaction, dump: DataFrame) -> DataFrame:

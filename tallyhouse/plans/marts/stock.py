@@ -24,6 +24,8 @@ STOCK_MART = Table(
         "nearest_price": "bigint",
     },
     key=["shop_id", "product_name", "revizion_date"],
+    # In this order, Parquet statistics let a lookup skip most of every file.
+    sort_by=["product_name", "revizion_date"],
 )
 
 

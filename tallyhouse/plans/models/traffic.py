@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.functions.randomness import DEFAULT_SEED
+from tallyhouse.operators.kmeans import with_cluster
 from tallyhouse.plans.reports.shops import daily_visits
 from tallyhouse.schemas import VISITS
 from tallyhouse.sources.scratch import stage
@@ -24,8 +21,6 @@ HALF_LIFE_DAYS = 14
 # Visits added to every weekday, which pull the profile of a quiet shop towards an even week.
 WEEKDAY_PRIOR = 2
 
-SHOPS_PER_TASK = 10_000
-
 
 def forecast_visits(visits: DataFrame, backtest: bool = False) -> DataFrame:
     """Each shop's visits per day for the four weeks after the newest visit.
@@ -91,7 +86,8 @@ def weekly_segments(
     visits: DataFrame, segments: int = 4, min_visits: int = 50, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Cluster shops by weekday profile with k-means; segments are numbered by their lowest shop."""
-    clustered = _cluster(stage(weekday_profiles(visits, min_visits)), segments, seed)
+    profiles = stage(weekday_profiles(visits, min_visits))
+    clustered = with_cluster(profiles, ["shop_id"], "profile", segments, seed)
     centre = F.array(*[F.avg(F.get("profile", day)) for day in range(7)])
     centres = (
         clustered.groupBy("cluster")
@@ -107,20 +103,6 @@ def weekly_segments(
     )
 
 
-def _cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    count = profiles.count()
-    if count < 2:
-        return profiles.withColumn("cluster", F.col("shop_id"))
-    # K-means draws its starting points per partition, so the seed holds only for a fixed layout.
-    points = (
-        profiles.repartition(math.ceil(count / SHOPS_PER_TASK), "shop_id")
-        .sortWithinPartitions("shop_id")
-        .withColumn("features", array_to_vector(F.col("profile")))
-    )
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster", tol=1e-3).fit(points)
-    return model.transform(points)
-
-
 def forecast_shop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop's daily visits over the latest four weeks, beside a forecast made without them."""
     return forecast_visits(read_table(spark, data_dir, VISITS), backtest=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.nulls import not_null
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 from tallyhouse.operators.ordered import group_sum, row_number, running_sum, scan
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.schemas import STOCK_COUNTS, VISITS
@@ -105,8 +105,9 @@ def outlying_amounts(
                     WHEN cents > upper_quartile + {reach} THEN 'high' END"""
     # Bringing the quartiles to the product ids first leaves the visits a single join.
     names = counts.selectExpr("id AS product_id", "product_name")
+    limits = broadcast_if_small(join_null_safe(names, quartiles, ["product_name"]))
     return (
-        amounts.join(join_null_safe(names, quartiles, ["product_name"]), "product_id")
+        amounts.join(limits, "product_id")
         .withColumn("side", F.expr(side))
         .where("side IS NOT NULL")
         .select("id", "product_name", "cents", "lower_quartile", "upper_quartile", "side")

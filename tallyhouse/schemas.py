@@ -17,6 +17,7 @@ class Table:
     not_null: Sequence[str] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     file_format: str = "parquet"
 
     @property

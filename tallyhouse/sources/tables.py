@@ -48,12 +48,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def on_all_cores(rows: DataFrame, table: Table) -> DataFrame:
-    """Spread rows read from ``table`` over every core, if its files give fewer splits than that.
+    """Spread rows read from ``table`` over every core, if it has fewer files than that.
 
     Worth its shuffle ahead of parsing text, which is small on disk but costly per byte.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *table.key)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *table.key)
 
 
 def check_schemas(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:

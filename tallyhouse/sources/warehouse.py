@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict
+from posixpath import basename
 from typing import Any
 from urllib.parse import quote
 
@@ -192,9 +193,11 @@ class Transaction(Snapshot):
             for name, data_type in table.columns.items()
             if name in names
         ]
+        rows = rows.selectExpr(*typed)
+        if table.sort_by and kind != "delete":
+            rows = rows.sortWithinPartitions(*table.sort_by)
         writer = (
-            rows.selectExpr(*typed)
-            .write.format(table.file_format)
+            rows.write.format(table.file_format)
             .options(**FORMAT_OPTIONS[table.file_format])
             .partitionBy(*table.partition_by)
         )
@@ -234,6 +237,16 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the newest commit does not list. They are reported, never removed.
+
+        A reader of an older snapshot, or a transaction that is still running, may yet need them.
+        """
+        snapshot = self.snapshot()
+        used = {basename(path) for table in snapshot.tables() for path in snapshot.folders(table)}
+        found = files.matching(self.spark, f"{self.root}/*/*/write_id=*")
+        return [path for path in found if basename(path) not in used]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all changes made in the block at its end, or none if it raises."""

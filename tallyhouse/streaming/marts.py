@@ -21,7 +21,12 @@ from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse
 from tallyhouse.streaming.runner import replay, start_stream
 
-# How each mart is built for the first time, and how its touched rows are recomputed.
+# A batch of this share of all rows touches most groups, so that a full rebuild is the cheaper way.
+REBUILD_SHARE = 0.1
+
+_LANDED = (STOCK_COUNTS, DELIVERIES)
+
+# How each mart is rebuilt, and how only its touched rows are recomputed.
 _MAINTENANCE = {
     STOCK_MART.name: (refresh_stock_mart, touched_stock_rows),
     PROFIT_MART.name: (refresh_profit_mart, touched_profit_rows),
@@ -42,14 +47,15 @@ def start_mart_refresh(
 
     def refresh(tx: Transaction, batch: DataFrame) -> None:
         batch = stage(batch)
-        for table in (STOCK_COUNTS, DELIVERIES):
+        for table in _LANDED:
             arrived = batch.select(*table.columns).where(not_null(*table.key))
             tx.append(table, tx.unseen(arrived, table).dropDuplicates(table.key))
-        touched_ids = batch.selectExpr("coalesce(id, product_id)")
+        stored_rows = union_all(map(tx.read, _LANDED)).count()
+        is_small = batch.count() < REBUILD_SHARE * stored_rows
         for mart in marts:
             rebuild, touched_rows = _MAINTENANCE[mart.name]
-            if tx.is_written(mart):
-                tx.upsert(mart, touched_rows(tx, touched_ids))
+            if is_small and tx.is_written(mart):
+                tx.upsert(mart, touched_rows(tx, batch.selectExpr("coalesce(id, product_id)")))
             else:
                 rebuild(tx)
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyhouse.operators.ordered import BLOCK_ROWS_SETTING
+from tallyhouse.operators.ordered import HOT_ROWS_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -61,5 +61,5 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def small_blocks(spark):
     """Makes a group of a few dozen rows count as hot."""
-    with session_settings(spark, {BLOCK_ROWS_SETTING: "12"}):
+    with session_settings(spark, {HOT_ROWS_SETTING: "12"}):
         yield

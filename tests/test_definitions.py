@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.cli import find_queries
 from tallyhouse.definitions import definition_files
-from tallyhouse.operators.ordered import BLOCK_ROWS_SETTING
+from tallyhouse.operators.ordered import HOT_ROWS_SETTING
 from tests.support import assert_matches_definition, physical_plan
 
 QUERIES = find_queries()
@@ -46,7 +46,8 @@ CASES = [
 def outcomes(request, spark):
     """The selected cases, run a few at a time because a small query leaves most cores idle."""
     sessions = {"whole": spark, "in_blocks": spark.newSession()}
-    sessions["in_blocks"].conf.set(BLOCK_ROWS_SETTING, "6")
+    sessions["in_blocks"].conf.set(HOT_ROWS_SETTING, "6")
+    sessions["in_blocks"].conf.set("spark.sql.shuffle.partitions", "16")
 
     def run(name, data_dir, groups):
         result = QUERIES[name](sessions[groups], data_dir)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import round_half_even, to_cents
 from tallyhouse.functions.randomness import uniform
+from tallyhouse.operators import kmeans
 from tallyhouse.operators import similar_sets as similarity
 from tallyhouse.operators.components import with_component
 from tallyhouse.operators.constraints import count_violations
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING, join_null_safe, with_key_in
 from tallyhouse.operators.near_text import with_edit_keys
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.regression import fit_linear
@@ -79,6 +80,19 @@ def test_joining_an_aggregate_back_splits_a_hot_key(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize(
+    ("keys", "text", "join"),
+    [(5, "", "BroadcastHashJoin"), (500, "", "SortMergeJoin"), (5, "long" * 99, "SortMergeJoin")],
+    ids=["few", "many", "wide"],
+)
+def test_only_a_side_measured_as_small_is_broadcast(spark, keys, text, join):
+    rows = spark.range(1000).withColumn("text", F.concat(F.lit(text), "id"))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        narrowed = with_key_in(rows, rows.where(F.col("id") < keys))
+    assert join in physical_plan(narrowed)
+    assert narrowed.count() == keys
+
+
 @pytest.mark.parametrize("k", [2, 1500])
 def test_top_per_group(spark, k):
     rows = spark.range(4000).selectExpr("IF(id < 3999, 'large', NULL) AS key", "id")
@@ -111,6 +125,18 @@ def test_a_sample_favours_no_ids_and_follows_only_its_seed(spark):
     assert sample != bag(sample_n(rows, ["id"], 2000, seed=2))
 
 
+@pytest.mark.parametrize(("blobs", "noise"), [(1, 0), (2, 0), (4, 1)])
+def test_kmeans_finds_blobs_from_a_sample_even_if_they_are_fewer_than_k(
+    spark, monkeypatch, blobs, noise
+):
+    monkeypatch.setattr(kmeans, "STARTING_SAMPLE", 40)
+    points = spark.range(300).selectExpr(
+        "id", f"id % {blobs} AS blob", f"array(id % {blobs} * -9D, {noise} * sin(id)) AS at"
+    )
+    pairs = bag(kmeans.with_cluster(points, ["id"], "at", k=4, seed=1), "blob", "cluster")
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == blobs
+
+
 def test_linear_fit_recovers_a_line_and_a_level_for_nulls(spark):
     rows = frame(
         spark,

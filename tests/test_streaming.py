@@ -69,7 +69,11 @@ def feed(spark, odd_dir, tmp_path):
     return run
 
 
-def test_both_marts_follow_late_counts_and_deliveries(feed, warehouse, odd_dir):
+@pytest.mark.parametrize("rebuild_share", [0, 1], ids=["rebuilt", "touched_groups_only"])
+def test_both_marts_follow_late_counts_and_deliveries(
+    feed, warehouse, odd_dir, monkeypatch, rebuild_share
+):
+    monkeypatch.setattr("tallyhouse.streaming.marts.REBUILD_SHARE", rebuild_share)
     feed(start_mart_refresh, warehouse, (STOCK_COUNTS, "revizion_date"), (DELIVERIES, "vendor_id"))
     assert_matches_definition(warehouse.read(STOCK_MART), "dm_revizion", odd_dir)
     assert_matches_definition(warehouse.read(PROFIT_MART), "dm_month_profit_by_name", odd_dir)

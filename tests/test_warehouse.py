@@ -30,6 +30,7 @@ def test_readers_see_the_old_rows_until_the_commit_and_keep_them_after(spark, wa
         assert bag(warehouse.read(NOTES)) == bag([(1, "old")])
     assert bag(Warehouse(spark, warehouse.root).read(NOTES)) == bag([(1, "new")])
     assert bag(opened_before) == bag([(1, "old")])
+    assert bag(spark.read.parquet(*warehouse.unused_folders())) == bag([(1, "old")])
 
 
 def test_a_failed_write_changes_no_table_and_leaves_no_files(spark, warehouse):
