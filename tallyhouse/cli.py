@@ -13,19 +13,21 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import plans, streaming
+from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.full_run import run_warehouse
 from tallyhouse.plans.loading.setup import create_tables, load_dump, load_extracts, load_report
 from tallyhouse.plans.lookups.replies import find_stock
 from tallyhouse.plans.marts.profit import refresh_profit_mart
 from tallyhouse.plans.marts.stock import STOCK_MART, refresh_stock_mart
 from tallyhouse.plans.pool.draws import run_cycle
+from tallyhouse.plans.pool.spec import SpecError
 from tallyhouse.plans.settings.versions import add_pool, reset_to_defaults
 from tallyhouse.plans.visits.increments import VISITS_EXPORT, export_visits
 from tallyhouse.schemas import DUMP_LINES, MARKET_BANDS, VISIT_POOL
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_batches import read_csv_folder
-from tallyhouse.sources.tables import FORMAT_OPTIONS, read_tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import FORMAT_OPTIONS, SchemaMismatch, read_tables
+from tallyhouse.sources.warehouse import Warehouse, WriteConflict
 from tallyhouse.streaming.visits import start_increment_loads
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -46,7 +48,10 @@ def find_queries() -> dict[str, Query]:
 
 
 def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+    warehouse = Warehouse(build_session(), args.warehouse)
+    if not warehouse.snapshot().tables():
+        raise SystemExit(f"there is no warehouse at {args.warehouse}; `load` or `run` starts one")
+    return warehouse
 
 
 def _queries(args: Arguments) -> None:
@@ -71,7 +76,7 @@ def _run(args: Arguments) -> None:
 
 def _load(args: Arguments) -> None:
     """Set up a new warehouse from the text dump or from one extract per table."""
-    warehouse = _warehouse(args)
+    warehouse = Warehouse(build_session(), args.warehouse)
     with warehouse.transaction() as tx:
         if args.format == "dump":
             load_dump(tx, *read_tables(tx.spark, args.input, DUMP_LINES, MARKET_BANDS))
@@ -195,4 +200,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    args.action(args)
+    try:
+        args.action(args)
+    except (SchemaMismatch, ConstraintViolation, SpecError, WriteConflict) as error:
+        raise SystemExit(str(error)) from error

@@ -18,32 +18,30 @@ from tallyhouse.plans.visits.increments import load_increments
 from tallyhouse.plans.visits.requests import apply_requests
 from tallyhouse.schemas import DELIVERIES, INCREMENTS, REQUESTS, SETTINGS_LOG, STOCK_COUNTS, VISITS
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import check_schemas, read_tables, table_path
+from tallyhouse.sources.tables import check_schemas, read_table, read_tables, table_path
 from tallyhouse.sources.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
 MART_RETRIES = 3
 
-BASE_TABLES = (VISITS, SETTINGS_LOG, STOCK_COUNTS, DELIVERIES)
+CHANGED_INPUTS = (VISITS, SETTINGS_LOG)
+MART_INPUTS = (STOCK_COUNTS, DELIVERIES)
 WRITTEN_TABLES = (VISITS, SETTINGS_LOG, STOCK_MART, PROFIT_MART, LOOKUP_REPLIES)
 
 
 def run_warehouse(spark: SparkSession, input_dir: str, output_dir: str, run_id: str) -> DataFrame:
     """Run the jobs that ``run_id`` has not finished yet; return the written tables' row counts.
 
-    A base table that the warehouse at ``output_dir`` lacks starts from its file in ``input_dir``,
-    which must then stay in place until the table is compacted.
+    Increments, requests and patches that the warehouse at ``output_dir`` has seen before are passed
+    over, so the input of one run may overlap that of the last.
     """
-    check_schemas(spark, input_dir, (*BASE_TABLES, INCREMENTS, REQUESTS))
+    check_schemas(spark, input_dir, (*CHANGED_INPUTS, *MART_INPUTS, INCREMENTS, REQUESTS))
     files, requests = read_tables(spark, input_dir, INCREMENTS, REQUESTS)
     warehouse = Warehouse(spark, output_dir)
-    with warehouse.transaction() as tx:
-        for table in BASE_TABLES:
-            if not tx.is_written(table):
-                tx.create(table, source=table_path(input_dir, table))
 
     run = partial(run_once, warehouse, run_id)
+    run("inputs", partial(_take_inputs, input_dir=input_dir))
     run("increments", partial(load_increments, files=files))
     run("requests", partial(apply_requests, requests=requests))
     run("patches", partial(apply_patches, requests=requests))
@@ -60,6 +58,19 @@ def run_warehouse(spark: SparkSession, input_dir: str, output_dir: str, run_id:
     )
 
 
+def _take_inputs(tx: Transaction, input_dir: str) -> None:
+    """Fill in the tables of which the warehouse has no rows of its own.
+
+    Those that a run changes are copied, once. Those that it only reads are read where they lie.
+    """
+    for table in CHANGED_INPUTS:
+        if not tx.is_written(table):
+            tx.append(table, read_table(tx.spark, input_dir, table))
+    for table in MART_INPUTS:
+        if not tx.folders(table):
+            tx.create(table, source=table_path(input_dir, table))
+
+
 def run_once(
     warehouse: Warehouse,
     run_id: str,

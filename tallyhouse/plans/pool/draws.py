@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
@@ -23,6 +24,8 @@ from tallyhouse.sources.sequences import ensure_sequence, reserve_ids
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_RUN_TIME = datetime.combine(DEFAULT_DAY, time())
 
 # The visit column that each pool column becomes.
@@ -105,6 +108,7 @@ def consume_draw(
         before = reserve_ids(tx, VISITS, count)
         tx.append(VISITS, assign_ids(tx.read(increment), list(VISIT_FIELDS), before, count))
         tx.drop(increment)
+    logger.info("pool %s: %d rows drawn", pool.name, count)
     return drawn
 
 
@@ -117,9 +121,11 @@ def run_cycle(
     ``spec_json`` overrides the spec in the settings.
     """
     if run_at.isoformat() <= (tx.mark("last_cycle") or ""):
+        logger.info("the cycle of %s has run already", run_at)
         return
     settings = settings_in_force(tx.read(SETTINGS_LOG))
     if settings is None or not settings.launched:
+        logger.info("sampling is switched off")
         return
     pool, refilled = fill_pool(
         tx,

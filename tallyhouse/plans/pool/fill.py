@@ -6,6 +6,7 @@ setting caps at 32,767 per column, and a candidate's number says which combinati
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from datetime import date
@@ -40,6 +41,8 @@ from tallyhouse.sources.sequences import reserve_ids
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Snapshot, Transaction, scratch_warehouse
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DAY = date(2024, 7, 1)
 DEFAULT_SOURCES = (EMPLOYEES, STOCK_COUNTS, SHOPS, VISITS)
 
@@ -195,6 +198,9 @@ def fill_pool(
     if candidates := build_candidates(tx, spec, keys_per_column, day, seed):
         before = reserve_ids(tx, pool, candidates.count)
         tx.append(pool, candidates.rows.withColumn("id", F.col("id") + before))
+        logger.info("pool %s: %d candidates for %s", name, candidates.count, day)
+    else:
+        logger.warning("pool %s: no candidates for %s, as a column has nothing to draw on", name, day)
     return pool, True
 
 

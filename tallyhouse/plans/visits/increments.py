@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import on_all_cores, read_table
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
+logger = logging.getLogger(__name__)
+
 # A file listed here is retired: it is never looked at again. The file itself is left where it is.
 RETIRED_FILES = Table(
     "audit",
@@ -73,6 +77,7 @@ def load_increments(tx: Transaction, files: DataFrame) -> None:
     totals = parsed.selectExpr(
         "count(*) AS files", "count(reason) AS rejected", "sum(rows_loaded) AS records"
     ).first()
+    logger.info("%d new increments, %d of them rejected", totals.files, totals.rejected)
 
     if totals.files:
         tx.append(RETIRED_FILES, parsed)

@@ -7,6 +7,8 @@ That makes a log of any length a single join, and lets requests arrive in any or
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from tallyhouse.sources.sequences import ensure_sequence
 from tallyhouse.sources.tables import on_all_cores, read_table, read_tables
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
+logger = logging.getLogger(__name__)
+
 RECEIPTS = Table(
     "audit",
     "request_receipts",
@@ -132,8 +136,10 @@ def apply_requests(tx: Transaction, requests: DataFrame) -> None:
         "count(*) AS requests",
         "count(reason) AS rejected",
         "sum(IF(route = 'insert', rows_in, 0)) AS to_insert",
-        "sum(IF(route = 'delete', rows_in, 0)) AS to_delete",
+        "min(IF(route = 'delete', array_min(records.visit_date), NULL)) AS delete_from",
+        "max(IF(route = 'delete', array_max(records.visit_date), NULL)) AS delete_until",
     ).first()
+    logger.info("%d new visit requests, %d of them rejected", totals.requests, totals.rejected)
 
     if totals.rejected:
         tx.append(REJECTED_REQUESTS, parsed.where("reason IS NOT NULL"))
@@ -142,11 +148,13 @@ def apply_requests(tx: Transaction, requests: DataFrame) -> None:
         if tx.is_written(DELETE_LOG):
             inserted = _against_deletes(inserted, tx.read(DELETE_LOG), "left_anti")
         tx.append(TRACED_VISITS, inserted)
-    if totals.to_delete:
+    if totals.delete_from:
         deletes = _deletes(parsed)
         tx.append(DELETE_LOG, deletes)
         ensure_sequence(tx, VISITS)
-        removed = stage(_removed(tx.read(TRACED_VISITS), deletes))
+        # The range of dates lets the scan skip the files that no delete can touch.
+        in_reach = F.col("visit_date").between(totals.delete_from, totals.delete_until)
+        removed = stage(_removed(tx.read(TRACED_VISITS).where(in_reach), deletes))
         tx.delete(TRACED_VISITS, removed)
         tx.append(RECEIPTS, _receipts(parsed, removed, deletes))
     elif totals.requests:

@@ -3,7 +3,6 @@
 Plain Parquet cannot be replaced while it is being read. So every write goes to a new folder, and
 a numbered JSON commit file lists the folders that make up each table. The same file holds small
 marks, such as id sequences and finished jobs, which therefore always agree with the data.
-One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from copy import deepcopy
 from dataclasses import asdict
 from posixpath import basename
 from typing import Any
@@ -32,11 +32,18 @@ from tallyhouse.sources.tables import FORMAT_OPTIONS, table_path
 # Upserts and deletes are applied when a table is read. After this many, it is rewritten.
 MAX_PENDING_CHANGES = 48
 
+# What a commit file holds: the "tables" and the "marks", each by name.
+State = dict[str, dict[str, Any]]
+
+
+class WriteConflict(RuntimeError):
+    """Another job changed the same table first. Nothing was published, so it is safe to retry."""
+
 
 class Snapshot:
     """The warehouse as one commit left it. Later commits do not affect it."""
 
-    def __init__(self, spark: SparkSession, root: str, state: dict[str, Any]):
+    def __init__(self, spark: SparkSession, root: str, state: State):
         self.spark = spark
         self._root = root
         self._state = state
@@ -127,9 +134,7 @@ class Transaction(Snapshot):
     Writes start at once and run side by side, as separate Spark jobs.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, state: dict[str, Any], threads: ThreadPoolExecutor
-    ):
+    def __init__(self, spark: SparkSession, root: str, state: State, threads: ThreadPoolExecutor):
         super().__init__(spark, root, state)
         self._threads = threads
         self._running: dict[str, list[Future]] = defaultdict(list)
@@ -142,6 +147,7 @@ class Transaction(Snapshot):
 
     def create(self, table: Table, source: str | None = None) -> None:
         """Start the table afresh: empty, or from Parquet at ``source``, which is only ever read."""
+        source = files.absolute(self.spark, source) if source else None
         self._tables[table.full_name] = {"declared": asdict(table), "source": source, "writes": []}
 
     def drop(self, table: Table) -> None:
@@ -185,8 +191,9 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, kind: str, replaces: str | None = None) -> None:
         if table.full_name not in self._tables:
             self.create(table)
+        entry = self._tables[table.full_name]
         # A write may bring further columns, which older files read as null.
-        self._tables[table.full_name]["declared"]["columns"].update(table.columns)
+        entry["declared"]["columns"].update(table.columns)
         names = {*table.key, *table.partition_by} if kind == "delete" else table.columns
         typed = [
             f"CAST(`{name}` AS {data_type}) AS `{name}`"
@@ -202,13 +209,10 @@ class Transaction(Snapshot):
             .partitionBy(*table.partition_by)
         )
         # Write ids sort in the order of writing, which is how a change outranks older rows.
-        self._state["write_count"] += 1
-        serial = f"{self._state['write_count']:010d}-"
+        serial = f"{len(entry['writes']):08d}-"
         folder = files.OwnFolder(self.spark, self._folder(table, serial))
         self._made.append(folder)
-        self._tables[table.full_name]["writes"].append(
-            {"id": serial + folder.suffix, "kind": kind, "replaces": replaces}
-        )
+        entry["writes"].append({"id": serial + folder.suffix, "kind": kind, "replaces": replaces})
         save = inheritable_thread_target(self.spark)(writer.save)
         self._running[table.full_name].append(self._threads.submit(save, folder.path))
 
@@ -250,9 +254,8 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all changes made in the block at its end, or none if it raises."""
-        base = self._newest_commit()
-        state = self._load(base)
-        unchanged = json.dumps(state)
+        base = self._load(self._newest_commit())
+        state = deepcopy(base)
         threads = ThreadPoolExecutor()
         tx = Transaction(self.spark, self.root, state, threads)
         try:
@@ -262,30 +265,49 @@ class Warehouse:
         except BaseException:
             tx._remove_own_folders(keep=set())
             raise
-        if (text := json.dumps(state)) != unchanged:
-            files.publish_text(self.spark, self._commit_path(base + 1), text)
+        if state != base:
+            self._commit(base, state)
         tx._remove_own_folders(keep={path for table in tx.tables() for path in tx.folders(table)})
 
+    def _commit(self, base: State, changed: State) -> None:
+        """Put a transaction's changes on top of whatever other jobs have committed meanwhile."""
+        while True:
+            number = self._newest_commit()
+            merged = {
+                part: _merge(base[part], changed[part], newest)
+                for part, newest in self._load(number).items()
+            }
+            with suppress(FileExistsError):
+                return files.publish_text(self.spark, self._commit_path(number + 1), json.dumps(merged))
+
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"
 
     def _newest_commit(self) -> int:
         """Commit numbers have no gaps, so growing strides find the last without a listing."""
-        stride = 1
+        number, stride = self._newest_known, 1
         while stride:
-            if files.exists(self.spark, self._commit_path(self._newest_known + stride)):
-                self._newest_known += stride
-                stride *= 2
+            if files.exists(self.spark, self._commit_path(number + stride)):
+                number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        return self._newest_known
+        self._newest_known = number
+        return number
 
-    def _load(self, number: int) -> dict[str, Any]:
+    def _load(self, number: int) -> State:
         if number == 0:
-            return {"tables": {}, "marks": {}, "write_count": 0}
+            return {"tables": {}, "marks": {}}
         return json.loads(files.read_text(self.spark, self._commit_path(number)))
 
 
+def _merge(base: dict, ours: dict, theirs: dict) -> dict:
+    changed = {name for name in {*base, *ours} if base.get(name) != ours.get(name)}
+    if clashes := sorted(name for name in changed if base.get(name) != theirs.get(name)):
+        raise WriteConflict(f"another job has changed {', '.join(clashes)}")
+    untouched = {name: value for name, value in theirs.items() if name not in changed}
+    return untouched | {name: value for name, value in ours.items() if name in changed}
+
+
 def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse whose ``tables`` start as copies of the inputs, without moving any data."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -5,6 +5,7 @@ No stream here has a watermark: the warehouse accepts a row however late it come
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -15,7 +16,9 @@ from tallyhouse.schemas import Table
 from tallyhouse.sources.files import size_in_bytes
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.sources.warehouse import Transaction, Warehouse
+from tallyhouse.sources.warehouse import Transaction, Warehouse, WriteConflict
+
+logger = logging.getLogger(__name__)
 
 REPLAY_BATCHES = 3
 REPLAY_FILE_BYTES = 32 * 1024 * 1024
@@ -60,23 +63,30 @@ def start_stream(
     """
     mark = f"stream/{name}"
 
-    def apply_once(batch: DataFrame, batch_no: int) -> None:
-        with warehouse.transaction() as tx:
-            last_applied = tx.mark(mark)
-            if last_applied is None or batch_no > last_applied:
-                job(tx, batch)
-                tx.set_mark(mark, batch_no)
-            elif batch_no == last_applied:
-                # The state of a streaming aggregation moves on only if the batch is read.
-                batch.write.format("noop").mode("append").save()
-            else:
-                raise RuntimeError(f"the checkpoint of stream {name} is older than the warehouse")
+    def apply_once(tx: Transaction, batch: DataFrame, batch_no: int) -> None:
+        last_applied = tx.mark(mark)
+        if last_applied is None or batch_no > last_applied:
+            job(tx, batch)
+            tx.set_mark(mark, batch_no)
+        elif batch_no == last_applied:
+            # The state of a streaming aggregation moves on only if the batch is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"the checkpoint of stream {name} is older than the warehouse")
+
+    def commit(batch: DataFrame, batch_no: int) -> None:
+        while True:
+            try:
+                with warehouse.transaction() as tx:
+                    return apply_once(tx, batch, batch_no)
+            except WriteConflict as conflict:
+                logger.info("stream %s repeats batch %d: %s", name, batch_no, conflict)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(apply_once)
+        .foreachBatch(commit)
         .start()
     )

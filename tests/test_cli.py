@@ -35,3 +35,10 @@ def test_a_warehouse_from_load_to_lookup(run, odd_dir, tmp_path):
     assert "total_count" in run("lookup", root, "2023-01-01", "2025-01-01", "Сахар")
     with pytest.raises(SystemExit, match="no table retail.nothing"):
         run("compact", root, "retail.nothing")
+
+
+def test_a_wrong_folder_is_an_error_and_not_an_empty_answer(run, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("lookup", tmp_path, "2023-01-01", "2025-01-01", "Сахар")
+    with pytest.raises(SystemExit, match="visits cannot be read"):
+        run("run", tmp_path, tmp_path / "warehouse", "night")

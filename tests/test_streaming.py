@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.definitions import sql_definition
 from tallyhouse.plans.marts.profit import PROFIT_MART
 from tallyhouse.plans.marts.stock import STOCK_MART, refresh_stock_mart
 from tallyhouse.plans.visits.table import count_copies
@@ -31,7 +32,7 @@ from tallyhouse.streaming.visits import (
     start_increment_loads,
     start_visit_requests,
 )
-from tests.support import assert_matches_definition, bag, stored_rows
+from tests.support import assert_matches_definition, bag, run_sql, stored_rows
 
 
 def stop_after_first_commit(start):
@@ -131,6 +132,17 @@ def test_a_watched_folder_of_csv_files_loads_each_once(spark, odd_dir, tmp_path)
     assert len(list(Path(tmp_path).glob("*.csv"))) == len(increments)
 
 
+def test_two_streams_into_the_visits_table_lose_no_row_and_share_no_id(spark, odd_dir, warehouse):
+    inserts = replay(spark, odd_dir, REQUESTS, batches=2).where("route = 'insert'")
+    increments = replay(spark, odd_dir, INCREMENTS, batches=2)
+    streams = [start_visit_requests(warehouse, inserts), start_increment_loads(warehouse, increments)]
+    for stream in streams:
+        stream.awaitTermination()
+
+    sent = [run_sql(odd_dir, sql_definition(name)) for name in ("insert_visits", "load_visit_increments")]
+    assert bag(warehouse.read(VISITS), "id") == bag(zip(range(2, 2 + sum(map(len, sent)))))
+
+
 @pytest.mark.parametrize("stored_files", [1, 6])
 def test_a_replay_brings_every_row_once_in_three_batches(
     spark, odd_dir, warehouse, tmp_path, stored_files

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tallyhouse.schemas import Table
 from tallyhouse.sources import warehouse as warehouse_module
 from tallyhouse.sources.sequences import reserve_ids
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, WriteConflict
 from tests.support import bag, frame, physical_plan
 
 NOTES = Table("test", "notes", {"id": "bigint", "text": "string"}, key=["id"])
@@ -45,8 +45,15 @@ def test_a_failed_write_changes_no_table_and_leaves_no_files(spark, warehouse):
     assert len(list(Path(warehouse.root).glob("test/*/write_id=*"))) == 1
 
 
-def test_the_slower_of_two_writers_is_refused(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction() as tx:
+def test_writers_of_different_tables_both_commit(spark, warehouse):
+    with warehouse.transaction() as tx:
+        tx.append(NOTES, frame(spark, NOTES, [(1, "slow")]))
+        change(Warehouse(spark, warehouse.root), "append", (2, "fast"), table=OTHER)
+    assert bag(warehouse.read(NOTES).union(warehouse.read(OTHER))) == bag([(1, "slow"), (2, "fast")])
+
+
+def test_the_slower_of_two_writers_of_one_table_is_refused(spark, warehouse):
+    with pytest.raises(WriteConflict, match="test.notes"), warehouse.transaction() as tx:
         tx.append(NOTES, frame(spark, NOTES, [(1, "slow")]))
         change(Warehouse(spark, warehouse.root), "append", (2, "fast"))
     assert bag(warehouse.read(NOTES)) == bag([(2, "fast")])
