@@ -17,8 +17,8 @@ def summable(amount: Column) -> Column:
 
 
 def round_half_even(amount: Column) -> Column:
-    """The nearest whole number as BIGINT; a cast alone would cut the fraction off."""
-    return F.rint(amount).cast("bigint")
+    """The nearest whole number; null beyond BIGINT, so that one absurd price cannot fail a job."""
+    return F.rint(amount).try_cast("bigint")
 
 
 def to_cents(amount: Column) -> Column:

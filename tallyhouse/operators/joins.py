@@ -1,16 +1,17 @@
-"""Joins in which null is a key like any other, and broadcasts of a measured size."""
+"""Joins that neither shuffle a large table for a small one nor leave a hot key to one task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import find_skew
 from tallyhouse.sources.scratch import stage
 
-# The most that ``broadcast_if_small`` sends to every executor. The session setting overrides it.
+# The most that is broadcast after being measured. The session setting overrides it.
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -24,9 +25,8 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on same-named ``keys`` with null equal to null, keeping the keys of ``rows``.
 
-    This is also how a per-key aggregate is joined back to its rows. A window would put a hot key
-    into one task, and a plain join would reuse the aggregate's partitioning, which stops adaptive
-    execution from splitting that key. Here each side gets its own shuffle, so it can.
+    Each side gets its own shuffle, so adaptive execution can split a hot key. It cannot in a
+    window, nor in a plain join that reuses the partitioning of an aggregate.
     """
     renamed = {key: f"_other_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{name}`" for key, name in renamed.items()))
@@ -34,27 +34,94 @@ def join_null_safe(
     return rows.join(other.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Stage and measure one side of a join: broadcast if it is small, sort-merge if it is not.
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join the rows of a large table to a table that has one row per key.
 
-    Spark can only guess the size of a derived frame. Adaptive execution corrects a wrong guess,
-    but not before the other side has been shuffled. Columns other than text must be of fixed size.
+    ``sample_from`` is where to look for hot keys if ``rows`` has already been joined to something.
     """
-    rows = stage(rows)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    fixed_bytes = 8 * (len(rows.columns) + 1)
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    # Measuring stops at the number of rows that is too many in any case.
-    enough_rows = rows.coalesce(1).limit(limit // fixed_bytes + 1)
-    size = enough_rows.selectExpr(f"sum({' + '.join([str(fixed_bytes), *texts])})").first()[0]
-    return rows.hint("broadcast" if (size or 0) <= limit else "merge")
+
+    def join(facts: DataFrame, members: DataFrame) -> DataFrame:
+        return facts.join(members, list(keys), how)
+
+    if _spark_would_broadcast(dimension):
+        return join(rows, dimension)
+    return _isolating_hot_keys(join, rows, dimension, keys, sample_from or rows)
+
+
+def join_star(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
+    """Left-join each dimension, by its ``id``, on the column of ``facts`` that it is passed as."""
+    joined = facts
+    for key, dimension in dimensions.items():
+        joined = join_dimension(joined, dimension.withColumnRenamed("id", key), [key], "left", facts)
+    return joined
+
+
+def join_aggregate(
+    rows: DataFrame,
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """``join_null_safe`` for the rows of a large table and a derived frame with one row per key.
+
+    Spark can only guess the size of such a frame. Adaptive execution corrects a guess that is too
+    high, but not before it has shuffled the large side, so the frame is measured instead.
+    """
+    join = partial(join_null_safe, keys=keys, how=how, condition=condition)
+    if _spark_would_broadcast(aggregate):
+        return join(rows, aggregate)
+    aggregate = stage(aggregate)
+    if _measures_small(aggregate):
+        return join(rows, F.broadcast(aggregate))
+    return _isolating_hot_keys(join, rows, aggregate, keys, rows)
 
 
 def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that agree with some row of ``keys`` in its columns; only a scan if those are few."""
-    return join_null_safe(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+    return join_aggregate(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stage and measure a join side that Spark would take for too small, as after an explode."""
+    rows = stage(rows)
+    return rows.hint("broadcast" if _measures_small(rows) else "merge")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def _isolating_hot_keys(
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+    rows: DataFrame,
+    one_per_key: DataFrame,
+    keys: Sequence[str],
+    sample_from: DataFrame,
+) -> DataFrame:
+    """Shuffle only the rows of ordinary keys. Hot ones stay put, and their few partners come to them."""
+    skew = find_skew(sample_from, keys)
+    if skew is None:
+        return join(rows, one_per_key)
+    hot = join(rows.where(skew.is_hot), F.broadcast(one_per_key.where(skew.is_hot)))
+    return join(rows.where(~skew.is_hot), one_per_key).unionByName(hot)
+
+
+def _spark_would_broadcast(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _measures_small(rows: DataFrame) -> bool:
+    """Whether staged rows, of text and fixed-size columns, are within the broadcast limit."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit

@@ -15,20 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.skew import Skew, find_skew, hot_size
 from tallyhouse.sources.scratch import stage
 
-# A group is hot if it exceeds both a shuffle partition's fair share and this number of rows, which
-# the session setting overrides.
-HOT_ROWS_SETTING = "spark.tallyhouse.hotGroupRows"
-DEFAULT_HOT_ROWS = 40_000
-
 # There are never more blocks than this per shuffle partition. That bounds the summaries that are
 # broadcast, whatever the size of the data.
 BLOCKS_PER_PARTITION = 4
 
-# How many rows of the smallest hot group the sample is expected to hold.
-SAMPLES_PER_HOT_GROUP = 32
-
 _WindowFunction = Callable[[Column, WindowSpec], Column]
 
 
@@ -132,45 +125,31 @@ class Ordering:
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    blocks: int = 1
-    hot_hashes: Sequence[int] = ()
+    skew: Skew | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Ordering:
         """Find the hot groups by sampling ``rows``, which should be a table or staged."""
-        spark = rows.sparkSession
         if not keys:
-            return cls.of_whole(spark, order, rows.count())
-        fraction = min(1.0, SAMPLES_PER_HOT_GROUP / _hot_size(spark, total=0))
-        sample = rows.sample(fraction, seed=1).select(F.xxhash64(*keys).alias("hash"))
-        sizes = sample.groupBy("hash").agg((F.count("*") / fraction).alias("size"))
-        total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-        if not total or largest <= _hot_size(spark, total):
-            return cls(keys, order)
-        # Fewer groups than there are shuffle partitions can exceed a fair share.
-        hot = sizes.where(F.col("size") > _hot_size(spark, total)).collect()
-        return cls(keys, order, _block_count(spark, total), [group.hash for group in hot])
+            return cls.of_whole(rows.sparkSession, order, rows.count())
+        return cls(keys, order, find_skew(rows, keys))
 
     @classmethod
     def of_whole(cls, spark: SparkSession, order: Sequence[Column | str], size: int) -> Ordering:
         """The ordering of a single group of about ``size`` rows."""
-        return cls([], order, _block_count(spark, size) if size > _hot_size(spark, size) else 1)
+        return cls([], order, Skew(F.lit(True), size) if size > hot_size(spark, size) else None)
 
     def scan(self, rows: DataFrame, **steps: Step) -> DataFrame:
         """Add one column per step. ``rows`` may be any frame with the key and order columns."""
-        if self.keys and not self.hot_hashes:
+        if self.keys and not self.skew:
             return rows.withColumns(self._windows(self.keys, steps))
 
-        is_hot = F.xxhash64(*self.keys).isin(list(self.hot_hashes)) if self.keys else F.lit(True)
-        # All rows of a group that is not hot get the same sort key, which keeps them together.
-        ranges = [*self.keys, *[F.when(is_hot, _column(column)) for column in self.order]]
-        blocks = rows.repartitionByRange(self.blocks, *ranges)
-        blocks = blocks.withColumn("_block", F.spark_partition_id())
+        blocks = self._partition(rows).withColumn("_block", F.spark_partition_id())
         columns = self._windows([*self.keys, "_block"], steps)
-        if self.blocks > 1:
+        if self.skew:
             # Staging fixes the block numbers for both of their readers.
             blocks = stage(blocks)
-            carries = F.broadcast(self._carries(blocks.where(is_hot), steps))
+            carries = F.broadcast(self._carries(blocks.where(self.skew.is_hot), steps))
             blocks = join_null_safe(blocks, carries, [*self.keys, "_block"], "left")
             columns = {
                 name: step.combine(columns[name], F.col(f"_carry.{name}"))
@@ -178,6 +157,16 @@ class Ordering:
             }
         return blocks.withColumns(columns).drop("_block", "_carry")
 
+    def _partition(self, rows: DataFrame) -> DataFrame:
+        """One partition per block. A single group that was counted and is not hot is one block."""
+        if not self.skew:
+            return rows.repartition(1)
+        total = self.skew.total_rows
+        blocks = round(BLOCKS_PER_PARTITION * total / hot_size(rows.sparkSession, total))
+        # All rows of a group that is not hot get the same sort key, which keeps them together.
+        places = [F.when(self.skew.is_hot, _column(column)) for column in self.order]
+        return rows.repartitionByRange(blocks, *self.keys, *places)
+
     def _windows(self, partition: Sequence[str], steps: dict[str, Step]) -> dict[str, Column]:
         return {
             name: step.within_block(step.value, _window(partition, self.order, step.backward))
@@ -197,15 +186,6 @@ class Ordering:
         return summaries.select(*self.keys, "_block", F.struct(*carried).alias("_carry"))
 
 
-def _hot_size(spark: SparkSession, total: float) -> float:
-    fair_share = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(fair_share, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))))
-
-
-def _block_count(spark: SparkSession, total: float) -> int:
-    return round(BLOCKS_PER_PARTITION * total / _hot_size(spark, total))
-
-
 def _window(partition: Sequence[str], order: Sequence[Column | str], backward: bool) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*map(F.desc if backward else F.asc, order))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.randomness import Seed, uniform
-from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
+from tallyhouse.operators.joins import join_aggregate
 from tallyhouse.operators.ranking import top_per_group
 
 
@@ -46,7 +46,6 @@ def sample_per_group(
             F.expr(f"max(_level) FILTER (WHERE _so_far - _rows < {k}) AS _cutoff"),
         )
     )
-    matters = F.expr("_level <= _cutoff")
-    contenders = join_null_safe(drawn, broadcast_if_small(cutoffs), keys, condition=matters)
+    contenders = join_aggregate(drawn, cutoffs, keys, condition=F.expr("_level <= _cutoff"))
     sample = top_per_group(contenders, keys, ["_draw", *identity], k, rank_as="sample_no")
     return sample.drop("_draw", "_level", "_cutoff")

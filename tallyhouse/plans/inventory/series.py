@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import OPEN_END
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.nulls import not_null, nulls_last
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import join_dimension, union_all
 from tallyhouse.operators.ordered import Ordering, Step, following, next_known, previous, scan
 from tallyhouse.schemas import STOCK_COUNTS
 from tallyhouse.sources.tables import read_table
@@ -33,7 +33,7 @@ def purchases(deliveries: DataFrame) -> DataFrame:
 def in_series(events: DataFrame, counts: DataFrame) -> DataFrame:
     """Deliveries or visits with the ``product_name`` of their count, if it is in the same shop."""
     names = counts.selectExpr("id AS product_id", *SERIES)
-    return events.join(names, ["product_id", "shop_id"])
+    return join_dimension(events, names, ["product_id", "shop_id"])
 
 
 def with_next_count(counts: DataFrame) -> DataFrame:

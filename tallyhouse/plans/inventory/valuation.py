@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import summable
 from tallyhouse.operators.as_of import as_of_join
-from tallyhouse.operators.joins import join_null_safe, union_all
+from tallyhouse.operators.joins import join_aggregate, union_all
 from tallyhouse.operators.ordered import previous, running_sum, scan
 from tallyhouse.plans.inventory.series import (
     SERIES,
@@ -98,7 +98,7 @@ def average_costs(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
         .selectExpr(*SERIES, f"posexplode({blend}) AS (intake_no, unit_cost)")
         .where("intake_no > 0")
     )
-    costed = join_null_safe(rows, costs, [*SERIES, "intake_no"], "left")
+    costed = join_aggregate(rows, costs, [*SERIES, "intake_no"], "left")
     return costed.selectExpr("id", "delivered AS intake_units", "unit_cost")
 
 

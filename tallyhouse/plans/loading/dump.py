@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe, union_all
+from tallyhouse.operators.joins import join_aggregate, union_all
 from tallyhouse.operators.merging import changed_rows
 from tallyhouse.schemas import DELIVERIES, DUMP_LINES, RETAIL_TABLES, STOCK_COUNTS, VISITS, Table
 from tallyhouse.sources.dump_lines import latest_rows, parse_dump
@@ -40,7 +40,7 @@ def check_dump(lines: DataFrame) -> DataFrame:
         .where("lines > 1")
     )
     return (
-        join_null_safe(parsed, repeated, ["target_table", "sound_key"], "left")
+        join_aggregate(parsed, repeated, ["target_table", "sound_key"], "left")
         .withColumn("reason", F.expr("IF(line_no > first_line, 'repeated_key', reason)"))
         .drop("sound_key", "first_line", "lines")
     )

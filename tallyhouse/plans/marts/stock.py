@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import round_half_even
 from tallyhouse.functions.nulls import not_null
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import join_dimension, union_all
 from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS, Table
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
@@ -34,7 +34,7 @@ def prior_deliveries(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     A delivery fits at most one count, so the result is no larger than ``deliveries``.
     """
-    booked = deliveries.withColumnRenamed("product_id", "id").join(counts, ["id", "shop_id"])
+    booked = join_dimension(deliveries.withColumnRenamed("product_id", "id"), counts, ["id", "shop_id"])
     return booked.where("delivery_day <= revizion_date")
 
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_star
 from tallyhouse.operators.regression import fit_linear
 from tallyhouse.schemas import EMPLOYEES, SHOPS, STOCK_COUNTS, VISITS
 from tallyhouse.sources.tables import read_tables
@@ -30,15 +31,11 @@ def predict_amounts(
         .when(F.expr("line_size > 0") & is_earlier, "train")
         .when(F.expr("line_size > 0") & ~is_earlier, "test")
     )
-    described = (
-        visits.withColumn("row_use", row_use)
-        .join(
-            counts.select(F.col("id").alias("product_id"), _log("price_sale_out"), _log("base_size")),
-            "product_id",
-            "left",
-        )
-        .join(shops.select(F.col("id").alias("shop_id"), _log("square")), "shop_id", "left")
-        .join(employees.selectExpr("id AS employer_id", "years_exp"), "employer_id", "left")
+    described = join_star(
+        visits.withColumn("row_use", row_use),
+        shop_id=shops.select("id", _log("square")),
+        employer_id=employees.select("id", "years_exp"),
+        product_id=counts.select("id", _log("price_sale_out"), _log("base_size")),
     )
     features = ["price_sale_out", "base_size", "square", "years_exp"]
     fitted = fit_linear(described.where("row_use = 'train'"), features, _log("line_size"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
+from tallyhouse.operators.joins import join_aggregate
 from tallyhouse.schemas import EMPLOYEES
 from tallyhouse.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def fit_salaries(employees: DataFrame) -> DataFrame:
     aggregation gives the exact fit for any number of departments.
     """
     staff = employees.withColumn("department", F.expr("coalesce(lower(trim(departament)), '')"))
-    departments = broadcast_if_small(
+    departments = (
         staff.where("salary > 0 AND years_exp IS NOT NULL")
         .groupBy("department")
         .agg(
@@ -30,7 +30,7 @@ def fit_salaries(employees: DataFrame) -> DataFrame:
     slope = departments.selectExpr("coalesce(try_divide(sum(co_spread), sum(spread)), 0)").scalar()
     expected = F.col("mean_salary") + slope * F.expr("years_exp - mean_years")
     return (
-        join_null_safe(staff, departments, ["department"], "left")
+        join_aggregate(staff, departments, ["department"], "left")
         .withColumn("expected_salary", expected)
         .selectExpr(
             "id",

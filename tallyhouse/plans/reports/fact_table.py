@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
+from tallyhouse.operators.joins import join_star
 from tallyhouse.plans.reports.shops import with_size_band
 from tallyhouse.schemas import EMPLOYEES, MARKET_BANDS, SHOPS, STOCK_COUNTS, VISITS, Table
 from tallyhouse.sources.tables import read_table
@@ -37,18 +38,14 @@ def widen_visits(
     visits: DataFrame, shops: DataFrame, bands: DataFrame, employees: DataFrame, counts: DataFrame
 ) -> DataFrame:
     """Every visit with its shop's city and band, its employee's department and its product."""
-    banded = with_size_band(shops.selectExpr("id AS shop_id", "square", "city"), bands)
-    return (
-        visits.withColumn("visit_month", month_start("visit_date"))
-        .join(banded.select("shop_id", "city", "band.size_name"), "shop_id", "left")
-        .join(employees.selectExpr("id AS employer_id", "departament"), "employer_id", "left")
-        .join(
-            counts.selectExpr("id AS product_id", "product_name", "price_sale_out"),
-            "product_id",
-            "left",
-        )
-        .select(*VISIT_FACTS.columns)
+    banded = with_size_band(shops.select("id", "square", "city"), bands)
+    facts = join_star(
+        visits,
+        shop_id=banded.select("id", "city", "band.size_name"),
+        employer_id=employees.select("id", "departament"),
+        product_id=counts.select("id", "product_name", "price_sale_out"),
     )
+    return facts.withColumn("visit_month", month_start("visit_date")).select(*VISIT_FACTS.columns)
 
 
 def publish_visit_facts(tx: Transaction, bands: DataFrame, month: date | None = None) -> None:

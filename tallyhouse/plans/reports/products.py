@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.nulls import not_null
-from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
+from tallyhouse.operators.joins import join_aggregate, join_dimension
 from tallyhouse.operators.ordered import group_sum, row_number, running_sum, scan
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.schemas import STOCK_COUNTS, VISITS
@@ -20,10 +20,14 @@ CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
+def product_names(counts: DataFrame) -> DataFrame:
+    """The ``product_name`` of every ``product_id`` that has one, in whichever shop."""
+    return counts.where(not_null("product_name")).selectExpr("id AS product_id", "product_name")
+
+
 def with_product_name(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """The rows whose ``product_id`` is a named stock count of any shop, with that name."""
-    names = counts.selectExpr("id AS product_id", "product_name").where(not_null("product_name"))
-    return rows.join(names, "product_id")
+    """The visits or deliveries that have a named product, with that name."""
+    return join_dimension(rows, product_names(counts), ["product_id"])
 
 
 def monthly_name_visits(visits: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
@@ -34,7 +38,7 @@ def monthly_name_visits(visits: DataFrame, counts: DataFrame, *keys: str) -> Dat
         .count()
     )
     return (
-        with_product_name(per_id, counts)
+        per_id.join(product_names(counts), "product_id")
         .groupBy(*keys, "visit_month", "product_name")
         .agg(F.sum("count").alias("visit_count"))
     )
@@ -58,7 +62,7 @@ def abc_classes(visits: DataFrame, counts: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sum(to_cents(F.col("line_size"))).alias("cents"))
     )
-    turnover = with_product_name(per_id, counts).groupBy("product_name")
+    turnover = per_id.join(product_names(counts), "product_id").groupBy("product_name")
     ranked = scan(
         stage(turnover.agg(F.sum("cents").alias("total_cents"))),
         [],
@@ -104,10 +108,9 @@ def outlying_amounts(
     side = f"""CASE WHEN cents < lower_quartile - {reach} THEN 'low'
                     WHEN cents > upper_quartile + {reach} THEN 'high' END"""
     # Bringing the quartiles to the product ids first leaves the visits a single join.
-    names = counts.selectExpr("id AS product_id", "product_name")
-    limits = broadcast_if_small(join_null_safe(names, quartiles, ["product_name"]))
+    limits = join_aggregate(product_names(counts), quartiles, ["product_name"])
     return (
-        amounts.join(limits, "product_id")
+        join_aggregate(amounts, limits, ["product_id"])
         .withColumn("side", F.expr(side))
         .where("side IS NOT NULL")
         .select("id", "product_name", "cents", "lower_quartile", "upper_quartile", "side")

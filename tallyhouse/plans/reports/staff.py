@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.components import with_component
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_aggregate, join_null_safe
 from tallyhouse.schemas import EMPLOYEES, VISITS
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import read_table, read_tables
@@ -37,7 +37,7 @@ def rank_employees(visits: DataFrame, employees: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("home_shop_id", "visit_month").orderBy(F.desc("visit_count"))
     place = F.sum("count").over(best_first) - F.col("count") + 1
     places = months.groupBy(*tie).count().select(*tie, place.cast("int").alias("place"))
-    return join_null_safe(months, places, tie).selectExpr(
+    return join_aggregate(months, places, tie).selectExpr(
         "employer_id",
         "visit_month",
         "home_shop_id",

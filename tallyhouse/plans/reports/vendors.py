@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_aggregate
 from tallyhouse.plans.reports.products import with_product_name
 from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS, VENDORS
 from tallyhouse.sources.scratch import stage
@@ -40,7 +40,7 @@ def score_vendors(deliveries: DataFrame, counts: DataFrame, vendors: DataFrame)
         "price_index": F.expr("greatest(sum(spend) / sum(best_price * units), 1)"),
     }
     return (
-        join_null_safe(supplies, best_prices, market)
+        join_aggregate(supplies, best_prices, market)
         .groupBy("vendor_id", "quarter_start")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .join(vendors.withColumnRenamed("id", "vendor_id"), "vendor_id", "left")

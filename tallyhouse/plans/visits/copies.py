@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
+from tallyhouse.operators.joins import join_aggregate
 from tallyhouse.schemas import VISIT_FIELDS, VISITS, Table
 from tallyhouse.sources.sequences import ensure_sequence
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
@@ -40,7 +40,7 @@ def remove_copies(tx: Transaction) -> Table:
     tx.replace(cleaned, first_copies(visits))
 
     repeated = tx.read(cleaned).where("copies > 1").selectExpr(*VISIT_FIELDS, "id AS kept_id")
-    members = join_null_safe(visits, broadcast_if_small(repeated), list(VISIT_FIELDS))
+    members = join_aggregate(visits, repeated, list(VISIT_FIELDS))
     tx.append(REMOVED_COPIES, members.where("id != kept_id"))
     return cleaned
 

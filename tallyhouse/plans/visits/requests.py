@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.as_of import as_of_join
-from tallyhouse.operators.joins import broadcast_if_small, join_null_safe, union_all
+from tallyhouse.operators.joins import join_aggregate, union_all
 from tallyhouse.plans.visits.table import TRACED_VISITS, batch_records, new_visits
 from tallyhouse.schemas import REQUESTS, VISIT_FIELDS, VISITS, Table
 from tallyhouse.sources.json_batches import parse_json_batches
@@ -97,9 +97,9 @@ def _deletes(parsed: DataFrame) -> DataFrame:
 def _against_deletes(visits: DataFrame, deletes: DataFrame, how: str) -> DataFrame:
     """Join visits to later deletes. A visit that no request inserted is older than all of them."""
     turn = F.expr("IF(origin = 'inserted', struct(entered_at, origin_id), NULL)")
-    last_deletes = broadcast_if_small(deletes.groupBy(*FIELDS).agg(F.max("turn").alias("last_turn")))
+    last_deletes = deletes.groupBy(*FIELDS).agg(F.max("turn").alias("last_turn"))
     deleted_later = F.expr("turn IS NULL OR turn < last_turn")
-    return join_null_safe(visits.withColumn("turn", turn), last_deletes, FIELDS, how, deleted_later)
+    return join_aggregate(visits.withColumn("turn", turn), last_deletes, FIELDS, how, deleted_later)
 
 
 def _removed(visits: DataFrame, deletes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyhouse.operators.ordered import HOT_ROWS_SETTING
+from tallyhouse.operators.skew import HOT_ROWS_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables

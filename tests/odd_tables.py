@@ -1,4 +1,4 @@
-"""Small tables full of nulls, ties, orphans and one hot series.
+"""Small tables full of nulls, ties, orphans and hot keys.
 
 All of it is made up for the tests, including the deliberately corrupted JSON, CSV and dump text.
 """
@@ -43,8 +43,10 @@ def odd_tables(seed: int) -> dict[str, list]:
         for n in [*range(1, 200), WIDE_ID]
     ]
 
+    counts[0] = (1, "Сахар", 1, DAYS[6], 8, 2.5, 0.1)
+
     def booking() -> tuple:
-        count = pick(counts)
+        count = pick([pick(counts), pick(counts), counts[0]])
         return pick([count[0]] * 9 + [777]), pick([count[2] or 1] * 9 + [2])
 
     def delivery() -> tuple:
@@ -84,7 +86,10 @@ def odd_tables(seed: int) -> dict[str, list]:
             (*key, pick(PRICES), pick([1, 2, 5, 30, 0, -3, None]))
             for key in sorted({delivery() for _ in range(600)})
         ],
-        "visits": [(2 * n, *pick([visit(), visit(), pick(common)])) for n in range(500)] + [(-1,)],
+        "visits": [
+            (-1,),
+            *[(2 * n, *pick([visit(), visit(), pick(common), common[0]])) for n in range(500)],
+        ],
         "day_gen_visits": [
             (n, pick([*DAYS[:2], None]), pick([1, 1, 1, 2, 3, None]), pick(PRICES), *booking())
             for n in range(1, 120, 2)

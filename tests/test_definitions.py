@@ -8,65 +8,53 @@ import pytest
 
 from tallyhouse.cli import find_queries
 from tallyhouse.definitions import definition_files
-from tallyhouse.operators.ordered import HOT_ROWS_SETTING
+from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
+from tallyhouse.operators.skew import HOT_ROWS_SETTING
 from tests.support import assert_matches_definition, physical_plan
 
 QUERIES = find_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
 
-# The queries that take another path when a group is hot.
-ORDERED = [
-    "abc_product_classes",
-    "apply_settings_patches",
-    "approx_similar_shops",
-    "assign_visit_ids",
-    "count_periods",
-    "dm_month_profit_by_name",
-    "fifo_stock_value",
-    "increments_with_settings",
-    "insert_visits",
-    "month_gross_margin",
-    "month_revenue_by_period",
-    "moving_average_cost",
-    "period_visit_reconciliation",
-    "reconcile_pool_schema",
-    "settings_history_intervals",
-    "unusual_visits",
-    "visit_request_receipts",
-]
+# Under these settings the odd tables take the paths of large ones: hot keys, and no side to broadcast.
+AS_IF_LARGE = {
+    HOT_ROWS_SETTING: "6",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "16",
+}
 
 CASES = [
-    *[(name, "small_dir", "whole") for name in DEFINED],
-    *[(name, tables, "whole") for tables in ("odd_dir", "empty_dir") for name in QUERIES],
-    *[(name, "odd_dir", "in_blocks") for name in ORDERED],
+    *[(name, "small_dir", "as_is") for name in DEFINED],
+    *[(name, tables, "as_is") for tables in ("odd_dir", "empty_dir") for name in QUERIES],
+    *[(name, "odd_dir", "as_if_large") for name in DEFINED],
 ]
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected cases, run a few at a time because a small query leaves most cores idle."""
-    sessions = {"whole": spark, "in_blocks": spark.newSession()}
-    sessions["in_blocks"].conf.set(HOT_ROWS_SETTING, "6")
-    sessions["in_blocks"].conf.set("spark.sql.shuffle.partitions", "16")
+    sessions = {"as_is": spark, "as_if_large": spark.newSession()}
+    for setting, value in AS_IF_LARGE.items():
+        sessions["as_if_large"].conf.set(setting, value)
 
-    def run(name, data_dir, groups):
-        result = QUERIES[name](sessions[groups], data_dir)
+    def run(name, data_dir, session):
+        result = QUERIES[name](sessions[session], data_dir)
         return result.toArrow(), physical_plan(result)
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     with ThreadPoolExecutor(max_workers=5) as threads:
         yield {
-            (case["name"], case["tables"], case["groups"]): threads.submit(
-                run, case["name"], request.getfixturevalue(case["tables"]), case["groups"]
+            (case["name"], case["tables"], case["session"]): threads.submit(
+                run, case["name"], request.getfixturevalue(case["tables"]), case["session"]
             )
             for case in selected
         }
         threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("name", "tables", "groups"), CASES)
-def test_query(request, outcomes, name, tables, groups):
-    rows, plan = outcomes[name, tables, groups].result()
+@pytest.mark.parametrize(("name", "tables", "session"), CASES)
+def test_query(request, outcomes, name, tables, session):
+    rows, plan = outcomes[name, tables, session].result()
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
     if name in DEFINED:

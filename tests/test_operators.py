@@ -14,7 +14,7 @@ from tallyhouse.operators import kmeans
 from tallyhouse.operators import similar_sets as similarity
 from tallyhouse.operators.components import with_component
 from tallyhouse.operators.constraints import count_violations
-from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING, join_null_safe, with_key_in
+from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING, join_null_safe, join_star, with_key_in
 from tallyhouse.operators.near_text import with_edit_keys
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.regression import fit_linear
@@ -29,6 +29,8 @@ from tests.support import (
     session_settings,
 )
 
+NO_GUESSED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def test_components_of_a_long_shuffled_chain_a_star_and_lone_nodes(spark):
     nodes = list(range(260))
@@ -69,7 +71,7 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, monkeypatch, thresh
 def test_joining_an_aggregate_back_splits_a_hot_key(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, NULL, id) AS key", "id")
     as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        **NO_GUESSED_BROADCAST,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -87,12 +89,29 @@ def test_joining_an_aggregate_back_splits_a_hot_key(spark):
 )
 def test_only_a_side_measured_as_small_is_broadcast(spark, keys, text, join):
     rows = spark.range(1000).withColumn("text", F.concat(F.lit(text), "id"))
-    with session_settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+    with session_settings(spark, {**NO_GUESSED_BROADCAST, BROADCAST_BYTES_SETTING: "1000"}):
         narrowed = with_key_in(rows, rows.where(F.col("id") < keys))
-    assert join in physical_plan(narrowed)
+        assert join in physical_plan(narrowed)
     assert narrowed.count() == keys
 
 
+def test_hot_keys_of_a_star_join_are_spread_even_without_adaptive_execution(spark, small_blocks):
+    facts = spark.range(4000, numPartitions=8).selectExpr(
+        "IF(id % 2 = 0, 7, id) AS shop", "IF(id % 3 = 0, NULL, id) AS product"
+    )
+    with session_settings(spark, {**NO_GUESSED_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_star(
+            facts,
+            shop=spark.range(4000).selectExpr("id", "-id AS area"),
+            product=spark.range(1, 3000).selectExpr("id", "2 * id AS price"),
+        )
+        rows = joined.select("shop", "area", "product", "price", F.spark_partition_id()).collect()
+    assert bag(row[:4] for row in rows) == bag(
+        (shop, -shop, item, 2 * item if item and item < 3000 else None) for shop, item in facts.collect()
+    )
+    assert max(Counter(row[4] for row in rows).values()) < 4000 / 8
+
+
 @pytest.mark.parametrize("k", [2, 1500])
 def test_top_per_group(spark, k):
     rows = spark.range(4000).selectExpr("IF(id < 3999, 'large', NULL) AS key", "id")

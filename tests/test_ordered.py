@@ -70,7 +70,7 @@ def test_every_step_equals_a_walk_through_the_group(request, spark, keys, is_cut
         request.getfixturevalue("small_blocks")
     rows = frame(spark, SHAPE, skewed_rows())
     ordering = Ordering.of(rows, keys, ["day", "id"])
-    assert (ordering.blocks > 1) == is_cut
+    assert (ordering.skew is not None) == is_cut
     steps = {
         "place": row_number(),
         "so_far": running_sum("value"),
