@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_null_safe
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import stage_as_table
 
 
 def link_by_shared_key(members: DataFrame, node: str, *keys: str) -> DataFrame:
@@ -29,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The lowest nodes themselves have no row, just as nodes without any edge have none.
     """
     edges = edges.toDF("a", "b").where("a != b")
-    edges = stage(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    edges = stage_as_table(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _is_all_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = stage_as_table(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS node", "low AS component")
 
 
@@ -63,4 +63,4 @@ def _is_all_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_lower)")
     nodes = ends.groupBy("node").agg(F.expr("any(has_lower) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    return nodes.where("unsettled").count() == 0

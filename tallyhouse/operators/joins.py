@@ -78,7 +78,7 @@ def join_aggregate(
     if _spark_would_broadcast(aggregate):
         return join(rows, aggregate)
     aggregate = stage(aggregate)
-    if _measures_small(aggregate):
+    if fits_broadcast(aggregate):
         return join(rows, F.broadcast(aggregate))
     return _isolating_hot_keys(join, rows, aggregate, keys, rows)
 
@@ -88,10 +88,18 @@ def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_aggregate(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether rows of text and fixed-size columns are within the broadcast limit."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Stage and measure a join side that Spark would take for too small, as after an explode."""
     rows = stage(rows)
-    return rows.hint("broadcast" if _measures_small(rows) else "merge")
+    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -117,11 +125,3 @@ def _isolating_hot_keys(
 def _spark_would_broadcast(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _measures_small(rows: DataFrame) -> bool:
-    """Whether staged rows, of text and fixed-size columns, are within the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit

@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import following, running_sum
 from tallyhouse.plans.inventory.series import (
     SERIES,
+    SERIES_ORDER,
     closed_periods,
     delivered_units,
     purchases,
@@ -88,6 +89,30 @@ def reconcile_with_visits(counts: DataFrame, deliveries: DataFrame, visits: Data
     )
 
 
+def days_of_cover(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How many days each series' newest stock lasts, at its mean daily sales since its first count.
+
+    ``cover_days`` is null for a series that has sold nothing. One counted on a single day has no row.
+    """
+    periods = closed_periods(usable_counts(counts, "stock_count"), delivered_units(deliveries))
+    return (
+        periods.groupBy(*SERIES)
+        .agg(
+            F.max(F.struct(*SERIES_ORDER, "stock_count")).alias("newest"),
+            F.sum("units_gone").alias("units"),
+            F.sum(F.datediff("revizion_date", "opening.revizion_date")).alias("days"),
+        )
+        .where("days > 0")
+        .selectExpr(
+            *SERIES,
+            "newest.revizion_date",
+            "newest.stock_count",
+            "units / days AS daily_sales",
+            "IF(units > 0, greatest(newest.stock_count, 0) / (units / days), NULL) AS cover_days",
+        )
+    )
+
+
 def month_revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per product and shop, with open periods reported apart."""
     return monthly_revenue(*read_tables(spark, data_dir, STOCK_COUNTS, DELIVERIES))
@@ -101,3 +126,8 @@ def month_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_visit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock that left the shelf against recorded visits, to expose losses and unrecorded sales."""
     return reconcile_with_visits(*read_tables(spark, data_dir, STOCK_COUNTS, DELIVERIES, VISITS))
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product's last counted stock will last in each shop, to decide what to reorder."""
+    return days_of_cover(*read_tables(spark, data_dir, STOCK_COUNTS, DELIVERIES))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import not_null
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import fits_broadcast, join_null_safe
 from tallyhouse.plans.inventory.series import closed_periods, delivered_units, usable_counts
 from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS
 from tallyhouse.sources.scratch import stage
@@ -30,11 +30,19 @@ def price_levels(counts: DataFrame, passes: int = 10) -> DataFrame:
     )
     mean_left = F.expr("sum(log_total - prices * effect) / sum(prices) AS effect")
 
+    def no_effects(key: str) -> DataFrame:
+        return cells.groupBy(key).agg(F.sum("prices").alias("price_rows"), F.lit(0).alias("effect"))
+
+    # Every pass has the same shops and names, so one measurement holds for all.
+    is_small = {key: fits_broadcast(no_effects(key)) for key in ("shop_id", "product_name")}
+
     def refit(key: str, other_key: str, other_effects: DataFrame) -> DataFrame:
-        explained = join_null_safe(cells, other_effects.select(other_key, "effect"), [other_key])
+        effects = other_effects.select(other_key, "effect")
+        effects = F.broadcast(effects) if is_small[other_key] else effects
+        explained = join_null_safe(cells, effects, [other_key])
         return explained.groupBy(key).agg(F.sum("prices").alias("price_rows"), mean_left)
 
-    shops = cells.groupBy("shop_id").agg(F.sum("prices").alias("price_rows"), F.lit(0).alias("effect"))
+    shops = no_effects("shop_id")
     for _ in range(passes):
         shops = stage(refit("shop_id", "product_name", refit("product_name", "shop_id", shops)))
     return shops.selectExpr("shop_id", "price_rows", "exp(effect) AS price_level")

@@ -87,10 +87,10 @@ def outlying_amounts(
     The quartiles are exact, and come from a histogram of each name's amounts rather than a sort of
     its visits.
     """
-    amounts = visits.select("id", "product_id", to_cents(F.col("line_size")).alias("cents"))
-    named = with_product_name(amounts.where("line_size IS NOT NULL"), counts)
+    cents = to_cents(F.col("line_size")).alias("cents")
+    amounts = visits.where(not_null("line_size")).select("id", "product_id", cents)
     histogram = scan(
-        stage(named.groupBy("product_name", "cents").count()),
+        stage(with_product_name(amounts, counts).groupBy("product_name", "cents").count()),
         ["product_name"],
         ["cents"],
         so_far=running_sum("count"),

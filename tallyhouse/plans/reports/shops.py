@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.as_of import as_of_join
+from tallyhouse.plans.inventory.sales import month_gross_margin
 from tallyhouse.schemas import EMPLOYEES, MARKET_BANDS, SHOPS, VISITS
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -42,6 +43,21 @@ def staffing_against_band(shops: DataFrame, bands: DataFrame, employees: DataFra
     )
 
 
+def operating_result(margins: DataFrame, staffing: DataFrame) -> DataFrame:
+    """Each known shop's monthly margin less its payroll and its band's base cost; null without a band.
+
+    The tables keep no history of either cost, so today's monthly amounts stand for every month.
+    """
+    return margins.join(staffing, "shop_id").selectExpr(
+        "shop_id",
+        "revizion_month",
+        "margin",
+        "payroll",
+        "base_cost",
+        "margin - payroll - double(base_cost) AS operating_result",
+    )
+
+
 def daily_visits(visits: DataFrame) -> DataFrame:
     """``visit_count`` and ``line_total`` for each shop and day that has visits."""
     return (
@@ -142,6 +158,11 @@ def shop_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing_against_band(*read_tables(spark, data_dir, SHOPS, MARKET_BANDS, EMPLOYEES))
 
 
+def shop_operating_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shop earns per month after its goods, its staff and its band's base cost."""
+    return operating_result(month_gross_margin(spark, data_dir), shop_size_bands(spark, data_dir))
+
+
 def daily_shop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's gap-free daily visits with trailing week and four-week totals."""
     return gap_free_series(read_table(spark, data_dir, VISITS))

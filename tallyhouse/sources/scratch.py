@@ -28,3 +28,14 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, in a copy that outlives any executor."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """``stage`` for the passes of a loop, by way of a Parquet table, whose true size Spark knows.
+
+    A checkpoint keeps the size that was guessed for its plan. Self-joins multiply such guesses, and
+    after a dozen passes the number is so long that planning never ends.
+    """
+    folder = scratch_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

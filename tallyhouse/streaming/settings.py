@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.joins import join_dimension
 from tallyhouse.plans.settings.patches import parse_patches
 from tallyhouse.plans.settings.versions import current_versions
 from tallyhouse.schemas import REQUESTS, SETTINGS_LOG, Table
@@ -55,8 +56,7 @@ def updated_settings(current: DataFrame, requests: DataFrame) -> DataFrame:
         return F.expr(f"max({setting}) FILTER (WHERE {name} IS NOT NULL) AS new_{name}")
 
     news = (
-        parse_patches(requests)
-        .join(current.select("day_gen_store", "since"), "day_gen_store")
+        join_dimension(parse_patches(requests), current.select("day_gen_store", "since"), ["day_gen_store"])
         .where("problem IS NULL AND dt >= since")
         .groupBy("day_gen_store")
         .agg(

@@ -73,6 +73,7 @@ def test_a_bulk_load_quarantines_overlong_text(spark, odd_dir):
 
 
 def test_a_merge_moves_the_sequence_and_changes_nothing_the_second_time(spark, warehouse):
+    # The lines are made up for the test; the last is broken on purpose.
     texts = ["1\tпервое\t\\N\t\\N", "1\t\\N\t5\t\\N", "90\tновый\t\\N\t\\N", "x"]
     lines = frame(spark, DUMP_LINES, [(n, "shops", text) for n, text in enumerate(texts)])
     with warehouse.transaction() as tx:

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import round_half_even, to_cents
 from tallyhouse.functions.randomness import uniform
 from tallyhouse.operators import kmeans
 from tallyhouse.operators import similar_sets as similarity
-from tallyhouse.operators.components import with_component
+from tallyhouse.operators.components import connected_components, with_component
 from tallyhouse.operators.constraints import count_violations
 from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING, join_null_safe, join_star, with_key_in
 from tallyhouse.operators.near_text import with_edit_keys
@@ -42,6 +42,11 @@ def test_components_of_a_long_shuffled_chain_a_star_and_lone_nodes(spark):
     assert dict(labelled.collect()) == lowest_connected(nodes, edges)
 
 
+def test_components_of_a_chain_that_takes_many_passes(spark):
+    labels = connected_components(spark.range(20_000).selectExpr("id", "id + 1"))
+    assert bag(labels.groupBy("component").count()) == bag([(0, 20_000)])
+
+
 def test_texts_share_an_edit_key_exactly_if_they_are_one_edit_apart(spark):
     texts = ["".join(letters) for size in range(5) for letters in product("аб🍓", repeat=size)]
     keys = defaultdict(set)

@@ -117,6 +117,7 @@ def test_the_newest_fillable_spec_may_use_any_keys(spark, tmp_path):
     assert bag(pool.drop("id")) == bag(product([DAY], [DAY, DAY, None], ["Тверь", None], [7]))
 
 
+# These specs, with their attempts at injection, are made up for the test.
 @pytest.mark.parametrize(
     "spec",
     [

@@ -70,6 +70,7 @@ def test_stored_receipts_equal_the_preview(spark, odd_dir):
 
 
 def test_a_file_loads_whole_and_once(spark, warehouse):
+    # Both files are made up for the test; the second is cut off on purpose.
     good, cut_off = "h\n1,,,,\n2,,,,\n", "h\n3,,,,\n4,"
     files = [(1, NOON, good), (2, NOON, cut_off), (3, NOON, good)]
     for backlog in (files[:2], files):
