@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Tiny tasks need only small pages, and the same plans come up again and again.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with summer time shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
