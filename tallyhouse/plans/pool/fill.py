@@ -167,9 +167,17 @@ def _expand(keys: DataFrame, per_key: int, count: int) -> DataFrame:
 
 
 def fillable_versions(log: DataFrame) -> DataFrame:
-    """The versions whose spec has one primary key, known types and known functions."""
-    is_sound = F.col("data_type").isin(list(DATA_TYPES)) & F.expr(
-        "fill_function = 'random_range' OR fill_function = 'all' AND key_role IN ('primary', 'extra')"
+    """The versions whose spec has one primary key and only known columns, types and functions."""
+    types = {f"{t.name}.{name}": kind for t in RETAIL_TABLES for name, kind in t.columns.items()}
+
+    def is_numeric(column: Column, kinds: dict[str, str]) -> Column:
+        return column.isin([name for name, kind in kinds.items() if kind in _NUMERIC_TYPES])
+
+    source, data_type = F.concat_ws(".", "source_table", "source_column"), F.col("data_type")
+    is_key = F.expr("fill_function = 'all' AND key_role IN ('primary', 'extra')")
+    is_range = F.expr("fill_function = 'random_range'")
+    is_sound = (is_key & source.isin(list(types)) & data_type.isin(list(DATA_TYPES))) | (
+        is_range & is_numeric(source, types) & is_numeric(data_type, DATA_TYPES)
     )
     is_primary = F.expr("fill_function = 'all' AND key_role = 'primary'")
     is_fillable = (F.count_if(is_sound) == F.count("*")) & (F.count_if(is_primary) == 1)

@@ -108,7 +108,13 @@ def test_the_newest_fillable_spec_may_use_any_keys(spark, tmp_path):
     }
     data_dir = write_tables(
         tmp_path,
-        day_gen_visits_config=[version(1), version(2, json.dumps(spec)), version(3, "{}")],
+        day_gen_visits_config=[
+            version(1),
+            version(2, json.dumps(spec)),
+            version(3, "{}"),
+            version(4, DEFAULT_SPEC_JSON.replace("shops", "kiosks")),
+            version(5, DEFAULT_SPEC_JSON.replace("line_size", "visit_date")),
+        ],
         shops=[(1, "", 7.0, "Тверь"), (2, "", 7.0, "Тверь"), (3, "", None, None)],
         product=[(1, "", 1, DAY), (2, "", 1, DAY), (3, "", 1, None)],
     )
