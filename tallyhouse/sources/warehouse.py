@@ -265,8 +265,13 @@ class Warehouse:
         except BaseException:
             tx._remove_own_folders(keep=set())
             raise
-        if state != base:
-            self._commit(base, state)
+        try:
+            if state != base:
+                self._commit(base, state)
+        except WriteConflict:
+            # After any other error the commit may have gone through, so the folders must stay.
+            tx._remove_own_folders(keep=set())
+            raise
         tx._remove_own_folders(keep={path for table in tx.tables() for path in tx.folders(table)})
 
     def _commit(self, base: State, changed: State) -> None:

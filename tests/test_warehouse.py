@@ -57,6 +57,7 @@ def test_the_slower_of_two_writers_of_one_table_is_refused(spark, warehouse):
         tx.append(NOTES, frame(spark, NOTES, [(1, "slow")]))
         change(Warehouse(spark, warehouse.root), "append", (2, "fast"))
     assert bag(warehouse.read(NOTES)) == bag([(2, "fast")])
+    assert warehouse.unused_folders() == []
 
 
 def test_changes_apply_in_order_and_are_folded_in_when_there_are_many(warehouse, monkeypatch):
