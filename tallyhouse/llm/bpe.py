@@ -18,6 +18,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     A null or empty text has no ids, and a long one is encoded whole. Each row stands alone, so
     repeated rows stay and no rows give no rows. Other columns are kept, unless named ``token_ids``.
     """
-    memo = broadcast_with_code(documents.sparkSession, TokenMemo(partial(merge_pieces, vocabulary=vocabulary)))
+    memo = broadcast_with_code(
+        documents.sparkSession, TokenMemo(partial(merge_pieces, vocabulary=vocabulary))
+    )
     pattern = regex.compile(vocabulary.pattern)
     if pattern.groups:
         raise ValueError("write the groups of a split pattern as (?:...)")
@@ -127,8 +130,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
 
 
 def merge_pieces(pieces: Texts, vocabulary: Vocabulary) -> Ragged:
-    """The token ids of each piece."""
+    """The token ids of each piece. One that is itself a token is taken whole, as tiktoken does."""
     tokens, sizes = vocabulary.byte_ids[pieces.values], pieces.sizes
+    own_ids = pc.index_in(pieces.to_binary(), vocabulary.tokens).fill_null(-1).to_numpy()
+    whole = np.flatnonzero((own_ids >= 0) & (sizes > 0))
+    tokens[ranges(pieces.bounds[whole], sizes[whole])] = _ABSORBED
+    tokens[pieces.bounds[whole]] = own_ids[whole]
+    sizes[whole] = 0
     # The least power of two above the size leaves every tree one position that is never alive.
     widths = np.int64(1) << np.frexp(sizes)[1]
     for width in np.unique(widths[sizes > 1]).tolist():
@@ -205,5 +213,8 @@ def _merge_in_step(ids: np.ndarray, sizes: np.ndarray, width: int, vocabulary: V
         before[bases + following] = left
         update(right, _NO_RANK)
         for position in (left, before[bases + left]):
-            update(position, vocabulary.ranks_of(tokens[bases + position], tokens[bases + after[bases + position]]))
+            update(
+                position,
+                vocabulary.ranks_of(tokens[bases + position], tokens[bases + after[bases + position]]),
+            )
     return tokens[places]
