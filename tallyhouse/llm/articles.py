@@ -37,16 +37,25 @@ FURNITURE_WORDS = frozenset(
     sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget""".split()
 )
 
-# A run of text is navigation from this share of linked characters on.
+# A text belongs to the template from this share of the pages, or of a slot's values, on.
+TEMPLATE_SHARE = 0.8
+
+# An element is navigation from this share of linked characters on.
 LINK_SHARE = 0.6
 
-# A box counts for this much more if it follows the headline, and for this much less in a list of records.
+# Text counts for this many times more right after the headline, and less in records or in the template.
 HEADLINE_BONUS = 8
 RECORD_DISCOUNT = 8
+TEMPLATE_DISCOUNT = 50
 
-# An author's name or a date, with which a reader comment begins or ends, is at most this long.
+# An author's name or a date, with which a reader comment begins, is at most this long.
 SIGNATURE_CHARS = 60
 
+_PLAIN_TAGS = PROSE_TAGS | TABLE_TAGS
+
+# The elements around a run of text, from the root down.
+Path = tuple[Element, ...]
+
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, the article in its ``html`` as ``text``, and ``n_chars``.
@@ -59,7 +68,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1)
     pages = pages.select("page_id", "url", F.xxhash64(host).alias("host"), utf8("html").alias("html"))
     room = F.greatest(F.length("html").cast("bigint"), F.lit(COHORT_BYTES // COHORT_PAGES))
-    large_hosts = pages.groupBy("host").agg(F.ceil(F.sum(room) / COHORT_BYTES).alias("cohorts")).where("cohorts > 1")
+    large_hosts = (
+        pages.groupBy("host").agg(F.ceil(F.sum(room) / COHORT_BYTES).alias("cohorts")).where("cohorts > 1")
+    )
     share = F.pmod(F.xxhash64("page_id", "url", "html"), "cohorts")
     cohorts = (
         pages.join(broadcast_if_small(large_hosts), "host", "left")
@@ -86,7 +97,9 @@ def _extract_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         sources = rows["html"].to_pylist()
         distinct = list(dict.fromkeys(sources))
         texts = dict(zip(distinct, site_articles([html.decode(errors="replace") for html in distinct])))
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(map(texts.get, sources), pa.string()))
+        return rows.select(["page_id", "url"]).append_column(
+            "text", pa.array(map(texts.get, sources), pa.string())
+        )
 
     for _, cohort in groupby(pieces(), lambda piece: piece[0]):
         held = []
@@ -102,115 +115,138 @@ def _extract_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def site_articles(sources: Sequence[str]) -> list[str]:
     """The article of each of some pages of one site."""
     pages = [read_page(html) for html in sources]
-    site = _Site(pages)
-    return ["\n".join(run.text for run in site.article(page)) for page in pages]
-
-
-class _Site:
-    """What the wrapper of some pages tells about their elements."""
-
-    def __init__(self, pages: list[Element]):
-        # Copies of a page must not make its article look like template, so pages count by their longest text.
-        stories = {}
-        for runs in map(Element.runs, pages):
-            stories.update(dict.fromkeys(runs, max((run.text for run in runs), key=len, default="")))
-        story_count = len(set(stories.values()))
-
-        self._template: set[Element] = set()
-        self._records: set[Element] = set()
-        for pattern, repeats in infer_wrapper(pages).walk():
-            if pattern.tag == TEXT:
-                self._template.update(_recurring(pattern.matched, stories, story_count))
-            elif repeats and pattern.tag in ("article", "div", "section") or pattern.tag == "li":
-                if 2 * sum(map(_is_signed, pattern.matched)) > len(pattern.matched):
-                    self._records.update(pattern.matched)
-
-    def article(self, page: Element) -> list[Element]:
-        """The runs of text that make up the page's article."""
-        paths = dict(_readable(page, (page,)))
-        weights = {run: (run.chars - run.link_chars) * (run not in self._template) for run in paths}
-        headlines = [run for run, path in paths.items() if path[-1].tag == "h1"]
-        headline = max(headlines, key=lambda run: (_within(paths[run], "article", "main"), weights[run] > 0), default=None)
-
-        boxes = self._marked_boxes(paths, weights, headline) or self._richest_boxes(paths, weights, headline)
-        chosen = []
-        for run, path in paths.items():
-            inner = next((path[depth + 1 :] for depth, element in enumerate(path) if element in boxes), None)
-            if inner is None:
-                if run is headline and not chosen and weights[run] and _introduces(path, boxes):
-                    chosen.append(run)
-            elif not self._is_inserted(run, inner):
-                chosen.append(run)
-        return chosen
-
-    def _marked_boxes(self, paths: dict, weights: dict, headline: Element | None) -> set[Element]:
-        """The ``article`` element with the most text of its own, unless it is one of a list of teasers."""
+    stories = _stories(pages)
+    story_count = len(set(stories.values()))
+
+    template, records = set(), set()
+    for pattern, repeats in infer_wrapper(pages).walk():
+        if pattern.tag == TEXT:
+            template.update(_recurring(pattern.matched, stories, story_count))
+        elif repeats and pattern.tag in ("article", "div", "section") or pattern.tag == "li":
+            if 2 * sum(map(_is_signed, pattern.matched)) > len(pattern.matched):
+                records.update(pattern.matched)
+    return ["\n".join(run.text for run in _Page(page, template, records).article()) for page in pages]
+
+
+class _Page:
+    """One page, seen with the ``template`` texts and the ``records`` that its wrapper has found."""
+
+    def __init__(self, root: Element, template: set[Element], records: set[Element]):
+        self._template, self._records = template, records
+        paths = dict(_readable(root, (root,)))
+        self._paths = {run: path for run, path in paths.items() if _within(path, "main")} or paths
+        self._weights = {run: (run.chars - run.link_chars) * (run not in template) for run in self._paths}
+        titles = [run for run, path in self._paths.items() if path[-1].tag in ("h1", "h2")]
+        self._headline = min(
+            (run for run in titles if run not in template),
+            key=lambda run: (paths[run][-1].tag, not _within(paths[run], "article")),
+            default=None,
+        )
+
+    def article(self) -> Iterator[Element]:
+        """The runs of text that make up the article."""
+        parts = self._marked_parts() or self._richest_parts()
+        for run, path in self._paths.items():
+            inner = next((path[depth + 1 :] for depth, around in enumerate(path) if around in parts), None)
+            if run in parts or inner is not None and not self._is_inserted(run, inner):
+                yield run
+
+    def _marked_parts(self) -> set[Element]:
+        """The ``article`` element with the headline or else the most text, unless it is a mere teaser."""
         scores: Counter = Counter()
-        for run, path in paths.items():
+        for run, path in self._paths.items():
             if article := next((element for element in path if element.tag == "article"), None):
-                scores[article] += weights[run] + 1
-        titled = set(paths.get(headline, ())) & set(scores)
+                scores[article] += run.chars - run.link_chars
+        titled = set(self._paths.get(self._headline, ())) & set(scores)
         best = max(titled or scores, key=scores.get, default=None)
-        is_teaser = best and not titled and RECORD_DISCOUNT * scores[best] < sum(weights.values())
+        is_teaser = not titled and RECORD_DISCOUNT * scores[best] < sum(self._weights.values())
         return {best} if best and not is_teaser else set()
 
-    def _richest_boxes(self, paths: dict, weights: dict, headline: Element | None) -> set[Element]:
-        """The box with the most slot text in its own paragraphs, and the like boxes that continue it."""
+    def _richest_parts(self) -> set[Element]:
+        """The box with the most slot text in its own paragraphs, and what continues it or leads up to it."""
         scores: Counter = Counter()
-        parents, first_box, has_passed_headline = {}, None, False
-        has_main = any(_within(path, "main") for path in paths.values())
-        for run, path in paths.items():
-            if has_main and not _within(path, "main"):
-                continue
-            depth = _box_depth(path)
-            parents[path[depth]] = path[max(depth - 1, 0)]
-            weight = weights[run] or (run.chars - run.link_chars) / 1000
-            scores[path[depth]] += weight / (1 if self._records.isdisjoint(path) else RECORD_DISCOUNT)
-            if has_passed_headline and not first_box and weights[run] and (run.chars > SIGNATURE_CHARS or path[depth] in paths[headline][-2:]):
-                first_box = path[depth]
-            has_passed_headline |= run is headline and weights[run] > 0
-        best = max(+scores, key=lambda box: scores[box] * (HEADLINE_BONUS if box is first_box else 1), default=None)
+        box_paths, opening, follows_headline = {}, None, False
+        for run, path in self._paths.items():
+            box_path = _up_to_box(path)
+            box, weight = box_path[-1], self._weights[run]
+            box_paths[box] = box_path
+            discount = 1 if self._records.isdisjoint(path) else RECORD_DISCOUNT
+            scores[box] += (weight or (run.chars - run.link_chars) / TEMPLATE_DISCOUNT) / discount
+            if follows_headline and weight and (weight > SIGNATURE_CHARS or path[-1].tag == "p"):
+                opening, follows_headline = box, False
+            follows_headline |= run is self._headline
+        scores[opening] *= HEADLINE_BONUS
+        best = max(+scores, key=scores.get, default=None)
         if best is None:
             return set()
+        return {best, *self._sections(box_paths[best]), *self._under_headline(box_paths[best])}
+
+    def _sections(self, box_path: Path) -> Iterator[Element]:
+        """The boxes beside a box that are of its kind."""
+        best = box_path[-1]
+        for box in box_path[-2].children if len(box_path) > 1 else ():
+            if (box.tag, box.name) == (best.tag, best.name) and self._has_slot_text(box):
+                if best.name or best.tag == "section" or box.children[0].tag == "h2":
+                    yield box
+
+    def _under_headline(self, box_path: Path) -> Iterator[Element]:
+        """If the headline stands close above a box: the headline, and the other paragraphs under it."""
+        title_path = self._paths.get(self._headline, box_path)
+        shared = sum(one is other for one, other in zip(title_path, box_path))
+        if not 0 < len(box_path) - shared <= 2 or not 0 < len(title_path) - shared <= 2:
+            return
+        yield title_path[-1]
+        parts = box_path[shared - 1].children
+        last = parts.index(box_path[shared]) if shared == 1 else len(parts)
+        for part in parts[parts.index(title_path[shared]) + 1 : last]:
+            if part.tag in PROSE_TAGS or all(child.tag == "p" for child in part.children):
+                if self._has_slot_text(part):
+                    yield part
+
+    def _has_slot_text(self, element: Element) -> bool:
+        weight = sum(self._weights.get(run, 0) for run in element.runs())
+        return 2 * weight > element.chars and self._records.isdisjoint([element, *element.children])
+
+    def _is_inserted(self, run: Element, inner: Path) -> bool:
+        """Whether text inside the article is the site's doing: a comment, a link list or a fixed notice."""
+        set_apart = [element for element in inner if element.name or element.tag not in _PLAIN_TAGS]
+        if inner and inner[-1].tag == "h1":
+            return False
+        if any(_is_link_list(element) for element in inner if element in set_apart or element.tag == "ul"):
+            return True
+        if not set_apart:
+            return False
+        is_notice = run in self._template and self._template.issuperset(set_apart[-1].runs())
+        return is_notice or not self._records.isdisjoint(set_apart)
 
-        def continues(box: Element) -> bool:
-            if (box.tag, box.name) != (best.tag, best.name) or box in self._records or scores[box] < 1:
-                return False
-            return bool(best.name) or best.tag == "section" or box.children[0].tag in HEADINGS - {"h1"}
 
-        boxes = {best, *filter(continues, parents[best].children)}
-        if parents[best] in paths.get(headline, ())[1:][-2:]:
-            boxes.update(child for child in parents[best].children if child.tag in PROSE_TAGS)
-        return boxes
+def _stories(pages: list[Element]) -> dict[Element, str]:
+    """For each run of text, what its page is about: the longest text that most other pages lack.
 
-    def _is_inserted(self, run: Element, inner: tuple[Element, ...]) -> bool:
-        """Whether text within the article's box is the site's doing: a comment, a link list or a fixed notice."""
-        if any(element in self._records and element.tag not in PROSE_TAGS for element in inner):
-            return True
-        is_linked = run.link_chars >= LINK_SHARE * run.chars
-        if all(not element.name and (element.tag in PROSE_TAGS or element.tag in TABLE_TAGS) for element in inner):
-            return is_linked and len(inner) > 1 and inner[-1].tag == "li" and _is_link_list(inner[-2])
-        if inner[-1].tag == "h1":
-            return False
-        if any(_is_link_list(element) for element in inner if element.tag != "p" or element.name):
-            return True
-        holder = next(element for element in reversed(inner) if element.name or element.tag not in PROSE_TAGS | TABLE_TAGS)
-        return run in self._template and all(other in self._template for other in holder.runs())
+    Copies of a page have one story, which keeps their article from looking like template.
+    """
+    all_runs, stories = [page.runs() for page in pages], {}
+    pages_with = Counter(text for runs in all_runs for text in {run.text for run in runs})
+    for page, runs in zip(pages, all_runs):
+        own = [run.text for run in runs if pages_with[run.text] <= TEMPLATE_SHARE * len(pages)]
+        has_news = sum(map(len, own)) > page.chars / 10
+        stories.update(dict.fromkeys(runs, max(own, key=len) if has_news else ""))
+    return stories
 
 
 def _recurring(runs: list[Element], stories: dict[Element, str], story_count: int) -> list[Element]:
-    """Those of a slot's texts that the template supplies: the same on nearly all pages, or from a small set."""
+    """Those of a slot's texts that the template supplies: from a small set, or on nearly all pages."""
     found_in = defaultdict(set)
     for run in runs:
         found_in[run.text].add(stories[run])
     recurring = [run for run in runs if len(found_in[run.text]) > 1]
-    if 4 * len(recurring) >= 3 * len(runs):
+    if len(recurring) >= TEMPLATE_SHARE * len(runs):
         return recurring
-    return [run for run in recurring if len(found_in[run.text]) >= max(3, 0.8 * story_count)]
+    return [run for run in recurring if len(found_in[run.text]) >= max(3, TEMPLATE_SHARE * story_count)]
 
 
-def _readable(element: Element, path: tuple[Element, ...]) -> Iterator[tuple[Element, tuple[Element, ...]]]:
-    """Each run of text outside the marked furniture, with the elements around it from the root down."""
+def _readable(element: Element, path: Path) -> Iterator[tuple[Element, Path]]:
+    """Each run of text outside the marked furniture, with its path."""
     for child in element.children:
         if child.tag == TEXT:
             yield child, path
@@ -218,38 +254,34 @@ def _readable(element: Element, path: tuple[Element, ...]) -> Iterator[tuple[Ele
             yield from _readable(child, (*path, child))
 
 
-def _is_furniture(element: Element, path: tuple[Element, ...]) -> bool:
+def _is_furniture(element: Element, path: Path) -> bool:
     is_own_header = element.tag == "header" and _within(path, "article", "main", "section")
-    if FURNITURE_WORDS.isdisjoint(element.name_words) and (element.tag not in FURNITURE_TAGS or is_own_header):
+    is_marked_by_tag = element.tag in FURNITURE_TAGS and not is_own_header
+    if not is_marked_by_tag and FURNITURE_WORDS.isdisjoint(element.name_words):
         return False
     # Some sites put the whole page in a form, or in a box with a name like "with-sidebar".
-    holds_most = 2 * (element.chars - element.link_chars) > path[0].chars - path[0].link_chars
-    return not (element.tag not in FURNITURE_TAGS - {"form"} and holds_most and _has_title(element))
+    may_wrap_page = not is_marked_by_tag or element.tag == "form"
+    return not (may_wrap_page and _contains(element, "h1", "main") and _contains(element, "p"))
 
 
-def _has_title(element: Element) -> bool:
-    return element.tag in ("h1", "main") or any(map(_has_title, element.children))
+def _contains(element: Element, *tags: str) -> bool:
+    return element.tag in tags or any(_contains(child, *tags) for child in element.children)
 
 
-def _within(path: tuple[Element, ...], *tags: str) -> bool:
+def _within(path: Path, *tags: str) -> bool:
     return any(element.tag in tags for element in path)
 
 
-def _box_depth(path: tuple[Element, ...]) -> int:
-    """Where on the path the box is whose paragraph a run is. A box with just that run is itself a paragraph."""
-    depth = len(path) - 1
-    if depth and path[depth].tag == "div" and len(path[depth].children) == 1:
-        if sum((sibling.tag, sibling.name) == ("div", path[depth].name) and sibling.children[0].tag == TEXT for sibling in path[depth - 1].children[:8]) > 1:
-            depth -= 1
-    while depth and path[depth].tag in PROSE_TAGS:
-        depth -= 1
-    return depth
-
-
-def _introduces(headline_path: tuple[Element, ...], boxes: set[Element]) -> bool:
-    """Whether a headline outside the article's boxes stands close above them."""
-    near = [child for element in headline_path[-3:-1] for child in element.children]
-    return not boxes.isdisjoint(near + [child for element in near for child in element.children])
+def _up_to_box(path: Path) -> Path:
+    """The path of the box whose paragraph a run is. Like boxes with one run each are paragraphs too."""
+    last = path[-1]
+    if last.tag == "div" and len(last.children) == 1:
+        alike = [box for box in path[-2].children[:8] if (box.tag, box.name) == ("div", last.name)]
+        if sum(box.children[0].tag == TEXT for box in alike) > 1:
+            path = path[:-1]
+    while path[-1].tag in PROSE_TAGS:
+        path = path[:-1]
+    return path
 
 
 def _is_signed(element: Element) -> bool:
