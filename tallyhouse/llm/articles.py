@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.llm.frames import utf8
-from tallyhouse.llm.markup import HEADINGS, PROSE_TAGS, TABLE_TAGS, TEXT, Element, read_page
+from tallyhouse.llm.markup import PROSE_TAGS, TABLE_TAGS, TEXT, Element, read_page
 from tallyhouse.llm.wrappers import infer_wrapper
 from tallyhouse.operators.joins import broadcast_if_small
 

@@ -70,7 +70,9 @@ class Listed:
         def as_turn(message: Column) -> Column:
             role, text = _field(message, self.role), _field(message, self.text)
             if self.part:
-                parts = F.transform(_field(message, self.text, "array<variant>"), lambda part: _field(part, self.part))
+                parts = F.transform(
+                    _field(message, self.text, "array<variant>"), lambda part: _field(part, self.part)
+                )
                 text = F.coalesce(F.array_join(parts, ""), text)
             return _turn(F.lit(None), F.coalesce(F.try_element_at(canonical, role), role), text)
 
@@ -90,7 +92,9 @@ class Numbered:
         return [self.number, self.role, self.text]
 
     def turns(self, record: Column) -> Column:
-        return F.array(_turn(_field(record, self.number, "bigint"), _field(record, self.role), _field(record, self.text)))
+        return F.array(
+            _turn(_field(record, self.number, "bigint"), _field(record, self.role), _field(record, self.text))
+        )
 
 
 @dataclass(frozen=True)
@@ -112,8 +116,13 @@ STANDARD_LAYOUTS = (
     Layout("message_parts", [_SYSTEM, Listed("messages", "role", "content", part="text")]),
     Layout("messages", [_SYSTEM, Listed("messages", "role", "content")]),
     Layout("from_value", [_SYSTEM, Listed("conversations", "from", "value")]),
-    Layout("instruction_output", [_SYSTEM, Said("user", ["instruction", "input"]), Said("assistant", ["output"])]),
-    Layout("instruction_response", [_SYSTEM, Said("user", ["instruction", "context"]), Said("assistant", ["response"])]),
+    Layout(
+        "instruction_output", [_SYSTEM, Said("user", ["instruction", "input"]), Said("assistant", ["output"])]
+    ),
+    Layout(
+        "instruction_response",
+        [_SYSTEM, Said("user", ["instruction", "context"]), Said("assistant", ["response"])],
+    ),
     Layout("prompt_completion", [_SYSTEM, Said("user", ["prompt"]), Said("assistant", ["completion"])]),
     Layout("prompt_response", [_SYSTEM, Said("user", ["prompt"]), Said("assistant", ["response"])]),
     Layout("question_answer", [_SYSTEM, Said("user", ["question"]), Said("assistant", ["answer"])]),
@@ -164,13 +173,22 @@ class ChatTemplate:
         """The list of the unescaped texts that the spans cover."""
 
         def covered(data: Column) -> Column:
-            return F.transform(spans, lambda span: F.substr(data, span["first_byte"] + 1, span["bytes"]).cast("string"))
+            return F.transform(
+                spans, lambda span: F.substr(data, span["first_byte"] + 1, span["bytes"]).cast("string")
+            )
 
         # Going through a list of one makes Spark convert the text once, and not once per span.
-        return F.transform(F.transform(F.array(F.encode(formatted, "UTF-8")), covered)[0], lambda text: self.unescape(text))
+        return F.transform(
+            F.transform(F.array(F.encode(formatted, "UTF-8")), covered)[0], lambda text: self.unescape(text)
+        )
 
 
-def fingerprinted(records: DataFrame, id_column: str = "conv_id", json_column: str | None = None, layouts: Sequence[Layout] = STANDARD_LAYOUTS) -> DataFrame:
+def fingerprinted(
+    records: DataFrame,
+    id_column: str = "conv_id",
+    json_column: str | None = None,
+    layouts: Sequence[Layout] = STANDARD_LAYOUTS,
+) -> DataFrame:
     """Per record ``conv_id``, the ``record`` as a variant, its ``paths``, ``fingerprint`` and ``layout``.
 
     A record is the JSON text in ``json_column``, or else the row's other columns. Only fields that hold
@@ -189,14 +207,20 @@ def fingerprinted(records: DataFrame, id_column: str = "conv_id", json_column: s
     described = described.withColumn("paths", F.sort_array(filled))
 
     def first_within(paths: Column) -> Column:
-        fits = [F.when(F.size(F.array_except(F.lit(layout.paths), paths)) == 0, layout.name) for layout in layouts]
+        fits = [
+            F.when(F.size(F.array_except(F.lit(layout.paths), paths)) == 0, layout.name) for layout in layouts
+        ]
         return F.coalesce(*fits)
 
     needed = F.lit(sorted({path for layout in layouts for path in layout.paths}))
-    registry = F.create_map(*chain.from_iterable((F.xxhash64(F.lit(layout.paths)), F.lit(layout.name)) for layout in layouts))
+    registry = F.create_map(
+        *chain.from_iterable((F.xxhash64(F.lit(layout.paths)), F.lit(layout.name)) for layout in layouts)
+    )
     selected = F.try_element_at(registry, F.xxhash64(F.array_intersect(needed, "paths")))
     layout = F.coalesce(selected, first_within(F.col("paths")), first_within(F.col("fields.path")))
-    return described.select("conv_id", "record", "paths", F.xxhash64("paths").alias("fingerprint"), layout.alias("layout"))
+    return described.select(
+        "conv_id", "record", "paths", F.xxhash64("paths").alias("fingerprint"), layout.alias("layout")
+    )
 
 
 def _nested_fields(value: Column, prefix: Column, depth: int) -> Column:
@@ -208,21 +232,30 @@ def _nested_fields(value: Column, prefix: Column, depth: int) -> Column:
         if depth == 1:
             return own
         elements = F.coalesce(F.try_variant_get(inner, "$", "array<variant>"), F.array())
-        listed = F.transform(elements, lambda element: _nested_fields(element, F.concat(path, F.lit("[].")), depth - 1))
+        listed = F.transform(
+            elements, lambda element: _nested_fields(element, F.concat(path, F.lit("[].")), depth - 1)
+        )
         return F.concat(own, F.flatten(listed), _nested_fields(inner, F.concat(path, F.lit(".")), depth - 1))
 
     fields = F.coalesce(F.map_entries(F.try_variant_get(value, "$", "map<string, variant>")), F.array())
     return F.array_distinct(F.flatten(F.transform(fields, with_inner)))
 
 
-def canonical_turns(records: DataFrame, id_column: str = "conv_id", json_column: str | None = None, layouts: Sequence[Layout] = STANDARD_LAYOUTS) -> DataFrame:
+def canonical_turns(
+    records: DataFrame,
+    id_column: str = "conv_id",
+    json_column: str | None = None,
+    layouts: Sequence[Layout] = STANDARD_LAYOUTS,
+) -> DataFrame:
     """One row per turn: ``conv_id``, ``layout``, ``turn``, ``role`` and ``text``.
 
     A null role or text is empty, and repeated records give repeated turns. A record of no known layout
     gives none; ``fingerprinted`` shows such records. Fields that the layout does not name play no part.
     """
     mapped = [
-        F.when(F.col("layout") == layout.name, F.concat(*[rule.turns(F.col("record")) for rule in layout.rules]))
+        F.when(
+            F.col("layout") == layout.name, F.concat(*[rule.turns(F.col("record")) for rule in layout.rules])
+        )
         for layout in layouts
     ]
     turns = fingerprinted(records, id_column, json_column, layouts).select(
@@ -233,7 +266,9 @@ def canonical_turns(records: DataFrame, id_column: str = "conv_id", json_column:
     return turns.select("conv_id", "layout", turn.alias("turn"), "said.role", "said.text")
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1 << 22) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = 1 << 22
+) -> DataFrame:
     """Per conversation ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
     A span covers the text of a turn that is trained on, from 0 in code points (``start``, ``length``)
@@ -279,6 +314,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     return parts.select(
         "conv_id",
         "part",
-        F.array_join(F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"])), "").alias("formatted"),
+        F.array_join(
+            F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"])), ""
+        ).alias("formatted"),
         F.transform(F.filter("turns", lambda turn: turn["is_trained"]), as_span).alias("loss_spans"),
     )

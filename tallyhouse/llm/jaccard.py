@@ -92,11 +92,15 @@ class JaccardJoin:
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity()):
         self._documents = documents
         self._similarity = similarity
-        self._texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), utf8("text").alias("text"))
+        self._texts = documents.select(
+            "doc_id", F.xxhash64("text").alias("text_hash"), utf8("text").alias("text")
+        )
 
     def membership(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``representative_id``, the lowest id with an equal set."""
-        return self._per_row(self._nodes.select("digest", F.col("doc_id").alias("lowest")), "representative_id")
+        return self._per_row(
+            self._nodes.select("digest", F.col("doc_id").alias("lowest")), "representative_id"
+        )
 
     def links(self) -> DataFrame:
         """Every link between representatives, once: ``left_id``, ``right_id``, ``n_common``, ``n_union``.
@@ -112,16 +116,22 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to."""
-        return self._per_row(self._leaders.select("digest", F.col("leader.doc_id").alias("lowest")), "component_id")
+        return self._per_row(
+            self._leaders.select("digest", F.col("leader.doc_id").alias("lowest")), "component_id"
+        )
 
     def deduplicated(self) -> DataFrame:
         """One row of each component, that with the lowest id, with all its columns."""
         rows = _join(self._members, self._leaders, "digest")
-        is_leader = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & F.expr("text_hash = leader.text_hash")
+        is_leader = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & F.expr(
+            "text_hash = leader.text_hash"
+        )
         fates = rows.groupBy(*_ROW_KEY, is_leader.alias("leads")).count().where("NOT leads OR count > 1")
         fate, place = unused_name(), unused_name()
         fates = settle(fates).select(F.struct("*").alias(fate))
-        same_row = F.col("doc_id").eqNullSafe(F.col(fate)["doc_id"]) & (F.xxhash64("text") == F.col(fate)["text_hash"])
+        same_row = F.col("doc_id").eqNullSafe(F.col(fate)["doc_id"]) & (
+            F.xxhash64("text") == F.col(fate)["text_hash"]
+        )
         kept = self._documents.join(fates, same_row, "left_anti")
         tied = fates.where(F.col(fate)["leads"])
         if tied.isEmpty():
@@ -162,12 +172,16 @@ class JaccardJoin:
         buckets = bucket_count(self._texts.sparkSession, 20 * posted)
         texts = join_null_safe(self._texts, self._nodes.hint("merge"), _ROW_KEY).select("node", "text")
         sent = texts.mapInArrow(lambda batches: _post_blocks(batches, similarity, buckets), PARCELS)
-        shared = settle(per_bucket(sent, _POSTINGS, _shared_postings, "block bigint, sketch bigint, spare int"))
+        shared = settle(
+            per_bucket(sent, _POSTINGS, _shared_postings, "block bigint, sketch bigint, spare int")
+        )
 
         owners = shared.groupBy("block").agg(F.count("*").alias("owners"), F.min("sketch").alias("hub"))
         commonest_first = Window.partitionBy("sketch").orderBy(F.col("block") >= 0, F.desc("owners"), "block")
         ranked = _join(shared, owners, "block").withColumn("place", F.dense_rank().over(commonest_first))
-        return settle(ranked.where("place > spare").selectExpr("block", "sketch DIV 2 AS node", "hub DIV 2 AS hub"))
+        return settle(
+            ranked.where("place > spare").selectExpr("block", "sketch DIV 2 AS node", "hub DIV 2 AS hub")
+        )
 
     @cached_property
     def _residents(self) -> DataFrame:
@@ -353,13 +367,17 @@ def _links_in_tile(present: Iterable[_Guest], similarity: Similarity, every_link
         for guest in guests:
             size = len(guest.shingles)
             own = joined[labels == guest.label].min(initial=guest.label)
-            distances = np.bitwise_count(sketches ^ folded_sketch(guest.shingles, bits)).sum(axis=1, dtype=np.int64)
+            distances = (
+                np.bitwise_count(sketches ^ folded_sketch(guest.shingles, bits)).sum(axis=1, dtype=np.int64)
+            )
             is_close = (labels < guest.label) & (distances <= similarity.most_different(size, sizes))
             for place in np.flatnonzero(is_close & (joined != own)).tolist():
                 if joined[place] == own:
                     continue
                 other = residents[place].shingles
-                common = np.count_nonzero(other.take(other.searchsorted(guest.shingles), mode="clip") == guest.shingles)
+                common = np.count_nonzero(
+                    other.take(other.searchsorted(guest.shingles), mode="clip") == guest.shingles
+                )
                 union = size + len(other) - common
                 if 100 * common >= similarity.percent * union:
                     yield labels[place], guest.label, common, union

@@ -77,7 +77,9 @@ STANDARD_TEMPLATES = (
     *[
         Template(name, wording.format(kind=kind, version=version), f"GNU {kind} {version}")
         for name, (kind, version) in _GNU_LICENSES.items()
-        for wording in (_GNU_NOTICE, "Licensed under the GNU {kind} General Public License, version {version}.")
+        for wording in (
+            _GNU_NOTICE, "Licensed under the GNU {kind} General Public License, version {version}."
+        )
     ],
     *[
         Template(f"CC-{short}-4.0", f"Licensed under {wording} 4.0.", f"{wording} 4")
@@ -85,6 +87,8 @@ STANDARD_TEMPLATES = (
         for wording in (f"CC {short}", f"Creative Commons {long}")
     ],
     Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication.", "CC0"),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"
+    ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", "All rights reserved"),
 )

@@ -30,7 +30,9 @@ from tallyhouse.llm.words import Ragged, Texts, Words, group_numbers
 # A wording may be spread over this many times its own number of words.
 STRETCH = 1.5
 
-_MATCH = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "stop": pa.int64()})
+_MATCH = pa.struct(
+    {"license": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "stop": pa.int64()}
+)
 
 
 def scan_licenses(
@@ -47,9 +49,13 @@ def scan_licenses(
     rows. Other columns are kept, unless named like the added ones.
     """
     result_type = "array<struct<license: string, coverage: double, start: bigint, stop: bigint>>"
-    scanned = documents.withColumn("matches", per_text(_Scanner(templates, min_coverage).scan, result_type, "text"))
+    scanned = documents.withColumn(
+        "matches", per_text(_Scanner(templates, min_coverage).scan, result_type, "text")
+    )
     best = F.get("matches", 0)
-    return scanned.withColumns({"license": best["license"], "coverage": F.coalesce(best["coverage"], F.lit(0.0))})
+    return scanned.withColumns(
+        {"license": best["license"], "coverage": F.coalesce(best["coverage"], F.lit(0.0))}
+    )
 
 
 def patience_alignment(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[tuple[int, int]]:
@@ -61,7 +67,9 @@ def patience_alignment(text: Sequence[Hashable], template: Sequence[Hashable]) -
         if not in_text or not in_template:
             continue
         unique = _unique_places(template, in_template)
-        pairs = [(place, unique[word]) for word, place in _unique_places(text, in_text).items() if word in unique]
+        pairs = [
+            (place, unique[word]) for word, place in _unique_places(text, in_text).items() if word in unique
+        ]
         anchors = _longest_rising(pairs)
         if not anchors:
             ends = ((in_text[end], in_template[end]) for end in (0, -1))

@@ -124,10 +124,14 @@ class _Reader:
             if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS and tag in PROSE_TAGS:
                 self._close_innermost()
             if len(self._open) < MAX_DEPTH:
-                self._open.append(Element(tag, attributes.name, attributes.name_words, is_hidden=attributes.is_hidden))
+                self._open.append(
+                    Element(tag, attributes.name, attributes.name_words, is_hidden=attributes.is_hidden)
+                )
         elif tag in ("br", "hr"):
             self._end_run()
-        elif tag not in _VOID_TAGS and tag not in ("html", "body") and not source.endswith((" /", '"/', "'/")):
+        elif tag not in _VOID_TAGS and tag not in ("html", "body") and not source.endswith(
+            (" /", '"/', "'/")
+        ):
             if tag == "a":
                 self._in_link = attributes.is_link
             if tag in self._hiding[:1] or not self._hiding and (tag in _UNREAD_TAGS or attributes.is_hidden):
@@ -152,7 +156,9 @@ class _Reader:
     def _end_run(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._append(Element(TEXT, text=text, chars=len(text), link_chars=min(self._link_chars, len(text))))
+                self._append(
+                    Element(TEXT, text=text, chars=len(text), link_chars=min(self._link_chars, len(text)))
+                )
             self._pieces, self._link_chars = [], 0
 
     def _close(self, tags: frozenset | set, barriers: set | tuple) -> None:

@@ -46,7 +46,12 @@ class PermutationIndex:
         gives an index that finds nothing, and other columns play no part.
         """
         vectors = usable_vectors(embeddings)
-        commonest = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+        commonest = (
+            vectors.groupBy(F.size("vector").alias("length"))
+            .count()
+            .orderBy(F.desc("count"), "length")
+            .first()
+        )
         dimensions = commonest.length if commonest else 1
         vectors = vectors.where(F.size("vector") == dimensions).distinct()
         sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(pivots).collect()
@@ -71,7 +76,9 @@ class PermutationIndex:
         def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
             rows = rows.withColumn("hash", F.xxhash64("vec_id", "vector"))
             rows = rows.withColumn(own, F.pmod("hash", F.lit(own_count)).cast("int"))
-            return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("shard", "block")
+            return rows.withColumn(
+                other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
+            ).groupBy("shard", "block")
 
         def search_shard(entries: pa.Table, block: pa.Table) -> pa.Table:
             return _search_shard(entries, block, pivots, prefix, k, max(first_batch, 2 * k))
@@ -138,7 +145,9 @@ class InvertedFiles:
         return prefix * (prefix + 1) - 2 * np.bincount(rows, prefix - later, self._count).astype(np.int64)
 
 
-def _search_shard(entries: pa.Table, queries: pa.Table, pivots: int, prefix: int, k: int, first_batch: int) -> pa.Table:
+def _search_shard(
+    entries: pa.Table, queries: pa.Table, pivots: int, prefix: int, k: int, first_batch: int
+) -> pa.Table:
     askers, found, scores = [], [], []
     if len(entries) and len(queries):
         ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"]).astype(np.float64)

@@ -60,7 +60,9 @@ class ByteLevelTokenizer:
         lists = [strings[start : start + 256] for start in range(0, len(strings), 256)]
         ids = []
         for some in lists:
-            ids += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+            ids += self._tokenizer.encode_batch_fast(
+                [some], is_pretokenized=True, add_special_tokens=False
+            )[0].ids
         ids = np.array(ids, TOKEN_ID)
         return Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), chunks.bounds))
 
@@ -79,7 +81,9 @@ class ByteLevelTokenizer:
         return Texts(data, np.flatnonzero(begins))
 
 
-def token_pieces(documents: DataFrame, tokenizer: ByteLevelTokenizer, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer: ByteLevelTokenizer, capacity: int, end_id: int
+) -> DataFrame:
     """Each ``text`` as token ids followed by ``end_id``, cut only if they exceed ``capacity``.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, little-endian 32-bit numbers.

@@ -78,7 +78,9 @@ class QualityModel:
         def explain_texts(texts: Texts) -> pa.Array:
             bags = passage_features(texts)
             result = self._run(bags)
-            return struct_array(score=result.scores, attention=Ragged(result.attention, bags.bounds).to_lists())
+            return struct_array(
+                score=result.scores, attention=Ragged(result.attention, bags.bounds).to_lists()
+            )
 
         return per_text(explain_texts, "score double, attention array<double>", text)
 
@@ -99,7 +101,9 @@ def classify(documents: DataFrame, model: QualityModel, threshold: float = 0.3)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def train(documents: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()) -> QualityModel:
+def train(
+    documents: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()
+) -> QualityModel:
     """Learn the 0 or 1 in the column ``label`` of ``labels`` from the text with the same ``doc_id``.
 
     Other labels and null ids teach nothing, and repeated rows count once. Without any labelled document
@@ -211,7 +215,9 @@ def gradients(weights: Weights, bags: Ragged, labels: np.ndarray) -> Weights:
     by_product = np.outer(by_logit, weights.attention)
     by_relevance = by_product * gates * (1 - relevance**2)
     by_gate = by_product * relevance * gates * (1 - gates)
-    by_encoding = np.outer(blame, weights.head) + by_relevance @ weights.relevance.T + by_gate @ weights.gate.T
+    by_encoding = (
+        np.outer(blame, weights.head) + by_relevance @ weights.relevance.T + by_gate @ weights.gate.T
+    )
     by_encoding *= 1 - encodings**2
     return Weights(
         encoder=bags.values.T @ by_encoding,
@@ -252,7 +258,9 @@ def fit(bags: Ragged, labels: np.ndarray, training: Training = Training()) -> Qu
     for step in range(1, training.steps + 1):
         some = random.choice(len(bags), min(len(bags), training.batch_documents), replace=False)
         batch = Ragged(bags.values[ranges(bags.bounds[some], sizes[some])], bounds_of(sizes[some]))
-        rate = training.learning_rate * (1 - step / training.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        rate = (
+            training.learning_rate * (1 - step / training.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        )
         slopes = gradients(weights, model.inputs(batch), labels[some])
         for weight, slope, mean, square in zip(weights, slopes, means, squares):
             slope += training.weight_decay * weight

@@ -123,7 +123,9 @@ def _generalize(pattern: Pattern, other: Pattern) -> Pattern:
         for own, new in zip(pattern.parts, other.parts):
             _generalize(own, new)
     else:
-        pattern.parts = _align(_grouped_like(pattern.parts, other.parts), _grouped_like(other.parts, pattern.parts))
+        pattern.parts = _align(
+            _grouped_like(pattern.parts, other.parts), _grouped_like(other.parts, pattern.parts)
+        )
     return pattern
 
 
