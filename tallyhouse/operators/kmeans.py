@@ -1,66 +1,90 @@
-"""K-means whose result depends only on the seed.
+"""K-means on all rows, whose result depends only on the seed.
 
 MLlib's also depends on how the rows are partitioned, and fails with fewer distinct points than k.
+Several attempts share every pass over the points, and only their centres reach the driver.
 """
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sampling import sample_n
+from tallyhouse.functions.randomness import uniform
 
-# The starting centres are the best of several attempts on a sample of this many points.
-STARTING_SAMPLE = 2000
-STARTS = 10
+logger = logging.getLogger(__name__)
 
-MAX_PASSES = 20
+ATTEMPTS = 8
+
+# An attempt has settled when a pass lowers its sum of squared distances by less than this share.
 TOLERANCE = 1e-4
+MAX_PASSES = 300
+
+Centres = list[list[float]]
 
 
 def with_cluster(
     points: DataFrame, identity: Sequence[str], features: str, k: int, seed: int
 ) -> DataFrame:
     """Add ``cluster``, one of at most ``k``, by the array column ``features`` of staged points."""
-    sample = sample_n(points, identity, STARTING_SAMPLE, seed).select(features).collect()
-    if not sample:
-        return points.withColumn("cluster", _nearest(features, np.zeros((1, 1))))
-    centres = _starting_centres(np.array([row[0] for row in sample]), k, seed)
-
-    mean = F.array(*[F.avg(F.get(features, axis)) for axis in range(centres.shape[1])])
+    attempts = _starting_centres(points, identity, features, k, seed)
+    costs = np.full(ATTEMPTS, np.inf)
+    moving = list(range(ATTEMPTS)) if attempts[0] else []
     for _ in range(MAX_PASSES):
-        clustered = points.withColumn("cluster", _nearest(features, centres))
-        means = np.array([row[1] for row in sorted(clustered.groupBy("cluster").agg(mean).collect())])
-        if means.shape == centres.shape and np.allclose(means, centres, atol=TOLERANCE):
+        if not moving:
             break
-        centres = means
-    return clustered
+        clusters, before = _clusters(points, features, [attempts[n] for n in moving]), costs.copy()
+        for place, n in enumerate(moving):
+            attempts[n] = [cluster.mean for cluster in clusters if cluster.attempt == place]
+            costs[n] = sum(cluster.cost for cluster in clusters if cluster.attempt == place)
+        moving = [n for n in moving if costs[n] < (1 - TOLERANCE) * before[n]]
+    if moving:
+        logger.warning("k-means: %d attempts had not settled after %d passes", len(moving), MAX_PASSES)
+    # The first of the attempts that are equally good but for the order of summation.
+    best = np.flatnonzero(costs <= costs.min() * (1 + 1e-9))[0]
+    return points.withColumn("cluster", _nearest(features, [attempts[best]])[0]["cluster"])
 
 
-def _nearest(features: str, centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> str:
-        return " + ".join(f"pow({features}[{axis}] - {x}D, 2)" for axis, x in enumerate(centre))
+def _nearest(features: str, attempts: list[Centres]) -> Column:
+    """For each attempt the point's nearest ``cluster`` and its squared ``distance``; null without centres."""
 
-    options = [f"struct({distance(centre)}, {n} AS cluster)" for n, centre in enumerate(centres)]
-    return F.expr(f"array_min(array({', '.join(options)})).cluster")
+    def measured(centre: Column, number: Column) -> Column:
+        squares = F.zip_with(features, centre, lambda x, y: (x - y) * (x - y))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), number.alias("cluster"))
 
+    # As JSON the centres are one constant, so every pass runs the same generated code.
+    constants = F.from_json(F.lit(json.dumps(attempts)), "array<array<array<double>>>")
+    return F.transform(constants, lambda centres: F.array_min(F.transform(centres, measured)))
 
-def _starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    distinct = np.unique(sample, axis=0)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+def _clusters(points: DataFrame, features: str, attempts: list[Centres]) -> list:
+    mean = F.array(*[F.avg(F.get(features, axis)) for axis in range(len(attempts[0][0]))])
+    placed = points.select(features, F.posexplode(_nearest(features, attempts)).alias("attempt", "_nearest"))
+    clusters = placed.groupBy("attempt", "_nearest.cluster")
+    return sorted(clusters.agg(mean.alias("mean"), F.sum("_nearest.distance").alias("cost")).collect())
 
-    def attempt() -> np.ndarray:
-        centres = random.permutation(distinct)[:k]
-        for _ in range(MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            centres = np.array([sample[nearest == n].mean(axis=0) for n in np.unique(nearest)])
-        return centres
 
-    attempts = [attempt() for _ in range(STARTS)]
-    return min(attempts, key=lambda centres: distances(centres).min(axis=1).sum())
+def _starting_centres(
+    points: DataFrame, identity: Sequence[str], features: str, k: int, seed: int
+) -> list[Centres]:
+    """K-means++: each centre is drawn from all points, by their squared distance from the centres so far.
+
+    The first attempt always takes the farthest point, so that a few outliers are never overlooked.
+    """
+    attempts: list[Centres] = [[] for _ in range(ATTEMPTS)]
+    for number in range(k):
+        winners = []
+        for n in range(ATTEMPTS):
+            weight = F.coalesce(F.col("_nearest")[n]["distance"], F.lit(1.0))
+            wait = -F.log1p(-uniform(f"{seed}/{n}/{number}", *identity)) if n else F.lit(1.0)
+            winners.append(F.min(F.when(weight > 0, F.struct(wait / weight, features)))[features])
+        chosen = points.withColumn("_nearest", _nearest(features, attempts)).agg(*winners).first()
+        for centres, centre in zip(attempts, chosen, strict=True):
+            if centre is not None:
+                centres.append(centre)
+    return attempts

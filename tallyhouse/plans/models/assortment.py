@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.randomness import DEFAULT_SEED
-from tallyhouse.operators.joins import join_null_safe, union_all
-from tallyhouse.operators.ordered import group_sum, row_number, scan
+from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.ordered import row_number, scan
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.inventory.series import SERIES, usable_counts
 from tallyhouse.schemas import STOCK_COUNTS
@@ -22,69 +22,40 @@ from tallyhouse.sources.tables import read_table
 HOLDOUT_DAYS = 180
 DEALS = 24
 
-# A name is typical of a cohort if it makes up at least this share of the cohort's listings.
-TYPICAL_SHARE = 0.01
+# Every cohort is taken to have this many more shops without the name, so that a tiny one proves little.
+DOUBT = 3
 
 
 def recommend_products(listings: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """The ``k`` best-scoring names that each shop lacks, from rows of shop and ``product_name``.
 
-    A name scores its share of all listings plus its share in each of the shop's cohorts that it is
-    typical of. The ranking over all names is exact: one that no cohort favours can only place if
-    it is among the ``k`` most listed that the shop lacks, and those are always scored.
+    A name scores the highest share of shops that stock it in any cohort of the shop; the whole chain is
+    one of them. The ranking over all names is exact: a shop with ``n`` names lacks at least ``k`` of a
+    cohort's first ``n + k``, so no later name can place by way of that cohort.
     """
     listings = stage(listings.select(*SERIES).distinct())
     hashes = [f"min(xxhash64({seed}, {deal}, product_name))" for deal in range(DEALS)]
-    shops = listings.groupBy("shop_id").agg(
-        F.count("*").alias("names"), F.expr(f"array({', '.join(hashes)}) AS cohorts")
+    members = stage(
+        listings.groupBy("shop_id")
+        .agg(F.count("*").alias("names"), F.expr(f"array(0L, {', '.join(hashes)}) AS cohorts"))
+        .select("shop_id", "names", F.explode("cohorts").alias("cohort"))
     )
-    popularity = _popularity(listings)
+    stocked = stage(members.join(listings, "shop_id").groupBy("cohort", "product_name").count())
+    ranked = scan(stocked, ["cohort"], [F.negative("count"), "product_name"], rank=row_number())
 
-    most_listed = shops.selectExpr("shop_id", f"explode(sequence(1, names + {k})) AS rank")
-    most_listed = most_listed.join(popularity, "rank").select(*SERIES)
+    sizes = members.groupBy("cohort").agg(F.count("*").alias("shops")).where("shops > 1")
+    wanted = join_null_safe(members, sizes, ["cohort"])
     scores = (
-        union_all([_cohort_votes(listings, shops), most_listed])
+        wanted.withColumn("rank", F.expr(f"explode(sequence(1, names + {k}))"))
+        .transform(join_null_safe, ranked, ["cohort", "rank"])
         .groupBy(*SERIES)
-        .agg(F.expr("coalesce(sum(share), 0) AS votes"))
+        .agg(F.expr(f"max(count / (shops + {DOUBT})) AS score"))
         .join(listings, SERIES, "left_anti")
-        .join(popularity, "product_name")
-        # Rounding keeps the order of summation from deciding between equal scores.
-        .selectExpr(*SERIES, f"round((votes + chain_share) / {DEALS + 1}, 12) AS score")
     )
     best = top_per_group(scores, ["shop_id"], [F.desc("score"), "product_name"], k, rank_as="place")
     return best.select("shop_id", "place", "product_name", "score")
 
 
-def _popularity(listings: DataFrame) -> DataFrame:
-    """Each name's ``rank`` by the number of shops that list it, and its share of all listings."""
-    ranked = scan(
-        stage(listings.groupBy("product_name").count()),
-        [],
-        [F.negative("count"), "product_name"],
-        rank=row_number(),
-        total=group_sum("count"),
-    )
-    return ranked.selectExpr("product_name", "rank", "count / total AS chain_share")
-
-
-def _cohort_votes(listings: DataFrame, shops: DataFrame) -> DataFrame:
-    """One row per shop, cohort of it and name typical of that cohort, with the name's ``share``."""
-    members = shops.select("shop_id", "names", F.explode("cohorts").alias("cohort"))
-    shared = (
-        members.groupBy("cohort")
-        .agg(F.sum("names").alias("listings"), F.count("*").alias("shops"))
-        .where("shops > 1")
-    )
-    members = stage(join_null_safe(members, shared, ["cohort"]).drop("names", "shops"))
-    typical = (
-        members.join(listings, "shop_id")
-        .groupBy("cohort", "listings", "product_name")
-        .agg(F.expr("count(*) / listings AS share"))
-        .where(F.col("share") >= TYPICAL_SHARE)
-    )
-    return join_null_safe(members.drop("listings"), typical, ["cohort"]).select(*SERIES, "share")
-
-
 def recommend_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each shop to add, learned without the latest 180 days of stock counts."""
     counts = usable_counts(read_table(spark, data_dir, STOCK_COUNTS))

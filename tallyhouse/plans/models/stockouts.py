@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,10 @@ from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import read_tables
 
+logger = logging.getLogger(__name__)
+
 TEST_DAYS = 90
+MAX_PASSES = 300
 
 
 def _log_units(units: str) -> str:
@@ -65,7 +70,9 @@ def stockout_risks(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
     if ran_out in (0, total):
         # With one outcome or none there is nothing to tell apart, only a smoothed rate.
         return test.select("id", "ran_out", F.lit((ran_out + 1) / (total + 2)).alias("risk"))
-    model = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=1e-3, maxIter=MAX_PASSES, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= MAX_PASSES:
+        logger.warning("the stockout model had not settled after %d passes", MAX_PASSES)
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(test).select("id", "ran_out", risk.alias("risk"))
 

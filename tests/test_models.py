@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.models.amounts import predict_amounts, predict_line_size
-from tallyhouse.plans.models.assortment import recommend_assortment
+from tallyhouse.plans.models.assortment import recommend_assortment, recommend_products
 from tallyhouse.plans.models.prices import shop_price_levels
 from tallyhouse.plans.models.stockouts import predict_stockout, stockout_cases
 from tallyhouse.plans.models.traffic import (
@@ -167,3 +167,16 @@ def test_recommendations_are_new_to_the_shop_and_beat_popularity(request, spark,
         popular_hits += sum((shop, name) in listed_later for name in candidates[:5])
     # The odd tables are random, so there is nothing to learn from them.
     assert hits >= popular_hits or folder == "odd_dir"
+
+
+def test_shops_with_wide_ranges_get_suggestions_from_their_own_kind(spark):
+    # Each shop has about 500 of the 550 names of its kind, and the second kind is much the rarer.
+    listings = (
+        spark.range(50 * 550)
+        .where("pmod(xxhash64(id), 11) > 0")
+        .selectExpr(
+            "id DIV 550 AS shop_id", "concat(IF(shop_id < 40, 'food', 'tools'), id % 550) AS product_name"
+        )
+    )
+    kinds = recommend_products(listings).selectExpr("shop_id < 40", "left(product_name, 4)")
+    assert bag(kinds) == {(True, "food"): 200, (False, "tool"): 50}
