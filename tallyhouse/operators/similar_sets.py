@@ -1,6 +1,7 @@
 """Exact Jaccard similarity join by prefix and position filtering.
 
 The filters are from Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+Sets meet on the two rarest items that they share, and a parity sketch weeds out most such pairs.
 Sets stay in the form of rows throughout, so one of them may be of any size.
 """
 
@@ -15,9 +16,12 @@ from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.operators.ordered import group_sum, row_number, scan
 from tallyhouse.sources.scratch import stage
 
-# The sets that hold an item are split into tiles of about this many, each its own join key.
+# The sets with one signature are split into tiles of about this many, each its own join key.
 SETS_PER_TILE = 1000
 
+# The 64-bit words of the sketch in which each item that is not a set's alone flips one bit.
+SKETCH_WORDS = 4
+
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets whose shared items are at least ``threshold`` of the items in either.
@@ -62,25 +66,55 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     return ranked.withColumn("remaining", F.expr("size - place + 1")).drop("place")
 
 
-def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs that still have enough items left, counted from the rarest item they share.
+def _signatures(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """What a set must have in common with a partner, for each item that may be their rarest shared one.
 
-    Common items come last in every set, where too few remain, so they bring hardly any pairs.
+    That is the item itself, unless so many sets hold it that it is cheaper to name the second shared
+    item too. Two sets that have only a staple in common then never meet.
     """
     shared = entries.where("holders > 1")
-    small = shared.where(_reaches("remaining", "2 * size", threshold))
-    tiles = small.groupBy("item").agg(F.expr(f"ceil(count(*) / {SETS_PER_TILE}) AS tiles"))
-    small = join_null_safe(small, tiles, ["item"]).selectExpr(
-        "item", "pmod(xxhash64(set_id), tiles) AS tile", "struct(size, set_id, remaining) AS s"
+    firsts = shared.where(_reaches("remaining", "size + remaining", threshold))
+    staples = firsts.groupBy("item").agg(F.expr("count(*) > avg(remaining) AS is_staple"))
+    firsts = join_null_safe(firsts, staples, ["item"])
+    seconds = shared.where(_reaches("remaining + 1", "size + remaining + 1", threshold))
+    seconds = seconds.selectExpr("set_id", "item AS second_item", "remaining + 1 AS with_second")
+    singles = firsts.where(f"NOT is_staple OR {_reaches('1', 'size + 1', threshold)}")
+    doubles = firsts.where("is_staple").join(seconds, "set_id").where("with_second <= remaining")
+    return singles.selectExpr("xxhash64(item) AS signature", "set_id", "size", "remaining").union(
+        doubles.selectExpr("xxhash64(item, second_item)", "set_id", "size", "with_second")
+    )
+
+
+def _sketches(entries: DataFrame) -> DataFrame:
+    """Per set, how many of its items other sets hold too, and a parity sketch of those."""
+    bit = f"pmod(xxhash64(item), {64 * SKETCH_WORDS})"
+    words = [
+        F.expr(f"bit_xor(IF({bit} DIV 64 = {n}, shiftleft(1L, int({bit} % 64)), 0)) AS word{n}")
+        for n in range(SKETCH_WORDS)
+    ]
+    return entries.where("holders > 1").groupBy("set_id").agg(F.count("*").alias("sketched"), *words)
+
+
+def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs with a common signature and enough items left from there, whose sketches are close enough."""
+    sketches = _sketches(entries)
+    member = f"struct(size, set_id, remaining, {', '.join(sketches.columns[1:])})"
+    large = stage(_signatures(entries, threshold).join(sketches, "set_id"))
+    small = large.where(_reaches("remaining", "2 * size", threshold))
+    tiles = small.groupBy("signature").agg(F.expr(f"ceil(count(*) / {SETS_PER_TILE}) AS tiles"))
+    small = join_null_safe(small, tiles, ["signature"]).selectExpr(
+        "signature", "pmod(xxhash64(set_id), tiles) AS tile", f"{member} AS s"
     )
-    large = shared.where(_reaches("remaining", "size + remaining", threshold))
-    large = join_null_safe(large, tiles, ["item"]).selectExpr(
-        "item", "explode(sequence(0, tiles - 1)) AS tile", "struct(size, set_id, remaining) AS l"
+    large = join_null_safe(large, tiles, ["signature"]).selectExpr(
+        "signature", "explode(sequence(0, tiles - 1)) AS tile", f"{member} AS l"
     )
-    can_reach = _reaches("least(s.remaining, l.remaining)", "s.size + l.size", threshold)
+    # Every bit in which two sketches differ stands for at least one item that the sets do not share.
+    distance = " + ".join(f"bit_count(s.word{n} ^ l.word{n})" for n in range(SKETCH_WORDS))
+    most_shared = f"least(s.remaining, l.remaining, (s.sketched + l.sketched - ({distance})) DIV 2)"
     return (
-        small.join(large, ["item", "tile"])
-        .where(f"s < l AND {can_reach}")
+        small.join(large, ["signature", "tile"])
+        .where("(s.size, s.set_id) < (l.size, l.set_id)")
+        .where(_reaches(most_shared, "s.size + l.size", threshold))
         .selectExpr("s.set_id AS small", "l.set_id AS large", "s.size + l.size AS sizes")
         .distinct()
     )

@@ -150,10 +150,7 @@ def test_a_sample_favours_no_ids_and_follows_only_its_seed(spark):
 
 
 @pytest.mark.parametrize(("blobs", "noise"), [(1, 0), (2, 0), (4, 1)])
-def test_kmeans_finds_blobs_from_a_sample_even_if_they_are_fewer_than_k(
-    spark, monkeypatch, blobs, noise
-):
-    monkeypatch.setattr(kmeans, "STARTING_SAMPLE", 40)
+def test_kmeans_finds_blobs_even_if_they_are_fewer_than_k(spark, blobs, noise):
     points = spark.range(300).selectExpr(
         "id", f"id % {blobs} AS blob", f"array(id % {blobs} * -9D, {noise} * sin(id)) AS at"
     )
@@ -161,6 +158,33 @@ def test_kmeans_finds_blobs_from_a_sample_even_if_they_are_fewer_than_k(
     assert len(pairs) == len({cluster for _, cluster in pairs}) == blobs
 
 
+def test_kmeans_gives_three_outliers_among_many_points_their_own_clusters(spark):
+    points = spark.range(40_000).selectExpr("id", "array(IF(id < 3, id + 1D, 0D), 0.001 * sin(id)) AS at")
+    clusters = kmeans.with_cluster(points, ["id"], "at", k=4, seed=1).groupBy("cluster").count()
+    assert bag(clusters, "count") == {(1,): 3, (39_997,): 1}
+
+
+def test_kmeans_says_when_it_stops_early(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    kmeans.with_cluster(spark.range(50).selectExpr("id", "array(sin(id)) AS at"), ["id"], "at", k=2, seed=1)
+    assert "had not settled" in caplog.text
+
+
+def test_staples_bring_hardly_more_candidates_than_results(spark, monkeypatch):
+    random = Random(1)
+    sets = [{*random.sample(range(30), 5), *range(100 + 5 * n, 105 + 5 * n)} for n in range(1000)]
+    members = frame(
+        spark, "set_id int, item int", [(n, item) for n, items in enumerate(sets) for item in items]
+    )
+    found, find = [], similarity._candidates
+    monkeypatch.setattr(
+        similarity, "_candidates", lambda *arguments: found.append(find(*arguments)) or found[0]
+    )
+    pairs = bag(similarity.similar_sets(members, Fraction(1, 4)), "set_a", "set_b")
+    assert pairs == bag((a, b) for a, b in combinations(range(1000), 2) if len(sets[a] & sets[b]) >= 4)
+    assert found[0].count() < 3 * len(pairs)
+
+
 def test_linear_fit_recovers_a_line_and_a_level_for_nulls(spark):
     rows = frame(
         spark,
