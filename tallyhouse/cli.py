@@ -15,20 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import plans, streaming
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.full_run import run_warehouse
-from tallyhouse.plans.loading.setup import create_tables, load_dump, load_extracts, load_report
+from tallyhouse.plans.loading.setup import load_dump, load_report, set_up_from_extracts
 from tallyhouse.plans.lookups.replies import find_stock
 from tallyhouse.plans.marts.profit import refresh_profit_mart
 from tallyhouse.plans.marts.stock import STOCK_MART, refresh_stock_mart
 from tallyhouse.plans.pool.draws import run_cycle
 from tallyhouse.plans.pool.spec import SpecError
 from tallyhouse.plans.settings.versions import add_pool, reset_to_defaults
-from tallyhouse.plans.visits.increments import VISITS_EXPORT, export_visits
-from tallyhouse.schemas import DUMP_LINES, MARKET_BANDS, VISIT_POOL
+from tallyhouse.plans.visits.increments import export_visits
+from tallyhouse.schemas import DUMP_LINES, MARKET_BANDS, VISIT_POOL, VISITS, month_partition
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_batches import read_csv_folder
+from tallyhouse.sources.changes import compact
+from tallyhouse.sources.scratch import staging
 from tallyhouse.sources.tables import FORMAT_OPTIONS, SchemaMismatch, read_tables
 from tallyhouse.sources.warehouse import Warehouse, WriteConflict
-from tallyhouse.streaming.visits import start_increment_loads
+from tallyhouse.streaming.visits import start_folder_loads
 
 Query = Callable[[SparkSession, str], DataFrame]
 Arguments = argparse.Namespace
@@ -81,8 +82,7 @@ def _load(args: Arguments) -> None:
         if args.format == "dump":
             load_dump(tx, *read_tables(tx.spark, args.input, DUMP_LINES, MARKET_BANDS))
         else:
-            create_tables(tx)
-            load_extracts(tx, args.input, args.format)
+            set_up_from_extracts(tx, args.input, args.format)
     load_report(warehouse.snapshot()).show()
 
 
@@ -95,7 +95,9 @@ def _refresh_marts(args: Arguments) -> None:
 
 def _lookup(args: Arguments) -> None:
     """Show the stock mart's rows for some product names, from a start date to before an end."""
-    found = find_stock(_warehouse(args).read(STOCK_MART), args.names, args.start, args.end)
+    months = range(month_partition(args.start), month_partition(args.end) + 1)
+    mart = _warehouse(args).snapshot().read(STOCK_MART, months)
+    found = find_stock(mart, args.names, args.start, args.end)
     found.orderBy(*STOCK_MART.key).show(args.rows, truncate=False)
 
 
@@ -126,25 +128,21 @@ def _cycle(args: Arguments) -> None:
 
 def _watch(args: Arguments) -> None:
     """Load the CSV increments that arrive in a folder, each once."""
-    warehouse = _warehouse(args)
-    files = read_csv_folder(warehouse.spark, args.folder, watch=True)
-    start_increment_loads(warehouse, files, args.every).awaitTermination()
+    start_folder_loads(_warehouse(args), args.folder, args.every, args.archive).awaitTermination()
 
 
 def _export(args: Arguments) -> None:
-    """Export the visits as monthly CSV batches and print their folder."""
-    with _warehouse(args).transaction() as tx:
-        export_visits(tx)
-    print(*tx.folders(VISITS_EXPORT))
+    """Export the visits into a folder as monthly CSV batches, in place of an earlier export."""
+    export_visits(_warehouse(args).read(VISITS), args.folder)
 
 
 def _compact(args: Arguments) -> None:
-    """Rewrite a table, such as retail.visits, as one folder without pending changes."""
+    """Gather each partition of a table, such as retail.visits, into one folder."""
     with _warehouse(args).transaction() as tx:
         table = tx.declared(args.table)
         if table is None:
             raise SystemExit(f"the warehouse has no table {args.table}")
-        tx.compact(table)
+        compact(tx, table)
 
 
 def _unused(args: Arguments) -> None:
@@ -190,7 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     command("cycle", _cycle, "warehouse").add_argument("--at", **run_time)
     watch = command("watch", _watch, "folder", "warehouse")
     watch.add_argument("--every", help='keep running at this interval, such as "30 minutes"')
-    command("export", _export, "warehouse")
+    watch.add_argument("--archive", help="a folder to move the files of finished batches to")
+    command("export", _export, "warehouse", "folder")
     command("compact", _compact, "warehouse", "table")
     command("unused", _unused, "warehouse")
     return parser
@@ -201,6 +200,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
-        args.action(args)
+        with staging():
+            args.action(args)
     except (SchemaMismatch, ConstraintViolation, SpecError, WriteConflict) as error:
         raise SystemExit(str(error)) from error

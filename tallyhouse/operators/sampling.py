@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.randomness import Seed, uniform
-from tallyhouse.operators.joins import join_aggregate
+from tallyhouse.operators.joins import join_aggregate, union_all
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.sources.scratch import stage
 
 
 def sample_n(rows: DataFrame, identity: Sequence[str], n: int, seed: Seed) -> DataFrame:
@@ -24,21 +25,33 @@ def sample_n(rows: DataFrame, identity: Sequence[str], n: int, seed: Seed) -> Da
 
 
 def sample_per_group(
-    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], k: int, seed: Seed
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    k: int,
+    seed: Seed,
+    used: DataFrame | None = None,
 ) -> DataFrame:
     """``min(k, group size)`` rows of every group, with ``sample_no`` and ``group_size``.
 
     The sample is the ``k`` rows with the lowest random draws. A first pass counts each group's
     draws per power of two, which tells exactly how low a draw must be to matter. Only those rows,
     usually under ``2k`` however large the group, are then ranked.
+
+    ``used`` has the keys and identity of rows that no longer count. They are subtracted in the first
+    pass, so that only the few low draws have to be compared with them.
     """
-    drawn = rows.withColumn("_draw", uniform(seed, *identity)).withColumn(
-        "_level", F.expr("coalesce(floor(log2(_draw)), -64)")
-    )
+
+    def with_draws(frame: DataFrame, weight: int) -> DataFrame:
+        frame = frame.withColumns({"_draw": uniform(seed, *identity), "_weight": F.lit(weight)})
+        return frame.withColumn("_level", F.expr("coalesce(floor(log2(_draw)), -64)"))
+
+    drawn = with_draws(rows, 1)
+    counted = drawn if used is None else union_all([drawn, with_draws(used.select(*keys, *identity), -1)])
     levels = Window.partitionBy(*keys).orderBy("_level")
     cutoffs = (
-        drawn.groupBy(*keys, "_level")
-        .agg(F.count("*").alias("_rows"))
+        counted.groupBy(*keys, "_level")
+        .agg(F.sum("_weight").alias("_rows"))
         .withColumn("_so_far", F.sum("_rows").over(levels))
         .groupBy(*keys)
         .agg(
@@ -47,5 +60,8 @@ def sample_per_group(
         )
     )
     contenders = join_aggregate(drawn, cutoffs, keys, condition=F.expr("_level <= _cutoff"))
+    if used is not None:
+        # Staging keeps Spark from moving the anti-join ahead of the cut-off, onto all rows.
+        contenders = stage(contenders).join(used, list(identity), "left_anti")
     sample = top_per_group(contenders, keys, ["_draw", *identity], k, rank_as="sample_no")
-    return sample.drop("_draw", "_level", "_cutoff")
+    return sample.drop("_draw", "_weight", "_level", "_cutoff")

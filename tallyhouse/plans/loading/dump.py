@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_aggregate, union_all
 from tallyhouse.operators.merging import changed_rows
 from tallyhouse.schemas import DELIVERIES, DUMP_LINES, RETAIL_TABLES, STOCK_COUNTS, VISITS, Table
+from tallyhouse.sources.changes import unseen, upsert
 from tallyhouse.sources.dump_lines import latest_rows, parse_dump
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import for_the_caller, stage
 from tallyhouse.sources.sequences import ensure_sequence, position_sequence
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
@@ -63,15 +64,16 @@ def compare_with_stored(parsed: DataFrame, table: Table, stored: DataFrame) -> D
 def merge_dump(tx: Transaction, lines: DataFrame, table: Table) -> DataFrame:
     """Upsert the dump's lines for one table by its key; the last sound line of a key wins.
 
-    Returns the rows that made a difference, with ``is_new`` for those that were added.
+    Returns the rows that made a difference, with ``is_new`` for those that were added. They are
+    staged until the transaction ends.
     """
     parsed = stage(parse_dump(lines.where(F.col("target_table") == table.name), [table]))
-    tx.append(REJECTED_LINES, tx.unseen(parsed.where("reason IS NOT NULL"), REJECTED_LINES))
+    tx.append(REJECTED_LINES, unseen(tx, parsed.where("reason IS NOT NULL"), REJECTED_LINES))
     changes = stage(changed_rows(latest_rows(parsed, table), tx.read(table), table.key))
     if "id" in table.key:
         ensure_sequence(tx, table)
         position_sequence(tx, table, changes.agg(F.max("id")).first()[0])
-    tx.upsert(table, changes)
+    upsert(tx, table, changes)
     return changes
 
 
@@ -95,6 +97,8 @@ def merge_dump_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, DELIVERIES)
     with warehouse.transaction() as tx:
         changes = merge_dump(tx, read_table(spark, data_dir, DUMP_LINES), DELIVERIES)
-    outcomes = changes.selectExpr(*DELIVERIES.key, "IF(is_new, 'inserted', 'updated') AS outcome")
+        outcomes = changes.selectExpr(*DELIVERIES.key, "IF(is_new, 'inserted', 'updated') AS outcome")
+        with for_the_caller():
+            outcomes = stage(outcomes)
     merged = warehouse.read(DELIVERIES).join(outcomes, list(DELIVERIES.key), "left")
     return merged.fillna({"outcome": "unchanged"})

@@ -14,9 +14,10 @@ from tallyhouse.plans.marts.profit import PROFIT_MART
 from tallyhouse.plans.marts.stock import STOCK_MART
 from tallyhouse.schemas import DUMP_LINES, MARKET_BANDS, RETAIL_TABLES, SETTINGS_LOG, Table
 from tallyhouse.sources.dump_lines import sound_rows
+from tallyhouse.sources.files import exists
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.sequences import ensure_sequence, position_sequence, sequence_value
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.tables import check_schemas, read_table, read_tables, table_path
 from tallyhouse.sources.warehouse import Snapshot, Transaction, scratch_warehouse
 
 BAND_SIZES = Table(
@@ -105,17 +106,17 @@ def load_extracts(
     """Fill empty tables from ``<folder>/<table>.<format>``, keeping the supplied ids.
 
     A row with a null in a required column or overlong text is quarantined. A repeated key fails
-    the whole load, since nothing in an extract says which of its rows is right.
+    the whole load, since nothing in an extract says which of its rows is right. An absent column
+    does so before anything is written.
     """
     _require_empty(tx, tables)
+    check_schemas(tx.spark, folder, tables, file_format)
     rejected = []
     for table in tables:
         rows = read_table(tx.spark, folder, table, file_format)
         row = F.struct(*table.columns)
         checked = rows.withColumn("reason", row_fault(row, table))
-        sound = checked.where("reason IS NULL")
-        tx.append(table, sound)
-        enforce_constraints(sound, table)
+        tx.append(table, checked.where("reason IS NULL"))
         rejected.append(
             checked.where("reason IS NOT NULL").select(
                 F.lit(table.name).alias("target_table"), F.to_json(row).alias("row_json"), "reason"
@@ -123,10 +124,21 @@ def load_extracts(
         )
     tx.append(REJECTED_ROWS, union_all(rejected))
     for table in tables:
+        enforce_constraints(tx.read(table), table)
         if "id" in table.key:
             ensure_sequence(tx, table)
 
 
+def set_up_from_extracts(tx: Transaction, folder: str, file_format: str = "parquet") -> None:
+    """Load all extracts and create the other tables, with the folder's own bands if it has any."""
+    bands = None
+    if exists(tx.spark, table_path(folder, MARKET_BANDS, file_format)):
+        check_schemas(tx.spark, folder, [MARKET_BANDS], file_format)
+        bands = read_table(tx.spark, folder, MARKET_BANDS, file_format)
+    load_extracts(tx, folder, file_format)
+    create_tables(tx, bands)
+
+
 def _require_empty(snapshot: Snapshot, tables: Sequence[Table]) -> None:
     if filled := [table.full_name for table in tables if snapshot.is_written(table)]:
         raise ValueError(f"an initial load needs empty tables, unlike {', '.join(filled)}")
@@ -144,6 +156,5 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse from one Parquet extract per table and report what each table took."""
     warehouse = scratch_warehouse(spark, data_dir)
     with warehouse.transaction() as tx:
-        create_tables(tx)
-        load_extracts(tx, data_dir)
+        set_up_from_extracts(tx, data_dir)
     return load_report(warehouse.snapshot())

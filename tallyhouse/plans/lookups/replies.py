@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.ordered import group_sum, row_number, scan
 from tallyhouse.plans.marts.stock import STOCK_MART, dm_revizion, stock_mart
 from tallyhouse.schemas import DELIVERIES, REQUESTS, STOCK_COUNTS, Table
+from tallyhouse.sources.changes import unseen
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Transaction
@@ -86,8 +87,7 @@ def json_replies(requests: DataFrame, mart: DataFrame) -> DataFrame:
 
     A reply is a single value and must fit in memory; ``paged_replies`` has no such limit.
     """
-    rendered = mart.select("product_name", "revizion_date", _as_json().alias("item"))
-    return _answer(requests, rendered, _json_array(F.collect_list("item")).alias("reply"))
+    return _answer(requests, mart, _json_array(F.collect_list(_as_json())).alias("reply"))
 
 
 def summary_replies(requests: DataFrame, mart: DataFrame) -> DataFrame:
@@ -103,20 +103,25 @@ def summary_replies(requests: DataFrame, mart: DataFrame) -> DataFrame:
 def paged_replies(
     requests: DataFrame, mart: DataFrame, rows_per_page: int = ROWS_PER_PAGE
 ) -> DataFrame:
-    """Every lookup's matches, by name, date and shop, as numbered JSON pages of bounded size."""
+    """Every lookup's ``status`` and matches, by name, date and shop, as numbered JSON pages of bounded size.
+
+    A lookup that is invalid or finds nothing has one page, without rows or a reply.
+    """
+    lookups = parse_lookups(requests)
     numbered = scan(
-        stage(match_lookups(parse_lookups(requests), mart)),
+        stage(match_lookups(lookups, mart)),
         ["request_id"],
         ["product_name", "revizion_date", "shop_id"],
         place=row_number(),
         matches=group_sum(F.lit(1)),
     )
     items = F.sort_array(F.collect_list(F.struct("place", _as_json().alias("item"))))["item"]
-    return numbered.groupBy(
+    pages = numbered.groupBy(
         "request_id",
         F.expr(f"ceil(place / {rows_per_page}) AS page_no"),
         F.expr(f"ceil(matches / {rows_per_page}) AS pages"),
     ).agg(F.count("*").alias("row_count"), _json_array(items).alias("reply"))
+    return _with_status(lookups, pages).fillna({"page_no": 1, "pages": 1})
 
 
 def _as_json() -> Column:
@@ -134,6 +139,11 @@ def _answer(requests: DataFrame, mart: DataFrame, *aggregates: Column) -> DataFr
         .groupBy("request_id")
         .agg(F.count("*").alias("row_count"), *aggregates)
     )
+    return _with_status(lookups, found)
+
+
+def _with_status(lookups: DataFrame, found: DataFrame) -> DataFrame:
+    """Every lookup with its status, beside whatever was found for it."""
     return (
         lookups.selectExpr("request_id", "problem AS status")
         .join(found, "request_id", "left")
@@ -144,7 +154,7 @@ def _answer(requests: DataFrame, mart: DataFrame, *aggregates: Column) -> DataFr
 
 def answer_lookups(tx: Transaction, requests: DataFrame) -> None:
     """Store a reply from the written mart for every lookup that has none yet."""
-    tx.append(LOOKUP_REPLIES, json_replies(tx.unseen(requests, LOOKUP_REPLIES), tx.read(STOCK_MART)))
+    tx.append(LOOKUP_REPLIES, json_replies(unseen(tx, requests, LOOKUP_REPLIES), tx.read(STOCK_MART)))
 
 
 def lookup_revizion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,52 +1,49 @@
-"""Bringing the marts up to date by recomputing only the groups that new rows touch."""
+"""Correcting the stock mart by recomputing only the groups that late deliveries touch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import with_key_in
 from tallyhouse.operators.merging import changed_rows
-from tallyhouse.plans.inventory.series import SERIES
 from tallyhouse.plans.loading.dump import merge_dump
-from tallyhouse.plans.marts.profit import profit_mart
-from tallyhouse.plans.marts.stock import STOCK_MART, refresh_stock_mart, stock_mart
+from tallyhouse.plans.marts.profit import PROFIT_MART
+from tallyhouse.plans.marts.stock import (
+    STOCK_MART,
+    STORED_STOCK_MART,
+    quarantine_excess,
+    refresh_stock_mart,
+    stored_stock_rows,
+)
+from tallyhouse.plans.marts.upkeep import update_mart
 from tallyhouse.schemas import DELIVERIES, DUMP_LINES, STOCK_COUNTS
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.changes import upsert
+from tallyhouse.sources.scratch import for_the_caller, stage
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Snapshot, Transaction, scratch_warehouse
 
 
-def _touched_groups(
-    snapshot: Snapshot, count_ids: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The counts that share ``keys`` with one of ``count_ids``, and their deliveries."""
+def touched_stock_rows(snapshot: Snapshot, count_ids: DataFrame) -> DataFrame:
+    """Fresh stock mart rows for the groups that these counts are in."""
     counts = snapshot.read(STOCK_COUNTS)
-    groups = with_key_in(counts, count_ids.toDF("id")).select(*keys)
+    groups = with_key_in(counts, count_ids.toDF("id")).select(*STOCK_MART.key)
     counts = stage(with_key_in(counts, groups))
-    return counts, with_key_in(snapshot.read(DELIVERIES), counts.selectExpr("id AS product_id"))
-
-
-def touched_stock_rows(snapshot: Snapshot, count_ids: DataFrame) -> DataFrame:
-    """Fresh stock mart rows for the groups of counts that are new or have new deliveries."""
-    return stock_mart(*_touched_groups(snapshot, count_ids, STOCK_MART.key))
-
-
-def touched_profit_rows(snapshot: Snapshot, count_ids: DataFrame) -> DataFrame:
-    """Fresh profit mart rows for their whole series, as a late count splits an earlier period."""
-    return profit_mart(*_touched_groups(snapshot, count_ids, SERIES))
+    deliveries = with_key_in(snapshot.read(DELIVERIES), counts.selectExpr("id AS product_id"))
+    return stored_stock_rows(counts, deliveries)
 
 
 def correct_stock_mart(tx: Transaction, dump: DataFrame) -> DataFrame:
-    """Merge a dump's deliveries and update the written mart to match.
+    """Merge a dump's deliveries and update the written marts to match.
 
-    Returns the mart rows whose ``outcome`` is ``added`` or ``changed``.
+    Returns the stock mart rows whose ``outcome`` is ``added`` or ``changed``.
     """
     corrections = merge_dump(tx, dump, DELIVERIES)
     fresh = touched_stock_rows(tx, corrections.select("product_id"))
-    changes = stage(changed_rows(fresh, tx.read(STOCK_MART), STOCK_MART.key))
-    tx.upsert(STOCK_MART, changes)
+    changes = stage(changed_rows(fresh, tx.read(STORED_STOCK_MART), STOCK_MART.key))
+    upsert(tx, STORED_STOCK_MART, changes)
+    quarantine_excess(tx)
+    if tx.is_written(PROFIT_MART):
+        update_mart(tx, PROFIT_MART)
     return changes.selectExpr(*STOCK_MART.columns, "IF(is_new, 'added', 'changed') AS outcome")
 
 
@@ -55,4 +52,6 @@ def dm_revizion_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, STOCK_COUNTS, DELIVERIES)
     with warehouse.transaction() as tx:
         refresh_stock_mart(tx)
-        return correct_stock_mart(tx, read_table(spark, data_dir, DUMP_LINES))
+        changes = correct_stock_mart(tx, read_table(spark, data_dir, DUMP_LINES))
+        with for_the_caller():
+            return stage(changes)

@@ -6,16 +6,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import OPEN_END, month_start
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.plans.inventory.series import with_next_count
-from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS, Table
-from tallyhouse.sources.scratch import stage
+from tallyhouse.schemas import DELIVERIES, LAST_PARTITION, STOCK_COUNTS, Table, by_month
+from tallyhouse.sources.scratch import for_the_caller, stage
 from tallyhouse.sources.tables import read_tables
-from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
+from tallyhouse.sources.warehouse import Transaction, in_partitions, scratch_warehouse
 
 # The mart's marker for a period without a closing count, and the two texts of its `info` column.
 UNKNOWN_PROFIT = -1
@@ -33,6 +35,7 @@ PROFIT_MART = Table(
         "info": "string",
     },
     key=["shop_id", "product_name", "revizion_month"],
+    partition_by=by_month("revizion_month"),
 )
 
 
@@ -91,16 +94,22 @@ def profit_mart(counts: DataFrame, deliveries: DataFrame, chain_by_name: bool =
     )
 
 
-def refresh_profit_mart(tx: Transaction, chain_by_name: bool = True) -> None:
-    """Rebuild the mart in full from the warehouse's counts and deliveries."""
-    tx.replace(PROFIT_MART, profit_mart(tx.read(STOCK_COUNTS), tx.read(DELIVERIES), chain_by_name))
+def refresh_profit_mart(
+    tx: Transaction, chain_by_name: bool = True, months: Collection[int] | None = None
+) -> None:
+    """Rebuild the mart, or some of its months, from the warehouse's counts and deliveries."""
+    # A period depends on nothing before its opening count.
+    needed = None if months is None else range(min(months), LAST_PARTITION + 1)
+    rows = profit_mart(tx.read(STOCK_COUNTS, needed), tx.read(DELIVERIES, needed), chain_by_name)
+    tx.replace(PROFIT_MART, rows.where(in_partitions(PROFIT_MART, months)), months)
 
 
 def dm_month_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the profit mart with unchained counts; return its rows with ``scored_rows``."""
     warehouse = scratch_warehouse(spark, data_dir, STOCK_COUNTS, DELIVERIES)
     with warehouse.transaction() as tx:
-        rows = stage(profit_mart(tx.read(STOCK_COUNTS), tx.read(DELIVERIES), chain_by_name=False))
+        with for_the_caller():
+            rows = stage(profit_mart(tx.read(STOCK_COUNTS), tx.read(DELIVERIES), chain_by_name=False))
         tx.replace(PROFIT_MART, rows)
     return rows
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import round_half_even
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.joins import join_dimension, union_all
-from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS, Table
+from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS, Table, by_month
 from tallyhouse.sources.tables import read_tables
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
+logger = logging.getLogger(__name__)
+
 STOCK_MART = Table(
     "marts",
     "dm_revizion",
@@ -24,10 +30,23 @@ STOCK_MART = Table(
         "nearest_price": "bigint",
     },
     key=["shop_id", "product_name", "revizion_date"],
+    partition_by=by_month("revizion_date"),
     # In this order, Parquet statistics let a lookup skip most of every file.
     sort_by=["product_name", "revizion_date"],
 )
 
+_EXCESS = {"excess": "struct<total_value:double,nearest_price:double>"}
+
+# The mart as it is stored. An amount beyond BIGINT is null, and ``excess`` then has both unrounded.
+STORED_STOCK_MART = replace(STOCK_MART, columns={**STOCK_MART.columns, **_EXCESS})
+
+EXCESSIVE_GROUPS = Table(
+    "quarantine",
+    "stock_mart_groups",
+    {**{name: STOCK_MART.columns[name] for name in STOCK_MART.key}, **_EXCESS},
+    key=STOCK_MART.key,
+)
+
 
 def prior_deliveries(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each delivery beside the count it is booked on, if it reached that shop by the count's day.
@@ -45,13 +64,22 @@ def stock_mart(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
     added three times, and one with none is left out. ``nearest_price`` is the highest purchase
     price so far. ``latest_price_mart`` is the form without these quirks.
     """
+    return stored_stock_rows(counts, deliveries).drop("excess")
+
+
+def stored_stock_rows(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``stock_mart`` with the column ``excess``."""
+    value, price = F.expr("sum(price_sale_out * stock_count)"), F.max("price_sale_in")
+    is_lost = [F.isnotnull(amount) & F.isnull(round_half_even(amount)) for amount in (value, price)]
+    unrounded = F.struct(value.alias("total_value"), price.alias("nearest_price"))
     return (
         prior_deliveries(counts, deliveries)
         .groupBy(*STOCK_MART.key)
         .agg(
             F.sum("stock_count").alias("total_count"),
-            round_half_even(F.expr("sum(price_sale_out * stock_count)")).alias("total_value"),
-            round_half_even(F.max("price_sale_in")).alias("nearest_price"),
+            round_half_even(value).alias("total_value"),
+            round_half_even(price).alias("nearest_price"),
+            F.when(is_lost[0] | is_lost[1], unrounded).alias("excess"),
         )
     )
 
@@ -75,9 +103,20 @@ def latest_price_mart(counts: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def refresh_stock_mart(tx: Transaction) -> None:
-    """Rebuild the mart in full from the warehouse's counts and deliveries."""
-    tx.replace(STOCK_MART, stock_mart(tx.read(STOCK_COUNTS), tx.read(DELIVERIES)))
+def refresh_stock_mart(tx: Transaction, months: Collection[int] | None = None) -> None:
+    """Rebuild the mart, or some of its months, from the warehouse's counts and deliveries."""
+    rows = stored_stock_rows(tx.read(STOCK_COUNTS, months), tx.read(DELIVERIES))
+    tx.replace(STORED_STOCK_MART, rows, months)
+    quarantine_excess(tx)
+
+
+def quarantine_excess(tx: Transaction) -> None:
+    """List the written mart's groups in which a null stands for an amount too large to publish."""
+    groups = tx.read(STORED_STOCK_MART).where("excess IS NOT NULL")
+    if count := groups.count():
+        logger.warning("%d stock mart rows hold an amount beyond BIGINT", count)
+    if count or tx.is_written(EXCESSIVE_GROUPS):
+        tx.replace(EXCESSIVE_GROUPS, groups)
 
 
 def dm_revizion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,28 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import INCREMENT_PREFIX, clock_time
 from tallyhouse.functions.nulls import nulls_last
 from tallyhouse.functions.randomness import DEFAULT_SEED, Seed, uniform
-from tallyhouse.operators.joins import join_null_safe, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import assign_ids, group_sum, row_number, scan
-from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.plans.pool.fill import DEFAULT_DAY, DEFAULT_SOURCES, fill_pool
-from tallyhouse.plans.pool.spec import DEFAULT_SPEC_JSON, SpecError
-from tallyhouse.plans.settings.versions import settings_in_force
-from tallyhouse.schemas import SETTINGS_LOG, VISIT_FIELDS, VISIT_POOL, VISITS, Table
-from tallyhouse.sources.scratch import stage
+from tallyhouse.operators.sampling import sample_per_group
+from tallyhouse.plans.pool.fill import DEFAULT_DAY, DEFAULT_SOURCES, VISIT_POOL_SETTINGS, fill_pool
+from tallyhouse.plans.pool.spec import SpecError
+from tallyhouse.plans.pool.store import drawn_table, remaining_candidates, sweep_drawn
+from tallyhouse.plans.settings.versions import Settings, settings_in_force
+from tallyhouse.plans.visits.increments import read_increment, write_increment
+from tallyhouse.schemas import (
+    LAST_PARTITION,
+    SETTINGS_LOG,
+    VISIT_FIELDS,
+    VISIT_POOL,
+    VISITS,
+    Table,
+    day_partition,
+)
+from tallyhouse.sources.changes import partitions_of
+from tallyhouse.sources.scratch import for_the_caller, scratch_folder, stage
 from tallyhouse.sources.sequences import ensure_sequence, reserve_ids
-from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
+from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.warehouse import Snapshot, Transaction, scratch_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -50,21 +61,21 @@ CYCLE_LOG = Table(
 )
 
 
-def draw(pool: DataFrame, k: int, seed: Seed) -> DataFrame:
-    """Up to ``k`` random rows per employee, from any pool day, with the ``rows_left`` after."""
-    candidates = pool.withColumnsRenamed({"id": "pool_id", **POOL_TO_VISIT})
-    at_random = [uniform(seed, "pool_id"), "pool_id"]
-    drawn = top_per_group(candidates, ["employer_id"], at_random, k, rank_as="draw_no")
-    sizes = candidates.groupBy("employer_id").count()
-    return join_null_safe(drawn, sizes, ["employer_id"]).selectExpr(
+def draw(pool: DataFrame, k: int, seed: Seed, drawn_before: DataFrame | None = None) -> DataFrame:
+    """Up to ``k`` random rows per employee, from any pool day, with the ``rows_left`` after.
+
+    The pool is only scanned: about ``2k`` rows per employee are shuffled and sorted.
+    """
+    sample = sample_per_group(pool, ["employers_id"], ["id"], k, seed, used=drawn_before)
+    return sample.withColumnsRenamed(POOL_TO_VISIT).selectExpr(
         "employer_id",
-        "draw_no",
-        "pool_id",
+        "sample_no AS draw_no",
+        "id AS pool_id",
         "product_id",
         "visit_date",
         "line_size",
         "shop_id",
-        f"greatest(count - {k}, 0) AS rows_left",
+        f"greatest(group_size - {k}, 0) AS rows_left",
     )
 
 
@@ -89,69 +100,82 @@ def draw_schedule(pool: DataFrame, k: int, seed: Seed) -> DataFrame:
 
 
 def consume_draw(
-    tx: Transaction, pool: Table, k: int, run_at: datetime, seed: Seed = DEFAULT_SEED
-) -> DataFrame:
-    """Move one draw from the pool into visits by way of a CSV increment, and return it.
+    tx: Transaction,
+    pool: Table,
+    k: int,
+    run_at: datetime,
+    seed: Seed = DEFAULT_SEED,
+    increments_folder: str | None = None,
+) -> tuple[DataFrame, int]:
+    """Move one draw from the pool into visits by way of a CSV increment; return it and its size.
 
-    The smaller pool and the new visits are published together, so a stop at any point neither
-    loses nor repeats a row. The increment is removed when the transaction ends.
+    The drawn ids and the new visits are published together, so a stop at any point neither loses nor
+    repeats a row. The increment and the staged draw are removed when the transaction has ended.
     """
     if missing := set(VISIT_POOL.columns) - set(pool.columns):
         raise SpecError(f"pool {pool.name} cannot give visits without {', '.join(sorted(missing))}")
-    drawn = stage(draw(tx.read(pool), k, f"{seed}/{run_at.isoformat()}"))
+    ledger = drawn_table(pool)
+    drawn_before = tx.read(ledger) if tx.is_written(ledger) else None
+    drawn = stage(draw(tx.read(pool), k, f"{seed}/{run_at.isoformat()}", drawn_before))
     if count := drawn.count():
+        tx.append(ledger, drawn.select("pool_id", "visit_date", "employer_id").toDF(*ledger.columns))
         label = f"{INCREMENT_PREFIX}{run_at:%Y%m%d_%H%M}"
-        increment = Table("increments", label, VISIT_FIELDS, file_format="csv")
-        tx.append(increment, drawn)
-        ensure_sequence(tx, pool)
-        tx.delete(pool, drawn.selectExpr("pool_id AS id"))
+        increment = scratch_folder(tx.spark, label, increments_folder or f"{tx.root}/increments")
+        write_increment(drawn, increment)
         before = reserve_ids(tx, VISITS, count)
-        tx.append(VISITS, assign_ids(tx.read(increment), list(VISIT_FIELDS), before, count))
-        tx.drop(increment)
+        tx.append(VISITS, assign_ids(read_increment(tx.spark, increment), list(VISIT_FIELDS), before, count))
     logger.info("pool %s: %d rows drawn", pool.name, count)
-    return drawn
+    return drawn, count
+
+
+def is_cycle_due(snapshot: Snapshot, run_at: datetime) -> bool:
+    """Whether no cycle has run at or after this time."""
+    return run_at.isoformat() > (snapshot.mark("last_cycle") or "")
 
 
 def run_cycle(
-    tx: Transaction, run_at: datetime, spec_json: str | None = None, seed: Seed = DEFAULT_SEED
-) -> None:
-    """One sampling step by the settings in force: refill the day's pool if it is empty, and draw.
+    tx: Transaction,
+    run_at: datetime,
+    settings: Settings | None = None,
+    seed: Seed = DEFAULT_SEED,
+    increments_folder: str | None = None,
+) -> tuple[int, int]:
+    """One sampling step: refill the day's pool if it is empty, and draw. Returns the rows added and drawn.
 
-    Nothing happens while sampling is switched off, or if a cycle has run at or after ``run_at``.
-    ``spec_json`` overrides the spec in the settings.
+    ``settings`` are by default those in force. No table changes while they switch sampling off, or if
+    a cycle has run at or after ``run_at``.
     """
-    if run_at.isoformat() <= (tx.mark("last_cycle") or ""):
+    if not is_cycle_due(tx, run_at):
         logger.info("the cycle of %s has run already", run_at)
-        return
-    settings = settings_in_force(tx.read(SETTINGS_LOG))
+        return 0, 0
+    tx.set_mark("last_cycle", run_at.isoformat())
+    settings = settings or settings_in_force(tx.read(SETTINGS_LOG))
     if settings is None or not settings.launched:
         logger.info("sampling is switched off")
-        return
-    pool, refilled = fill_pool(
-        tx,
-        settings.pool_name,
-        spec_json or settings.spec_json,
-        settings.keys_per_column,
-        run_at.date(),
-        f"{seed}/{run_at.time()}",
-    )
-    drawn = consume_draw(tx, pool, settings.rows_per_draw, run_at, seed)
+        return 0, 0
+    fill = fill_pool(tx, settings, run_at.date(), f"{seed}/{run_at.time()}")
+    drawn, count = consume_draw(tx, fill.pool, settings.rows_per_draw, run_at, seed, increments_folder)
     if settings.rows_per_draw:
         report = drawn.groupBy("employer_id", "rows_left").agg(F.count("*").alias("rows_drawn"))
     else:
-        report = tx.read(pool).groupBy(F.col("employers_id").alias("employer_id"))
+        report = remaining_candidates(tx, fill.pool).groupBy(F.col("employers_id").alias("employer_id"))
         report = report.agg(F.count("*").alias("rows_left"), F.lit(0).alias("rows_drawn"))
-    stamps = {"run_at": clock_time(run_at), "refilled": F.lit(refilled)}
+    stamps = {"run_at": clock_time(run_at), "refilled": F.lit(fill.was_due)}
     tx.append(CYCLE_LOG, report.withColumns(stamps))
-    tx.set_mark("last_cycle", run_at.isoformat())
+    return fill.rows_added, count
 
 
 def expire_before(tx: Transaction, pool: Table, day: date | None = None) -> None:
-    """Drop the candidates that are undated or older than ``day``, by default the pool's newest."""
+    """Drop the candidates that are undated or older than ``day``, by default the pool's newest.
+
+    Whole days leave the table, so the files of the others are not touched.
+    """
     ensure_sequence(tx, pool)
-    rows = tx.read(pool)
-    first_day = F.lit(day) if day else rows.agg(F.max("pool_date")).scalar()
-    tx.replace(pool, rows.where(F.col("pool_date") >= first_day))
+    days = partitions_of(tx.read(pool), pool)
+    first = day_partition(day) if day else max(days - {LAST_PARTITION}, default=LAST_PARTITION)
+    expired = {partition for partition in days if not first <= partition < LAST_PARTITION}
+    for table in (pool, drawn_table(pool)):
+        tx.replace(table, tx.read(table, partitions=()), expired)
 
 
 def _rows_per_draw(spark: SparkSession, data_dir: str) -> int:
@@ -164,7 +188,10 @@ def draw_and_consume(
 ) -> DataFrame:
     """Move a random draw per employee from the pool into visits, and return the drawn rows."""
     with scratch_warehouse(spark, data_dir, VISIT_POOL, VISITS).transaction() as tx:
-        return consume_draw(tx, VISIT_POOL, _rows_per_draw(spark, data_dir), run_at, seed)
+        drawn, _ = consume_draw(tx, VISIT_POOL, _rows_per_draw(spark, data_dir), run_at, seed)
+        sweep_drawn(tx, VISIT_POOL)
+        with for_the_caller():
+            return stage(drawn)
 
 
 def draws_until_pool_empty(
@@ -183,14 +210,11 @@ def sampling_cycle(
     seed: Seed = DEFAULT_SEED,
 ) -> DataFrame:
     """Run hourly sampling cycles on the visit pool; return what each drew and left per employee."""
-    warehouse = scratch_warehouse(spark, data_dir, SETTINGS_LOG, *DEFAULT_SOURCES)
-    with warehouse.transaction() as tx:
-        if settings := settings_in_force(tx.read(SETTINGS_LOG)):
-            pool = replace(VISIT_POOL, name=settings.pool_name)
-            tx.create(pool, source=table_path(data_dir, VISIT_POOL))
+    warehouse = scratch_warehouse(spark, data_dir, SETTINGS_LOG, VISIT_POOL, *DEFAULT_SOURCES)
     for hour in range(cycles):
         with warehouse.transaction() as tx:
-            run_cycle(tx, start + timedelta(hours=hour), DEFAULT_SPEC_JSON, seed)
+            if settings := settings_in_force(tx.read(SETTINGS_LOG)):
+                run_cycle(tx, start + timedelta(hours=hour), replace(settings, **VISIT_POOL_SETTINGS), seed)
     cycle_no = F.timestamp_diff("HOUR", clock_time(start), "run_at").cast("int") + 1
     return warehouse.read(CYCLE_LOG).select(cycle_no.alias("cycle_no"), "*").drop("run_at")
 

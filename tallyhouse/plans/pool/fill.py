@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.randomness import DEFAULT_SEED, Seed, random_in_range, uniform
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import assign_ids
+from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.sampling import sample_n
 from tallyhouse.plans.pool.layout import ensure_table, spec_entries
 from tallyhouse.plans.pool.spec import (
@@ -26,9 +30,11 @@ from tallyhouse.plans.pool.spec import (
     parse_spec,
     pool_table,
 )
-from tallyhouse.plans.settings.versions import settings_in_force
+from tallyhouse.plans.pool.store import count_candidates
+from tallyhouse.plans.settings.versions import VERSION_ORDER, Settings, settings_in_force
 from tallyhouse.schemas import (
     EMPLOYEES,
+    POOL_SPECS,
     RETAIL_TABLES,
     SETTINGS_LOG,
     SHOPS,
@@ -50,20 +56,45 @@ DEFAULT_SOURCES = (EMPLOYEES, STOCK_COUNTS, SHOPS, VISITS)
 CHUNK_ROWS = 10_000
 TASK_ROWS = 5_000_000
 
+# What makes any settings apply to the one visit pool, whichever pool and spec they name.
+VISIT_POOL_SETTINGS = {
+    "pool_namespace": VISIT_POOL.namespace,
+    "pool_name": VISIT_POOL.name,
+    "source_namespace": VISITS.namespace,
+    "spec_json": DEFAULT_SPEC_JSON,
+}
+
+# The rows of each source table, by its name.
+Sources = Mapping[str, DataFrame]
+
 _SOURCES = {table.name: table for table in RETAIL_TABLES}
 _NUMERIC_TYPES = ("int", "bigint", "float", "double")
 
 
 @dataclass(frozen=True)
 class Candidates:
-    """The rows of one fill, with ``id`` running from 1 to ``count``."""
+    """The rows of one fill, with ``id`` running from 1 to ``count``.
+
+    ``places`` tells from such an id, for each extra key, which of its sampled values the row has.
+    """
 
     rows: DataFrame
     count: int
+    places: Mapping[str, Callable[[Column], Column]]
+
+
+@dataclass(frozen=True)
+class Fill:
+    """What ``fill_pool`` did. ``places`` numbers each extra key of the added rows from 0, ascending."""
+
+    pool: Table
+    was_due: bool
+    rows_added: int = 0
+    places: Mapping[str, Column] = field(default_factory=dict)
 
 
 def build_candidates(
-    sources: Snapshot, spec: list[PoolColumn], keys_per_column: int, day: date, seed: Seed
+    sources: Sources, spec: list[PoolColumn], keys_per_column: int, day: date, seed: Seed
 ) -> Candidates | None:
     """A day's candidates, or None if a key column has no rows or a range column no values."""
     primary, extras, ranges = _by_function(spec)
@@ -76,20 +107,33 @@ def build_candidates(
         return None
 
     values = {"id": F.expr(f"(id - 1) * {per_key} + combination + 1"), "pool_date": F.lit(day)}
-    stride = per_key
+    stride, places = per_key, {}
     for column in extras:
         sampled = facts[column.name]
         stride //= sampled.size
-        place = F.expr(f"int(combination div {stride} % {sampled.size})")
+        places[column.name] = partial(_place, stride=stride, size=sampled.size)
         # As JSON the keys are one expression, where ``lit`` would build one for each.
         choices = F.from_json(F.lit(sampled.json), f"array<{column.data_type}>")
-        values[column.name] = F.get(choices, place)
+        values[column.name] = F.get(choices, places[column.name](values["id"]))
     for column in ranges:
         draw = uniform(f"{seed}/{column.name}", primary.name, "combination")
         values[column.name] = random_in_range(facts[column.name].low, facts[column.name].high, draw)
 
     numbered = assign_ids(keys, [primary.name], after=0, count=facts.key_count)
-    return Candidates(_expand(numbered, per_key, count).withColumns(values), count)
+    return Candidates(_expand(numbered, per_key, count).withColumns(values), count, places)
+
+
+def _place(candidate_id: Column, stride: int, size: int) -> Column:
+    return (F.call_function("div", candidate_id - 1, F.lit(stride)) % size).cast("int")
+
+
+def _sources(snapshot: Snapshot, namespace: str, spec: list[PoolColumn]) -> Sources:
+    """The tables that a fillable spec draws on, from one namespace."""
+    primary, extras, ranges = _by_function(spec)
+    tables = [replace(_SOURCES[c.source_table], namespace=namespace) for c in (primary, *extras, *ranges)]
+    if absent := [table.full_name for table in tables if snapshot.declared(table.full_name) is None]:
+        raise SpecError(f"there is no table {absent[0]}")
+    return {table.name: snapshot.read(table) for table in tables}
 
 
 def _by_function(spec: list[PoolColumn]) -> tuple[PoolColumn, list[PoolColumn], list[PoolColumn]]:
@@ -112,20 +156,20 @@ def _by_function(spec: list[PoolColumn]) -> tuple[PoolColumn, list[PoolColumn],
     return primaries[0], extras, ranges
 
 
-def _source_rows(sources: Snapshot, column: PoolColumn) -> DataFrame:
+def _source_rows(sources: Sources, column: PoolColumn) -> DataFrame:
     """The column's source table, with its values in the pool's type under the pool's name."""
-    rows = sources.read(_SOURCES[column.source_table])
+    rows = sources[column.source_table]
     return rows.withColumn(column.name, F.col(column.source_column).cast(column.data_type))
 
 
-def _primary_keys(sources: Snapshot, primary: PoolColumn) -> DataFrame:
+def _primary_keys(sources: Sources, primary: PoolColumn) -> DataFrame:
     keys = _source_rows(sources, primary).select(primary.name)
     is_unique = _SOURCES[primary.source_table].key == [primary.source_column]
     return keys if is_unique else keys.distinct()
 
 
 def _source_facts(
-    sources: Snapshot,
+    sources: Sources,
     keys: DataFrame,
     extras: list[PoolColumn],
     ranges: list[PoolColumn],
@@ -185,52 +229,41 @@ def fillable_versions(log: DataFrame) -> DataFrame:
     return log.join(verdicts.where("is_fillable"), "id", "left_semi")
 
 
-def fill_pool(
-    tx: Transaction,
-    name: str,
-    spec_json: str,
-    keys_per_column: int,
-    day: date,
-    seed: Seed = DEFAULT_SEED,
-) -> tuple[Table, bool]:
-    """Create the pool if need be and append the day's candidates, unless it has some already.
+def fill_pool(tx: Transaction, settings: Settings, day: date, seed: Seed = DEFAULT_SEED) -> Fill:
+    """Create the pool if need be and append the day's candidates, unless it has some left.
 
-    Returns the pool table and whether a fill was due.
+    A spec that cannot be filled raises ``SpecError`` before the pool is touched.
     """
-    spec = parse_spec(spec_json)
-    wanted = pool_table(name, spec)
+    spec = parse_spec(settings.spec_json)
+    sources = _sources(tx, settings.source_namespace, spec)
+    wanted = pool_table(settings.pool_namespace, settings.pool_name, spec)
     ensure_table(tx, wanted)
     pool = tx.declared(wanted.full_name)
-    if tx.is_written(pool) and not tx.read(pool).where(F.col("pool_date") == day).isEmpty():
-        return pool, False
-    if candidates := build_candidates(tx, spec, keys_per_column, day, seed):
-        before = reserve_ids(tx, pool, candidates.count)
-        tx.append(pool, candidates.rows.withColumn("id", F.col("id") + before))
-        logger.info("pool %s: %d candidates for %s", name, candidates.count, day)
-    else:
-        logger.warning("pool %s: no candidates for %s, as a column has nothing to draw on", name, day)
-    return pool, True
+    if count_candidates(tx, pool, day):
+        return Fill(pool, was_due=False)
+    candidates = build_candidates(sources, spec, settings.keys_per_column, day, seed)
+    if candidates is None:
+        logger.warning("pool %s: no candidates for %s, as a column has nothing to draw on", pool.name, day)
+        return Fill(pool, was_due=True)
+    before = reserve_ids(tx, pool, candidates.count)
+    tx.append(pool, candidates.rows.withColumn("id", F.col("id") + before), rebalance=False)
+    logger.info("pool %s: %d candidates for %s", pool.name, candidates.count, day)
+    places = {name: place(F.col("id") - before) for name, place in candidates.places.items()}
+    return Fill(pool, True, candidates.count, places)
 
 
 def fill_candidate_pool(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, seed: Seed = DEFAULT_SEED
 ) -> DataFrame:
     """Fill a day's visit pool; return it as read back, with the chosen products and shops numbered."""
-    settings = settings_in_force(read_table(spark, data_dir, SETTINGS_LOG))
-    keys_per_column = settings.keys_per_column if settings else 0
+    settings = settings_in_force(read_table(spark, data_dir, SETTINGS_LOG)) or Settings()
     warehouse = scratch_warehouse(spark, data_dir, *DEFAULT_SOURCES)
     with warehouse.transaction() as tx:
-        fill_pool(tx, VISIT_POOL.name, DEFAULT_SPEC_JSON, keys_per_column, day, seed)
-    pool = warehouse.read(VISIT_POOL)
-
-    def place(key: str) -> Column:
-        chosen = pool.select(key).distinct().agg(F.sort_array(F.collect_list(key))).scalar()
-        return F.array_position(chosen, F.col(key)).cast("int")
-
-    return pool.select(
+        places = fill_pool(tx, replace(settings, **VISIT_POOL_SETTINGS), day, seed).places
+    return warehouse.read(VISIT_POOL).select(
         "employers_id",
-        place("product_id").alias("product_no"),
-        place("shops_id").alias("shop_no"),
+        (places.get("product_id", F.lit(0)) + 1).alias("product_no"),
+        (places.get("shops_id", F.lit(0)) + 1).alias("shop_no"),
         *[name for name in VISIT_POOL.columns if name != "employers_id"],
     )
 
@@ -238,22 +271,51 @@ def fill_candidate_pool(
 def fill_pool_from_any_spec(
     spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, seed: Seed = DEFAULT_SEED
 ) -> DataFrame:
-    """Fill the pool of the newest settings that have a fillable spec; return it as read back."""
-    settings = settings_in_force(fillable_versions(read_table(spark, data_dir, SETTINGS_LOG)))
-    warehouse = scratch_warehouse(spark, data_dir, *RETAIL_TABLES)
-    if settings is None:
-        return warehouse.read(VISIT_POOL)
-    with warehouse.transaction() as tx:
-        pool, _ = fill_pool(
-            tx, settings.pool_name, settings.spec_json, settings.keys_per_column, day, seed
+    """Fill the pool of the newest version with a fillable spec; return it with that ``settings_id``.
+
+    Passing over the version in force is logged as a warning. The folder's tables stand for whichever
+    source namespace the version names.
+    """
+    log = read_table(spark, data_dir, SETTINGS_LOG)
+    in_force, used = settings_in_force(log), settings_in_force(fillable_versions(log))
+    pool, used_id = VISIT_POOL, used.version_id if used else None
+    if in_force and in_force.version_id != used_id:
+        logger.warning(
+            "the spec of version %d cannot be filled; version used: %s", in_force.version_id, used_id
         )
-    return warehouse.read(pool)
+    sources = [replace(table, namespace=used.source_namespace) for table in RETAIL_TABLES] if used else []
+    warehouse = scratch_warehouse(spark, data_dir, *sources)
+    if used:
+        with warehouse.transaction() as tx:
+            pool = fill_pool(tx, used, day, seed).pool
+    return warehouse.read(pool).withColumn("settings_id", F.lit(used_id).cast("bigint"))
+
 
+def fill_all_pools(
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, seed: Seed = DEFAULT_SEED
+) -> DataFrame:
+    """Fill every pool of every namespace by its newest spec; report its rows, or why it was refused.
 
-def count_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidates and employees that the pool has left per day; a day without any needs a fill."""
+    Each pool is a table and a job of its own, so its one row of settings comes to the driver.
+    """
+    log = read_table(spark, data_dir, POOL_SPECS)
+    warehouse, report = scratch_warehouse(spark, data_dir, *RETAIL_TABLES), []
+    with warehouse.transaction() as tx:
+        for version in latest_per_key(log, ["gen_store_schema", "day_gen_store"], VERSION_ORDER).collect():
+            try:
+                outcome = (fill_pool(tx, Settings.of(version), day, seed).rows_added, None)
+            except SpecError as error:
+                outcome = (0, str(error))
+            report.append((version.gen_store_schema, version.day_gen_store, version.id, *outcome))
+    columns = "namespace string, pool_name string, settings_id bigint, rows_added bigint, refusal string"
+    return spark.createDataFrame(report, columns)
+
+
+def count_for_day(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
+    """The candidates and employees that the pool has left per day; 0 for ``day`` means a fill is due."""
+    asked = spark.range(1).select(F.lit(day).alias("pool_date"))
     return (
-        read_table(spark, data_dir, VISIT_POOL)
+        union_all([read_table(spark, data_dir, VISIT_POOL), asked])
         .groupBy("pool_date")
-        .agg(F.count("*").alias("candidates"), F.count_distinct("employers_id").alias("employees"))
+        .agg(F.count("id").alias("candidates"), F.count_distinct("employers_id").alias("employees"))
     )

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import parse_json
 from tallyhouse.operators.ordered import Ordering, previous
 from tallyhouse.plans.pool.spec import SpecError, parse_spec, pool_table
+from tallyhouse.plans.pool.store import drawn_table
 from tallyhouse.plans.settings.versions import VERSION_ORDER, settings_in_force
 from tallyhouse.schemas import SETTINGS_LOG, Table
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import for_the_caller, stage
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
@@ -41,7 +42,7 @@ def spec_entries(log: DataFrame) -> DataFrame:
 
 def with_column_names(log: DataFrame) -> DataFrame:
     """Add ``column_names``, the version's sorted pool columns; null if its spec is unusable."""
-    names = "array_sort(array_union(array('id', 'date'), entries.pool_column))"
+    names = "array_sort(array_union(array('id', 'pool_date'), entries.pool_column))"
     named = _with_entries(log, "string").withColumn(
         "column_names", F.expr(f"array_join({names}, ',')")
     )
@@ -96,9 +97,12 @@ def ensure_table(tx: Transaction, table: Table) -> str:
     ``recreated`` empty.
     """
     stored = tx.declared(table.full_name)
+    if stored is not None and stored.partition_by != table.partition_by:
+        raise SpecError(f"{table.full_name} is not a pool")
     if stored is not None and set(stored.columns) == set(table.columns):
         return "kept"
     tx.create(table)
+    tx.create(drawn_table(table))
     return "created" if stored is None else "recreated"
 
 
@@ -110,8 +114,8 @@ def reconcile_pool(tx: Transaction) -> DataFrame:
     versions = stage(with_column_names(tx.read(SETTINGS_LOG)))
     if settings := settings_in_force(versions.where("column_names IS NOT NULL")):
         try:
-            outcome = ensure_table(tx, pool_table(settings.pool_name, parse_spec(settings.spec_json)))
-            logger.info("pool %s: %s", settings.pool_name, outcome)
+            pool = pool_table(settings.pool_namespace, settings.pool_name, parse_spec(settings.spec_json))
+            logger.info("pool %s: %s", pool.full_name, ensure_table(tx, pool))
         except SpecError as error:
             logger.warning("pool %s is left as it is: %s", settings.pool_name, error)
     return layout_history(versions)
@@ -125,4 +129,5 @@ def flatten_source_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_pool_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each settings version creates, keeps or recreates its pool; applies the newest."""
     with scratch_warehouse(spark, data_dir, SETTINGS_LOG).transaction() as tx:
-        return reconcile_pool(tx)
+        with for_the_caller():
+            return reconcile_pool(tx)

@@ -1,6 +1,6 @@
 -- uses: spec_columns
 WITH layouts AS (
-    SELECT id, array_to_string(list_sort(list_distinct(list(pool_column) || ['id', 'date'])), ',')
+    SELECT id, array_to_string(list_sort(list_distinct(list(pool_column) || ['id', 'pool_date'])), ',')
                AS column_names
     FROM spec_columns GROUP BY id
 ), history AS (

@@ -23,6 +23,9 @@ DEFAULT_SPEC_JSON = json.dumps(
 # The type names that a spec may use, and the column types they stand for.
 DATA_TYPES = {"Integer": "bigint", "Float": "double", "Date": "date", "String": "string"}
 
+# The namespaces of the warehouse's own tables, which a pool of the same name must not replace.
+RESERVED_NAMESPACES = ("retail", "marts", "settings", "audit", "quarantine", "drawn")
+
 
 class SpecError(ValueError):
     """A spec from which no pool can be made."""
@@ -60,10 +63,12 @@ def parse_spec(spec_json: str) -> list[PoolColumn]:
     return spec
 
 
-def pool_table(name: str, spec: list[PoolColumn]) -> Table:
-    """The declaration of the pool table called ``name`` that has this spec."""
-    columns = {column.name: column.data_type for column in spec}
-    return replace(VISIT_POOL, name=name, columns={"id": "bigint", "pool_date": "date", **columns})
+def pool_table(namespace: str, name: str, spec: list[PoolColumn]) -> Table:
+    """The declaration of the pool table of this name that has this spec."""
+    if namespace in RESERVED_NAMESPACES or not re.fullmatch(r"\w+", namespace):
+        raise SpecError(f"a pool cannot be kept in the namespace {namespace}")
+    columns = {"id": "bigint", "pool_date": "date", **{column.name: column.data_type for column in spec}}
+    return replace(VISIT_POOL, namespace=namespace, name=name, columns=columns)
 
 
 def _object(value: object, what: str) -> dict:

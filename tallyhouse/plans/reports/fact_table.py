@@ -5,12 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.joins import join_star
 from tallyhouse.plans.reports.shops import with_size_band
-from tallyhouse.schemas import EMPLOYEES, MARKET_BANDS, SHOPS, STOCK_COUNTS, VISITS, Table
+from tallyhouse.schemas import (
+    EMPLOYEES,
+    MARKET_BANDS,
+    SHOPS,
+    STOCK_COUNTS,
+    VISITS,
+    Table,
+    by_month,
+    month_partition,
+)
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
@@ -30,7 +38,7 @@ VISIT_FACTS = Table(
         "price_sale_out": "double",
     },
     key=["id"],
-    partition_by=["visit_month"],
+    partition_by=by_month("visit_month"),
 )
 
 
@@ -50,17 +58,10 @@ def widen_visits(
 
 def publish_visit_facts(tx: Transaction, bands: DataFrame, month: date | None = None) -> None:
     """Replace the whole table, or only the calendar month that ``month`` lies in."""
-    visits = tx.read(VISITS)
-    if month:
-        month = month.replace(day=1)
-        visits = visits.where(F.col("visit_date").between(month, F.last_day(F.lit(month))))
+    months = [month_partition(month)] if month else None
+    visits = tx.read(VISITS, months)
     facts = widen_visits(visits, tx.read(SHOPS), bands, tx.read(EMPLOYEES), tx.read(STOCK_COUNTS))
-    # Rebalancing gathers a month into few files and still splits a month that is too large.
-    facts = facts.hint("rebalance", "visit_month")
-    if month:
-        tx.replace_where(VISIT_FACTS, facts, f"visit_month = DATE '{month.isoformat()}'")
-    else:
-        tx.replace(VISIT_FACTS, facts)
+    tx.replace(VISIT_FACTS, facts, months)
 
 
 def visit_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_value
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import join_null_safe, union_all
 from tallyhouse.operators.ordered import last_known, scan
-from tallyhouse.plans.settings.versions import append_versions
+from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.plans.settings.versions import PATCHED_LOG, append_versions
 from tallyhouse.schemas import REQUESTS, SETTINGS_LOG, Table
+from tallyhouse.sources.changes import unseen
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
@@ -90,8 +92,11 @@ def patched_versions(log: DataFrame, patches: DataFrame) -> DataFrame:
         "launched",
         F.struct("gen_records").alias("draw_size"),
     )
-    sent = patches.withColumn(
-        "draw_size", F.expr("IF(gen_records IS NULL, NULL, struct(gen_records))")
+    sent = patches.withColumns(
+        {
+            "draw_size": F.expr("IF(gen_records IS NULL, NULL, struct(gen_records))"),
+            "patch": F.struct("request_id", "launched", "gen_records"),
+        }
     )
     # A stored version has no request id, which sorts it ahead of the patches of the same time.
     timeline = scan(
@@ -110,17 +115,35 @@ def patched_versions(log: DataFrame, patches: DataFrame) -> DataFrame:
         timeline.where("request_id IS NOT NULL")
         .withColumn("status", F.expr(status))
         .withColumns({"version": F.expr(version), "reason": F.coalesce("problem", "status")})
-        .select("request_id", "dt", "day_gen_store", "sent", "status", "reason", "version.*")
+        .select("request_id", "dt", "day_gen_store", "sent", "patch", "status", "reason", "version.*")
     )
 
 
 def apply_patches(tx: Transaction, requests: DataFrame) -> None:
-    """Append a complete version for every sound patch that has no result yet."""
-    patches = parse_patches(tx.unseen(requests, PATCH_RESULTS))
-    results = stage(patched_versions(tx.read(SETTINGS_LOG), patches))
+    """Append a complete version for every sound patch that has no result yet.
+
+    A late patch changes what the patches after it carry forward. Their versions are then appended
+    again, corrected, so the settings in force at any time do not depend on the order of arrival.
+    """
+    patches, log = parse_patches(unseen(tx, requests, PATCH_RESULTS)), tx.read(PATCHED_LOG)
+    patched = log.where(F.isnotnull("patch") & F.lit(tx.is_written(PATCH_RESULTS)))
+    patched = latest_per_key(
+        patched.withColumn("request_id", F.col("patch.request_id")), ["request_id"], ["id"]
+    )
+    replayed = patched.join(patches, "day_gen_store", "left_semi").select("dt", "day_gen_store", "patch.*")
+    outcomes = stage(patched_versions(log.where("patch IS NULL"), union_all([patches, replayed])))
+
+    results = outcomes.where("sent IS NOT NULL")
     tx.append(PATCH_RESULTS, results)
     tx.append(REJECTED_PATCHES, results.where("status != 'applied'"))
-    append_versions(tx, results.where("status = 'applied'"), tiebreak="request_id")
+
+    values = [name for name in patched.columns if name != "id"]
+    fresh = join_null_safe(
+        outcomes.where("status = 'applied'").select(*values), patched.drop("id"), values, "left_anti"
+    )
+    # Ids decide between versions of one time, so those that tie with a fresh one are renumbered with it.
+    tied = patched.join(fresh, "dt", "left_semi").join(fresh.select("request_id"), "request_id", "left_anti")
+    append_versions(tx, union_all([fresh, tied.drop("id")]), tiebreak="request_id")
 
 
 def apply_settings_patches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ among equal times the highest id.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import clock_time
@@ -32,6 +32,15 @@ from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
 
 VERSION_ORDER = ["dt", "id"]
 
+# The same table as SETTINGS_LOG, with the patch behind a version and the values that it supplied.
+PATCHED_LOG = replace(
+    SETTINGS_LOG,
+    columns={
+        **SETTINGS_LOG.columns,
+        "patch": "struct<request_id:bigint,launched:boolean,gen_records:smallint>",
+    },
+)
+
 # The settings that a reset gives every pool.
 DEFAULT_SETTINGS = {
     "launched": True,
@@ -47,25 +56,36 @@ SAMPLING_FIELDS = ["launched", "extra_columns_length_limit", "gen_records"]
 class Settings:
     """One version as the sampling jobs use it. Null and negative sizes are 0."""
 
-    launched: bool
-    pool_name: str
-    spec_json: str
-    keys_per_column: int
-    rows_per_draw: int
+    launched: bool = True
+    pool_name: str = VISIT_POOL.name
+    spec_json: str = DEFAULT_SPEC_JSON
+    keys_per_column: int = 0
+    rows_per_draw: int = 0
+    pool_namespace: str = VISIT_POOL.namespace
+    source_namespace: str = VISITS.namespace
+    version_id: int | None = field(default=None, compare=False)
+    request_id: int | None = field(default=None, compare=False)
+
+    @classmethod
+    def of(cls, version: Row) -> Settings:
+        patch = version.asDict().get("patch")
+        return cls(
+            launched=version.launched,
+            pool_name=version.day_gen_store,
+            spec_json=version.source_tables,
+            keys_per_column=max(version.extra_columns_length_limit, 0),
+            rows_per_draw=max(version.gen_records or 0, 0),
+            pool_namespace=version.gen_store_schema,
+            source_namespace=version.source_schema,
+            version_id=version.id,
+            request_id=patch.request_id if patch else None,
+        )
 
 
 def settings_in_force(log: DataFrame) -> Settings | None:
     """The newest version of the whole log, or None if it is empty."""
     newest = log.orderBy(*map(F.desc, VERSION_ORDER)).first()
-    if newest is None:
-        return None
-    return Settings(
-        launched=newest.launched,
-        pool_name=newest.day_gen_store,
-        spec_json=newest.source_tables,
-        keys_per_column=max(newest.extra_columns_length_limit, 0),
-        rows_per_draw=max(newest.gen_records or 0, 0),
-    )
+    return Settings.of(newest) if newest else None
 
 
 def current_versions(log: DataFrame) -> DataFrame:
@@ -109,7 +129,8 @@ def append_versions(tx: Transaction, versions: DataFrame, tiebreak: str) -> int:
     count = versions.count()
     before = reserve_ids(tx, SETTINGS_LOG, count)
     if count:
-        tx.append(SETTINGS_LOG, assign_ids(versions, ["dt", tiebreak], before, count))
+        log = PATCHED_LOG if "patch" in versions.columns else SETTINGS_LOG
+        tx.append(log, assign_ids(versions, ["dt", tiebreak], before, count))
     return before
 
 

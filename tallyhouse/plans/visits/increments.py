@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import increment_label, month_start
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.functions.dates import INCREMENT_PREFIX, increment_label, month_start
+from tallyhouse.operators.joins import join_aggregate, join_null_safe
+from tallyhouse.operators.ordered import running_sum, scan
 from tallyhouse.plans.visits.table import TRACED_VISITS, new_visits
 from tallyhouse.schemas import INCREMENTS, VISIT_FIELDS, VISITS, Table
-from tallyhouse.sources.csv_batches import parse_csv_batches
-from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.tables import on_all_cores, read_table
-from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
+from tallyhouse.sources.changes import unseen
+from tallyhouse.sources.csv_batches import parse_csv_batches, parse_csv_lines
+from tallyhouse.sources.files import move, names_in
+from tallyhouse.sources.scratch import scratch_folder, stage, staging
+from tallyhouse.sources.sequences import reserve_ids
+from tallyhouse.sources.tables import FORMAT_OPTIONS, on_all_cores, read_table
+from tallyhouse.sources.warehouse import Snapshot, Transaction, scratch_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -30,14 +35,18 @@ REJECTED_FILES = Table(
     "quarantine", "files", {**INCREMENTS.columns, "reason": "string"}, key=["file_id"]
 )
 
-VISITS_EXPORT = Table(
-    "exports",
-    "visits",
-    {"batch_label": "string", **VISIT_FIELDS},
-    partition_by=["batch_label"],
-    file_format="csv",
+# A file on disk may be of any size, so its quarantine entry says where it is instead of holding it.
+REJECTED_PATHS = Table(
+    "quarantine",
+    "file_paths",
+    {"file_id": "bigint", "written_at": "timestamp_ntz", "file_path": "string", "reason": "string"},
+    key=["file_id"],
 )
 
+_BLOCK = ["file_id", "block_start"]
+_BATCH_FOLDER = f"batch_label={INCREMENT_PREFIX}"
+_VISIT_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in VISIT_FIELDS.items())
+
 
 def inspect_increments(files: DataFrame) -> DataFrame:
     """Per file: its status, its bad and late lines, and the earlier file that it is a copy of."""
@@ -62,7 +71,7 @@ def inspect_increments(files: DataFrame) -> DataFrame:
 
 def load_increments(tx: Transaction, files: DataFrame) -> None:
     """Load the files that are not retired yet, each whole or not at all, and retire them."""
-    pending = tx.unseen(on_all_cores(files, INCREMENTS), RETIRED_FILES)
+    pending = unseen(tx, on_all_cores(files, INCREMENTS), RETIRED_FILES)
     parsed = stage(
         parse_csv_batches(pending, "csv_text", VISIT_FIELDS).selectExpr(
             "file_id",
@@ -88,15 +97,91 @@ def load_increments(tx: Transaction, files: DataFrame) -> None:
         tx.append(TRACED_VISITS, new_visits(tx, batches, "increment", totals.records))
 
 
-def export_visits(tx: Transaction) -> None:
-    """Write all visits as headed CSV, one labelled folder per month, in place of the last export.
+def load_csv_files(tx: Transaction, lines: DataFrame) -> None:
+    """``load_increments`` for the lines from ``read_csv_folder``, so that a file may be of any size.
 
-    ``Snapshot.folders(VISITS_EXPORT)`` tells where the files are.
+    The lines stay where they were read. Only one summary of each block of a file is sorted, to find
+    the file's first bad line and the first id of each block.
     """
+    lines = stage(
+        parse_csv_lines(lines.withColumn("place", F.monotonically_increasing_id()), "line", VISIT_FIELDS)
+    )
+    blocks = stage(_block_summaries(tx, lines))
+    files = blocks.groupBy("file_id", "written_at", "file_path", "reason").agg(
+        F.sum("loaded").alias("rows_loaded")
+    )
+    count, rejected, records = files.selectExpr("count(*)", "count(reason)", "sum(rows_loaded)").first()
+    logger.info("%d new files, %d of them rejected", count, rejected)
+
+    if count:
+        tx.append(
+            RETIRED_FILES, files.withColumn("status", F.expr("IF(reason IS NULL, 'loaded', 'rejected')"))
+        )
+    if rejected:
+        tx.append(REJECTED_PATHS, files.where("reason IS NOT NULL"))
+    if records:
+        before = reserve_ids(tx, VISITS, records)
+        placed = scan(blocks.where("loaded > 0"), [], ["written_at", *_BLOCK], through=running_sum("loaded"))
+        starts = placed.selectExpr(
+            *_BLOCK, "first_place", "earlier", f"{before} + through - loaded AS id_before"
+        )
+        visits = join_aggregate(lines, starts, _BLOCK).where("place >= first_place").selectExpr(
+            "id_before + place - first_place + 1 AS id",
+            "record.*",
+            "'increment' AS origin",
+            "file_id AS origin_id",
+            "earlier + place - first_place + 1 AS record_no",
+            "written_at AS entered_at",
+        )
+        tx.append(TRACED_VISITS, visits)
+
+
+def _block_summaries(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
+    """Per block of each new file: where its data lines begin, how many are ``earlier`` or ``loaded``."""
+    headers = lines.where("block_start = 0").groupBy("file_id").agg(F.min("place").alias("place"))
+    bad_lines = lines.where("record IS NULL").join(headers, ["file_id", "place"], "left_anti")
+    blocks = lines.groupBy(*_BLOCK, "written_at", "file_path").agg(
+        F.expr("min(place) + int(block_start = 0) AS first_place"),
+        F.expr("count(*) - int(block_start = 0) AS data_lines"),
+    )
+    in_file = Window.partitionBy("file_id")
+    first_bad_line = F.min(F.expr("earlier + first_bad_place - first_place + 2")).over(in_file)
+    return (
+        unseen(snapshot, blocks, RETIRED_FILES)
+        .join(bad_lines.groupBy(*_BLOCK).agg(F.min("place").alias("first_bad_place")), _BLOCK, "left")
+        .withColumn("earlier", F.sum("data_lines").over(in_file.orderBy("block_start")) - F.col("data_lines"))
+        .withColumn("reason", F.concat(F.lit("bad line "), first_bad_line))
+        .withColumn("loaded", F.expr("IF(reason IS NULL, data_lines, 0)"))
+    )
+
+
+def write_increment(visits: DataFrame, folder: str) -> None:
+    """Write the five visit fields as headed CSV into a new folder."""
+    visits.select(*VISIT_FIELDS).write.options(**FORMAT_OPTIONS["csv"]).csv(folder)
+
+
+def read_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``write_increment`` wrote, by position. A bad line fails the read."""
+    return spark.read.schema(_VISIT_COLUMNS).options(**FORMAT_OPTIONS["csv"]).csv(folder)
+
+
+def export_visits(visits: DataFrame, folder: str) -> None:
+    """Write all visits as headed CSV into ``folder``, one labelled subfolder per month.
+
+    Once the new batches are complete they take the place of an earlier export's, which are set aside
+    in ``<folder>.replaced``. Nothing of the caller's is removed.
+    """
+    spark, folder = visits.sparkSession, folder.rstrip("/")
     label = increment_label(month_start("visit_date").cast("timestamp_ntz"))
     # Rebalancing gathers a month into few files and still splits a month that is too large.
-    by_month = tx.read(VISITS).withColumn("batch_label", label).hint("rebalance", "batch_label")
-    tx.replace(VISITS_EXPORT, by_month)
+    by_month = visits.select(*VISIT_FIELDS, label.alias("batch_label")).hint("rebalance", "batch_label")
+    with staging():
+        draft = scratch_folder(spark, "_draft", folder)
+        by_month.write.partitionBy("batch_label").options(**FORMAT_OPTIONS["csv"]).csv(draft)
+        for origin, target in ((folder, f"{folder}.replaced/{uuid.uuid4().hex}"), (draft, folder)):
+            for name in names_in(spark, origin):
+                if name.startswith(_BATCH_FOLDER):
+                    move(spark, f"{origin}/{name}", f"{target}/{name}")
 
 
 def load_visit_increments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +203,9 @@ def increment_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_increments(read_table(spark, data_dir, INCREMENTS))
 
 
-def export_visits_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_visits_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the visits as monthly CSV batches and return the files as read back."""
-    warehouse = scratch_warehouse(spark, data_dir, VISITS)
-    with warehouse.transaction() as tx:
-        export_visits(tx)
-    return warehouse.read(VISITS_EXPORT)
+    folder = folder or scratch_folder(spark, "export")
+    export_visits(read_table(spark, data_dir, VISITS), folder)
+    reader = spark.read.schema(f"{_VISIT_COLUMNS}, batch_label string").options(**FORMAT_OPTIONS["csv"])
+    return reader.csv(folder).select("batch_label", *VISIT_FIELDS)

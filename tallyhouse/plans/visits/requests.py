@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.as_of import as_of_join
-from tallyhouse.operators.joins import join_aggregate, union_all
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe, union_all
 from tallyhouse.plans.visits.table import TRACED_VISITS, batch_records, new_visits
 from tallyhouse.schemas import REQUESTS, VISIT_FIELDS, VISITS, Table
+from tallyhouse.sources.changes import partitions_of, unseen, with_stored_columns
 from tallyhouse.sources.json_batches import parse_json_batches
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.sequences import ensure_sequence
@@ -43,6 +44,7 @@ DELETE_LOG = Table(
     "audit",
     "visit_deletes",
     {**VISIT_FIELDS, "turn": "struct<entered_at:timestamp_ntz,origin_id:bigint>"},
+    partition_by=VISITS.partition_by,
 )
 
 REJECTED_REQUESTS = Table(
@@ -80,7 +82,8 @@ def preview_receipts(visits: DataFrame, requests: DataFrame) -> DataFrame:
     parsed = stage(parse_visit_requests(on_all_cores(requests, REQUESTS)))
     inserted = batch_records(_batches(parsed, "insert")).withColumn("origin", F.lit("inserted"))
     deletes = _deletes(parsed)
-    return _receipts(parsed, stage(_removed(union_all([visits, inserted]), deletes)), deletes)
+    removed = _removed(union_all([visits, inserted]), _last_deletes(deletes))
+    return _receipts(parsed, removed, deletes)
 
 
 def _batches(parsed: DataFrame, route: str) -> DataFrame:
@@ -94,16 +97,20 @@ def _deletes(parsed: DataFrame) -> DataFrame:
     return records.selectExpr(*FIELDS, "struct(entered_at, origin_id) AS turn")
 
 
-def _against_deletes(visits: DataFrame, deletes: DataFrame, how: str) -> DataFrame:
+def _last_deletes(deletes: DataFrame) -> DataFrame:
+    """The last turn of each deleted record. They come out of an explode, so their size is measured."""
+    return broadcast_if_small(deletes.groupBy(*FIELDS).agg(F.max("turn").alias("last_turn")))
+
+
+def _against_deletes(visits: DataFrame, last_deletes: DataFrame, how: str) -> DataFrame:
     """Join visits to later deletes. A visit that no request inserted is older than all of them."""
     turn = F.expr("IF(origin = 'inserted', struct(entered_at, origin_id), NULL)")
-    last_deletes = deletes.groupBy(*FIELDS).agg(F.max("turn").alias("last_turn"))
     deleted_later = F.expr("turn IS NULL OR turn < last_turn")
-    return join_aggregate(visits.withColumn("turn", turn), last_deletes, FIELDS, how, deleted_later)
+    return join_null_safe(visits.withColumn("turn", turn), last_deletes, FIELDS, how, deleted_later)
 
 
-def _removed(visits: DataFrame, deletes: DataFrame) -> DataFrame:
-    return _against_deletes(visits, deletes, "left_semi").select("id", *FIELDS, "turn")
+def _removed(visits: DataFrame, last_deletes: DataFrame) -> DataFrame:
+    return stage(_against_deletes(visits, last_deletes, "left_semi").select("id", *FIELDS, "turn"))
 
 
 def _receipts(
@@ -130,37 +137,48 @@ def _receipts(
 
 
 def apply_requests(tx: Transaction, requests: DataFrame) -> None:
-    """Apply the inserts and deletes that have no receipt yet, each request whole or not at all."""
-    parsed = stage(parse_visit_requests(tx.unseen(on_all_cores(requests, REQUESTS), RECEIPTS)))
+    """Apply the inserts and deletes that have no receipt yet, each request whole or not at all.
+
+    Deletes read and rewrite only the months that they name.
+    """
+    parsed = stage(parse_visit_requests(unseen(tx, on_all_cores(requests, REQUESTS), RECEIPTS)))
     totals = parsed.selectExpr(
         "count(*) AS requests",
         "count(reason) AS rejected",
         "sum(IF(route = 'insert', rows_in, 0)) AS to_insert",
-        "min(IF(route = 'delete', array_min(records.visit_date), NULL)) AS delete_from",
-        "max(IF(route = 'delete', array_max(records.visit_date), NULL)) AS delete_until",
+        "sum(IF(route = 'delete', rows_in, 0)) AS to_delete",
     ).first()
     logger.info("%d new visit requests, %d of them rejected", totals.requests, totals.rejected)
 
     if totals.rejected:
         tx.append(REJECTED_REQUESTS, parsed.where("reason IS NOT NULL"))
-    if totals.to_insert:
-        inserted = new_visits(tx, _batches(parsed, "insert"), "inserted", totals.to_insert)
-        if tx.is_written(DELETE_LOG):
-            inserted = _against_deletes(inserted, tx.read(DELETE_LOG), "left_anti")
-        tx.append(TRACED_VISITS, inserted)
-    if totals.delete_from:
+    inserted = [_surviving_inserts(tx, parsed, totals.to_insert)] if totals.to_insert else []
+    if totals.to_delete:
         deletes = _deletes(parsed)
         tx.append(DELETE_LOG, deletes)
         ensure_sequence(tx, VISITS)
-        # The range of dates lets the scan skip the files that no delete can touch.
-        in_reach = F.col("visit_date").between(totals.delete_from, totals.delete_until)
-        removed = stage(_removed(tx.read(TRACED_VISITS).where(in_reach), deletes))
-        tx.delete(TRACED_VISITS, removed)
-        tx.append(RECEIPTS, _receipts(parsed, removed, deletes))
+        table, last_deletes = with_stored_columns(tx, TRACED_VISITS), _last_deletes(deletes)
+        months = partitions_of(deletes, table)
+        visits = union_all([tx.read(table, months), *map(stage, inserted)])
+        tx.replace(table, _against_deletes(visits, last_deletes, "left_anti"), months)
+        tx.append(RECEIPTS, _receipts(parsed, _removed(visits, last_deletes), deletes))
     elif totals.requests:
+        if inserted:
+            tx.append(TRACED_VISITS, *inserted)
         tx.append(RECEIPTS, _receipts(parsed))
 
 
+def _surviving_inserts(tx: Transaction, parsed: DataFrame, count: int) -> DataFrame:
+    """The new visits, less those that a later delete was waiting for because it arrived first."""
+    inserted = new_visits(tx, _batches(parsed, "insert"), "inserted", count)
+    if not tx.is_written(DELETE_LOG):
+        return inserted
+    records = batch_records(_batches(parsed, "insert")).select(*FIELDS)
+    history = tx.read(DELETE_LOG, partitions_of(records, DELETE_LOG))
+    waiting = history.join(broadcast_if_small(records), FIELDS, "left_semi")
+    return _against_deletes(inserted, _last_deletes(waiting), "left_anti")
+
+
 def _visits_after(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
     requests = read_table(spark, data_dir, REQUESTS).where(F.col("route").isin(*routes))
     warehouse = scratch_warehouse(spark, data_dir, TRACED_VISITS)

@@ -3,12 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
+
+# The partition of the rows for which a table's rule gives null. It comes after every date.
+LAST_PARTITION = 10**12
+
+
+def by_month(column: str) -> str:
+    """SQL for a partition per month, numbered as YYYYMM."""
+    return f"year({column}) * 100L + month({column})"
+
+
+def by_day(column: str) -> str:
+    """SQL for a partition per day, numbered as YYYYMMDD."""
+    return f"({by_month(column)}) * 100 + day({column})"
+
+
+def month_partition(day: date) -> int:
+    return day.year * 100 + day.month
+
+
+def day_partition(day: date) -> int:
+    return month_partition(day) * 100 + day.day
 
 
 @dataclass(frozen=True)
 class Table:
-    """A typed table: its columns (name to Spark SQL type), constraints and layout on disk."""
+    """A typed table: its columns (name to Spark SQL type), constraints and layout on disk.
+
+    ``partition_by`` is SQL for the whole number of a row's partition.
+    """
 
     namespace: str
     name: str
@@ -16,9 +41,8 @@ class Table:
     key: Sequence[str] = ()
     not_null: Sequence[str] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     sort_by: Sequence[str] = ()
-    file_format: str = "parquet"
 
     @property
     def full_name(self) -> str:
@@ -79,6 +103,7 @@ STOCK_COUNTS = Table(
     key=["id"],
     not_null=["id"],
     max_length={"product_name": 50},
+    partition_by=by_month("revizion_date"),
 )
 
 DELIVERIES = Table(
@@ -94,6 +119,7 @@ DELIVERIES = Table(
     },
     key=["product_id", "vendor_id", "shop_id", "delivery_day"],
     not_null=["product_id", "vendor_id", "shop_id", "delivery_day"],
+    partition_by=by_month("delivery_day"),
 )
 
 # What a sender states about a visit, in the order of a CSV increment; the warehouse adds the id.
@@ -105,7 +131,14 @@ VISIT_FIELDS = {
     "shop_id": "bigint",
 }
 
-VISITS = Table("retail", "visits", {"id": "bigint", **VISIT_FIELDS}, key=["id"], not_null=["id"])
+VISITS = Table(
+    "retail",
+    "visits",
+    {"id": "bigint", **VISIT_FIELDS},
+    key=["id"],
+    not_null=["id"],
+    partition_by=by_month("visit_date"),
+)
 
 RETAIL_TABLES = (SHOPS, EMPLOYEES, VENDORS, STOCK_COUNTS, DELIVERIES, VISITS)
 
@@ -138,6 +171,9 @@ SETTINGS_LOG = Table(
     ],
 )
 
+# A second log of the same shape, for pools with other specs than the visit pool's.
+POOL_SPECS = replace(SETTINGS_LOG, name="pool_specs")
+
 VISIT_POOL = Table(
     "pools",
     "day_gen_visits",
@@ -151,6 +187,7 @@ VISIT_POOL = Table(
     },
     key=["id"],
     not_null=["id"],
+    partition_by=by_day("pool_date"),
 )
 
 MARKET_BANDS = Table(
@@ -204,6 +241,7 @@ DUMP_LINES = Table(
 INPUT_TABLES = (
     *RETAIL_TABLES,
     SETTINGS_LOG,
+    POOL_SPECS,
     VISIT_POOL,
     MARKET_BANDS,
     REQUESTS,

@@ -20,28 +20,30 @@ def _data_lines(text: Column) -> Column:
     return F.slice(lines, 2, F.size(lines) - 1 - after_final_break)
 
 
+def _split(line: Column) -> Column:
+    return F.split(F.regexp_replace(line, _QUOTED_FIELD, "$1"), ",")
+
+
+def _texts(fields: Column, columns: Mapping[str, str]) -> list[Column]:
+    return [F.nullif(F.get(fields, place), F.lit("")) for place in range(len(columns))]
+
+
+def _if_sound(fields: Column, typed: Column, columns: Mapping[str, str]) -> Column:
+    is_bad = (F.size(fields) != len(columns)) | has_bad_value(_texts(fields, columns), typed, columns)
+    return F.when(~is_bad, typed)
+
+
 def parse_csv_batches(rows: DataFrame, text: str, columns: Mapping[str, str]) -> DataFrame:
     """Parse the file held by the ``text`` column. Its first line is skipped, whatever it holds.
 
     Adds ``lines``, one typed struct per data line and null for a bad one; ``first_bad_line``,
     counting the header as 1; and, like a JSON batch, either ``records`` or a ``reason``.
     """
-
-    def texts(fields: Column) -> list[Column]:
-        return [F.nullif(F.get(fields, place), F.lit("")) for place in range(len(columns))]
-
-    def split(line: Column) -> Column:
-        return F.split(F.regexp_replace(line, _QUOTED_FIELD, "$1"), ",")
-
-    def if_sound(fields: Column, typed: Column) -> Column:
-        is_bad = (F.size(fields) != len(columns)) | has_bad_value(texts(fields), typed, columns)
-        return F.when(~is_bad, typed)
-
     first_bad_line = "nullif(array_position(transform(lines, l -> l IS NULL), true), 0) + 1"
     return (
-        rows.withColumn("_raw", F.transform(_data_lines(F.col(text)), split))
-        .withColumn("_typed", F.transform("_raw", lambda raw: parse_record(texts(raw), columns)))
-        .withColumn("lines", F.zip_with("_raw", "_typed", if_sound))
+        rows.withColumn("_raw", F.transform(_data_lines(F.col(text)), _split))
+        .withColumn("_typed", F.transform("_raw", lambda raw: parse_record(_texts(raw, columns), columns)))
+        .withColumn("lines", F.zip_with("_raw", "_typed", lambda raw, typed: _if_sound(raw, typed, columns)))
         .withColumn("first_bad_line", F.expr(first_bad_line))
         .withColumn("reason", F.expr("concat('bad line ', first_bad_line)"))
         .withColumn("records", F.expr("IF(reason IS NULL, lines, NULL)"))
@@ -49,16 +51,36 @@ def parse_csv_batches(rows: DataFrame, text: str, columns: Mapping[str, str]) ->
     )
 
 
+def parse_csv_lines(rows: DataFrame, line: str, columns: Mapping[str, str]) -> DataFrame:
+    """Put ``record`` in place of the column ``line``: its typed struct, or null if the line is bad."""
+    return (
+        rows.withColumn("_raw", _split(F.col(line)))
+        .withColumn("_typed", parse_record(_texts(F.col("_raw"), columns), columns))
+        .withColumn("record", _if_sound(F.col("_raw"), F.col("_typed"), columns))
+        .drop(line, "_raw", "_typed")
+    )
+
+
 def read_csv_folder(
-    spark: SparkSession, folder: str, watch: bool = False, files_per_batch: int = 10_000
+    spark: SparkSession,
+    folder: str,
+    watch: bool = False,
+    files_per_batch: int = 10_000,
+    archive: str | None = None,
 ) -> DataFrame:
-    """The ``.csv`` files of a folder in the shape of the increments table; a stream if ``watch``.
+    """Each ``line`` of the ``.csv`` files of a folder, in order; a stream if ``watch``.
 
-    ``file_id`` is a hash of the file's path, and ``written_at`` its modification time in UTC.
+    A large file is read by several tasks, each from its own ``block_start``. ``file_id`` is a hash of
+    the ``file_path``, and ``written_at`` the modification time in UTC. A stream moves the files of its
+    finished batches to the folder ``archive``, if that is given.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if watch else spark.read
-    return reader.text(folder, wholetext=True, pathGlobFilter="*.csv").selectExpr(
+    if archive:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
+    return reader.text(folder, lineSep="\n", pathGlobFilter="*.csv").selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_path",
         "convert_timezone('UTC', _metadata.file_modification_time) AS written_at",
-        "value AS csv_text",
+        "_metadata.file_block_start AS block_start",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )

@@ -31,6 +31,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    file_system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"{path} cannot be moved to {target}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()

@@ -1,33 +1,76 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+They belong to the innermost ``staging`` block, such as a transaction, and go when it ends.
+"""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import OwnFolder
+
+_BLOCKS: ContextVar[tuple[ExitStack, ...]] = ContextVar("staging blocks", default=())
+
+
+@contextmanager
+def staging() -> Iterator[None]:
+    """Drop what the block stages, and its scratch folders, at its end. Write its results before that."""
+    with ExitStack() as block:
+        block.callback(_BLOCKS.reset, _BLOCKS.set((*_BLOCKS.get(), block)))
+        yield
+
+
+@contextmanager
+def for_the_caller() -> Iterator[None]:
+    """What is staged in here outlives the innermost ``staging`` block, as that block's result."""
+    token = _BLOCKS.set(_BLOCKS.get()[:-1])
+    try:
+        yield
+    finally:
+        _BLOCKS.reset(token)
+
+
+def _at_end_of_block(drop: Callable[[], None]) -> None:
+    if blocks := _BLOCKS.get():
+        blocks[-1].callback(drop)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may fall back on local disk."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path on shared storage that nothing has used before."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that nothing has used before, in ``parent`` or else in the shared folder."""
+    folder = OwnFolder(spark, f"{parent or _shared_folder(spark)}/{label}-")
+    _at_end_of_block(folder.remove)
+    return folder.path
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, in a copy that outlives any executor."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    staged = rows.checkpoint()
+    _at_end_of_block(lambda: _drop_checkpoint(staged))
+    return staged
+
+
+def _drop_checkpoint(staged: DataFrame) -> None:
+    """Have Spark's cleaner do now what it may do once nothing refers to the checkpoint any more."""
+    cleaner = staged.sparkSession._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        cleaner.get().doCleanCheckpoint(staged._jdf.queryExecution().logical().rdd().id())
 
 
 def stage_as_table(rows: DataFrame) -> DataFrame:

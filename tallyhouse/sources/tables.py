@@ -13,7 +13,7 @@ from tallyhouse.schemas import Table
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
-    "json": {"mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST", "ignoreNullFields": "false"},
     "csv": {
         "mode": "FAILFAST",
         "header": "true",
@@ -56,19 +56,29 @@ def on_all_cores(rows: DataFrame, table: Table) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *table.key)
 
 
-def check_schemas(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> None:
-    """Compare file footers with the declarations; a plain read would fill gaps with nulls."""
+def check_schemas(
+    spark: SparkSession, data_dir: str, tables: Iterable[Table], file_format: str = "parquet"
+) -> None:
+    """Compare the files' columns with the declarations; a plain read would fill gaps with nulls.
+
+    Text formats have no types, so only their names are compared; for CSV, their order as well.
+    """
     problems = []
     for table in tables:
+        reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
         try:
-            found = dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
+            found = dict(reader.load(table_path(data_dir, table, file_format)).dtypes)
         except AnalysisException as error:
             problems.append(f"{table.name} cannot be read ({error.getCondition()})")
             continue
+        if file_format in ("csv", "json"):
+            found = {name: table.columns.get(name) for name in found or table.columns}
         problems += [
             f"{table.name}.{name} should be {declared} but is {found.get(name, 'absent')}"
             for name, declared in table.columns.items()
             if found.get(name) != declared
         ]
+        if file_format == "csv" and list(found) != list(table.columns):
+            problems.append(f"{table.name} should have the header {','.join(table.columns)}")
     if problems:
         raise SchemaMismatch("; ".join(problems))

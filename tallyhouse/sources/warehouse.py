@@ -1,8 +1,9 @@
-"""A folder of tables that change together or not at all.
+"""A folder of partitioned Parquet tables that change together or not at all.
 
 Plain Parquet cannot be replaced while it is being read. So every write goes to a new folder, and
 a numbered JSON commit file lists the folders that make up each table. The same file holds small
 marks, such as id sequences and finished jobs, which therefore always agree with the data.
+Reading a table is a plain scan of its folders.
 """
 
 from __future__ import annotations
@@ -10,34 +11,41 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, suppress
-from copy import deepcopy
+from contextlib import contextmanager
 from dataclasses import asdict
-from posixpath import basename
 from typing import Any
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_null_safe, union_all
-from tallyhouse.schemas import Table
+from tallyhouse.operators.joins import union_all
+from tallyhouse.schemas import LAST_PARTITION, Table
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import FORMAT_OPTIONS, table_path
-
-# Upserts and deletes are applied when a table is read. After this many, it is rewritten.
-MAX_PENDING_CHANGES = 48
+from tallyhouse.sources.scratch import scratch_folder, staging
+from tallyhouse.sources.tables import table_path
 
 # What a commit file holds: the "tables" and the "marks", each by name.
 State = dict[str, dict[str, Any]]
 
 
 class WriteConflict(RuntimeError):
-    """Another job changed the same table first. Nothing was published, so it is safe to retry."""
+    """Another job committed first. Nothing was published, so it is safe to retry."""
+
+
+def partition_of(table: Table) -> Column:
+    """The number of the partition that a row of the table belongs in."""
+    return F.coalesce(F.expr(table.partition_by or "0").cast("bigint"), F.lit(LAST_PARTITION))
+
+
+def in_partitions(table: Table, partitions: Collection[int] | None) -> Column:
+    """Whether a row belongs in one of these partitions, which may be a ``range``; None is all."""
+    if isinstance(partitions, range):
+        return partition_of(table).between(partitions.start, partitions.stop - 1)
+    return F.lit(True) if partitions is None else partition_of(table).isin(list(partitions))
 
 
 class Snapshot:
@@ -45,64 +53,51 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str, state: State):
         self.spark = spark
-        self._root = root
+        self.root = root
         self._state = state
-        self._tables = state["tables"]
 
     def tables(self) -> list[Table]:
-        return [Table(**entry["declared"]) for entry in self._tables.values()]
+        return [self.declared(name) for name in self._state["tables"]]
 
     def declared(self, full_name: str) -> Table | None:
         """The declaration that a table was created with, if it exists."""
-        entry = self._tables.get(full_name)
+        entry = self._state["tables"].get(full_name)
         return Table(**entry["declared"]) if entry else None
 
-    def is_written(self, table: Table) -> bool:
-        entry = self._tables.get(table.full_name)
-        return bool(entry and (entry["source"] or entry["writes"]))
-
     def mark(self, name: str) -> Any:
         return self._state["marks"].get(name)
 
-    def folders(self, table: Table) -> list[str]:
-        """Where the table's current files lie."""
-        writes = self._tables.get(table.full_name, {}).get("writes", [])
-        return [self._folder(table, write["id"]) for write in writes]
+    def source(self, table: Table) -> str | None:
+        """The outside Parquet data that the table still begins with, if any."""
+        return self._entry(table)["source"]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it was never written."""
-        entry = self._tables.get(table.full_name, {"source": None, "writes": []})
-        writes = entry["writes"]
-        parts = []
-        if entry["source"]:
-            adopted = self.spark.read.schema(table.ddl).parquet(entry["source"])
-            parts.append(adopted.withColumn("write_id", F.lit("")))
-        if with_rows := [write for write in writes if write["kind"] != "delete"]:
-            parts.append(self._scan(table, with_rows))
-        if not parts:
+    def layout(self, table: Table) -> list[tuple[int, str]]:
+        """The partition and the write of each of the table's own folders."""
+        return [tuple(folder) for folder in self._entry(table)["folders"]]
+
+    def is_written(self, table: Table) -> bool:
+        return bool(self.source(table) or self.layout(table))
+
+    def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
+        """Where the current files of the table lie, or those of some of its partitions."""
+        return [
+            f"{self._table_folder(table)}/write={write}/part={partition}"
+            for partition, write in self.layout(table)
+            if partitions is None or partition in partitions
+        ]
+
+    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the table or of some of its partitions; none if it was never written."""
+        reader = self.spark.read.schema(table.ddl)
+        scans = []
+        if source := self.source(table):
+            scans.append(reader.parquet(source).where(in_partitions(table, partitions)))
+        if folders := self.folders(table, partitions):
+            scans.append(reader.parquet(*folders, recursiveFileLookup=True))
+        if not scans:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
             return self.spark.range(1).selectExpr(*nulls).where("false")
-
-        rows = union_all(parts)
-        for write in writes:
-            if write["replaces"]:
-                in_scope = F.expr(write["replaces"]).eqNullSafe(True)
-                rows = rows.where(~in_scope | (F.col("write_id") >= write["id"]))
-        if changes := [write for write in writes if write["kind"] != "append"]:
-            changed_keys = self._scan(table, changes).selectExpr(*table.key, "write_id AS change_id")
-            outdated = F.expr("write_id < change_id")
-            rows = join_null_safe(rows, changed_keys, table.key, "left_anti", outdated)
-        return rows.select(*table.columns)
-
-    def unseen(self, rows: DataFrame, table: Table) -> DataFrame:
-        """The ``rows`` whose key is not in ``table`` yet.
-
-        The table is first narrowed to these keys, so that few rows cost it a scan but no shuffle.
-        """
-        if not self.is_written(table):
-            return rows
-        seen = join_null_safe(self.read(table), rows.select(*table.key), table.key, "left_semi")
-        return join_null_safe(rows, seen.select(*table.key), table.key, "left_anti")
+        return union_all(scans)
 
     def register_views(self) -> None:
         """Let ``spark.sql`` see every table as a temporary view named ``<namespace>_<table>``."""
@@ -110,28 +105,19 @@ class Snapshot:
             view = re.sub(r"\W", "_", table.full_name)
             self.read(table).createOrReplaceTempView(f"`{view}`")
 
-    def _table_folder(self, table: Table) -> str:
-        # Pool names come from the settings log, so they are escaped down to one plain folder name.
-        name = quote(table.name, safe="").replace(".", "%2E").replace("%", "~")
-        return f"{self._root}/{table.namespace}/{name}"
-
-    def _folder(self, table: Table, write_id: str) -> str:
-        return f"{self._table_folder(table)}/write_id={write_id}"
+    def _entry(self, table: Table) -> dict:
+        return self._state["tables"].get(table.full_name, {"source": None, "folders": []})
 
-    def _scan(self, table: Table, writes: list[dict]) -> DataFrame:
-        return self.spark.read.load(
-            [self._folder(table, write["id"]) for write in writes],
-            format=table.file_format,
-            schema=f"{table.ddl}, write_id string",
-            basePath=self._table_folder(table),
-            **FORMAT_OPTIONS[table.file_format],
-        )
+    def _table_folder(self, table: Table) -> str:
+        # Pools are named by the settings log, so names are escaped down to one plain folder name.
+        names = (quote(name, safe="") for name in (table.namespace, table.name))
+        return "/".join([self.root, *[name.replace(".", "%2E").replace("%", "~") for name in names]])
 
 
 class Transaction(Snapshot):
     """Changes that become visible together. It reads its own writes.
 
-    Writes start at once and run side by side, as separate Spark jobs.
+    Writes to different tables run side by side, as separate Spark jobs.
     """
 
     def __init__(self, spark: SparkSession, root: str, state: State, threads: ThreadPoolExecutor):
@@ -140,90 +126,61 @@ class Transaction(Snapshot):
         self._running: dict[str, list[Future]] = defaultdict(list)
         self._made: list[files.OwnFolder] = []
 
-    def read(self, table: Table) -> DataFrame:
-        for write in self._running[table.full_name]:
-            write.result()
-        return super().read(table)
-
     def create(self, table: Table, source: str | None = None) -> None:
         """Start the table afresh: empty, or from Parquet at ``source``, which is only ever read."""
         source = files.absolute(self.spark, source) if source else None
-        self._tables[table.full_name] = {"declared": asdict(table), "source": source, "writes": []}
+        self._state["tables"][table.full_name] = {"declared": asdict(table), "source": source, "folders": []}
 
-    def drop(self, table: Table) -> None:
-        self._tables.pop(table.full_name, None)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, "append")
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self.create(table)
-        self.append(table, rows)
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows. Rebalancing gathers a partition into few files and still splits one that is too large."""
+        if self.declared(table.full_name) is None:
+            self.create(table)
+        entry = self._entry(table)
+        # A write may bring further columns, which older files read as null.
+        entry["declared"]["columns"].update(table.columns)
+        typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+        rows = rows.selectExpr(*typed).withColumn("part", partition_of(table))
+        if table.partition_by and rebalance:
+            rows = rows.hint("rebalance", "part")
+        if table.sort_by:
+            rows = rows.sortWithinPartitions("part", *table.sort_by)
+        folder = files.OwnFolder(self.spark, f"{self._table_folder(table)}/write=")
+        self._made.append(folder)
 
-    def replace_where(self, table: Table, rows: DataFrame, condition: str) -> None:
-        """Replace only the rows that meet a SQL condition, best one on the partition columns."""
-        self._write(table, rows.where(condition), "append", replaces=condition)
+        @inheritable_thread_target(self.spark)
+        def write() -> None:
+            rows.write.partitionBy("part").parquet(folder.path)
+            names = [name for name in files.names_in(self.spark, folder.path) if name.startswith("part=")]
+            entry["folders"] += sorted([int(name.removeprefix("part=")), folder.suffix] for name in names)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``, one per key, in place of stored rows with the same key."""
-        self._change(table, rows, "upsert")
+        self._running[table.full_name].append(self._threads.submit(write))
 
-    def delete(self, table: Table, keys: DataFrame) -> None:
-        """Take the rows with these keys out of the table, without rewriting the others."""
-        self._change(table, keys, "delete")
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Put ``rows`` in place of the table, or of some partitions while the others keep their files.
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, so that reads have no changes left to apply."""
-        stored = self.declared(table.full_name)
-        self.replace(stored, self.read(stored))
+        Outside data has no partitions, so the first such change takes the rest of it in as well.
+        """
+        if partitions is None:
+            self.create(table)
+        entry = self._entry(table)
+        if entry["source"]:
+            adopted = self.spark.read.schema(table.ddl).parquet(entry["source"])
+            rows = union_all([rows, adopted.where(~in_partitions(table, partitions))])
+        entry["source"] = None
+        entry["folders"] = [folder for folder in entry["folders"] if folder[0] not in partitions]
+        self.append(table, rows)
 
     def set_mark(self, name: str, value: Any) -> None:
-        self._state["marks"][name] = value
-
-    def _change(self, table: Table, rows: DataFrame, kind: str) -> None:
-        if kind == "upsert" and not self.is_written(table):
-            kind = "append"
-        self._write(table, rows, kind)
-        writes = self._tables[table.full_name]["writes"]
-        if sum(write["kind"] != "append" for write in writes) > MAX_PENDING_CHANGES:
-            self.compact(table)
-
-    def _write(self, table: Table, rows: DataFrame, kind: str, replaces: str | None = None) -> None:
-        if table.full_name not in self._tables:
-            self.create(table)
-        entry = self._tables[table.full_name]
-        # A write may bring further columns, which older files read as null.
-        entry["declared"]["columns"].update(table.columns)
-        names = {*table.key, *table.partition_by} if kind == "delete" else table.columns
-        typed = [
-            f"CAST(`{name}` AS {data_type}) AS `{name}`"
-            for name, data_type in table.columns.items()
-            if name in names
-        ]
-        rows = rows.selectExpr(*typed)
-        if table.sort_by and kind != "delete":
-            rows = rows.sortWithinPartitions(*table.sort_by)
-        writer = (
-            rows.write.format(table.file_format)
-            .options(**FORMAT_OPTIONS[table.file_format])
-            .partitionBy(*table.partition_by)
-        )
-        # Write ids sort in the order of writing, which is how a change outranks older rows.
-        serial = f"{len(entry['writes']):08d}-"
-        folder = files.OwnFolder(self.spark, self._folder(table, serial))
-        self._made.append(folder)
-        entry["writes"].append({"id": serial + folder.suffix, "kind": kind, "replaces": replaces})
-        save = inheritable_thread_target(self.spark)(writer.save)
-        self._running[table.full_name].append(self._threads.submit(save, folder.path))
+        self._state["marks"][name] = json.loads(json.dumps(value))
 
-    def _await_writes(self) -> None:
-        for writes in self._running.values():
-            for write in writes:
-                write.result()
+    def _entry(self, table: Table) -> dict:
+        for write in self._running[table.full_name]:
+            write.result()
+        return super()._entry(table)
 
-    def _remove_own_folders(self, keep: set[str]) -> None:
+    def _remove_own_folders(self, keep: Collection[str] = ()) -> None:
         for folder in self._made:
-            if folder.path not in keep:
+            if folder.suffix not in keep:
                 folder.remove()
 
 
@@ -247,43 +204,38 @@ class Warehouse:
         A reader of an older snapshot, or a transaction that is still running, may yet need them.
         """
         snapshot = self.snapshot()
-        used = {basename(path) for table in snapshot.tables() for path in snapshot.folders(table)}
-        found = files.matching(self.spark, f"{self.root}/*/*/write_id=*")
-        return [path for path in found if basename(path) not in used]
+        used = {path.rpartition("/write=")[2] for t in snapshot.tables() for path in snapshot.folders(t)}
+        found = files.matching(self.spark, f"{self.root}/*/*/write=*/part=*")
+        return [path for path in found if path.rpartition("/write=")[2] not in used]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish all changes made in the block at its end, or none if it raises."""
-        base = self._load(self._newest_commit())
-        state = deepcopy(base)
+        """Publish all changes made in the block at its end, or none if it raises.
+
+        There is one writer at a time: if another has committed meanwhile, this one is refused.
+        What the block has staged is dropped either way.
+        """
+        number = self._newest_commit()
+        state = self._load(number)
+        unchanged = json.dumps(state)
         threads = ThreadPoolExecutor()
         tx = Transaction(self.spark, self.root, state, threads)
-        try:
-            with threads:
-                yield tx
-                tx._await_writes()
-        except BaseException:
-            tx._remove_own_folders(keep=set())
-            raise
-        try:
-            if state != base:
-                self._commit(base, state)
-        except WriteConflict:
-            # After any other error the commit may have gone through, so the folders must stay.
-            tx._remove_own_folders(keep=set())
-            raise
-        tx._remove_own_folders(keep={path for table in tx.tables() for path in tx.folders(table)})
-
-    def _commit(self, base: State, changed: State) -> None:
-        """Put a transaction's changes on top of whatever other jobs have committed meanwhile."""
-        while True:
-            number = self._newest_commit()
-            merged = {
-                part: _merge(base[part], changed[part], newest)
-                for part, newest in self._load(number).items()
-            }
-            with suppress(FileExistsError):
-                return files.publish_text(self.spark, self._commit_path(number + 1), json.dumps(merged))
+        with staging():
+            try:
+                with threads:
+                    yield tx
+                    listed = {write for table in tx.tables() for _, write in tx.layout(table)}
+            except BaseException:
+                tx._remove_own_folders()
+                raise
+            try:
+                if (text := json.dumps(state)) != unchanged:
+                    files.publish_text(self.spark, self._commit_path(number + 1), text)
+            except FileExistsError:
+                # After any other error the commit may have gone through, so the folders must stay.
+                tx._remove_own_folders()
+                raise WriteConflict(f"another job has changed the warehouse since commit {number}") from None
+            tx._remove_own_folders(keep=listed)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"
@@ -305,14 +257,6 @@ class Warehouse:
         return json.loads(files.read_text(self.spark, self._commit_path(number)))
 
 
-def _merge(base: dict, ours: dict, theirs: dict) -> dict:
-    changed = {name for name in {*base, *ours} if base.get(name) != ours.get(name)}
-    if clashes := sorted(name for name in changed if base.get(name) != theirs.get(name)):
-        raise WriteConflict(f"another job has changed {', '.join(clashes)}")
-    untouched = {name: value for name, value in theirs.items() if name not in changed}
-    return untouched | {name: value for name, value in ours.items() if name in changed}
-
-
 def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse whose ``tables`` start as copies of the inputs, without moving any data."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -1,36 +1,27 @@
 """Keeping the marts current while stock counts and deliveries arrive in any order.
 
-The warehouse's own tables are the state. A batch lands its rows there and recomputes the mart
-groups they touch, all in one commit, so readers always find a complete mart that fits the data.
+The warehouse's own tables are the state. A batch lands its rows there and recomputes the marts'
+stale months, all in one commit, so readers always find a complete mart that fits the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.marts.late_changes import touched_profit_rows, touched_stock_rows
-from tallyhouse.plans.marts.profit import PROFIT_MART, refresh_profit_mart
-from tallyhouse.plans.marts.stock import STOCK_MART, refresh_stock_mart
+from tallyhouse.plans.marts.profit import PROFIT_MART
+from tallyhouse.plans.marts.stock import STOCK_MART
+from tallyhouse.plans.marts.upkeep import update_mart
 from tallyhouse.schemas import DELIVERIES, STOCK_COUNTS, Table
+from tallyhouse.sources.changes import unseen
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse
-from tallyhouse.streaming.runner import replay, start_stream
-
-# A batch of this share of all rows touches most groups, so that a full rebuild is the cheaper way.
-REBUILD_SHARE = 0.1
-
-_LANDED = (STOCK_COUNTS, DELIVERIES)
-
-# How each mart is rebuilt, and how only its touched rows are recomputed.
-_MAINTENANCE = {
-    STOCK_MART.name: (refresh_stock_mart, touched_stock_rows),
-    PROFIT_MART.name: (refresh_profit_mart, touched_profit_rows),
-}
+from tallyhouse.streaming.runner import replay_into, start_stream
 
 
 def start_mart_refresh(
@@ -47,25 +38,18 @@ def start_mart_refresh(
 
     def refresh(tx: Transaction, batch: DataFrame) -> None:
         batch = stage(batch)
-        for table in _LANDED:
+        for table in (STOCK_COUNTS, DELIVERIES):
             arrived = batch.select(*table.columns).where(not_null(*table.key))
-            tx.append(table, tx.unseen(arrived, table).dropDuplicates(table.key))
-        stored_rows = union_all(map(tx.read, _LANDED)).count()
-        is_small = batch.count() < REBUILD_SHARE * stored_rows
+            tx.append(table, unseen(tx, arrived, table).dropDuplicates(table.key))
         for mart in marts:
-            rebuild, touched_rows = _MAINTENANCE[mart.name]
-            if is_small and tx.is_written(mart):
-                tx.upsert(mart, touched_rows(tx, batch.selectExpr("coalesce(id, product_id)")))
-            else:
-                rebuild(tx)
+            update_mart(tx, mart)
 
     return start_stream(warehouse, "marts", union_all([counts, deliveries]), refresh, every)
 
 
 def _replay_into(spark: SparkSession, data_dir: str, mart: Table) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
-    streams = [replay(spark, data_dir, table) for table in (STOCK_COUNTS, DELIVERIES)]
-    start_mart_refresh(warehouse, *streams, marts=[mart]).awaitTermination()
+    replay_into(warehouse, partial(start_mart_refresh, marts=[mart]), data_dir, STOCK_COUNTS, DELIVERIES)
     return warehouse.read(mart)
 
 

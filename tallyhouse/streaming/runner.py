@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import Table
 from tallyhouse.sources.files import size_in_bytes
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, staging
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.warehouse import Transaction, Warehouse, WriteConflict
 
@@ -49,6 +49,14 @@ def replay(
     return watch_folder(spark, folder, table, math.ceil(files / batches))
 
 
+def replay_into(
+    warehouse: Warehouse, start: Callable[..., StreamingQuery], data_dir: str, *tables: Table
+) -> None:
+    """Run a ``start_`` function on replays of stored tables until it has caught up."""
+    with staging():
+        start(warehouse, *[replay(warehouse.spark, data_dir, table) for table in tables]).awaitTermination()
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,

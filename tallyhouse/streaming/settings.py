@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import join_dimension
-from tallyhouse.plans.settings.patches import parse_patches
+from tallyhouse.plans.settings.patches import apply_patches, parse_patches
 from tallyhouse.plans.settings.versions import current_versions
 from tallyhouse.schemas import REQUESTS, SETTINGS_LOG, Table
+from tallyhouse.sources.changes import upsert
 from tallyhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse
-from tallyhouse.streaming.runner import replay, start_stream
+from tallyhouse.streaming.runner import replay_into, start_stream
 
 _PATCH = "struct<dt:timestamp_ntz,request_id:bigint>"
 
@@ -78,13 +79,17 @@ def updated_settings(current: DataFrame, requests: DataFrame) -> DataFrame:
 def start_settings_patches(
     warehouse: Warehouse, requests: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Start the table from the settings log if it is new, then upsert the pools each batch patches."""
+    """Start the table from the settings log if it is new, then upsert the pools each batch patches.
+
+    The same commit appends the patches to the log, so the next sampling cycle obeys them.
+    """
     with warehouse.transaction() as tx:
         if not tx.is_written(CURRENT_SETTINGS):
             tx.append(CURRENT_SETTINGS, starting_settings(tx.read(SETTINGS_LOG)))
 
     def update(tx: Transaction, batch: DataFrame) -> None:
-        tx.upsert(CURRENT_SETTINGS, updated_settings(tx.read(CURRENT_SETTINGS), batch))
+        upsert(tx, CURRENT_SETTINGS, updated_settings(tx.read(CURRENT_SETTINGS), batch))
+        apply_patches(tx, batch)
 
     return start_stream(warehouse, "settings", requests, update, every)
 
@@ -92,7 +97,7 @@ def start_settings_patches(
 def stream_settings_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all patches in, and return each pool's current settings after the last batch."""
     warehouse = scratch_warehouse(spark, data_dir, SETTINGS_LOG)
-    start_settings_patches(warehouse, replay(spark, data_dir, REQUESTS)).awaitTermination()
+    replay_into(warehouse, start_settings_patches, data_dir, REQUESTS)
     return warehouse.read(CURRENT_SETTINGS).select(
         "day_gen_store", *PATCHED_FIELDS, "patches", "changed_at"
     )

@@ -12,8 +12,9 @@ from tallyhouse.plans.inventory.series import SERIES, SERIES_ORDER, usable_count
 from tallyhouse.plans.lookups.replies import summary_replies
 from tallyhouse.plans.marts.stock import STOCK_MART, refresh_stock_mart
 from tallyhouse.schemas import DELIVERIES, REQUESTS, STOCK_COUNTS, Table
+from tallyhouse.sources.changes import unseen, upsert
 from tallyhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse
-from tallyhouse.streaming.runner import replay, start_stream
+from tallyhouse.streaming.runner import replay_into, start_stream
 
 _COUNT = "struct<revizion_date:date,id:bigint,stock_count:bigint>"
 
@@ -31,6 +32,7 @@ CURRENT_STOCK = Table(
         "count_before": _COUNT,
     },
     key=SERIES,
+    partition_by="pmod(shop_id, 16)",
 )
 
 LOOKUP_SUMMARIES = Table(
@@ -83,7 +85,7 @@ def start_current_stock(
     """Upsert the current stock of every series that a batch of counts touches."""
 
     def update(tx: Transaction, batch: DataFrame) -> None:
-        tx.upsert(CURRENT_STOCK, updated_stock(tx.read(CURRENT_STOCK), batch))
+        upsert(tx, CURRENT_STOCK, updated_stock(tx.read(CURRENT_STOCK), batch))
 
     return start_stream(warehouse, "current_stock", counts, update, every)
 
@@ -94,7 +96,7 @@ def start_lookup_replies(
     """Answer each arriving lookup once, from the stock mart as it stands at that time."""
 
     def answer(tx: Transaction, batch: DataFrame) -> None:
-        unanswered = tx.unseen(batch, LOOKUP_SUMMARIES)
+        unanswered = unseen(tx, batch, LOOKUP_SUMMARIES)
         tx.append(LOOKUP_SUMMARIES, summary_replies(unanswered, tx.read(STOCK_MART)))
 
     return start_stream(warehouse, "lookups", requests, answer, every)
@@ -103,7 +105,7 @@ def start_lookup_replies(
 def stream_current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all counts in; return each series' newest count and its change since the one before."""
     warehouse = scratch_warehouse(spark, data_dir)
-    start_current_stock(warehouse, replay(spark, data_dir, STOCK_COUNTS)).awaitTermination()
+    replay_into(warehouse, start_current_stock, data_dir, STOCK_COUNTS)
     return warehouse.read(CURRENT_STOCK).drop("count_before")
 
 
@@ -112,5 +114,5 @@ def stream_lookup_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, STOCK_COUNTS, DELIVERIES)
     with warehouse.transaction() as tx:
         refresh_stock_mart(tx)
-    start_lookup_replies(warehouse, replay(spark, data_dir, REQUESTS)).awaitTermination()
+    replay_into(warehouse, start_lookup_replies, data_dir, REQUESTS)
     return warehouse.read(LOOKUP_SUMMARIES)

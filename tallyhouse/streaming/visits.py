@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.visits.increments import load_increments
+from tallyhouse.plans.visits.increments import load_csv_files, load_increments
 from tallyhouse.plans.visits.requests import apply_requests
 from tallyhouse.plans.visits.table import TRACED_VISITS, count_copies
-from tallyhouse.schemas import INCREMENTS, REQUESTS, VISITS, Table
+from tallyhouse.schemas import INCREMENTS, REQUESTS, VISITS, Table, by_month
+from tallyhouse.sources.changes import upsert
+from tallyhouse.sources.csv_batches import read_csv_folder
 from tallyhouse.sources.warehouse import Transaction, Warehouse, scratch_warehouse
-from tallyhouse.streaming.runner import replay, start_stream
+from tallyhouse.streaming.runner import replay_into, start_stream
 
 DAILY_TOTALS = Table(
     "marts",
@@ -25,16 +27,25 @@ DAILY_TOTALS = Table(
         "max_line": "double",
     },
     key=["shop_id", "visit_date"],
+    partition_by=by_month("visit_date"),
 )
 
 
 def start_increment_loads(
     warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Load each arriving CSV increment once. ``read_csv_folder`` makes the stream from a folder."""
+    """Load once each CSV increment that arrives as a row of the increments table."""
     return start_stream(warehouse, "increments", files, load_increments, every)
 
 
+def start_folder_loads(
+    warehouse: Warehouse, folder: str, every: str | None = None, archive: str | None = None
+) -> StreamingQuery:
+    """Load once each CSV file that arrives in a folder; Spark later moves it to ``archive``, if given."""
+    lines = read_csv_folder(warehouse.spark, folder, watch=True, archive=archive)
+    return start_stream(warehouse, "csv_folder", lines, load_csv_files, every)
+
+
 def start_visit_requests(
     warehouse: Warehouse, requests: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -54,7 +65,7 @@ def start_daily_totals(
     )
 
     def publish(tx: Transaction, changed: DataFrame) -> None:
-        tx.upsert(DAILY_TOTALS, changed)
+        upsert(tx, DAILY_TOTALS, changed)
 
     return start_stream(warehouse, "daily_totals", totals, publish, every)
 
@@ -62,19 +73,19 @@ def start_daily_totals(
 def stream_visit_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV increments into visits; return the final table's distinct rows with copies."""
     warehouse = scratch_warehouse(spark, data_dir, TRACED_VISITS)
-    start_increment_loads(warehouse, replay(spark, data_dir, INCREMENTS)).awaitTermination()
+    replay_into(warehouse, start_increment_loads, data_dir, INCREMENTS)
     return count_copies(warehouse.read(VISITS))
 
 
 def stream_visit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests into visits; return the final table's distinct rows with copies."""
     warehouse = scratch_warehouse(spark, data_dir, TRACED_VISITS)
-    start_visit_requests(warehouse, replay(spark, data_dir, REQUESTS)).awaitTermination()
+    replay_into(warehouse, start_visit_requests, data_dir, REQUESTS)
     return count_copies(warehouse.read(VISITS))
 
 
 def stream_daily_shop_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all visits in, and return the daily totals per shop after the last batch."""
     warehouse = scratch_warehouse(spark, data_dir)
-    start_daily_totals(warehouse, replay(spark, data_dir, VISITS)).awaitTermination()
+    replay_into(warehouse, start_daily_totals, data_dir, VISITS)
     return warehouse.read(DAILY_TOTALS)

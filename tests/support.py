@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,6 +72,28 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unwanted not in plan, f"{unwanted} in\n{plan}"
+
+
+@contextmanager
+def inspecting(spark: SparkSession, inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``inspect`` every frame that is staged or written, since the real work is done there."""
+    kind = type(spark.range(0))
+    checkpoint, write = kind.checkpoint, kind.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "checkpoint", lambda rows: inspect(rows) or checkpoint(rows))
+        patch.setattr(kind, "write", property(lambda rows: inspect(rows) or write(rows)))
+        yield
+
+
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """What lies in the session's scratch folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
+
+
 def lowest_connected(nodes: Iterable, edges: Iterable[tuple]) -> dict:
     """For each node, the lowest node that the edges connect it with."""
     groups = {node: {node} for node in nodes}

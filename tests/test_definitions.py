@@ -10,7 +10,7 @@ from tallyhouse.cli import find_queries
 from tallyhouse.definitions import definition_files
 from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
 from tallyhouse.operators.skew import HOT_ROWS_SETTING
-from tests.support import assert_matches_definition, physical_plan
+from tests.support import assert_matches_definition, assert_scalable, inspecting
 
 QUERIES = find_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
@@ -39,10 +39,11 @@ def outcomes(request, spark):
 
     def run(name, data_dir, session):
         result = QUERIES[name](sessions[session], data_dir)
-        return result.toArrow(), physical_plan(result)
+        assert_scalable(result)
+        return result.toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    with ThreadPoolExecutor(max_workers=5) as threads:
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
+    with inspecting(spark, assert_scalable), ThreadPoolExecutor(max_workers=5) as threads:
         yield {
             (case["name"], case["tables"], case["session"]): threads.submit(
                 run, case["name"], request.getfixturevalue(case["tables"]), case["session"]
@@ -54,8 +55,15 @@ def outcomes(request, spark):
 
 @pytest.mark.parametrize(("name", "tables", "session"), CASES)
 def test_query(request, outcomes, name, tables, session):
-    rows, plan = outcomes[name, tables, session].result()
-    for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
+    rows = outcomes[name, tables, session].result()
     if name in DEFINED:
         assert_matches_definition(rows, name, request.getfixturevalue(tables))
+
+
+def test_a_cross_join_behind_a_written_table_is_noticed(spark, odd_dir, monkeypatch):
+    def every_pair(counts, deliveries):
+        return counts.crossJoin(deliveries.drop("shop_id"))
+
+    monkeypatch.setattr("tallyhouse.plans.marts.stock.prior_deliveries", every_pair)
+    with inspecting(spark, assert_scalable), pytest.raises(AssertionError, match="NestedLoop|Cartesian"):
+        QUERIES["dm_revizion"](spark, odd_dir)

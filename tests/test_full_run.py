@@ -12,13 +12,14 @@ from tallyhouse.plans import full_run
 from tallyhouse.plans.full_run import WRITTEN_TABLES, run_once, run_warehouse
 from tallyhouse.sources.tables import SchemaMismatch
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import bag, write_tables
+from tests.support import bag, scratch_entries, write_tables
 
 
 def test_a_run_stopped_after_every_job_ends_like_an_unbroken_one(
     spark, odd_dir, tmp_path, monkeypatch
 ):
     unbroken, broken = (Warehouse(spark, str(tmp_path / name)) for name in ("unbroken", "broken"))
+    staged_before = scratch_entries(spark)
     run_warehouse(spark, odd_dir, unbroken.root, "night")
 
     later_jobs = [
@@ -38,6 +39,7 @@ def test_a_run_stopped_after_every_job_ends_like_an_unbroken_one(
     run_warehouse(spark, odd_dir, broken.root, "night")
     for table in WRITTEN_TABLES:
         assert bag(broken.read(table)) == bag(unbroken.read(table)), table.name
+    assert scratch_entries(spark) <= staged_before
 
     files_before = set(Path(broken.root).rglob("*"))
     run_warehouse(spark, odd_dir, broken.root, "night")

@@ -13,11 +13,12 @@ from tallyhouse.plans.loading.setup import (
     load_dump,
     load_extracts,
     load_report,
+    set_up_from_extracts,
 )
 from tallyhouse.schemas import DUMP_LINES, EMPLOYEES, MARKET_BANDS, RETAIL_TABLES, SHOPS, VENDORS
 from tallyhouse.sources.jdbc import embedded_database, transfer
 from tallyhouse.sources.sequences import sequence_value
-from tallyhouse.sources.tables import FORMAT_OPTIONS, read_table, read_tables, table_path
+from tallyhouse.sources.tables import FORMAT_OPTIONS, SchemaMismatch, read_table, read_tables, table_path
 from tests.support import assert_matches_definition, bag, frame, stored_rows, write_tables
 
 
@@ -54,6 +55,22 @@ def test_an_extract_loads_as_it_was_written(spark, warehouse, tmp_path, file_for
         load_extracts(tx, str(tmp_path), file_format, [VENDORS])
 
 
+@pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
+def test_an_extract_without_a_column_is_refused_before_any_write(spark, warehouse, tmp_path, file_format):
+    vendors = frame(spark, VENDORS, [(1, "a", "b", 3)]).withColumnRenamed("employers_count", "count")
+    path = table_path(str(tmp_path), VENDORS, file_format)
+    vendors.write.options(**FORMAT_OPTIONS[file_format]).save(path, file_format)
+    with pytest.raises(SchemaMismatch, match="employers_count .* absent"), warehouse.transaction() as tx:
+        load_extracts(tx, str(tmp_path), file_format, [VENDORS])
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_supplied_bands_win_over_the_standard_ones(warehouse, tmp_path):
+    with warehouse.transaction() as tx:
+        set_up_from_extracts(tx, write_tables(tmp_path / "in", market_bands=[("Склад", 9000, 7, 1)]))
+    assert bag(warehouse.read(BAND_SIZES)) == bag([("Склад", 9000)])
+
+
 def test_a_repeated_key_in_one_extract_loads_no_table(warehouse, tmp_path):
     folder = write_tables(tmp_path / "in", shops=[(1,)], deliv_vendors=[(1, "a"), (1, "b")])
     with pytest.raises(ConstraintViolation, match="repeated_key"), warehouse.transaction() as tx:

@@ -12,8 +12,14 @@ from tallyhouse.definitions import sql_definition
 from tallyhouse.plans.inventory.sales import monthly_revenue
 from tallyhouse.plans.lookups.replies import find_stock, json_replies, lookup_revizion, paged_replies
 from tallyhouse.plans.marts.late_changes import correct_stock_mart
-from tallyhouse.plans.marts.profit import INFO_UNKNOWN, profit_mart
-from tallyhouse.plans.marts.stock import STOCK_MART, dm_revizion, refresh_stock_mart, stock_mart
+from tallyhouse.plans.marts.profit import INFO_UNKNOWN, PROFIT_MART, profit_mart, refresh_profit_mart
+from tallyhouse.plans.marts.stock import (
+    EXCESSIVE_GROUPS,
+    STOCK_MART,
+    dm_revizion,
+    refresh_stock_mart,
+    stock_mart,
+)
 from tallyhouse.plans.reports.fact_table import VISIT_FACTS, publish_visit_facts
 from tallyhouse.schemas import DELIVERIES, DUMP_LINES, MARKET_BANDS, REQUESTS, STOCK_COUNTS, VISITS
 from tallyhouse.sources.tables import read_table
@@ -110,8 +116,8 @@ def test_pages_add_up_to_the_reply(spark, odd_dir, small_blocks):
     found = defaultdict(list)
     for page in pages.orderBy("request_id", "page_no").collect():
         assert page.row_count == 4 or page.page_no == page.pages
-        found[page.request_id, "ok"] += json.loads(page.reply)
-    assert found == {key: rows for key, rows in expected_replies(odd_dir).items() if rows}
+        found[page.request_id, page.status] += json.loads(page.reply or "[]")
+    assert found == expected_replies(odd_dir)
 
 
 def test_a_single_lookup_is_pushed_into_the_scan(spark, tiny_dir):
@@ -125,10 +131,25 @@ def test_a_corrected_mart_equals_a_full_rebuild(spark, odd_dir):
     warehouse = scratch_warehouse(spark, odd_dir, STOCK_COUNTS, DELIVERIES)
     with warehouse.transaction() as tx:
         refresh_stock_mart(tx)
+        refresh_profit_mart(tx)
     with warehouse.transaction() as tx:
         assert not correct_stock_mart(tx, read_table(spark, odd_dir, DUMP_LINES)).isEmpty()
     rebuilt = stock_mart(warehouse.read(STOCK_COUNTS), warehouse.read(DELIVERIES))
     assert bag(warehouse.read(STOCK_MART)) == bag(rebuilt)
+    rebuilt = profit_mart(warehouse.read(STOCK_COUNTS), warehouse.read(DELIVERIES))
+    assert bag(warehouse.read(PROFIT_MART)) == bag(rebuilt.drop("scored_rows"))
+
+
+def test_a_total_beyond_bigint_is_quarantined_until_it_is_corrected(spark, warehouse):
+    def refresh(price):
+        with warehouse.transaction() as tx:
+            tx.replace(STOCK_COUNTS, frame(spark, STOCK_COUNTS, [(1, "Соль", 1, JANUARY, 2, price)]))
+            tx.replace(DELIVERIES, frame(spark, DELIVERIES, [(1, 1, 1, JANUARY, 3.0, 1)]))
+            refresh_stock_mart(tx)
+        return bag(tx.read(STOCK_MART), "total_value"), bag(tx.read(EXCESSIVE_GROUPS), "excess.total_value")
+
+    assert refresh(1e30) == (bag([(None,)]), bag([(2e30,)]))
+    assert refresh(4.0) == (bag([(8,)]), {})
 
 
 def test_one_month_of_the_fact_table_is_replaced_alone(spark, warehouse):

@@ -8,6 +8,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.pool import fill
 from tallyhouse.plans.pool.draws import (
@@ -23,8 +24,11 @@ from tallyhouse.plans.pool.draws import (
 from tallyhouse.plans.pool.fill import fill_candidate_pool, fill_pool, fill_pool_from_any_spec
 from tallyhouse.plans.pool.layout import reconcile_pool, spec_entries
 from tallyhouse.plans.pool.spec import DEFAULT_SPEC_JSON, SpecError
+from tallyhouse.plans.pool.store import count_candidates, remaining_candidates, sweep_drawn
+from tallyhouse.plans.settings.versions import Settings
 from tallyhouse.schemas import (
     EMPLOYEES,
+    REQUESTS,
     SETTINGS_LOG,
     SHOPS,
     STOCK_COUNTS,
@@ -34,7 +38,10 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import scratch_warehouse
-from tests.support import bag, frame, stored_rows, write_tables
+from tallyhouse.streaming.runner import replay, replay_into
+from tallyhouse.streaming.sampling import GOVERNED_CYCLES, run_governed_cycles
+from tallyhouse.streaming.settings import start_settings_patches
+from tests.support import bag, frame, inspecting, physical_plan, stored_rows, write_tables
 
 DAY = date(2024, 7, 1)
 
@@ -44,7 +51,7 @@ def at(hour):
 
 
 def version(number, spec=DEFAULT_SPEC_JSON, launched=True, keys=3, draws=4):
-    return (number, launched, "a", "b", VISIT_POOL.name, "drawn", spec, keys, draws, at(number))
+    return (number, launched, "retail", "pools", VISIT_POOL.name, "drawn", spec, keys, draws, at(number))
 
 
 def entry(role="extra", data_type="Integer", function="all"):
@@ -86,8 +93,8 @@ def test_every_employee_gets_the_same_sampled_products_and_shops(spark, small_di
 def test_a_fill_follows_its_seed_and_happens_once_a_day(stocked, monkeypatch):
     def filled(name, day=DAY, seed=1):
         with stocked.transaction() as tx:
-            pool, was_due = fill_pool(tx, name, DEFAULT_SPEC_JSON, 3, day, seed)
-        return bag(stocked.read(pool)), was_due
+            outcome = fill_pool(tx, Settings(pool_name=name, keys_per_column=3), day, seed)
+        return bag(stocked.read(outcome.pool)), outcome.was_due
 
     first, was_due = filled("first")
     assert was_due and first.total() == 18
@@ -98,7 +105,7 @@ def test_a_fill_follows_its_seed_and_happens_once_a_day(stocked, monkeypatch):
     assert len({row[0] for row in filled("first", day=date(2024, 7, 2))[0]}) == 36
 
 
-def test_the_newest_fillable_spec_may_use_any_keys(spark, tmp_path):
+def test_the_newest_fillable_spec_may_use_any_keys(spark, tmp_path, caplog):
     spec = {
         "product": {"revizion_date": entry(data_type="Date")},
         "shops": {
@@ -119,8 +126,9 @@ def test_the_newest_fillable_spec_may_use_any_keys(spark, tmp_path):
         product=[(1, "", 1, DAY), (2, "", 1, DAY), (3, "", 1, None)],
     )
     pool = fill_pool_from_any_spec(spark, data_dir)
-    assert pool.columns == ["id", "pool_date", "product_revizion_date", "shops_city", "shops_square"]
-    assert bag(pool.drop("id")) == bag(product([DAY], [DAY, DAY, None], ["Тверь", None], [7]))
+    assert "version 5 cannot be filled; version used: 2" in caplog.text
+    assert pool.columns[2:] == ["product_revizion_date", "shops_city", "shops_square", "settings_id"]
+    assert bag(pool.drop("id")) == bag(product([DAY], [DAY, DAY, None], ["Тверь", None], [7], [2]))
 
 
 # These specs, with their attempts at injection, are made up for the test.
@@ -139,7 +147,7 @@ def test_the_newest_fillable_spec_may_use_any_keys(spark, tmp_path):
 )
 def test_a_spec_that_cannot_be_filled_is_refused(warehouse, spec):
     with pytest.raises(SpecError), warehouse.transaction() as tx:
-        fill_pool(tx, "pool", json.dumps(spec), 3, DAY)
+        fill_pool(tx, Settings(spec_json=json.dumps(spec), keys_per_column=3), DAY)
     assert warehouse.snapshot().tables() == []
 
 
@@ -192,15 +200,110 @@ def test_pool_and_visits_reflect_one_draw_even_after_a_stop(spark, odd_dir):
         consume_draw(tx, VISIT_POOL, 2, at(9))
         raise KeyboardInterrupt
     with warehouse.transaction() as tx:
-        drawn = consume_draw(tx, VISIT_POOL, 2, at(9))
+        drawn, _ = consume_draw(tx, VISIT_POOL, 2, at(9))
+        drawn_ids, drawn_visits = bag(drawn, "pool_id"), bag(drawn, *VISIT_FIELDS)
         increments = Path(warehouse.root.removeprefix("file:"), "increments")
-        assert list(increments.glob("visits_incr_20240701_0900/*/*.csv"))
+        assert list(increments.glob("visits_incr_20240701_0900-*/*.csv"))
 
     assert not list(increments.rglob("*.csv"))
-    assert bag(warehouse.read(VISIT_POOL), "id") + bag(drawn, "pool_id") == ids_before
-    assert bag(warehouse.read(VISITS), *VISIT_FIELDS) == bag(drawn, *VISIT_FIELDS)
+    assert bag(remaining_candidates(warehouse.snapshot(), VISIT_POOL), "id") + drawn_ids == ids_before
+    assert bag(warehouse.read(VISITS), *VISIT_FIELDS) == drawn_visits
     assert bag(warehouse.read(VISITS), "id") == bag(zip(range(2, 10)))
 
+    with warehouse.transaction() as tx:
+        sweep_drawn(tx, VISIT_POOL)
+    assert bag(warehouse.read(VISIT_POOL), "id") + drawn_ids == ids_before
+    assert count_candidates(warehouse.snapshot(), VISIT_POOL) == ids_before.total() - drawn_ids.total()
+
+
+def test_a_draw_shuffles_only_its_contenders_and_passes_over_drawn_rows(spark):
+    pool = spark.range(50_000).select(
+        *[F.lit(None).cast(kind).alias(name) for name, kind in list(VISIT_POOL.columns.items())[1:]], "id"
+    )
+    pool = pool.withColumn("employers_id", F.expr("id % 5"))
+    earlier = frame(
+        spark, "id bigint, employers_id bigint", bag(draw(pool, 40, seed=1), "pool_id", "employer_id")
+    )
+    staged_sizes = []
+    with inspecting(spark, lambda rows: staged_sizes.append(rows.count())):
+        later = draw(pool, 3, seed=1, drawn_before=earlier)
+    assert 0 < max(staged_sizes) < 1000
+    assert "Range" not in physical_plan(later)
+    assert bag(later) == bag(draw(pool.join(earlier, "id", "left_anti"), 3, seed=1))
+
+
+def test_pools_of_one_name_are_apart_by_namespace_and_draw_on_their_own_sources(spark, stocked):
+    spec = json.dumps({"shops": {"id": entry("primary")}})
+    with stocked.transaction() as tx:
+        tx.append(replace(SHOPS, namespace="branch"), frame(spark, SHOPS, [(77,)]))
+        here = fill_pool(tx, Settings(spec_json=spec), DAY).pool
+        there = fill_pool(
+            tx, Settings(spec_json=spec, pool_namespace="trial", source_namespace="branch"), DAY
+        ).pool
+        for namespaces in (
+            {"source_namespace": "nowhere"}, {"pool_namespace": "retail", "pool_name": "visits"}
+        ):
+            with pytest.raises(SpecError):
+                fill_pool(tx, Settings(spec_json=spec, **namespaces), DAY)
+    assert bag(stocked.read(here), "shops_id") == bag([(1,), (2,)])
+    assert bag(stocked.read(there), "shops_id") == bag([(77,)])
+    assert stocked.read(VISITS).count() == 2
+
+
+def test_every_pool_is_filled_or_refused_by_its_own_newest_spec(spark, tmp_path):
+    spec = json.dumps({"shops": {"id": entry("primary")}})
+    elsewhere = (*version(3, "[]")[:3], "trial", *version(3, "[]")[4:])
+    data_dir = write_tables(
+        tmp_path, pool_specs=[version(1), version(2, spec), elsewhere], shops=[(1,), (2,)]
+    )
+    assert bag(fill.fill_all_pools(spark, data_dir).drop("pool_name")) == bag(
+        [("pools", 2, 2, None), ("trial", 3, 0, "the spec is not a JSON object")]
+    )
+
+
+def patch(number, moment, **fields):
+    return {
+        "request_id": number,
+        "received_at": moment,
+        "route": "patch",
+        "day_gen_store": VISIT_POOL.name,
+        **fields,
+    }
+
+
+def test_a_streamed_patch_stops_the_next_cycle(spark, stocked, tmp_path):
+    with stocked.transaction() as tx:
+        tx.append(SETTINGS_LOG, frame(spark, SETTINGS_LOG, [version(1)]))
+    data_dir = write_tables(tmp_path / "in", api_requests=[patch(1, at(2), launched="False")])
+    replay_into(stocked, start_settings_patches, data_dir, REQUESTS)
+    with stocked.transaction() as tx:
+        assert run_cycle(tx, at(3)) == (0, 0)
+    assert stocked.read(VISITS).count() == 2
+
+
+def test_governed_cycles_obey_the_patches_of_their_time_and_resume(spark, stocked, tmp_path):
+    with stocked.transaction() as tx:
+        tx.append(SETTINGS_LOG, frame(spark, SETTINGS_LOG, [version(2)]))
+    patches = [
+        patch(1, at(4), launched="True", gen_records="1"),
+        patch(2, at(3), launched="False"),
+        patch(3, at(4), launched="no"),
+    ]
+    requests = replay(spark, write_tables(tmp_path / "in", api_requests=patches), REQUESTS)
+    for last_hour in (2, 4):
+        run_governed_cycles(
+            stocked, requests, [at(hour + 1) for hour in range(last_hour)], str(tmp_path / "out")
+        )
+    assert bag(stocked.read(GOVERNED_CYCLES)) == bag(
+        [
+            (at(1), None, False, 0, 0, 0, 2),
+            (at(2), None, True, 18, 12, 6, 14),
+            (at(3), 2, False, 0, 0, 6, 14),
+            (at(4), 1, True, 0, 3, 3, 17),
+        ]
+    )
+    assert not list((tmp_path / "out").iterdir())
+
 
 def test_successive_draws_use_up_the_pool(spark, odd_dir, small_blocks):
     pool = stored_rows(odd_dir, VISIT_POOL)
@@ -230,7 +333,7 @@ def test_cycles_refill_an_empty_day_and_obey_the_settings_of_their_time(spark, s
     assert cycle(4, version(4)) == {(False, 2, 0): 3}
     assert cycle(5) == {(True, 4, 2): 3}
 
-    assert min(row.id for row in stocked.read(VISIT_POOL).collect()) > 19
+    assert min(row.id for row in remaining_candidates(stocked.snapshot(), VISIT_POOL).collect()) > 19
     visits = stocked.read(VISITS).collect()
     assert len(visits) == len({row.id for row in visits}) == 2 + 12 + 6 + 12
 

@@ -4,8 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallyhouse.sources.scratch import scratch_folder, stage, stage_as_table
-from tests.support import bag
+from tallyhouse.sources.scratch import for_the_caller, scratch_folder, stage, stage_as_table, staging
+from tests.support import bag, scratch_entries
 
 
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
@@ -13,21 +13,36 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "trial") != scratch_folder(spark, "trial")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock()
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "trial")
 
 
-@pytest.mark.parametrize("staging", [stage, stage_as_table])
-def test_staged_rows_need_neither_their_input_nor_its_shuffle(spark, tmp_path, staging):
+@pytest.mark.parametrize("keep", [stage, stage_as_table])
+def test_staged_rows_need_neither_their_input_nor_its_shuffle(spark, tmp_path, keep):
     source = str(tmp_path / "source")
     spark.range(9).write.parquet(source)
-    staged = staging(spark.read.parquet(source).selectExpr("id % 3 AS key").groupBy("key").count())
+    staged = keep(spark.read.parquet(source).selectExpr("id % 3 AS key").groupBy("key").count())
 
     spark.range(0).write.parquet(source, mode="overwrite")
     executor = spark._jvm.org.apache.spark.SparkEnv.get()
     executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
     assert bag(staged) == bag([(0, 3), (1, 3), (2, 3)])
+
+
+@pytest.mark.parametrize("keep", [stage, stage_as_table])
+def test_a_block_drops_what_it_staged_but_not_its_result(spark, keep):
+    before = scratch_entries(spark)
+    with staging():
+        with staging():
+            inner = keep(spark.range(3))
+            with for_the_caller():
+                result = keep(inner.where("id > 0"))
+            assert len(scratch_entries(spark) - before) == 2
+        assert len(scratch_entries(spark) - before) == 1
+        assert result.count() == 2
+    assert scratch_entries(spark) <= before

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from tallyhouse.plans.pool.spec import DEFAULT_SPEC_JSON
 from tallyhouse.plans.settings.patches import REJECTED_PATCHES, apply_patches
 from tallyhouse.plans.settings.versions import (
@@ -48,3 +50,22 @@ def test_patches_append_complete_versions_once_and_a_reset_undoes_them(spark, wa
     after_reset = warehouse.read(SETTINGS_LOG)
     assert settings_in_force(after_reset) == Settings(True, "main", DEFAULT_SPEC_JSON, 500, 1)
     assert bag(after_reset.where("id < 5")) == bag(log)
+
+
+@pytest.mark.parametrize("runs", [[[0, 1, 2, 3]], [[2, 3], [0], [1]]], ids=["together", "late"])
+def test_the_settings_of_each_time_do_not_depend_on_when_the_patches_arrive(spark, warehouse, runs):
+    patches = [
+        patch(1, launched="False"),
+        patch(2, pool="other", gen_records="5", received_at=at(3)),
+        patch(3, gen_records="7"),
+        patch(4, gen_records="8"),
+    ]
+    with warehouse.transaction() as tx:
+        add_pool(tx, "main", at(0))
+        add_pool(tx, "other", at(0))
+    for run in runs:
+        with warehouse.transaction() as tx:
+            apply_patches(tx, frame(spark, REQUESTS, [patches[n] for n in run]))
+    log = sorted(warehouse.read(SETTINGS_LOG).collect(), key=lambda version: version.id)
+    in_force = {version.dt.hour: (version.launched, version.gen_records) for version in log}
+    assert in_force == {0: (True, 1), 1: (False, 1), 3: (False, 7), 4: (False, 8)}

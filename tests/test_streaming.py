@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.definitions import sql_definition
-from tallyhouse.plans.marts.profit import PROFIT_MART
-from tallyhouse.plans.marts.stock import STOCK_MART, refresh_stock_mart
+from tallyhouse.plans.loading.dump import merge_dump
+from tallyhouse.plans.marts.profit import PROFIT_MART, profit_mart
+from tallyhouse.plans.marts.stock import STOCK_MART, refresh_stock_mart, stock_mart
 from tallyhouse.plans.visits.table import count_copies
-from tallyhouse.schemas import DELIVERIES, INCREMENTS, REQUESTS, SETTINGS_LOG, STOCK_COUNTS, VISITS
+from tallyhouse.schemas import (
+    DELIVERIES,
+    DUMP_LINES,
+    INCREMENTS,
+    REQUESTS,
+    SETTINGS_LOG,
+    STOCK_COUNTS,
+    VISITS,
+)
 from tallyhouse.sources import files
-from tallyhouse.sources.csv_batches import read_csv_folder
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.warehouse import scratch_warehouse
 from tallyhouse.streaming.marts import start_mart_refresh
@@ -29,10 +38,11 @@ from tallyhouse.streaming.stock import (
 from tallyhouse.streaming.visits import (
     DAILY_TOTALS,
     start_daily_totals,
+    start_folder_loads,
     start_increment_loads,
     start_visit_requests,
 )
-from tests.support import assert_matches_definition, bag, run_sql, stored_rows
+from tests.support import assert_matches_definition, bag, frame, run_sql, session_settings, stored_rows
 
 
 def stop_after_first_commit(start):
@@ -70,16 +80,39 @@ def feed(spark, odd_dir, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("rebuild_share", [0, 1], ids=["rebuilt", "touched_groups_only"])
-def test_both_marts_follow_late_counts_and_deliveries(
-    feed, warehouse, odd_dir, monkeypatch, rebuild_share
-):
-    monkeypatch.setattr("tallyhouse.streaming.marts.REBUILD_SHARE", rebuild_share)
+def test_both_marts_follow_late_counts_and_deliveries(feed, warehouse, odd_dir):
     feed(start_mart_refresh, warehouse, (STOCK_COUNTS, "revizion_date"), (DELIVERIES, "vendor_id"))
     assert_matches_definition(warehouse.read(STOCK_MART), "dm_revizion", odd_dir)
     assert_matches_definition(warehouse.read(PROFIT_MART), "dm_month_profit_by_name", odd_dir)
 
 
+@pytest.mark.parametrize("batch_size", [1, 200])
+def test_the_marts_equal_a_rebuild_whoever_changed_their_inputs(spark, warehouse, tmp_path, batch_size):
+    def deliver(counts, deliveries=()):
+        streams = []
+        for table, rows in ((STOCK_COUNTS, counts), (DELIVERIES, deliveries)):
+            frame(spark, table, rows).coalesce(1).write.parquet(str(tmp_path / table.name), "append")
+            streams.append(watch_folder(spark, str(tmp_path / table.name), table))
+        start_mart_refresh(warehouse, *streams).awaitTermination()
+        inputs = warehouse.read(STOCK_COUNTS), warehouse.read(DELIVERIES)
+        assert bag(warehouse.read(STOCK_MART)) == bag(stock_mart(*inputs))
+        assert bag(warehouse.read(PROFIT_MART)) == bag(profit_mart(*inputs).drop("scored_rows"))
+        return [warehouse.snapshot().folders(mart, [202401]) for mart in (STOCK_MART, PROFIT_MART)]
+
+    def count(number, month):
+        return (number, "чай", 1, date(2024, month, 10), 100 - 10 * month, 2.0)
+
+    january = deliver([count(1, 1), count(2, 2)], [(1, 1, 1, date(2024, 1, 5), 1.0, 3)])
+    assert deliver([count(3, 5)], [(2, 1, 1, date(2024, 4, 5), 1.0, 3)]) == january
+
+    # The dump line is made up for the test.
+    correction = frame(spark, DUMP_LINES, [(1, DELIVERIES.name, "1\t1\t1\t2024-01-05\t99\t3")])
+    with warehouse.transaction() as tx:
+        merge_dump(tx, correction, DELIVERIES)
+    deliver([count(10 + n, 6) for n in range(batch_size)])
+    assert bag(warehouse.read(STOCK_MART), "nearest_price") == bag([(99,)])
+
+
 def test_late_requests_take_effect_in_their_turn(spark, feed, odd_dir):
     warehouse = scratch_warehouse(spark, odd_dir, VISITS)
     feed(start_visit_requests, warehouse, (REQUESTS, "received_at"))
@@ -121,7 +154,7 @@ def test_a_watched_folder_of_csv_files_loads_each_once(spark, odd_dir, tmp_path)
     def deliver(arriving):
         for file in arriving:
             (tmp_path / f"{file['file_id']}.csv").write_bytes((file["csv_text"] or "").encode())
-        return start_increment_loads(warehouse, read_csv_folder(spark, str(tmp_path), watch=True))
+        return start_folder_loads(warehouse, str(tmp_path))
 
     stop_after_first_commit(lambda: deliver(increments[30:]))
     deliver(increments[:30]).awaitTermination()
@@ -132,6 +165,16 @@ def test_a_watched_folder_of_csv_files_loads_each_once(spark, odd_dir, tmp_path)
     assert len(list(Path(tmp_path).glob("*.csv"))) == len(increments)
 
 
+def test_loaded_files_can_be_moved_out_of_the_inbox(spark, warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    with session_settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}):
+        for number in range(3):
+            (inbox / f"{number}.csv").write_text(f"header\n{number},,,,\n")
+            start_folder_loads(warehouse, str(inbox), archive=str(tmp_path / "archive")).awaitTermination()
+    assert bag(warehouse.read(VISITS), "product_id") == bag([(0,), (1,), (2,)])
+    assert not (inbox / "0.csv").exists() and list((tmp_path / "archive").rglob("0.csv"))
+
+
 def test_two_streams_into_the_visits_table_lose_no_row_and_share_no_id(spark, odd_dir, warehouse):
     inserts = replay(spark, odd_dir, REQUESTS, batches=2).where("route = 'insert'")
     increments = replay(spark, odd_dir, INCREMENTS, batches=2)

@@ -4,24 +4,43 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
 from tallyhouse.plans.visits.copies import REMOVED_COPIES, remove_copies
 from tallyhouse.plans.visits.increments import (
     REJECTED_FILES,
+    REJECTED_PATHS,
     RETIRED_FILES,
-    VISITS_EXPORT,
     export_visits,
+    load_csv_files,
     load_increments,
 )
 from tallyhouse.plans.visits.requests import RECEIPTS, REJECTED_REQUESTS, apply_requests
+from tallyhouse.plans.visits.table import TRACED_VISITS
 from tallyhouse.schemas import INCREMENTS, REQUESTS, VISIT_FIELDS, VISITS
 from tallyhouse.sources.csv_batches import read_csv_folder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import scratch_warehouse
-from tests.support import assert_matches_definition, bag, frame
+from tests.support import assert_matches_definition, bag, frame, physical_plan, session_settings
 
 DAY = date(2024, 5, 1)
 NOON = datetime(2024, 5, 1, 12)
 
+NO_BROADCASTS = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# Ten sample visits: product, date, amount, employee and shop.
+SAMPLE_VISITS = [
+    (4864, "2022-11-01", 39.08, 438, 30),
+    (466, "2022-03-22", 114.01, 42, 10),
+    (5856, "2023-04-10", 88.47, 211, 6),
+    (691, "2022-05-10", 3.53, 390, 10),
+    (4178, "2022-06-30", 104.97, 226, 37),
+    (5835, "2022-10-17", 49.24, 317, 15),
+    (4333, "2022-07-14", 137.06, 13, 20),
+    (667, "2023-02-18", 133.87, 101, 6),
+    (9204, "2023-05-12", 45.1, 24, 10),
+    (1349, "2023-05-06", 89.88, 163, 38),
+]
+
 
 def record(product_id, **changes):
     return {**dict(zip(VISIT_FIELDS, (product_id, str(DAY), 0.1, 2, 3))), **changes}
@@ -82,18 +101,54 @@ def test_a_file_loads_whole_and_once(spark, warehouse):
     assert bag(warehouse.read(RETIRED_FILES)) == bag(retired)
 
 
-def test_a_repeated_export_loads_back_without_loss(spark, odd_dir, warehouse):
-    exporter = scratch_warehouse(spark, odd_dir, VISITS)
-    for _ in range(2):
-        with exporter.transaction() as tx:
-            export_visits(tx)
-    (folder,) = exporter.snapshot().folders(VISITS_EXPORT)
-    for path in Path(folder.removeprefix("file:")).glob("batch_label=visits_incr_*/*.csv"):
+def test_a_repeated_export_holds_each_visit_once_and_loads_back(spark, odd_dir, warehouse, tmp_path):
+    visits, folder = read_table(spark, odd_dir, VISITS), tmp_path / "export"
+    export_visits(visits.union(frame(spark, VISITS, [(0, 1, date(1999, 1, 1))])), str(folder))
+    (folder / "_notes.txt").write_text("not the library's")
+    export_visits(visits, str(folder))
+    for path in Path(folder).glob("batch_label=visits_incr_*/*.csv"):
         assert path.read_text().splitlines()[0] == ",".join(VISIT_FIELDS)
+    assert spark.read.csv(str(folder), header=True).count() == visits.count()
+    assert (folder / "_notes.txt").exists()
 
     with warehouse.transaction() as tx:
-        load_increments(tx, read_csv_folder(spark, folder))
-    assert bag(warehouse.read(VISITS), *VISIT_FIELDS) == bag(exporter.read(VISITS), *VISIT_FIELDS)
+        load_csv_files(tx, read_csv_folder(spark, str(folder)))
+    assert bag(warehouse.read(VISITS), *VISIT_FIELDS) == bag(visits, *VISIT_FIELDS)
+
+
+def test_a_large_file_is_read_by_several_tasks_and_still_loads_whole_or_not_at_all(
+    spark, warehouse, tmp_path
+):
+    # The files are made up for the test, and one line of the second is broken on purpose.
+    lines = ["1,,,,", *[f"{n},,,," for n in range(1, 3001)]]
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "good.csv").write_bytes("\r\n".join(lines).encode())
+    (inbox / "bad.csv").write_text("\n".join([*lines[:2500], "x", *lines[2500:]]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert read_csv_folder(spark, str(inbox)).select("block_start").distinct().count() > 5
+        for _ in range(2):
+            with warehouse.transaction() as tx:
+                load_csv_files(tx, read_csv_folder(spark, str(inbox)))
+    loaded = bag(warehouse.read(TRACED_VISITS), "id", "record_no", "product_id")
+    assert loaded == bag((n + 1, n, n) for n in range(1, 3001))
+    assert bag(warehouse.read(REJECTED_PATHS), "reason") == bag([("bad line 2501",)])
+    assert bag(
+        warehouse.read(RETIRED_FILES), "status", "rows_loaded"
+    ) == bag([("loaded", 3000), ("rejected", 0)])
+
+
+def test_a_delete_rewrites_its_own_months_and_leaves_a_plain_scan(spark, warehouse):
+    ten = [dict(zip(VISIT_FIELDS, visit)) for visit in SAMPLE_VISITS]
+    with session_settings(spark, NO_BROADCASTS):
+        send(warehouse, (1, "insert", [*ten, record(1, visit_date="2023-05-31")]))
+        files_before = set(warehouse.read(VISITS).inputFiles())
+        send(warehouse, (2, "delete", ten[-1:]))
+        changed_files = files_before ^ set(warehouse.read(VISITS).inputFiles())
+        assert changed_files and all("/part=202305/" in path for path in changed_files)
+        assert "Exchange" not in physical_plan(warehouse.read(VISITS))
+        send(warehouse, (3, "delete", ten))
+    assert bag(warehouse.read(RECEIPTS), "rows_in", "rows_changed") == bag([(11, 11), (1, 1), (10, 9)])
+    assert bag(warehouse.read(VISITS), "product_id") == bag([(1,)])
 
 
 def test_removed_copies_are_recorded_once(spark, warehouse):

@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.schemas import Table
-from tallyhouse.sources import warehouse as warehouse_module
+from tallyhouse.sources.changes import compact, upsert
 from tallyhouse.sources.sequences import reserve_ids
 from tallyhouse.sources.warehouse import Warehouse, WriteConflict
 from tests.support import bag, frame, physical_plan
 
 NOTES = Table("test", "notes", {"id": "bigint", "text": "string"}, key=["id"])
 OTHER = replace(NOTES, name="other")
+BY_LENGTH = replace(NOTES, name="by_length", partition_by="length(text)")
 
 
 def change(warehouse, action, *rows, table=NOTES):
@@ -42,36 +43,37 @@ def test_a_failed_write_changes_no_table_and_leaves_no_files(spark, warehouse):
     assert bag(warehouse.read(NOTES)) == bag([(1, "old")])
     assert warehouse.read(OTHER).isEmpty()
     assert warehouse.snapshot().mark("done") is None
-    assert len(list(Path(warehouse.root).glob("test/*/write_id=*"))) == 1
+    assert len(list(Path(warehouse.root).glob("test/*/write=*"))) == 1
 
 
-def test_writers_of_different_tables_both_commit(spark, warehouse):
-    with warehouse.transaction() as tx:
-        tx.append(NOTES, frame(spark, NOTES, [(1, "slow")]))
-        change(Warehouse(spark, warehouse.root), "append", (2, "fast"), table=OTHER)
-    assert bag(warehouse.read(NOTES).union(warehouse.read(OTHER))) == bag([(1, "slow"), (2, "fast")])
-
-
-def test_the_slower_of_two_writers_of_one_table_is_refused(spark, warehouse):
-    with pytest.raises(WriteConflict, match="test.notes"), warehouse.transaction() as tx:
+@pytest.mark.parametrize("table", [NOTES, OTHER])
+def test_the_slower_of_two_writers_is_refused(spark, warehouse, table):
+    with pytest.raises(WriteConflict), warehouse.transaction() as tx:
         tx.append(NOTES, frame(spark, NOTES, [(1, "slow")]))
-        change(Warehouse(spark, warehouse.root), "append", (2, "fast"))
-    assert bag(warehouse.read(NOTES)) == bag([(2, "fast")])
+        change(Warehouse(spark, warehouse.root), "append", (2, "fast"), table=table)
+    assert bag(warehouse.read(NOTES).union(warehouse.read(OTHER))) == bag([(2, "fast")])
     assert warehouse.unused_folders() == []
 
 
-def test_changes_apply_in_order_and_are_folded_in_when_there_are_many(warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 2)
-    change(warehouse, "append", (1, "a"), (2, "a"), (None, "a"))
-    change(warehouse, "upsert", (None, "b"), (3, "b"))
-    change(warehouse, "delete", (1,), (3,))
-    change(warehouse, "append", (1, "back"))
-    assert bag(warehouse.read(NOTES)) == bag([(1, "back"), (2, "a"), (None, "b")])
+def test_an_upsert_rewrites_only_the_partitions_that_a_key_leaves_or_enters(spark, warehouse):
+    change(warehouse, "append", (1, "a"), (2, "a"), (None, "bb"), (4, "dddd"), table=BY_LENGTH)
+    untouched = warehouse.snapshot().folders(BY_LENGTH, [4])
+    with warehouse.transaction() as tx:
+        upsert(tx, BY_LENGTH, frame(spark, NOTES, [(1, "ccc"), (None, None), (5, "a")]))
+    assert bag(warehouse.read(BY_LENGTH)) == bag([(1, "ccc"), (2, "a"), (None, None), (4, "dddd"), (5, "a")])
+    assert warehouse.snapshot().folders(BY_LENGTH, [2, 4]) == untouched
+    assert "Join" not in physical_plan(warehouse.read(BY_LENGTH))
+
 
-    change(warehouse, "upsert", (2, "c"))
-    assert bag(warehouse.read(NOTES)) == bag([(1, "back"), (2, "c"), (None, "b")])
-    assert len(warehouse.snapshot().folders(NOTES)) == 1
-    assert "Join" not in physical_plan(warehouse.read(NOTES))
+def test_compacting_gathers_only_scattered_partitions(warehouse):
+    change(warehouse, "append", (1, "a"), (2, "bb"), table=BY_LENGTH)
+    change(warehouse, "append", (3, "c"), table=BY_LENGTH)
+    untouched = warehouse.snapshot().folders(BY_LENGTH, [2])
+    with warehouse.transaction() as tx:
+        compact(tx, BY_LENGTH)
+    assert len(tx.folders(BY_LENGTH, [1])) == 1
+    assert tx.folders(BY_LENGTH, [2]) == untouched
+    assert bag(warehouse.read(BY_LENGTH), "id") == bag([(1,), (2,), (3,)])
 
 
 def test_an_adopted_source_is_only_read_and_added_columns_survive(spark, warehouse, tmp_path):
@@ -81,10 +83,9 @@ def test_an_adopted_source_is_only_read_and_added_columns_survive(spark, warehou
     wider = replace(NOTES, columns={**NOTES.columns, "author": "string"})
     with warehouse.transaction() as tx:
         tx.create(NOTES, source=str(source))
-        tx.delete(NOTES, frame(spark, NOTES, [(1,)]))
         tx.append(wider, frame(spark, wider, [(3, "c", "me")]))
-        tx.compact(NOTES)
-    assert bag(warehouse.read(wider)) == bag([(2, "b", None), (3, "c", "me")])
+        upsert(tx, NOTES, frame(spark, NOTES, [(1, "new")]))
+    assert bag(warehouse.read(wider)) == bag([(1, "new", None), (2, "b", None), (3, "c", "me")])
     assert {path: path.read_bytes() for path in source.iterdir()} == files_before
 
 
@@ -92,7 +93,7 @@ def test_a_table_name_cannot_lead_out_of_the_warehouse(warehouse):
     sly = replace(NOTES, name="../../up *")
     change(warehouse, "append", (1, "a"), table=sly)
     (folder,) = warehouse.snapshot().folders(sly)
-    assert Path(folder).resolve().parents[1] == Path(warehouse.root, "test")
+    assert Path(folder).resolve().parents[2] == Path(warehouse.root, "test")
     assert bag(warehouse.read(sly)) == bag([(1, "a")])
 
 
