@@ -14,6 +14,7 @@ from tallyhouse.llm.jaccard import JaccardJoin, Similarity
 from tallyhouse.llm.packing import pack
 from tallyhouse.llm.queries import QUALITY_THRESHOLD, SEQUENCE_TOKENS, quality_model, training_pieces
 from tallyhouse.llm.substrings import remove_repeats
+from tallyhouse.sources.scratch import for_the_caller, staging
 
 NEAR_DUPLICATES = Similarity(shingle_words=5, percent=80)
 REPEATED_WORDS = 50
@@ -45,7 +46,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(F.when(F.col("n_removed") > 0, row).otherwise(F.col("row")).alias("row")).select("row.*")
+    return (
+        cut.select(F.when(F.col("n_removed") > 0, row).otherwise(F.col("row")).alias("row")).select("row.*")
+    )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +68,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, each result being written as Parquet and read again."""
+    return _after(spark, sf_dir, STAGES)
+
+
+def _after(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """The written result of the last stage. Its input and what it staged are dropped once that exists."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
+    with staging():
+        result = stage(spark, _after(spark, sf_dir, earlier), sf_dir)
+        with for_the_caller():
+            return settle(result)
