@@ -234,8 +234,7 @@ class JaccardJoin:
         residents = _relabel(alone, merges[0])
         visits = settle(self._visits(residents))
         if not visits.isEmpty():
-            hosts = _join(residents, visits.select("tile").distinct(), "tile")
-            merges.append(connected_components(self._verify(hosts, visits).select("left", "right")))
+            merges.append(connected_components(self._verify(residents, visits).select("left", "right")))
 
         nodes = self._nodes.withColumn("label", F.col("node"))
         for merged in merges:
