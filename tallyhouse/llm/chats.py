@@ -108,6 +108,10 @@ class Layout:
     def paths(self) -> list[str]:
         return sorted({path for rule in self.rules for path in rule.paths})
 
+    @property
+    def is_one_turn(self) -> bool:
+        return any(isinstance(rule, Numbered) for rule in self.rules)
+
 
 _SYSTEM = Said("system", ["system", "system_prompt"], optional=True)
 
@@ -192,9 +196,10 @@ def fingerprinted(
     """Per record ``conv_id``, the ``record`` as a variant, its ``paths``, ``fingerprint`` and ``layout``.
 
     A record is the JSON text in ``json_column``, or else the row's other columns. Only fields that hold
-    a value count as its paths. The hash of those paths that some layout needs selects the layout. If it
-    names none, the first layout is taken whose fields all hold a value, then the first whose fields
-    are all there, if only as nulls. Failing that, as for bad JSON, the layout is null.
+    a value count as its paths, except that the fields of a single turn count together. The hash of those
+    paths that some layout needs selects the layout. If it names none, the first layout is taken whose
+    fields all hold a value, then the first whose fields are all there, if only as nulls. Failing that,
+    as for bad JSON, the layout is null.
     """
     if json_column:
         record = F.try_parse_json(F.col(json_column))
@@ -204,7 +209,11 @@ def fingerprinted(
     described = records.select(F.col(id_column).alias("conv_id"), record.alias("record"))
     described = described.withColumn("fields", _nested_fields(F.col("record"), F.lit(""), PATH_DEPTH))
     filled = F.filter("fields", lambda field: field["is_filled"])["path"]
-    described = described.withColumn("paths", F.sort_array(filled))
+    paths = filled
+    for turn_paths in (F.lit(layout.paths) for layout in layouts if layout.is_one_turn):
+        whole_turn = F.array_union(paths, F.array_intersect("fields.path", turn_paths))
+        paths = F.when(F.arrays_overlap(filled, turn_paths), whole_turn).otherwise(paths)
+    described = described.withColumn("paths", F.sort_array(paths))
 
     def first_within(paths: Column) -> Column:
         fits = [
@@ -261,7 +270,7 @@ def canonical_turns(
     turns = fingerprinted(records, id_column, json_column, layouts).select(
         "conv_id", "layout", F.posexplode(F.coalesce(*mapped)).alias("place", "said")
     )
-    numbered = [layout.name for layout in layouts if any(isinstance(rule, Numbered) for rule in layout.rules)]
+    numbered = [layout.name for layout in layouts if layout.is_one_turn]
     turn = F.when(F.col("layout").isin(numbered), F.col("said.number")).otherwise(F.col("place"))
     return turns.select("conv_id", "layout", turn.alias("turn"), "said.role", "said.text")
 
