@@ -193,7 +193,7 @@ def _source_facts(
         return _source_rows(sources, column).agg(facts).scalar().alias(column.name)
 
     key_count = keys.agg(F.count("*")).scalar().alias("key_count")
-    one_row = sources.spark.range(1, numPartitions=1)
+    one_row = keys.sparkSession.range(1, numPartitions=1)
     return one_row.select(key_count, *map(sampled_keys, extras), *map(bounds, ranges)).first()
 
 
