@@ -173,7 +173,7 @@ class JaccardJoin:
         texts = join_null_safe(self._texts, self._nodes.hint("merge"), _ROW_KEY).select("node", "text")
         sent = texts.mapInArrow(lambda batches: _post_blocks(batches, similarity, buckets), PARCELS)
         shared = settle(
-            per_bucket(sent, _POSTINGS, _shared_postings, "block bigint, sketch bigint, spare int")
+            per_bucket(sent, buckets, _POSTINGS, _shared_postings, "block bigint, sketch bigint, spare int")
         )
 
         owners = shared.groupBy("block").agg(F.count("*").alias("owners"), F.min("sketch").alias("hub"))

@@ -19,18 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.llm.frames import shuffle_partitions
 from tallyhouse.llm.words import run_bounds
 
-PARCELS = "bucket bigint, records binary"
+PARCELS = "bucket int, records binary"
 
 # Bytes of records that a task gathers before it sends them, and that a bucket is meant to receive.
 GATHERED_BYTES = 16 << 20
 BUCKET_BYTES = 6 << 20
+BUCKETS_PER_TASK = 6
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def bucket_count(spark: SparkSession, total_bytes: float) -> int:
-    """Enough buckets for each to fit in memory, and for every partition to get several."""
-    return max(math.ceil(total_bytes / BUCKET_BYTES), 4 * shuffle_partitions(spark))
+    """Enough buckets for each to fit in memory, and for every shuffle partition to get its share."""
+    return max(math.ceil(total_bytes / BUCKET_BYTES), BUCKETS_PER_TASK * shuffle_partitions(spark))
 
 
 def gathered(batches: Iterable[pa.RecordBatch]) -> Batches:
@@ -55,12 +56,16 @@ def wrap(records: pa.RecordBatch, hashes: np.ndarray, buckets: int) -> pa.Record
     compress = zstandard.ZstdCompressor(level=1).compress
     parcels = [compress(records[start:stop].serialize()) for start, stop in pairwise(bounds.tolist())]
     return pa.record_batch(
-        {"bucket": homes[bounds[:-1]].astype(np.int64), "records": pa.array(parcels, pa.binary())}
+        {"bucket": homes[bounds[:-1]].astype(np.int32), "records": pa.array(parcels, pa.binary())}
     )
 
 
 def per_bucket(
-    parcels: DataFrame, records: pa.Schema, function: Callable[[Batches], Batches], result_schema: str
+    parcels: DataFrame,
+    buckets: int,
+    records: pa.Schema,
+    function: Callable[[Batches], Batches],
+    result_schema: str,
 ) -> DataFrame:
     """Deliver the parcels, and call ``function`` with the stream of each bucket's records."""
 
@@ -74,5 +79,6 @@ def per_bucket(
         for _, contents in groupby(arrivals, itemgetter(0)):
             yield from function(map(itemgetter(1), contents))
 
-    delivered = parcels.repartition("bucket").sortWithinPartitions("bucket")
-    return delivered.mapInArrow(open_buckets, result_schema)
+    # Hashing so few buckets would give some tasks twice their share.
+    delivered = parcels.repartitionById(math.ceil(buckets / BUCKETS_PER_TASK), "bucket")
+    return delivered.sortWithinPartitions("bucket").mapInArrow(open_buckets, result_schema)
