@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
+from copy import copy
 from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
@@ -23,8 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import broadcast_with_code, per_text
-from tallyhouse.llm.token_memo import ENCODED_BYTES, TOKEN_ID, TokenMemo
+from tallyhouse.llm.frames import per_task, struct_array, tidy
+from tallyhouse.llm.token_memo import TOKEN_ID, TokenMemo
 from tallyhouse.llm.words import Ragged, Texts, bounds_of, ranges
 
 # The split pattern of GPT-2 and of the vocabularies that follow it.
@@ -33,6 +34,8 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # From this many pieces of similar length on, their trees are faster when NumPy works them in step.
 _IN_STEP = 24
 
+_LISTS_AT_ONCE = 256
+
 _NO_RANK = (1 << 31) - 1
 _POSITION_BITS = 32
 _POSITION = (1 << _POSITION_BITS) - 1
@@ -46,6 +49,8 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = GPT2_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if regex.compile(pattern).groups:
+            raise ValueError("write the groups of a split pattern as (?:...)")
         self.ranks = dict(ranks)
         self.pattern = pattern
 
@@ -91,19 +96,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     A null or empty text has no ids, and a long one is encoded whole. Each row stands alone, so
     repeated rows stay and no rows give no rows. Other columns are kept, unless named ``token_ids``.
     """
-    memo = broadcast_with_code(
-        documents.sparkSession, TokenMemo(partial(merge_pieces, vocabulary=vocabulary))
-    )
-    pattern = regex.compile(vocabulary.pattern)
-    if pattern.groups:
-        raise ValueError("write the groups of a split pattern as (?:...)")
-
-    def encode_texts(texts: Texts) -> pa.Array:
-        pieces = [pattern.findall(row.tobytes().decode(errors="replace")) for row in texts]
-        all_pieces = pa.array(list(chain.from_iterable(pieces)), pa.large_string())
-        return memo.value.ids(all_pieces, bounds_of([len(row) for row in pieces])).to_lists()
-
-    return documents.withColumn("token_ids", per_text(encode_texts, "array<int>", text, ENCODED_BYTES))
+    ids = per_task(partial(_encode_slices, vocabulary=vocabulary), "array<int>", text)
+    return documents.withColumn("token_ids", ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -111,24 +105,48 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
 
     It is null if the list is null or holds a null or unknown id. Rows and columns are as in ``encode``.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    tokens = vocabulary.tokens
 
+    @tidy
     def decode_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = shared.value
         for batch in batches:
-            sizes = batch.value_lengths().fill_null(0).to_numpy()
-            for some, lists in Ragged(batch.flatten().fill_null(-1).to_numpy(), bounds_of(sizes)).slices():
-                spelled = tokens.take(np.minimum(lists.values.view(np.uint32), len(tokens) - 1))
-                unknown = np.flatnonzero(spelled.is_null().to_numpy(zero_copy_only=False))
-                is_bad = np.diff(unknown.searchsorted(lists.bounds)) > 0
-                is_bad |= batch[some].is_null().to_numpy(zero_copy_only=False)
-                data = Texts.of(spelled.fill_null(b""))
-                decoded = Ragged(data.values, data.bounds[lists.bounds]).to_binary()
-                yield decoded.take(pa.array(np.arange(len(lists)), mask=is_bad))
+            for start in range(0, len(batch), _LISTS_AT_ONCE):
+                yield _spell(batch[start : start + _LISTS_AT_ONCE], tokens)
 
     return rows.withColumn("decoded", F.arrow_udf(decode_lists, "binary")(F.col(ids).cast("array<int>")))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+
+    def there_and_back(slices: Iterator[Texts]) -> Iterator[pa.Array]:
+        for ids in _encode_slices(slices, vocabulary):
+            yield struct_array(token_ids=ids, decoded=_spell(ids, vocabulary.tokens))
+
+    result = per_task(there_and_back, "token_ids array<int>, decoded binary", text)
+    return documents.withColumns({name: result[name] for name in ("token_ids", "decoded")})
+
+
+def _encode_slices(slices: Iterator[Texts], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    # The copy's lookup tables go when the task ends.
+    memo = TokenMemo(partial(merge_pieces, vocabulary=copy(vocabulary)))
+    for texts in slices:
+        pieces = [regex.findall(vocabulary.pattern, row.tobytes().decode(errors="replace")) for row in texts]
+        all_pieces = pa.array(list(chain.from_iterable(pieces)), pa.large_string())
+        yield memo.ids(all_pieces, bounds_of([len(row) for row in pieces])).to_lists()
+
+
+def _spell(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+    spelled = tokens.take(np.minimum(ids, len(tokens) - 1))
+    unknown = np.flatnonzero(spelled.is_null().to_numpy(zero_copy_only=False))
+    is_bad = (np.diff(unknown.searchsorted(bounds)) > 0) | lists.is_null().to_numpy(zero_copy_only=False)
+    data = Texts.of(spelled.fill_null(b""))
+    decoded = Ragged(data.values, data.bounds[bounds]).to_binary()
+    return decoded.take(pa.array(np.arange(len(lists)), mask=is_bad))
+
+
 def merge_pieces(pieces: Texts, vocabulary: Vocabulary) -> Ragged:
     """The token ids of each piece. One that is itself a token is taken whole, as tiktoken does."""
     tokens, sizes = vocabulary.byte_ids[pieces.values], pieces.sizes

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import pickle
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial, wraps
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.words import SLICE_BYTES, Texts
+from tallyhouse.llm.words import Texts
 from tallyhouse.sources.scratch import stage_as_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,27 +26,33 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
-def per_text(
-    function: Callable[[Texts], pa.Array], result_type: str, text: Column | str, size: int = SLICE_BYTES
+def per_text(function: Callable[[Texts], pa.Array], result_type: str, text: Column | str) -> Column:
+    """The column that ``function`` computes, given a slice of whole texts at a time."""
+    return per_task(partial(map, function), result_type, text)
+
+
+def per_task(
+    function: Callable[[Iterator[Texts]], Iterator[pa.Array]], result_type: str, text: Column | str
 ) -> Column:
-    """The column that ``function`` computes, given about ``size`` bytes of whole texts at a time."""
+    """``per_text`` for a function that goes through all slices of a task, and so can keep state."""
 
+    @tidy
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for _, texts in Texts.of(batch).slices(size):
-                yield function(texts)
+        return function(texts for batch in batches for _, texts in Texts.of(batch).slices())
 
     return F.arrow_udf(apply, result_type)(utf8(text))
 
 
-def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of this package, which a plain broadcast would expect executors to import."""
+def tidy(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task hand its freed memory back to the system, since Spark keeps idle workers alive."""
 
-    class WithCode:
-        def __reduce__(self) -> tuple:
-            return pickle.loads, (cloudpickle.dumps(value),)
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
-    return spark.sparkContext.broadcast(WithCode())
+    return run
 
 
 def struct_array(**fields: object) -> pa.Array:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,10 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.frames import broadcast_with_code, settle, shuffle_partitions, unused_name, utf8
-from tallyhouse.llm.token_memo import ENCODED_BYTES, TOKEN_ID, TokenMemo
+from tallyhouse.llm.frames import settle, shuffle_partitions, tidy, unused_name, utf8
+from tallyhouse.llm.token_memo import TOKEN_ID, TokenMemo
 from tallyhouse.llm.words import Ragged, Texts, bounds_of, group_numbers, ranges
 
+_CHUNKS_AT_ONCE = 256
+
 
 class ByteLevelTokenizer:
     """A ``tokenizers`` file that splits text as GPT-2 does, without normalizing it first."""
@@ -41,30 +42,27 @@ class ByteLevelTokenizer:
         if not splits_plainly or splitter.get("add_prefix_space") or parts.get("normalizer") or adds_words:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def encoder(self) -> Callable[[Texts], Ragged]:
+        """Load the tokenizer, as a function that gives the ids of each of some chunks on its own."""
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        ids = self._tokenizer.get_vocab()
-        return np.bincount(list(ids.values()), [len(token) for token in ids]).astype(np.int64)
-
-    def encode(self, chunks: Texts) -> Ragged:
-        """The ids of each chunk on its own."""
-        strings = chunks.to_binary().cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        lists = [strings[start : start + 256] for start in range(0, len(strings), 256)]
-        ids = []
-        for some in lists:
-            ids += self._tokenizer.encode_batch_fast(
-                [some], is_pretokenized=True, add_special_tokens=False
-            )[0].ids
-        ids = np.array(ids, TOKEN_ID)
-        return Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), chunks.bounds))
+        vocabulary = tokenizer.get_vocab()
+        token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+        def encode(chunks: Texts) -> Ragged:
+            strings = [chunk.decode(errors="replace") for chunk in chunks.to_binary().to_numpy(False)]
+            ids = []
+            for start in range(0, len(strings), _CHUNKS_AT_ONCE):
+                some = [strings[start : start + _CHUNKS_AT_ONCE]]
+                ids += (
+                    tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
+                )
+            ids, bounds = np.array(ids, TOKEN_ID), Texts.of(pa.array(strings)).bounds
+            return Ragged(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds))
+
+        return encode
 
     @staticmethod
     def chunks(texts: Texts) -> Texts:
@@ -93,13 +91,14 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
-    memo = broadcast_with_code(documents.sparkSession, TokenMemo(tokenizer.encode))
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = TokenMemo(tokenizer.encoder())
         for batch in batches:
-            for rows, texts in Texts.of(batch["text"]).slices(ENCODED_BYTES):
-                chunks = ByteLevelTokenizer.chunks(texts)
-                ids = memo.value.ids(chunks.to_binary(), np.searchsorted(chunks.bounds, texts.bounds))
+            for rows, texts in Texts.of(batch["text"]).slices():
+                chunks = tokenizer.chunks(texts)
+                ids = memo.ids(chunks.to_binary(), np.searchsorted(chunks.bounds, texts.bounds))
                 counts = ids.sizes // capacity + 1
                 owners, numbers = group_numbers(counts), ranges(0, counts)
                 stops = ids.sizes[owners] % capacity + 1 + numbers * capacity

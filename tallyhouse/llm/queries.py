@@ -57,7 +57,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """For every document the number and digest of its token ids, and the digest of their decoding."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     documents = read_corpus_table(spark, data_dir, "documents")
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.round_trip(documents, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

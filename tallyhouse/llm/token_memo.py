@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyhouse.llm.words import Ragged, Texts
 
 TOKEN_ID = np.dtype("<i4")
 
-# The more text is encoded at a time, the fewer of its pieces are distinct.
-ENCODED_BYTES = 2 << 20
-
-# A memo stays within about this much memory; an entry costs this much besides its contents.
-MEMO_BYTES = 64 << 20
-_ENTRY_BYTES = 130
+# A memo starts afresh when it holds this much, and finds its entries through this many hash slots.
+MEMO_BYTES = 32 << 20
+MEMO_SLOTS = 1 << 22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -31,28 +28,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class TokenMemo:
-    """Remembers the ids that ``encode`` gives for pieces. As a broadcast, it serves all tasks of a worker."""
+    """Remembers, for the length of a task, the ids that ``encode`` gives for pieces of text."""
 
     def __init__(self, encode: Callable[[Texts], Ragged]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(MEMO_SLOTS, np.int32)
+        self._pieces = self._ids = pa.array([b""], pa.large_binary())
 
     def ids(self, pieces: pa.Array, bounds: np.ndarray) -> Ragged:
         """The token ids of texts, of which text ``i`` is pieces ``bounds[i]`` to ``bounds[i + 1]``."""
-        if self._size > MEMO_BYTES:
-            # The pieces that came first tend to be the common ones.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._size = sum(len(piece) + len(ids) + _ENTRY_BYTES for piece, ids in self._known.items())
+        if self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget()
         coded = pieces.cast(pa.large_binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(encoded, None))
-        if len(new):
-            texts = Texts.of(coded.dictionary.take(new))
-            ids = self._encode(texts)
-            encoded[new] = ids.to_binary().to_numpy(zero_copy_only=False)
-            self._known.update(zip(distinct[new], encoded[new]))
-            self._size += texts.values.nbytes + ids.values.nbytes + _ENTRY_BYTES * len(new)
-        in_order = Texts.of(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        slots = Texts.of(coded.dictionary).hashes() % np.uint64(MEMO_SLOTS)
+        entries = self._slots[slots]
+        is_new = pc.not_equal(self._pieces.take(entries), coded.dictionary)
+        if len(new := np.flatnonzero(is_new.to_numpy(zero_copy_only=False))):
+            entries[new] = self._slots[slots[new]] = len(self._pieces) + np.arange(len(new))
+            unknown = coded.dictionary.take(new)
+            self._pieces = pa.concat_arrays([self._pieces, unknown])
+            self._ids = pa.concat_arrays([self._ids, self._encode(Texts.of(unknown)).to_binary()])
+        in_order = Texts.of(self._ids.take(entries).take(coded.indices))
         return Ragged(in_order.values.view(TOKEN_ID), in_order.bounds[bounds] // TOKEN_ID.itemsize)

@@ -117,6 +117,10 @@ class Texts(Ragged):
         is_capital = self.values - np.uint8(ord("A")) < 26
         return Texts(self.values + is_capital.view(np.uint8) * np.uint8(32), self.bounds)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every whole text."""
+        return Words(self.values, self.bounds[:-1], self.bounds[1:], np.arange(len(self) + 1)).hashes()
+
     def words(self, in_word: np.ndarray | None = None) -> Words:
         """The runs of bytes marked ``in_word``; by default all but ASCII white space."""
         if in_word is None:

@@ -26,7 +26,6 @@ def library_encoder(vocabulary):
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(token_memo, "MEMO_BYTES", 10_000)
-    monkeypatch.setattr(bpe, "ENCODED_BYTES", 20_000)
     random = Random(1)
     characters = "ab AB's'll 12\n\t\r.,!é漢😀  \x1c\x85́"
     rows = with_odd_rows(
@@ -34,11 +33,12 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, mon
             *["".join(random.choices(characters, k=300)) for _ in range(60)],
             "\n".join(token.decode(errors="ignore") for token in vocabulary.ranks),
             "".join(random.choices("etaoin", k=30_000)),
-            f"<|endoftext|>{' ' * 3000}{prose(random, 20_000)}",
+            f"<|endoftext|>{' ' * 3000}{prose(random, 220_000)}",
         ]
     )
     encoder = library_encoder(vocabulary)
     result = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary).collect()
+    assert bpe.round_trip(documents(spark, rows), vocabulary).collect() == result
     assert bag((row.doc_id, tuple(row.token_ids), bytes(row.decoded), row.node) for row in result) == bag(
         (
             doc_id, tuple(encoder.encode_ordinary(text or "")), (text or "").encode(), "extra"
