@@ -25,19 +25,23 @@ DEALS = 24
 # Every cohort is taken to have this many more shops without the name, so that a tiny one proves little.
 DOUBT = 3
 
+# The whole chain is a cohort too, but says much less about a shop than those of its own kind.
+CHAIN = 0
+CHAIN_WEIGHT = 0.25
+
 
 def recommend_products(listings: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """The ``k`` best-scoring names that each shop lacks, from rows of shop and ``product_name``.
 
-    A name scores the highest share of shops that stock it in any cohort of the shop; the whole chain is
-    one of them. The ranking over all names is exact: a shop with ``n`` names lacks at least ``k`` of a
-    cohort's first ``n + k``, so no later name can place by way of that cohort.
+    A name scores the highest share of shops that stock it in any cohort of the shop. The ranking over all
+    names is exact: a shop with ``n`` names lacks at least ``k`` of a cohort's first ``n + k``, so no later
+    name can place by way of that cohort.
     """
     listings = stage(listings.select(*SERIES).distinct())
     hashes = [f"min(xxhash64({seed}, {deal}, product_name))" for deal in range(DEALS)]
     members = stage(
         listings.groupBy("shop_id")
-        .agg(F.count("*").alias("names"), F.expr(f"array(0L, {', '.join(hashes)}) AS cohorts"))
+        .agg(F.count("*").alias("names"), F.expr(f"array({CHAIN}L, {', '.join(hashes)}) AS cohorts"))
         .select("shop_id", "names", F.explode("cohorts").alias("cohort"))
     )
     stocked = stage(members.join(listings, "shop_id").groupBy("cohort", "product_name").count())
@@ -49,7 +53,7 @@ def recommend_products(listings: DataFrame, k: int = 5, seed: int = DEFAULT_SEED
         wanted.withColumn("rank", F.expr(f"explode(sequence(1, names + {k}))"))
         .transform(join_null_safe, ranked, ["cohort", "rank"])
         .groupBy(*SERIES)
-        .agg(F.expr(f"max(count / (shops + {DOUBT})) AS score"))
+        .agg(F.expr(f"max(IF(cohort = {CHAIN}, {CHAIN_WEIGHT}D, 1) * count / (shops + {DOUBT})) AS score"))
         .join(listings, SERIES, "left_anti")
     )
     best = top_per_group(scores, ["shop_id"], [F.desc("score"), "product_name"], k, rank_as="place")
