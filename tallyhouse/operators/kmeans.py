@@ -1,7 +1,7 @@
 """K-means on all rows, whose result depends only on the seed.
 
 MLlib's also depends on how the rows are partitioned, and fails with fewer distinct points than k.
-Several attempts share every pass over the points, and only their centres reach the driver.
+Several attempts share every pass over the points, and only their centres are collected.
 """
 
 from __future__ import annotations

@@ -296,7 +296,7 @@ def fill_all_pools(
 ) -> DataFrame:
     """Fill every pool of every namespace by its newest spec; report its rows, or why it was refused.
 
-    Each pool is a table and a job of its own, so its one row of settings comes to the driver.
+    Each pool is a table and a job of its own, so its one row of settings is collected.
     """
     log = read_table(spark, data_dir, POOL_SPECS)
     warehouse, report = scratch_warehouse(spark, data_dir, *RETAIL_TABLES), []
