@@ -132,10 +132,11 @@ class _Page:
     """One page, seen with the ``template`` texts and the ``records`` that its wrapper has found."""
 
     def __init__(self, root: Element, template: set[Element], records: set[Element]):
-        self._template, self._records = template, records
+        self._records = records
         paths = dict(_readable(root, (root,)))
         self._paths = {run: path for run, path in paths.items() if _within(path, "main")} or paths
         self._weights = {run: (run.chars - run.link_chars) * (run not in template) for run in self._paths}
+        self._varying = {element for run, path in paths.items() if run not in template for element in path}
         titles = [run for run, path in self._paths.items() if path[-1].tag in ("h1", "h2")]
         self._headline = min(
             (run for run in titles if run not in template),
@@ -216,8 +217,7 @@ class _Page:
             return True
         if not set_apart:
             return False
-        is_notice = run in self._template and self._template.issuperset(set_apart[-1].runs())
-        return is_notice or not self._records.isdisjoint(set_apart)
+        return set_apart[-1] not in self._varying or not self._records.isdisjoint(set_apart)
 
 
 def _stories(pages: list[Element]) -> dict[Element, str]:
