@@ -13,6 +13,16 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    NullType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tallyhouse.operators.ordered import running_sum, scan
 
@@ -22,6 +32,8 @@ PATH_DEPTH = 3
 # Other names that lists of messages have for the canonical roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
+_PLAIN_TYPES = ("string", "boolean", "binary", "date", "timestamp", "timestamp_ntz", "variant")
+
 
 def _field(value: Column, name: str, kind: str = "string") -> Column:
     return F.try_variant_get(value, f"$.{name}", kind)
@@ -204,8 +216,7 @@ def fingerprinted(
     if json_column:
         record = F.try_parse_json(F.col(json_column))
     else:
-        fields = F.struct("*").dropFields(f"`{id_column}`")
-        record = F.try_parse_json(F.to_json(fields, {"ignoreNullFields": "false"}))
+        record = _as_variant([field for field in records.schema if field.name != id_column])
     described = records.select(F.col(id_column).alias("conv_id"), record.alias("record"))
     described = described.withColumn("fields", _nested_fields(F.col("record"), F.lit(""), PATH_DEPTH))
     filled = F.filter("fields", lambda field: field["is_filled"])["path"]
@@ -232,6 +243,28 @@ def fingerprinted(
     )
 
 
+def _as_variant(fields: Sequence[StructField]) -> Column:
+    """The columns as one variant, without those of a type that it cannot hold and no layout can use."""
+    columns = []
+    for field in fields:
+        column = F.col("`{}`".format(field.name.replace("`", "``")))
+        if isinstance(field.dataType, NullType):
+            columns.append(column.cast("string").alias(field.name))
+        elif _is_plain(field.dataType):
+            columns.append(column)
+    return F.to_variant_object(F.struct(*columns))
+
+
+def _is_plain(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_plain(field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        return isinstance(kind.keyType, StringType) and _is_plain(kind.valueType)
+    if isinstance(kind, ArrayType):
+        return _is_plain(kind.elementType)
+    return isinstance(kind, NumericType) or kind.typeName() in _PLAIN_TYPES
+
+
 def _nested_fields(value: Column, prefix: Column, depth: int) -> Column:
     """The distinct ``path`` and ``is_filled`` of the fields of an object, and of the objects within it."""
 
@@ -320,11 +353,10 @@ def format_chats(
         }
         return F.struct(*[value.cast("int").alias(name) for name, value in fields.items()])
 
+    pieces = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"]))
     return parts.select(
         "conv_id",
         "part",
-        F.array_join(
-            F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"])), ""
-        ).alias("formatted"),
+        F.array_join(pieces, "").alias("formatted"),
         F.transform(F.filter("turns", lambda turn: turn["is_trained"]), as_span).alias("loss_spans"),
     )

@@ -114,3 +114,11 @@ def test_no_rows_give_no_rows(spark):
 def test_a_marker_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="two characters"):
         ChatTemplate(role_end=":")
+
+
+def test_a_huge_turn_beside_columns_of_any_type_is_kept(spark):
+    record = spark.sql(
+        """SELECT id AS conv_id, 0 AS turn, 'user' AS role, repeat('a', int(21000000 + id)) AS text,
+                  map(1, 2) AS counts, INTERVAL 1 DAY AS age, NULL AS `no.thing` FROM range(1)"""
+    )
+    assert bag(canonical_turns(record).select(F.length("text"))) == bag([(21_000_000,)])
