@@ -5,6 +5,8 @@ leaves hold the rank of the pair that starts there, followed by the position, so
 leftmost pair of least rank. A merge updates three leaves and their paths to the root: the merged
 token, its live neighbour to the left, and the position that was absorbed. A piece of n bytes thus
 takes O(n log n). Encoding and decoding are plain scans, without a shuffle.
+
+What counts as a letter in the pattern follows the Unicode version of the installed ``regex`` package.
 """
 
 from __future__ import annotations
@@ -197,7 +199,7 @@ def _merge_alone(tokens: list[int], width: int, pair_ranks: dict[int, int]) -> l
 
 
 def _merge_in_step(ids: np.ndarray, sizes: np.ndarray, width: int, vocabulary: Vocabulary) -> np.ndarray:
-    """``_merge_alone`` for many pieces: every round makes the next merge of each unfinished piece.
+    """``_merge_alone`` for many pieces: every step makes the next merge of each unfinished piece.
 
     Piece ``i`` has ``width`` positions from ``i * width`` on, and its tree begins at twice that.
     """
