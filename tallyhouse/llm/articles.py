@@ -44,7 +44,7 @@ TEMPLATE_SHARE = 0.8
 LINK_SHARE = 0.6
 
 # Text counts for this many times more right after the headline, and less in records or in the template.
-HEADLINE_BONUS = 8
+HEADLINE_BONUS = {"h1": 6, "h2": 3}
 RECORD_DISCOUNT = 8
 TEMPLATE_DISCOUNT = 50
 
@@ -118,14 +118,22 @@ def site_articles(sources: Sequence[str]) -> list[str]:
     stories = _stories(pages)
     story_count = len(set(stories.values()))
 
-    template, records = set(), set()
+    template, records, patterns = set(), set(), {}
     for pattern, repeats in infer_wrapper(pages).walk():
+        patterns.update(dict.fromkeys(pattern.matched, pattern))
         if pattern.tag == TEXT:
             template.update(_recurring(pattern.matched, stories, story_count))
         elif repeats and pattern.tag in ("article", "div", "section") or pattern.tag == "li":
             if 2 * sum(map(_is_signed, pattern.matched)) > len(pattern.matched):
                 records.update(pattern.matched)
-    return ["\n".join(run.text for run in _Page(page, template, records).article()) for page in pages]
+    views = [_Page(page, template, records) for page in pages]
+
+    # A part of the wrapper that is the richest on most pages holds the article even where that is short.
+    wins = Counter(patterns[box] for view in views for box, _ in view.box_scores.most_common(1))
+    starts = Counter(pattern for view in views for pattern in {patterns[box] for box in view.box_scores})
+    winners = [pattern for pattern, count in wins.items() if count > max(1, starts[pattern] / 2)]
+    usual_boxes = {box for pattern in winners for box in pattern.matched}
+    return ["\n".join(run.text for run in view.article(usual_boxes)) for view in views]
 
 
 class _Page:
@@ -137,19 +145,21 @@ class _Page:
         self._paths = {run: path for run, path in paths.items() if _within(path, "main")} or paths
         self._weights = {run: (run.chars - run.link_chars) * (run not in template) for run in self._paths}
         self._varying = {element for run, path in paths.items() if run not in template for element in path}
-        titles = [run for run, path in self._paths.items() if path[-1].tag in ("h1", "h2")]
+        titles = [run for run, path in self._paths.items() if path[-1].tag in HEADLINE_BONUS]
         self._headline = min(
             (run for run in titles if run not in template),
             key=lambda run: (paths[run][-1].tag, not _within(paths[run], "article")),
             default=None,
         )
+        self._box_paths: dict[Element, Path] = {}
+        self.box_scores = self._score_boxes()
 
-    def article(self) -> Iterator[Element]:
+    def article(self, usual_boxes: set[Element]) -> Iterator[Element]:
         """The runs of text that make up the article."""
-        parts = self._marked_parts() or self._richest_parts()
+        parts = self._marked_parts() or self._richest_parts(usual_boxes)
         for run, path in self._paths.items():
             inner = next((path[depth + 1 :] for depth, around in enumerate(path) if around in parts), None)
-            if run in parts or inner is not None and not self._is_inserted(run, inner):
+            if run in parts or inner is not None and not self._is_inserted(inner):
                 yield run
 
     def _marked_parts(self) -> set[Element]:
@@ -160,27 +170,33 @@ class _Page:
                 scores[article] += run.chars - run.link_chars
         titled = set(self._paths.get(self._headline, ())) & set(scores)
         best = max(titled or scores, key=scores.get, default=None)
-        is_teaser = not titled and RECORD_DISCOUNT * scores[best] < sum(self._weights.values())
+        allowance = RECORD_DISCOUNT if len(scores) == 1 and self._records.isdisjoint(scores) else 1
+        is_teaser = not titled and allowance * scores[best] < sum(self._weights.values())
         return {best} if best and not is_teaser else set()
 
-    def _richest_parts(self) -> set[Element]:
-        """The box with the most slot text in its own paragraphs, and what continues it or leads up to it."""
+    def _score_boxes(self) -> Counter:
+        """For each box, how much slot text it has in its own paragraphs."""
         scores: Counter = Counter()
-        box_paths, opening, follows_headline = {}, None, False
+        opening, follows_headline = None, False
         for run, path in self._paths.items():
             box_path = _up_to_box(path)
             box, weight = box_path[-1], self._weights[run]
-            box_paths[box] = box_path
+            self._box_paths[box] = box_path
             discount = 1 if self._records.isdisjoint(path) else RECORD_DISCOUNT
             scores[box] += (weight or (run.chars - run.link_chars) / TEMPLATE_DISCOUNT) / discount
             if follows_headline and weight and (weight > SIGNATURE_CHARS or path[-1].tag == "p"):
                 opening, follows_headline = box, False
             follows_headline |= run is self._headline
-        scores[opening] *= HEADLINE_BONUS
-        best = max(+scores, key=scores.get, default=None)
+        if opening:
+            scores[opening] *= HEADLINE_BONUS[self._paths[self._headline][-1].tag]
+        return +scores
+
+    def _richest_parts(self, usual_boxes: set[Element]) -> set[Element]:
+        """The site's usual box or else the richest, and what continues it or leads up to it."""
+        best = max(self.box_scores, key=lambda box: (box in usual_boxes, self.box_scores[box]), default=None)
         if best is None:
             return set()
-        return {best, *self._sections(box_paths[best]), *self._under_headline(box_paths[best])}
+        return {best, *self._sections(self._box_paths[best]), *self._under_headline(self._box_paths[best])}
 
     def _sections(self, box_path: Path) -> Iterator[Element]:
         """The boxes beside a box that are of its kind."""
@@ -208,7 +224,7 @@ class _Page:
         weight = sum(self._weights.get(run, 0) for run in element.runs())
         return 2 * weight > element.chars and self._records.isdisjoint([element, *element.children])
 
-    def _is_inserted(self, run: Element, inner: Path) -> bool:
+    def _is_inserted(self, inner: Path) -> bool:
         """Whether text inside the article is the site's doing: a comment, a link list or a fixed notice."""
         set_apart = [element for element in inner if element.name or element.tag not in _PLAIN_TAGS]
         if inner and inner[-1].tag == "h1":
@@ -259,7 +275,7 @@ def _is_furniture(element: Element, path: Path) -> bool:
     is_marked_by_tag = element.tag in FURNITURE_TAGS and not is_own_header
     if not is_marked_by_tag and FURNITURE_WORDS.isdisjoint(element.name_words):
         return False
-    # Some sites put the whole page in a form, or in a box with a name like "with-sidebar".
+    # Some sites put the whole page in a form, or in a box with a name like "sidebar-layout".
     may_wrap_page = not is_marked_by_tag or element.tag == "form"
     return not (may_wrap_page and _contains(element, "h1", "main") and _contains(element, "p"))
 

@@ -43,7 +43,9 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z\d]+")
+# Names such as "has-sidebar" and "tag-cookies" speak of something other than the element itself.
+_REMARK = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\b(?:odd|even)\b")
 
 
@@ -75,9 +77,10 @@ class _Attributes(NamedTuple):
 def _read_attributes(source: str) -> _Attributes:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     names = [values[name] for name in ("class", "id", "role", "itemprop") if values.get(name)]
+    words = _NAME_WORD.findall(_REMARK.sub("", " ".join(names)))
     return _Attributes(
-        name=_SERIAL_NUMBER.sub("", names[0]) if names else "",
-        name_words=frozenset(map(str.lower, _NAME_WORD.findall(" ".join(names)))),
+        name=_SERIAL_NUMBER.sub("", _REMARK.sub("", names[0])).strip() if names else "",
+        name_words=frozenset(word.lower().rstrip("0123456789") for word in words),
         is_hidden="hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))),
         is_link="href" in values,
     )

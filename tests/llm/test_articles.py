@@ -19,7 +19,7 @@ LAYOUTS = {
     "semantic": """<header><h1>The Daily Test</h1><nav>{menu}</nav></header><main><article>
         <header><h1>{title}</h1></header>{body}<footer>{legal}</footer></article>
         <section id="comments">{comments}</section></main><aside>{teaser}</aside><footer>{legal}</footer>""",
-    "named": """<div class="page with-sidebar"><div id="topMenu">{menu}</div>
+    "named": """<div class="page sidebar-layout"><div id="topMenu">{menu}</div>
         <div class="cookie-bar">{notice}</div>
         <div class="post post-{number}"><h1>{title}</h1>
         <div class="entry">{first}<div class="ad-slot">{teaser}</div>
@@ -38,6 +38,8 @@ LAYOUTS = {
     "split": """<div class="m">{menu}</div><div class="x"><h1>{title}</h1><div class="lead">{first}</div>
         <div class="n">{notice}</div><div class="more">{rest}</div><div class="z">{comments}</div></div>
         <div class="w">{legal}</div>""",
+    "untitled": """<div class="f3ad9">{menu}</div><div class="x has-comments tag-{number}">{body}</div>
+        <div class="z"><div class="y"><p>{remark}</p></div></div>""",
     "boxes": """<div class="m">{menu}</div><div class="x"><h1>{title}</h1>{boxes}</div>
         <div class="w">{legal}</div>""",
 }
@@ -68,15 +70,14 @@ def page(layout, number):
             f"<li><a href='/{n}'>Section {n}</a>" for n in range(random.randint(3, 6))
         ) + "</ul>",
         teaser=prose(random, 14),
+        remark=prose(random, 500 if number % 5 == 4 else 10),
         comments="".join(comments),
         notice=notice,
         maybe_notice=f"<div class='n8'>{notice}</div>" * (number % 2),
         legal="Copyright The Daily Test. No part of this site may be copied without asking us first. " * 6,
     )
-    return (
-        f"<!DOCTYPE html><html><head><title>{title}</title></head><body>{html}",
-        "\n".join([title, *paragraphs]),
-    )
+    article = "\n".join(paragraphs if layout == "untitled" else [title, *paragraphs])
+    return f"<!DOCTYPE html><html><head><title>{title}</title></head><body>{html}", article
 
 
 # In these layouts only a second page can show which text is template.

@@ -12,11 +12,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.definitions import sql_definition
 from tallyhouse.llm import queries
+from tallyhouse.llm.articles import extract_articles
 from tallyhouse.llm.bpe import GPT2_PATTERN, Vocabulary
+from tallyhouse.llm.frames import read_corpus_table
 from tallyhouse.llm.token_memo import tokenizer_file
 from tests.support import assert_scalable, bag, inspecting
 
@@ -56,6 +59,12 @@ def test_each_page_gives_the_text_of_its_article_element(run, stored):
     assert not pages
 
 
+def test_the_wrappers_find_the_same_articles_when_no_tag_or_name_tells(spark, run, small_dir):
+    plain_boxes = F.regexp_replace("html", "<(/?)(nav|article|footer|div)[^>]*>", "<$1div>")
+    pages = read_corpus_table(spark, small_dir, "pages").withColumn("html", plain_boxes)
+    assert bag(extract_articles(pages)) == bag(run(queries.page_articles))
+
+
 def test_nine_in_ten_true_neighbours_are_found(run, stored):
     ids, vectors = map(np.array, zip(*stored("embeddings", "embedding").items()))
     true = {
