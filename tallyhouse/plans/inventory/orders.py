@@ -23,9 +23,11 @@ def purchase_orders(counts: DataFrame, deliveries: DataFrame, cover_days: int =
     """
     counts = usable_counts(counts, "stock_count")
     count = F.struct(*SERIES_ORDER, "stock_count")
-    spans = counts.groupBy(*SERIES).agg(F.min(count).alias("first"), F.max(count).alias("last"))
     spans = (
-        spans.withColumn("days", F.datediff("last.revizion_date", "first.revizion_date")).where("days > 0")
+        counts.groupBy(*SERIES)
+        .agg(F.min(count).alias("first"), F.max(count).alias("last"))
+        .withColumn("days", F.datediff("last.revizion_date", "first.revizion_date"))
+        .where("days > 0")
     )
     booked = stage(in_series(deliveries, counts))
 

@@ -126,24 +126,30 @@ def apply_patches(tx: Transaction, requests: DataFrame) -> None:
     again, corrected, so the settings in force at any time do not depend on the order of arrival.
     """
     patches, log = parse_patches(unseen(tx, requests, PATCH_RESULTS)), tx.read(PATCHED_LOG)
-    patched = log.where(F.isnotnull("patch") & F.lit(tx.is_written(PATCH_RESULTS)))
-    patched = latest_per_key(
-        patched.withColumn("request_id", F.col("patch.request_id")), ["request_id"], ["id"]
-    )
-    replayed = patched.join(patches, "day_gen_store", "left_semi").select("dt", "day_gen_store", "patch.*")
-    outcomes = stage(patched_versions(log.where("patch IS NULL"), union_all([patches, replayed])))
+    earlier = _versions_of_patches(log) if tx.is_written(PATCH_RESULTS) else None
+    if earlier:
+        same_pools = earlier.join(patches, "day_gen_store", "left_semi")
+        patches = union_all([patches, same_pools.select("dt", "day_gen_store", "patch.*")])
+    outcomes = stage(patched_versions(log.where("patch IS NULL"), patches))
 
     results = outcomes.where("sent IS NOT NULL")
     tx.append(PATCH_RESULTS, results)
     tx.append(REJECTED_PATCHES, results.where("status != 'applied'"))
+    versions = outcomes.where("status = 'applied'")
+    append_versions(tx, _new_or_corrected(versions, earlier) if earlier else versions, tiebreak="request_id")
 
-    values = [name for name in patched.columns if name != "id"]
-    fresh = join_null_safe(
-        outcomes.where("status = 'applied'").select(*values), patched.drop("id"), values, "left_anti"
-    )
-    # Ids decide between versions of one time, so those that tie with a fresh one are renumbered with it.
-    tied = patched.join(fresh, "dt", "left_semi").join(fresh.select("request_id"), "request_id", "left_anti")
-    append_versions(tx, union_all([fresh, tied.drop("id")]), tiebreak="request_id")
+
+def _versions_of_patches(log: DataFrame) -> DataFrame:
+    """For each applied patch, the version that stands for it now."""
+    patched = log.where("patch IS NOT NULL").withColumn("request_id", F.col("patch.request_id"))
+    return stage(latest_per_key(patched, ["request_id"], ["id"]).drop("id"))
+
+
+def _new_or_corrected(versions: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The versions that the log lacks. Ids decide between equal times, so their ties are renumbered too."""
+    fresh = join_null_safe(versions.select(*earlier.columns), earlier, earlier.columns, "left_anti")
+    tied = earlier.join(fresh, "dt", "left_semi").join(fresh.select("request_id"), "request_id", "left_anti")
+    return stage(union_all([fresh, tied]))
 
 
 def apply_settings_patches(spark: SparkSession, data_dir: str) -> DataFrame:
