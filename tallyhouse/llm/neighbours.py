@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import settle
@@ -73,12 +73,11 @@ class PermutationIndex:
         blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
         pivots, prefix = len(self.pivots), self.prefix
 
-        def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+        def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
             rows = rows.withColumn("hash", F.xxhash64("vec_id", "vector"))
             rows = rows.withColumn(own, F.pmod("hash", F.lit(own_count)).cast("int"))
-            return rows.withColumn(
-                other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-            ).groupBy("shard", "block")
+            rows = rows.withColumn(other, F.expr(f"explode(sequence(0, {other_count - 1}))"))
+            return rows.groupBy("shard", "block")
 
         def search_shard(entries: pa.Table, block: pa.Table) -> pa.Table:
             return _search_shard(entries, block, pivots, prefix, k, max(first_batch, 2 * k))
