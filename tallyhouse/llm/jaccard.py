@@ -17,17 +17,17 @@ Shingles are compared as 64-bit hashes. Nothing is capped, broadcast or collecte
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import per_text, settle, struct_array, unused_name, utf8
@@ -49,6 +49,7 @@ TILE_SHINGLES = 1 << 18
 # sketch's posted blocks may be left out, and ``shared`` says that the sender knows of a second owner.
 _POSTINGS = pa.schema({"block": pa.int64(), "sketch": pa.int64(), "spare": pa.int32(), "shared": pa.bool_()})
 _LINKS = pa.schema(dict.fromkeys(["left", "right", "n_common", "n_union"], pa.int64()))
+_LINKS_AT_ONCE = 10_000
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
@@ -98,9 +99,7 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``representative_id``, the lowest id with an equal set."""
-        return self._per_row(
-            self._nodes.select("digest", F.col("doc_id").alias("lowest")), "representative_id"
-        )
+        return self._per_row(self._nodes.selectExpr("digest", "doc_id AS lowest"), "representative_id")
 
     def links(self) -> DataFrame:
         """Every link between representatives, once: ``left_id``, ``right_id``, ``n_common``, ``n_union``.
@@ -108,7 +107,7 @@ class JaccardJoin:
         A group of near copies has quadratically many. ``components`` gets by without listing them.
         """
         alone = self._residents.withColumn("label", F.col("node"))
-        links = self._verify(alone, self._visits(alone), every_link=True)
+        links = self._verify(alone, settle(self._visits(alone)), every_link=True)
         for side in ("left", "right"):
             links = _join(links, self._nodes.selectExpr(f"node AS {side}", f"doc_id AS {side}_id"), side)
         ids = F.array_sort(F.array("left_id", "right_id"))
@@ -116,23 +115,18 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to."""
-        return self._per_row(
-            self._leaders.select("digest", F.col("leader.doc_id").alias("lowest")), "component_id"
-        )
+        return self._per_row(self._leaders.selectExpr("digest", "leader.doc_id AS lowest"), "component_id")
 
     def deduplicated(self) -> DataFrame:
         """One row of each component, that with the lowest id, with all its columns."""
         rows = _join(self._members, self._leaders, "digest")
-        is_leader = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & F.expr(
-            "text_hash = leader.text_hash"
-        )
+        is_leader = F.expr("doc_id <=> leader.doc_id AND text_hash = leader.text_hash")
         fates = rows.groupBy(*_ROW_KEY, is_leader.alias("leads")).count().where("NOT leads OR count > 1")
         fate, place = unused_name(), unused_name()
         fates = settle(fates).select(F.struct("*").alias(fate))
-        same_row = F.col("doc_id").eqNullSafe(F.col(fate)["doc_id"]) & (
-            F.xxhash64("text") == F.col(fate)["text_hash"]
-        )
+        same_row = F.expr(f"doc_id <=> {fate}.doc_id AND xxhash64(text) = {fate}.text_hash")
         kept = self._documents.join(fates, same_row, "left_anti")
+        # Of leading rows that are equal in id and text, the other columns decide which one stays.
         tied = fates.where(F.col(fate)["leads"])
         if tied.isEmpty():
             return kept
@@ -170,6 +164,7 @@ class JaccardJoin:
         shingles = self._nodes.agg(F.sum("n_shingles")).first()[0] or 0
         posted = 2 * BLOCK_SURPLUS * similarity.most_different(shingles, shingles)
         buckets = bucket_count(self._texts.sparkSession, 20 * posted)
+        # A merge join also fixes the rows' order, so that a repeated task sends the same parcels.
         texts = join_null_safe(self._texts, self._nodes.hint("merge"), _ROW_KEY).select("node", "text")
         sent = texts.mapInArrow(lambda batches: _post_blocks(batches, similarity, buckets), PARCELS)
         shared = settle(
@@ -208,14 +203,23 @@ class JaccardJoin:
         return visits.select("node", F.col("home").alias("tile")).distinct()
 
     def _verify(self, residents: DataFrame, visits: DataFrame, every_link: bool = False) -> DataFrame:
-        """Links between the labels of nodes in a tile: all of them, or enough to connect the same labels."""
+        """Links between the labels of nodes in a tile: all of them, or enough to connect the same labels.
+
+        A tile with many visitors receives them in shifts, each with its own copy of the residents.
+        """
         similarity = self._similarity
-        visitors = _join(visits, residents.select("node", "label", "text"), "node")
-        present = residents.select("tile", F.lit(False).alias("visits"), "label", "text").union(
-            visitors.select("tile", F.lit(True), "label", "text")
+        shifts = visits.groupBy("tile").agg(F.ceil(F.count("*") / TILE_NODES).alias("shifts"))
+        hosts = _join(residents, shifts, "tile", "left").withColumns(
+            {"shift": F.expr("explode(sequence(0, coalesce(shifts, 1) - 1))"), "visits": F.lit(False)}
+        )
+        visitors = _join(_join(visits, shifts, "tile"), residents.drop("tile"), "node").withColumns(
+            {"shift": F.pmod(F.xxhash64("node"), "shifts"), "visits": F.lit(True)}
         )
-        in_tiles = present.repartition("tile").sortWithinPartitions("tile", "visits", "label")
-        return in_tiles.mapInArrow(
+        present = hosts.unionByName(visitors).selectExpr(
+            "xxhash64(tile, shift) AS meeting", "visits", "visits OR shift = 0 AS asks", "label", "text"
+        )
+        in_order = present.repartition("meeting").sortWithinPartitions("meeting", "visits", "label")
+        return in_order.mapInArrow(
             lambda batches: _links_in_tiles(batches, similarity, every_link),
             ", ".join(f"{name} bigint" for name in _LINKS.names),
         )
@@ -248,7 +252,7 @@ def _join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> Da
     return join_null_safe(rows, other.hint("merge"), [key], how)
 
 
-def _first_row() -> F.Column:
+def _first_row() -> Column:
     return F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY)).alias("leader")
 
 
@@ -321,30 +325,33 @@ def _shared_postings(arrivals: Batches) -> Batches:
 
 
 class _Guest(NamedTuple):
-    tile: int
+    meeting: int
     visits: bool
+    asks: bool
     label: int
     shingles: np.ndarray
 
 
 def _links_in_tiles(batches: Batches, similarity: Similarity, every_link: bool) -> Batches:
+    """Go through the meetings, in each of which a tile's residents come before its visitors."""
+
     def guests() -> Iterator[_Guest]:
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).slices():
-                columns = [batch[name][rows].to_pylist() for name in ("tile", "visits", "label")]
+                columns = [batch[name][rows].to_pylist() for name in _Guest._fields[:-1]]
                 yield from map(_Guest, *columns, similarity.sets(texts))
 
-    def as_batch(links: list) -> pa.RecordBatch:
-        return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 4).T), schema=_LINKS)
+    def links() -> Iterator[tuple]:
+        for (_, visits), arrivals in groupby(guests(), attrgetter("meeting", "visits")):
+            if not visits:
+                arrivals = list(arrivals)
+                tile = _Tile(arrivals, similarity, every_link)
+            for guest in filter(attrgetter("asks"), arrivals):
+                yield from tile.links_of(guest)
 
-    links = []
-    for _, present in groupby(guests(), attrgetter("tile")):
-        for link in _links_in_tile(present, similarity, every_link):
-            links.append(link)
-            if len(links) == 10_000:
-                yield as_batch(links)
-                links = []
-    yield as_batch(links)
+    found = links()
+    while some := list(islice(found, _LINKS_AT_ONCE)):
+        yield pa.record_batch(list(np.array(some, np.int64).T), schema=_LINKS)
 
 
 def folded_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
@@ -353,33 +360,35 @@ def folded_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(flips & 1).view(np.uint64)
 
 
-def _links_in_tile(present: Iterable[_Guest], similarity: Similarity, every_link: bool) -> Iterator[tuple]:
-    """Compare the residents, who come first, and then each visitor with the residents of lower labels."""
-    for visits, guests in groupby(present, attrgetter("visits")):
-        if not visits:
-            guests = residents = list(guests)
-            labels = np.array([resident.label for resident in residents])
-            sizes = np.array([len(resident.shingles) for resident in residents])
-            bits = 64 * (int(sizes.mean()) // 16 + 1)
-            sketches = np.array([folded_sketch(resident.shingles, bits) for resident in residents])
-            joined = labels.copy()
-        for guest in guests:
-            size = len(guest.shingles)
-            own = joined[labels == guest.label].min(initial=guest.label)
-            distances = (
-                np.bitwise_count(sketches ^ folded_sketch(guest.shingles, bits)).sum(axis=1, dtype=np.int64)
-            )
-            is_close = (labels < guest.label) & (distances <= similarity.most_different(size, sizes))
-            for place in np.flatnonzero(is_close & (joined != own)).tolist():
-                if joined[place] == own:
-                    continue
-                other = residents[place].shingles
-                common = np.count_nonzero(
-                    other.take(other.searchsorted(guest.shingles), mode="clip") == guest.shingles
-                )
-                union = size + len(other) - common
-                if 100 * common >= similarity.percent * union:
-                    yield labels[place], guest.label, common, union
-                    if not every_link:
-                        own, absorbed = sorted((own, joined[place]))
-                        joined[joined == absorbed] = own
+class _Tile:
+    """The residents of a tile with their sketches, and which of them the links so far have joined."""
+
+    def __init__(self, residents: list[_Guest], similarity: Similarity, every_link: bool):
+        self._residents, self._similarity, self._every_link = residents, similarity, every_link
+        self._labels = np.array([resident.label for resident in residents])
+        self._joined = self._labels.copy()
+        self._sizes = np.array([len(resident.shingles) for resident in residents])
+        self._bits = 64 * (int(self._sizes.mean()) // 16 + 1)
+        self._sketches = np.array([folded_sketch(resident.shingles, self._bits) for resident in residents])
+
+    def links_of(self, guest: _Guest) -> Iterator[tuple]:
+        shingles, joined = guest.shingles, self._joined
+        own = joined[self._labels == guest.label].min(initial=guest.label)
+        differing = np.bitwise_count(self._sketches ^ folded_sketch(shingles, self._bits))
+        is_close = differing.sum(axis=1) <= self._similarity.most_different(len(shingles), self._sizes)
+        if self._every_link or not guest.visits:
+            # The other half of these pairs is met from the other side.
+            is_close &= self._labels < guest.label
+        for place in np.flatnonzero(is_close).tolist():
+            if joined[place] == own:
+                continue
+            other = self._residents[place].shingles
+            common = np.count_nonzero(other.take(other.searchsorted(shingles), mode="clip") == shingles)
+            union = len(shingles) + len(other) - common
+            if 100 * common < self._similarity.percent * union:
+                continue
+            # Each end is named by the lowest label that it is joined with, which keeps chains short.
+            yield joined[place], own, common, union
+            if not self._every_link:
+                own, absorbed = sorted((own, joined[place]))
+                joined[joined == absorbed] = own
