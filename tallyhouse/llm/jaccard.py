@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import per_text, settle, struct_array, unused_name, utf8
+from tallyhouse.llm.frames import per_text, settle, struct_array, tidy, unused_name, utf8
 from tallyhouse.llm.parcels import PARCELS, Batches, bucket_count, gathered, per_bucket, wrap
 from tallyhouse.llm.words import Ragged, Texts, bounds_of, group_numbers, mix, ranges, run_bounds
 from tallyhouse.operators.components import connected_components
@@ -166,7 +166,7 @@ class JaccardJoin:
         buckets = bucket_count(self._texts.sparkSession, 20 * posted)
         # A merge join also fixes the rows' order, so that a repeated task sends the same parcels.
         texts = join_null_safe(self._texts, self._nodes.hint("merge"), _ROW_KEY).select("node", "text")
-        sent = texts.mapInArrow(lambda batches: _post_blocks(batches, similarity, buckets), PARCELS)
+        sent = texts.mapInArrow(tidy(lambda batches: _post_blocks(batches, similarity, buckets)), PARCELS)
         shared = settle(
             per_bucket(sent, buckets, _POSTINGS, _shared_postings, "block bigint, sketch bigint, spare int")
         )
@@ -220,7 +220,7 @@ class JaccardJoin:
         )
         in_order = present.repartition("meeting").sortWithinPartitions("meeting", "visits", "label")
         return in_order.mapInArrow(
-            lambda batches: _links_in_tiles(batches, similarity, every_link),
+            tidy(lambda batches: _links_in_tiles(batches, similarity, every_link)),
             ", ".join(f"{name} bigint" for name in _LINKS.names),
         )
 

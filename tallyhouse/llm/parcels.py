@@ -16,14 +16,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm.frames import shuffle_partitions
+from tallyhouse.llm.frames import shuffle_partitions, tidy
 from tallyhouse.llm.words import run_bounds
 
 PARCELS = "bucket int, records binary"
 
 # Bytes of records that a task gathers before it sends them, and that a bucket is meant to receive.
-GATHERED_BYTES = 16 << 20
-BUCKET_BYTES = 6 << 20
+GATHERED_BYTES = 12 << 20
+BUCKET_BYTES = 4 << 20
 BUCKETS_PER_TASK = 6
 
 Batches = Iterator[pa.RecordBatch]
@@ -69,6 +69,7 @@ def per_bucket(
 ) -> DataFrame:
     """Deliver the parcels, and call ``function`` with the stream of each bucket's records."""
 
+    @tidy
     def open_buckets(batches: Batches) -> Batches:
         decompress = zstandard.ZstdDecompressor().decompress
         arrivals = (
