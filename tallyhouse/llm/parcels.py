@@ -30,8 +30,9 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def bucket_count(spark: SparkSession, total_bytes: float) -> int:
-    """Enough buckets for each to fit in memory, and for every shuffle partition to get its share."""
-    return max(math.ceil(total_bytes / BUCKET_BYTES), BUCKETS_PER_TASK * shuffle_partitions(spark))
+    """The fewest buckets that each fit in memory and divide evenly among the shuffle partitions."""
+    partitions = shuffle_partitions(spark)
+    return partitions * max(math.ceil(total_bytes / BUCKET_BYTES / partitions), 1)
 
 
 def gathered(batches: Iterable[pa.RecordBatch]) -> Batches:
@@ -81,5 +82,6 @@ def per_bucket(
             yield from function(map(itemgetter(1), contents))
 
     # Hashing so few buckets would give some tasks twice their share.
-    delivered = parcels.repartitionById(math.ceil(buckets / BUCKETS_PER_TASK), "bucket")
+    tasks = max(shuffle_partitions(parcels.sparkSession), math.ceil(buckets / BUCKETS_PER_TASK))
+    delivered = parcels.repartitionById(tasks, "bucket")
     return delivered.sortWithinPartitions("bucket").mapInArrow(open_buckets, result_schema)
