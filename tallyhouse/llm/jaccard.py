@@ -12,7 +12,8 @@ k + 1 blocks taken in a common order. Sets are sketched per size band, and the j
 4. A node visits each tile where it shares a block. There the Hamming distance of folded sketches
    rules out most residents, and the others are verified on the sets themselves.
 
-Shingles are compared as 64-bit hashes. Nothing is capped, broadcast or collected.
+Shingles are compared as 64-bit hashes. Nothing is capped. Only the list of the nodes left after step 2
+is ever broadcast, and only if it is measured to be small.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from tallyhouse.llm.frames import per_text, settle, struct_array, tidy, unused_n
 from tallyhouse.llm.parcels import PARCELS, Batches, bucket_count, gathered, per_bucket, wrap
 from tallyhouse.llm.words import Ragged, Texts, bounds_of, group_numbers, mix, ranges, run_bounds
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
 
 # Each size band ends this many times higher than the last, and its sketches have this many times
 # the blocks that the pigeonhole principle needs.
@@ -190,7 +191,7 @@ class JaccardJoin:
         )
         tile = F.xxhash64("hub", F.pmod(F.xxhash64("digest"), "tiles")).alias("tile")
         housed = _join(nodes, groups, "hub").select("node", tile, "envoy", *_ROW_KEY)
-        residents = join_null_safe(self._texts, housed.hint("merge"), _ROW_KEY)
+        residents = join_null_safe(self._texts, broadcast_if_small(housed), _ROW_KEY)
         return settle(residents.select("node", "tile", "envoy", "text").dropDuplicates(["node"]))
 
     def _visits(self, residents: DataFrame) -> DataFrame:
