@@ -5,8 +5,6 @@ leaves hold the rank of the pair that starts there, followed by the position, so
 leftmost pair of least rank. A merge updates three leaves and their paths to the root: the merged
 token, its live neighbour to the left, and the position that was absorbed. A piece of n bytes thus
 takes O(n log n). Encoding and decoding are plain scans, without a shuffle.
-
-What counts as a letter in the pattern follows the Unicode version of the installed ``regex`` package.
 """
 
 from __future__ import annotations
@@ -22,17 +20,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import per_task, struct_array, tidy
+from tallyhouse.llm.splitting import GPT2_PATTERN, Splitter
 from tallyhouse.llm.token_memo import TOKEN_ID, TokenMemo
 from tallyhouse.llm.words import Ragged, Texts, bounds_of, ranges
 
-# The split pattern of GPT-2 and of the vocabularies that follow it.
-GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # From this many pieces of similar length on, their trees are faster when NumPy works them in step.
 _IN_STEP = 24
 
@@ -51,10 +46,9 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = GPT2_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        if regex.compile(pattern).groups:
-            raise ValueError("write the groups of a split pattern as (?:...)")
         self.ranks = dict(ranks)
         self.pattern = pattern
+        self.splitter = Splitter(pattern)
 
     @classmethod
     def read(cls, path: Path | str, pattern: str = GPT2_PATTERN) -> Vocabulary:
@@ -133,7 +127,7 @@ def _encode_slices(slices: Iterator[Texts], vocabulary: Vocabulary) -> Iterator[
     # The copy's lookup tables go when the task ends.
     memo = TokenMemo(partial(merge_pieces, vocabulary=copy(vocabulary)))
     for texts in slices:
-        pieces = [regex.findall(vocabulary.pattern, row.tobytes().decode(errors="replace")) for row in texts]
+        pieces = vocabulary.splitter.split([row.tobytes().decode(errors="replace") for row in texts])
         all_pieces = pa.array(list(chain.from_iterable(pieces)), pa.large_string())
         yield memo.ids(all_pieces, bounds_of([len(row) for row in pieces])).to_lists()
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import sys
 from random import Random
 
 import pyarrow as pa
@@ -40,12 +41,25 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, mon
     result = bpe.decode(bpe.encode(documents(spark, rows), vocabulary), vocabulary).collect()
     assert bpe.round_trip(documents(spark, rows), vocabulary).collect() == result
     assert bag((row.doc_id, tuple(row.token_ids), bytes(row.decoded), row.node) for row in result) == bag(
-        (
-            doc_id, tuple(encoder.encode_ordinary(text or "")), (text or "").encode(), "extra"
-        ) for doc_id, text in rows
+        (doc_id, tuple(encoder.encode_ordinary(text or "")), (text or "").encode(), "extra")
+        for doc_id, text in rows
     )
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_kind_that_tiktoken_takes_it_for(kind):
+    every = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)}, kind)
+    (pieces,) = vocabulary.splitter.split([every])
+    assert "".join(pieces).encode() == bytes(library_encoder(vocabulary).encode_ordinary(every))
+
+
+def test_letters_of_a_later_unicode_version_are_encoded_as_by_tiktoken(spark, vocabulary):
+    texts = [f"it{new}'s 1{new}2 {new}{new}'ll ({new})" for new in "\u088f\ua7ce\U00011de0\U000323b0\uffff"]
+    found = bpe.encode(documents(spark, enumerate(texts)), vocabulary).orderBy("doc_id").collect()
+    assert [row.token_ids for row in found] == list(map(library_encoder(vocabulary).encode_ordinary, texts))
+
+
 @pytest.mark.parametrize("in_step", [1, 10**9])
 def test_both_ways_of_working_the_trees_merge_the_leftmost_least_pair(monkeypatch, in_step):
     monkeypatch.setattr(bpe, "_IN_STEP", in_step)
