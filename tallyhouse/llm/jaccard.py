@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import per_text, settle, struct_array, tidy, unused_name, utf8
-from tallyhouse.llm.parcels import PARCELS, Batches, bucket_count, gathered, per_bucket, wrap
+from tallyhouse.llm.parcels import PARCELS, Batches, Route, gathered
 from tallyhouse.llm.words import Ragged, Texts, bounds_of, group_numbers, mix, ranges, run_bounds
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import broadcast_if_small, join_null_safe
@@ -164,13 +164,11 @@ class JaccardJoin:
         similarity = self._similarity
         shingles = self._nodes.agg(F.sum("n_shingles")).first()[0] or 0
         posted = 2 * BLOCK_SURPLUS * similarity.most_different(shingles, shingles)
-        buckets = bucket_count(self._texts.sparkSession, 20 * posted)
+        route = Route.plan(self._texts.sparkSession, _POSTINGS, 20 * posted)
         # A merge join also fixes the rows' order, so that a repeated task sends the same parcels.
         texts = join_null_safe(self._texts, self._nodes.hint("merge"), _ROW_KEY).select("node", "text")
-        sent = texts.mapInArrow(tidy(lambda batches: _post_blocks(batches, similarity, buckets)), PARCELS)
-        shared = settle(
-            per_bucket(sent, buckets, _POSTINGS, _shared_postings, "block bigint, sketch bigint, spare int")
-        )
+        sent = texts.mapInArrow(tidy(lambda batches: _post_blocks(batches, similarity, route)), PARCELS)
+        shared = settle(route.per_bucket(sent, _shared_postings, "block bigint, sketch bigint, spare int"))
 
         owners = shared.groupBy("block").agg(F.count("*").alias("owners"), F.min("sketch").alias("hub"))
         commonest_first = Window.partitionBy("sketch").orderBy(F.col("block") >= 0, F.desc("owners"), "block")
@@ -302,7 +300,7 @@ def _mark_shared(postings: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     return postings.set_column(3, "shared", pa.array(shared)), order[runs[:-1]]
 
 
-def _post_blocks(batches: Batches, similarity: Similarity, buckets: int) -> Batches:
+def _post_blocks(batches: Batches, similarity: Similarity, route: Route) -> Batches:
     """Send a block to its own bucket only once. Its other postings are known to be shared, and scatter."""
     sketches = (
         _sketch_blocks(similarity.sets(texts), batch["node"].to_numpy()[rows], similarity)
@@ -312,7 +310,7 @@ def _post_blocks(batches: Batches, similarity: Similarity, buckets: int) -> Batc
     for postings, firsts in map(_mark_shared, gathered(sketches)):
         homes = mix(postings["sketch"].to_numpy()).view(np.int64)
         homes[firsts] = postings["block"].to_numpy()[firsts]
-        yield wrap(postings, homes, buckets)
+        yield route.wrap(postings, homes)
 
 
 def _shared_postings(arrivals: Batches) -> Batches:

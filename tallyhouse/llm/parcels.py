@@ -1,38 +1,46 @@
 """Shuffling records that are too small and too many to be one Spark row each.
 
-A task sends all that it has gathered for a bucket as one compressed row, a parcel. Spark shuffles and
+A task sends all that it has gathered for an address as one compressed row, a parcel. Spark shuffles and
 sorts the parcels, and the receiving task opens them one bucket at a time.
+
+Buckets grow in number with the data, and parcels addressed to each would shrink to single records. So
+with many buckets an address stands for a span of them, as in a radix sort: its receivers wrap the
+records again for shorter spans, until the address is the bucket.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from dataclasses import dataclass
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import shuffle_partitions, tidy
 from tallyhouse.llm.words import run_bounds
 
-PARCELS = "bucket int, records binary"
+PARCELS = "address int, records binary"
 
 # Bytes of records that a task gathers before it sends them, and that a bucket is meant to receive.
 GATHERED_BYTES = 12 << 20
 BUCKET_BYTES = 4 << 20
+
+# The most addresses that one task sends to.
+MAX_FAN_OUT = 4096
+
+# A task opens this many buckets, or up to the larger number where that saves a shuffle.
 BUCKETS_PER_TASK = 6
+MAX_BUCKETS_PER_TASK = 64
 
 Batches = Iterator[pa.RecordBatch]
 
-
-def bucket_count(spark: SparkSession, total_bytes: float) -> int:
-    """The fewest buckets that each fit in memory and divide evenly among the shuffle partitions."""
-    partitions = shuffle_partitions(spark)
-    return partitions * max(math.ceil(total_bytes / BUCKET_BYTES / partitions), 1)
+_BUCKET = pa.field("_bucket", pa.int32())
 
 
 def gathered(batches: Iterable[pa.RecordBatch]) -> Batches:
@@ -48,40 +56,89 @@ def gathered(batches: Iterable[pa.RecordBatch]) -> Batches:
         yield pa.concat_batches(held)
 
 
-def wrap(records: pa.RecordBatch, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One parcel for each bucket that the records' hashes name."""
-    homes = (hashes.view(np.uint64) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(homes, kind="stable")
-    homes, records = homes[order], records.take(order)
-    bounds = run_bounds(homes)
+@dataclass(frozen=True)
+class Route:
+    """How records reach their buckets. ``spans`` are the buckets per address on each leg, down to 1.
+
+    The route decides only how a record travels, never in which company it arrives.
+    """
+
+    schema: pa.Schema
+    buckets: int
+    tasks: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def plan(cls, spark: SparkSession, schema: pa.Schema, total_bytes: float) -> Route:
+        """To the fewest buckets that each fit in memory and divide evenly among the shuffle partitions."""
+        partitions = shuffle_partitions(spark)
+        buckets = partitions * max(math.ceil(total_bytes / BUCKET_BYTES / partitions), 1)
+        if buckets <= MAX_FAN_OUT:
+            return cls(schema, buckets, max(partitions, math.ceil(buckets / BUCKETS_PER_TASK)), (1,))
+
+        per_task = min(max(math.ceil(buckets / MAX_FAN_OUT), BUCKETS_PER_TASK), MAX_BUCKETS_PER_TASK)
+        tasks = math.ceil(buckets / per_task)
+        shuffles = next(number for number in count(1) if MAX_FAN_OUT**number >= tasks)
+        fan_out = next(number for number in count(1) if number**shuffles >= tasks)
+        spans = [per_task * fan_out**leg for leg in reversed(range(shuffles))]
+        return cls(schema, buckets, tasks, (*spans, 1))
+
+    def wrap(self, records: pa.RecordBatch, hashes: np.ndarray) -> pa.RecordBatch:
+        """The parcels that take the records to the buckets which their hashes name."""
+        return _wrap(records, hashes.view(np.uint64) % np.uint64(self.buckets), self.spans[0])
+
+    def per_bucket(
+        self, parcels: DataFrame, function: Callable[[Batches], Batches], result_schema: str
+    ) -> DataFrame:
+        """Deliver the parcels, and call ``function`` with the stream of each bucket's records."""
+
+        @tidy
+        def open_buckets(batches: Batches) -> Batches:
+            for _, contents in groupby(_opened(batches, self.schema), itemgetter(0)):
+                yield from function(map(itemgetter(1), contents))
+
+        return self._deliver(parcels).sortWithinPartitions("address").mapInArrow(open_buckets, result_schema)
+
+    def _deliver(self, parcels: DataFrame) -> DataFrame:
+        if len(self.spans) == 1:
+            # Hashing so few buckets would give some tasks twice their share.
+            return parcels.repartitionById(self.tasks, "address")
+        for span, shorter in pairwise(self.spans):
+            # Receivers of one address share it by sender, so a repeated task sends each the same records.
+            receivers = span // self.spans[-2]
+            task = F.col("address") * receivers + F.spark_partition_id() % receivers
+            arrived = parcels.withColumn("task", task).repartitionById(self.tasks, "task")
+            parcels = arrived.mapInArrow(self._forwarding(shorter), PARCELS)
+        return parcels
+
+    def _forwarding(self, span: int) -> Callable[[Batches], Batches]:
+        @tidy
+        def forward(batches: Batches) -> Batches:
+            for records in gathered(map(itemgetter(1), _opened(batches, self.schema.append(_BUCKET)))):
+                yield _wrap(records.select(self.schema.names), records[_BUCKET.name].to_numpy(), span)
+
+        return forward
+
+
+def _wrap(records: pa.RecordBatch, buckets: np.ndarray, span: int) -> pa.RecordBatch:
+    """One parcel for each ``span`` buckets. Records that have further to go carry their bucket along."""
+    if span > 1:
+        records = records.append_column(_BUCKET, pa.array(buckets, _BUCKET.type))
+    addresses = buckets // span
+    addresses = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(addresses, kind="stable")
+    addresses, records = addresses[order], records.take(order)
+    bounds = run_bounds(addresses)
     compress = zstandard.ZstdCompressor(level=1).compress
     parcels = [compress(records[start:stop].serialize()) for start, stop in pairwise(bounds.tolist())]
     return pa.record_batch(
-        {"bucket": homes[bounds[:-1]].astype(np.int32), "records": pa.array(parcels, pa.binary())}
+        {"address": addresses[bounds[:-1]].astype(np.int32), "records": pa.array(parcels, pa.binary())}
     )
 
 
-def per_bucket(
-    parcels: DataFrame,
-    buckets: int,
-    records: pa.Schema,
-    function: Callable[[Batches], Batches],
-    result_schema: str,
-) -> DataFrame:
-    """Deliver the parcels, and call ``function`` with the stream of each bucket's records."""
-
-    @tidy
-    def open_buckets(batches: Batches) -> Batches:
-        decompress = zstandard.ZstdDecompressor().decompress
-        arrivals = (
-            (bucket, pa.ipc.read_record_batch(pa.py_buffer(decompress(parcel.as_py())), records))
-            for batch in batches
-            for bucket, parcel in zip(batch["bucket"].to_pylist(), batch["records"])
-        )
-        for _, contents in groupby(arrivals, itemgetter(0)):
-            yield from function(map(itemgetter(1), contents))
-
-    # Hashing so few buckets would give some tasks twice their share.
-    tasks = max(shuffle_partitions(parcels.sparkSession), math.ceil(buckets / BUCKETS_PER_TASK))
-    delivered = parcels.repartitionById(tasks, "bucket")
-    return delivered.sortWithinPartitions("bucket").mapInArrow(open_buckets, result_schema)
+def _opened(parcels: Batches, schema: pa.Schema) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The address and the records of each parcel."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in parcels:
+        for address, parcel in zip(batch["address"].to_pylist(), batch["records"]):
+            yield address, pa.ipc.read_record_batch(pa.py_buffer(decompress(parcel.as_py())), schema)
