@@ -12,72 +12,19 @@ run over the whole corpus, with no loss at the edges of partitions.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from pathlib import Path
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyhouse.llm.frames import settle, shuffle_partitions, tidy, unused_name, utf8
-from tallyhouse.llm.token_memo import TOKEN_ID, TokenMemo
+from tallyhouse.llm.token_memo import TokenMemo
+from tallyhouse.llm.tokenizer import ByteLevelTokenizer
 from tallyhouse.llm.words import Ragged, Texts, bounds_of, group_numbers, ranges
 
-_CHUNKS_AT_ONCE = 256
-
-
-class ByteLevelTokenizer:
-    """A ``tokenizers`` file that splits text as GPT-2 does, without normalizing it first."""
-
-    def __init__(self, path: Path | str):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        parts = json.loads(self._definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        adds_words = any(not token["special"] for token in parts.get("added_tokens", ()))
-        if not splits_plainly or splitter.get("add_prefix_space") or parts.get("normalizer") or adds_words:
-            raise ValueError(f"{path} is not a plain byte-level tokenizer")
-
-    def encoder(self) -> Callable[[Texts], Ragged]:
-        """Load the tokenizer, as a function that gives the ids of each of some chunks on its own."""
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        vocabulary = tokenizer.get_vocab()
-        token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-
-        def encode(chunks: Texts) -> Ragged:
-            strings = [chunk.decode(errors="replace") for chunk in chunks.to_binary().to_numpy(False)]
-            ids = []
-            for start in range(0, len(strings), _CHUNKS_AT_ONCE):
-                some = [strings[start : start + _CHUNKS_AT_ONCE]]
-                ids += (
-                    tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
-                )
-            ids, bounds = np.array(ids, TOKEN_ID), Texts.of(pa.array(strings)).bounds
-            return Ragged(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds))
-
-        return encode
-
-    @staticmethod
-    def chunks(texts: Texts) -> Texts:
-        """The texts, cut roughly into words at places where the tokenizer would cut them in any context."""
-        data = texts.values
-        # Above the space, and not one of the bytes with which other white space begins in UTF-8.
-        is_solid = (data > 0x20) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
-        is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
-        begins = np.zeros(len(data) + 1, bool)
-        begins[:-2] = (data[:-1] == ord(" ")) & is_solid[1:]
-        begins[1:-1] |= is_letter[:-1] & (data[1:] < ord("0"))
-        begins[2:-1] |= (data[:-2] - np.uint8(0x21) < 0x5E) & (data[1:-1] == ord("\n")) & is_solid[2:]
-        begins[texts.bounds] = True
-        return Texts(data, np.flatnonzero(begins))
-
 
 def token_pieces(
     documents: DataFrame, tokenizer: ByteLevelTokenizer, capacity: int, end_id: int

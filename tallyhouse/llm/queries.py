@@ -11,10 +11,11 @@ from tallyhouse.llm.frames import read_corpus_table
 from tallyhouse.llm.jaccard import JaccardJoin, Similarity
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.neighbours import PermutationIndex
-from tallyhouse.llm.packing import ByteLevelTokenizer, pack, token_pieces
+from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.quality import QualityModel, classify, train
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.token_memo import tokenizer_file
+from tallyhouse.llm.tokenizer import ByteLevelTokenizer
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2

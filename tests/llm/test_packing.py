@@ -4,11 +4,14 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.packing import ByteLevelTokenizer, best_fit_plan, pack, sequences, token_pieces
+from tallyhouse.llm.packing import best_fit_plan, pack, sequences, token_pieces
 from tallyhouse.llm.token_memo import tokenizer_file
+from tallyhouse.llm.tokenizer import ByteLevelTokenizer
+from tallyhouse.llm.words import Texts
 from tests.llm.corpora import documents, prose, with_odd_rows
 from tests.support import bag, frame
 
@@ -20,6 +23,17 @@ def path():
     return tokenizer_file("byte_bpe_50k.json")
 
 
+@pytest.mark.parametrize(
+    "chunks",
+    [[], ["only", " words"], ["1", "a\n", ""], [f"{lead}{chr(n)}s" for lead in " a" for n in range(0x500)]],
+    ids=["none", "words", "others", "mixed"],
+)
+def test_each_chunk_gets_the_tokenizers_ids(path, chunks):
+    tokenizer = Tokenizer.from_file(str(path))
+    found = ByteLevelTokenizer(path).encoder()(Texts.of(pa.array(chunks, pa.string())))
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(chunk).ids for chunk in chunks]
+
+
 def plain_best_fit(lengths, capacity):
     fills = []
     for length in sorted(lengths, reverse=True):
