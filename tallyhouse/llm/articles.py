@@ -68,12 +68,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1)
     pages = pages.select("page_id", "url", F.xxhash64(host).alias("host"), utf8("html").alias("html"))
     room = F.greatest(F.length("html").cast("bigint"), F.lit(COHORT_BYTES // COHORT_PAGES))
-    large_hosts = (
-        pages.groupBy("host").agg(F.ceil(F.sum(room) / COHORT_BYTES).alias("cohorts")).where("cohorts > 1")
-    )
+    hosts = pages.groupBy("host").agg(F.ceil(F.sum(room) / COHORT_BYTES).alias("cohorts"))
     share = F.pmod(F.xxhash64("page_id", "url", "html"), "cohorts")
     cohorts = (
-        pages.join(broadcast_if_small(large_hosts), "host", "left")
+        pages.join(broadcast_if_small(hosts.where("cohorts > 1")), "host", "left")
         .select(F.xxhash64("host", share).alias("cohort"), "page_id", "url", "html")
         .repartition("cohort")
         .sortWithinPartitions("cohort", F.xxhash64("html"))

@@ -215,9 +215,8 @@ def gradients(weights: Weights, bags: Ragged, labels: np.ndarray) -> Weights:
     by_product = np.outer(by_logit, weights.attention)
     by_relevance = by_product * gates * (1 - relevance**2)
     by_gate = by_product * relevance * gates * (1 - gates)
-    by_encoding = (
-        np.outer(blame, weights.head) + by_relevance @ weights.relevance.T + by_gate @ weights.gate.T
-    )
+    by_encoding = np.outer(blame, weights.head) + by_relevance @ weights.relevance.T
+    by_encoding += by_gate @ weights.gate.T
     by_encoding *= 1 - encodings**2
     return Weights(
         encoder=bags.values.T @ by_encoding,
@@ -230,15 +229,14 @@ def gradients(weights: Weights, bags: Ragged, labels: np.ndarray) -> Weights:
     )
 
 
-def fit(bags: Ragged, labels: np.ndarray, training: Training = Training()) -> QualityModel:
-    """Adam on mini-batches of whole documents, with a learning rate that falls to zero."""
-    random = np.random.default_rng(training.seed)
+def _initial_weights(training: Training, random: np.random.Generator) -> Weights:
+    """Small random weights under a head of zeros, which scores everything 0.5."""
     size, attention_size = training.encoding_size, training.attention_size
 
     def initial(*shape: int) -> np.ndarray:
         return random.normal(0, 0.5 * shape[0] ** -0.5, shape)
 
-    weights = Weights(
+    return Weights(
         encoder=initial(FEATURES, size),
         encoder_bias=np.zeros(size),
         relevance=initial(size, attention_size),
@@ -247,6 +245,12 @@ def fit(bags: Ragged, labels: np.ndarray, training: Training = Training()) -> Qu
         head=np.zeros(size),
         head_bias=np.zeros(1),
     )
+
+
+def fit(bags: Ragged, labels: np.ndarray, training: Training = Training()) -> QualityModel:
+    """Adam on mini-batches of whole documents, with a learning rate that falls to zero."""
+    random = np.random.default_rng(training.seed)
+    weights = _initial_weights(training, random)
     if not len(bags):
         return QualityModel(weights, np.zeros(FEATURES), np.ones(FEATURES))
     # The added spread keeps a feature that hardly occurs in the sample from swamping the others.
@@ -258,9 +262,8 @@ def fit(bags: Ragged, labels: np.ndarray, training: Training = Training()) -> Qu
     for step in range(1, training.steps + 1):
         some = random.choice(len(bags), min(len(bags), training.batch_documents), replace=False)
         batch = Ragged(bags.values[ranges(bags.bounds[some], sizes[some])], bounds_of(sizes[some]))
-        rate = (
-            training.learning_rate * (1 - step / training.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        )
+        falling_rate = training.learning_rate * (1 - step / training.steps)
+        rate = falling_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         slopes = gradients(weights, model.inputs(batch), labels[some])
         for weight, slope, mean, square in zip(weights, slopes, means, squares):
             slope += training.weight_decay * weight

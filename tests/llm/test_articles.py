@@ -48,9 +48,8 @@ LAYOUTS = {
 def page(layout, number):
     """A page and its article."""
     random = Random(number)
-    title, paragraphs = prose(random, 5), [
-        prose(random, random.randrange(15, 60)) for _ in range(random.randint(2, 6))
-    ]
+    title = prose(random, 5)
+    paragraphs = [prose(random, random.randrange(15, 60)) for _ in range(random.randint(2, 6))]
     marked = [
         f"<p>{text.replace(' ', ' <a href=/x>', 1).replace(' w', '</a> w', 1)}</p>" for text in paragraphs
     ]
@@ -59,6 +58,7 @@ def page(layout, number):
         f"<div class='r'><div class='u'>reader{n}</div><p>{prose(random, random.randrange(5, 90))}</p></div>"
         for n in range(random.randrange(5))
     ]
+    links = "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(random.randint(3, 6)))
     html = LAYOUTS[layout].format(
         number=number,
         title=title,
@@ -66,9 +66,7 @@ def page(layout, number):
         first=marked[0],
         rest="".join(marked[1:]),
         boxes="".join(f"<div class='t'>{text}</div>" for text in paragraphs),
-        menu="<ul>" + "".join(
-            f"<li><a href='/{n}'>Section {n}</a>" for n in range(random.randint(3, 6))
-        ) + "</ul>",
+        menu=f"<ul>{links}</ul>",
         teaser=prose(random, 14),
         remark=prose(random, 500 if number % 5 == 4 else 10),
         comments="".join(comments),
