@@ -10,6 +10,7 @@ pages. So a host may hold any share of the table, and every page matches the wra
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.llm.frames import utf8
-from tallyhouse.llm.markup import PROSE_TAGS, TABLE_TAGS, TEXT, Element, read_page
+from tallyhouse.llm.markup import ADVERT_WORDS, HEADINGS, PROSE_TAGS, TABLE_TAGS, TEXT, Element, read_page
 from tallyhouse.llm.wrappers import infer_wrapper
 from tallyhouse.operators.joins import broadcast_if_small
 
@@ -30,11 +31,11 @@ COHORT_BYTES = 4 << 20
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog discussion footer masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo recommended related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget""".split()
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    dialog discussion footer masthead menu modal nav navbar navigation newsletter notice pagination popup
+    recommended related replies reply share sharing sidebar signup social subscribe tags toolbar
+    widget""".split()
 )
 
 # A text belongs to the template from this share of the pages, or of a slot's values, on.
@@ -271,13 +272,21 @@ def _readable(element: Element, path: Path) -> Iterator[tuple[Element, Path]]:
 def _is_furniture(element: Element, path: Path) -> bool:
     is_own_header = element.tag == "header" and _within(path, "article", "main", "section")
     is_marked_by_tag = element.tag in FURNITURE_TAGS and not is_own_header
-    if not is_marked_by_tag and FURNITURE_WORDS.isdisjoint(element.name_words):
+    if not is_marked_by_tag and (FURNITURE_WORDS.isdisjoint(element.name_words) or _is_anchor(element)):
         return False
     # Some sites put the whole page in a form, or in a box with a name like "sidebar-layout".
     may_wrap_page = not is_marked_by_tag or element.tag == "form"
     return not (may_wrap_page and _contains(element, "h1", "main") and _contains(element, "p"))
 
 
+def _is_anchor(element: Element) -> bool:
+    """Whether a heading's name, such as "related-work", merely spells out its several words."""
+    if element.tag not in HEADINGS or len(element.name_words) < 2:
+        return False
+    title = " ".join(run.text for run in element.runs()).lower()
+    return element.name_words - {""} == set(re.findall("[a-z]+", title))
+
+
 def _contains(element: Element, *tags: str) -> bool:
     return element.tag in tags or any(_contains(child, *tags) for child in element.children)
 

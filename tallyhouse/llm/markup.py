@@ -9,8 +9,10 @@ from typing import NamedTuple
 
 TEXT = "#text"
 
-# Deeper elements are merged into their ancestor at this depth, as browsers do at theirs.
+# Deeper elements are merged into their ancestor at this depth, as browsers do at theirs. Boxes that
+# only repeat their parent are merged sooner, which leaves room for the parts inside them.
 MAX_DEPTH = 100
+MAX_REPEATING_DEPTH = 70
 
 # Kinds of tags, after the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -18,10 +20,14 @@ PROSE_TAGS = HEADINGS | {TEXT, *"blockquote caption dd dl dt figcaption figure l
 TABLE_TAGS = frozenset("table tbody td tfoot th thead tr".split())
 _BLOCK_TAGS = PROSE_TAGS | TABLE_TAGS | {
     *"address article aside center details dialog div fieldset footer form".split(),
-    *"header hgroup main menu nav noscript section summary template".split(),
+    *"header hgroup main menu nav section summary".split(),
 }
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNREAD_TAGS = frozenset("audio button canvas datalist object select svg video".split())
+_UNREAD_TAGS = frozenset("audio button canvas datalist noscript object select svg template video".split())
+
+# Words in a class, id or role that mark an advert, and the inline tags that one may come in.
+ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+_ADVERT_TAGS = frozenset("ins small span".split())
 
 # The open tags that a start tag ends, and those at which it stops looking for them.
 _IMPLIED_ENDS = {
@@ -34,9 +40,9 @@ _IMPLIED_ENDS = {
 
 _TOKEN = re.compile(
     r"""<(?:
-        (iframe|script|style|textarea|title)(?=[\s/>])(?![^<>]*/>).*?(?:</\1\s*>|\Z)
+        (iframe|script|style|textarea|title)(?=[\s/>])(?![^<>]*/>).*?(?:</\1(?=[\s/>])[^>]*(?:>|\Z)|\Z)
       | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
-      | !--.*?(?:-->|\Z)
+      | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*(?:>|\Z)
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -47,6 +53,8 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z\d]+")
 # Names such as "has-sidebar" and "tag-cookies" speak of something other than the element itself.
 _REMARK = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\b(?:odd|even)\b")
+# Python refuses to read numbers of thousands of digits. Eight are already beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -86,6 +94,10 @@ def _read_attributes(source: str) -> _Attributes:
     )
 
 
+def _closes_itself(attributes: str) -> bool:
+    return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+
+
 def read_page(html: str) -> Element:
     """The page's elements under one root. Missing end tags are supplied, and stray ones ignored."""
     reader, place = _Reader(), 0
@@ -108,47 +120,41 @@ class _Reader:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
-        # While text is not shown: the inline tag that hides it, once for each time that it is open.
+        # While text is not shown: the inline tag that hides it, then the blocks and like tags open in it.
         self._hiding: list[str] = []
 
     def add_text(self, source: str) -> None:
         if not self._hiding:
-            self._pieces.append(text := unescape(source))
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+            self._pieces.append(text)
             if self._in_link:
                 self._link_chars += len(" ".join(text.split()))
 
     def start(self, tag: str, source: str) -> None:
         attributes = _read_attributes(source) if source else _Attributes()
         if tag in _BLOCK_TAGS:
-            self._end_run()
-            self._hiding.clear()
-            if tag in _IMPLIED_ENDS:
-                self._close(*_IMPLIED_ENDS[tag])
-            if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS and tag in PROSE_TAGS:
-                self._close_innermost()
-            if len(self._open) < MAX_DEPTH:
-                self._open.append(
-                    Element(tag, attributes.name, attributes.name_words, is_hidden=attributes.is_hidden)
-                )
-        elif tag in ("br", "hr"):
-            self._end_run()
-        elif tag not in _VOID_TAGS and tag not in ("html", "body") and not source.endswith(
-            (" /", '"/', "'/")
-        ):
-            if tag == "a":
-                self._in_link = attributes.is_link
-            if tag in self._hiding[:1] or not self._hiding and (tag in _UNREAD_TAGS or attributes.is_hidden):
+            if self._hiding and not self._interrupts_hiding(tag):
                 self._hiding.append(tag)
+            else:
+                self._start_block(tag, attributes)
+        elif tag in ("br", "hr"):
+            if not self._hiding:
+                self._end_run()
+        elif tag not in _VOID_TAGS and tag not in ("html", "body") and not _closes_itself(source):
+            self._start_inline(tag, attributes)
 
     def end(self, tag: str) -> None:
+        if tag == "a":
+            self._in_link = False
+        elif tag == "br":
+            self.start(tag, "")
+        if tag in _BLOCK_TAGS or tag in self._hiding[:1]:
+            while self._hiding:
+                if self._hiding.pop() == tag:
+                    return
         if tag in _BLOCK_TAGS:
             self._end_run()
-            self._hiding.clear()
             self._close(HEADINGS if tag in HEADINGS else {tag}, () if tag in TABLE_TAGS else {"td", "th"})
-        elif tag in self._hiding[:1]:
-            self._hiding.pop()
-        if tag == "a":
-            self._in_link = False
 
     def finish(self) -> Element:
         self._end_run()
@@ -156,6 +162,36 @@ class _Reader:
             self._close_innermost()
         return self._open[0]
 
+    def _interrupts_hiding(self, block: str) -> bool:
+        """Whether a block ends the paragraph, item or cell in which a hidden tag was left open."""
+        around = self._open[-1].tag
+        ends_item = block in _IMPLIED_ENDS and around in _IMPLIED_ENDS[block][0] and len(self._hiding) == 1
+        return ends_item or around == "p" and self._hiding[0] not in _UNREAD_TAGS
+
+    def _start_block(self, tag: str, attributes: _Attributes) -> None:
+        self._end_run()
+        self._hiding.clear()
+        if tag in _IMPLIED_ENDS:
+            self._close(*_IMPLIED_ENDS[tag])
+        if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS and tag in PROSE_TAGS:
+            self._close_innermost()
+        block = Element(tag, attributes.name, attributes.name_words, is_hidden=attributes.is_hidden)
+        parent = self._open[-1]
+        repeats_parent = (tag, block.name) == (parent.tag, parent.name) and not block.is_hidden
+        if len(self._open) < (MAX_REPEATING_DEPTH if repeats_parent else MAX_DEPTH):
+            self._open.append(block)
+
+    def _start_inline(self, tag: str, attributes: _Attributes) -> None:
+        if self._hiding:
+            hides = tag == self._hiding[0]
+        else:
+            is_advert = tag in _ADVERT_TAGS and not ADVERT_WORDS.isdisjoint(attributes.name_words)
+            hides = tag in _UNREAD_TAGS or attributes.is_hidden or is_advert
+            if tag == "a":
+                self._in_link = attributes.is_link
+        if hides:
+            self._hiding.append(tag)
+
     def _end_run(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):

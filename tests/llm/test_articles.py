@@ -126,6 +126,58 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert site_articles([html]) == [text]
 
 
+@pytest.mark.parametrize(
+    ("digits", "character"),
+    [("9" * 5000, "\ufffd"), ("0" * 5000 + "65", "A"), ("0" * 5000, "\ufffd")],
+    ids=["too_high", "padded", "zero"],
+)
+def test_a_character_reference_may_have_any_number_of_digits(digits, character):
+    assert site_articles([f"<p>a &#{digits}; b"]) == [f"a {character} b"]
+
+
+@pytest.mark.parametrize(
+    "unread",
+    [
+        "<!-->",
+        "<!--->",
+        "<!-- no --!>",
+        "<script>no</script type>",
+        "<svg/>",
+        "<svg><svg></svg><text>no</text></svg>",
+        "<button><div>no</div><p>no<br>no</button>",
+        "<video><p>no</p></video>",
+        "<noscript><img src=x><div>no</div></noscript>",
+        "<template><ul><li>no<li>no</ul></template>",
+        "<ins class=advert>no</ins>",
+        "<span class='ad-label'><span>no</span> no</span>",
+    ],
+)
+def test_what_is_not_read_neither_shows_nor_disturbs_the_text_around_it(unread):
+    assert site_articles([f"<article><p>a {unread} b</p>{unread}<p>c</p></article>"]) == ["a b\nc"]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<p>a</p><x-popup hidden><p>no</p></x-popup><p>b</p>",
+        "<p>a<span hidden>no<p>b",
+        "<p>a<button>no</p><p>b",
+        "<ul><li>a<span hidden>no<li>b</ul>",
+        "<p>a</br>b",
+        "<div>" * 500 + "<nav>no</nav><p>a</p><div hidden>no</div><p>b</p><footer>no</footer>",
+    ],
+    ids=["blocks_inside", "next_paragraph", "end_tag", "next_item", "line_break", "deep"],
+)
+def test_hidden_parts_and_blocks_end_where_the_markup_implies(html):
+    assert site_articles([f"<article>{html}</article>"]) == ["a\nb"]
+
+
+def test_a_heading_is_not_taken_for_furniture_because_of_its_anchor():
+    html = """<article><h1>Title</h1><p>a</p><h2 id="related-work">Related work</h2><p>b</p>
+        <h3 class="related-title">Read on</h3><h2 id="comments">Comments</h2></article>"""
+    assert site_articles([html]) == ["Title\na\nRelated work\nb"]
+
+
 def test_copies_of_a_page_do_not_turn_its_article_into_template():
     html, text = page("bare", 1)
     assert site_articles([f"<div class=x>visit {n}</div>{html}" for n in range(5)]) == [text] * 5
