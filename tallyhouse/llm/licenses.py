@@ -173,14 +173,29 @@ def _occurrences(text: np.ndarray, wording: _Wording) -> Iterator[_Found]:
     for start in _promising_starts(text, wording, reach):
         if text[start] < 0:
             continue
-        pairs = patience_alignment(text[start : start + reach].tolist(), wording.words)
+        stretch = text[start : start + reach].tolist()
+        pairs = patience_alignment(stretch, wording.words)
         if len(pairs) >= wording.needed and wording.telling <= {wording.words[place] for _, place in pairs}:
-            first, last = start + pairs[0][0], start + pairs[-1][0]
+            first, last = (start + place for place in _tight_span(stretch, [place for place, _ in pairs]))
             text[first : last + 1] = -1
             flaws = len(wording.words) + last + 1 - first - 2 * len(pairs)
             yield _Found(len(pairs) - flaws, first, last, wording.license, len(pairs) / len(wording.words))
 
 
+def _tight_span(words: list[int], matched: list[int]) -> tuple[int, int]:
+    """The ends of a shortest stretch that holds the matched words in order.
+
+    A common word at the edge of a wording may have been matched in the notice next to it.
+    """
+    last = matched[0] - 1
+    for place in matched:
+        last = words.index(words[place], last + 1)
+    backwards, steps = words[last::-1], -1
+    for place in reversed(matched):
+        steps = backwards.index(words[place], steps + 1)
+    return last - steps, last
+
+
 def _promising_starts(text: np.ndarray, wording: _Wording, reach: int) -> list[int]:
     """Where ``reach`` words have enough in common with the wording; first those that begin as it does."""
     places = np.flatnonzero(np.isin(text, wording.words))

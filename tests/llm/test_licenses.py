@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from random import Random
 
 import pytest
@@ -41,6 +41,16 @@ def test_altered_repeated_and_misleading_wordings(spark):
     assert 0.9 < found[0][0].coverage < 1 and found[2][0].coverage == 0.8
 
 
+def test_two_notices_side_by_side_are_both_found_within_their_own_spans(spark):
+    pairs = list(product(STANDARD_TEMPLATES, repeat=2))
+    texts = [f"{one.text}\n{other.text}" for one, other in pairs]
+    for pair, text, found in zip(pairs, texts, matches(spark, texts), strict=True):
+        in_order = sorted(found, key=lambda match: match.start)
+        assert [(match.license, match.coverage, text[match.start : match.stop]) for match in in_order] == [
+            (template.license, 1.0, template.text.rstrip(".")) for template in pair
+        ]
+
+
 def test_odd_rows_have_no_license_and_keep_their_columns(spark):
     given = documents(spark, with_odd_rows(["a", "b", "c"]))
     scanned = scan_licenses(given)
