@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import find_skew
@@ -88,9 +88,14 @@ def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_aggregate(rows, keys.distinct(), keys.columns, "left_semi")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that are broadcast after being measured."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows of text and fixed-size columns are within the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = broadcast_limit(rows.sparkSession)
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
     return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit

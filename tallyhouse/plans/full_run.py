@@ -17,6 +17,7 @@ from tallyhouse.plans.settings.patches import apply_patches
 from tallyhouse.plans.visits.increments import load_increments
 from tallyhouse.plans.visits.requests import apply_requests
 from tallyhouse.schemas import DELIVERIES, INCREMENTS, REQUESTS, SETTINGS_LOG, STOCK_COUNTS, VISITS
+from tallyhouse.sources.changes import adopt, with_stored_columns
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import check_schemas, read_table, read_tables, table_path
 from tallyhouse.sources.warehouse import Transaction, Warehouse
@@ -34,7 +35,8 @@ def run_warehouse(spark: SparkSession, input_dir: str, output_dir: str, run_id:
     """Run the jobs that ``run_id`` has not finished yet; return the written tables' row counts.
 
     Increments, requests and patches that the warehouse at ``output_dir`` has seen before are passed
-    over, so the input of one run may overlap that of the last.
+    over, so the input of one run may overlap that of the last. It must stay as it is until the run
+    has finished.
     """
     check_schemas(spark, input_dir, (*CHANGED_INPUTS, *MART_INPUTS, INCREMENTS, REQUESTS))
     files, requests = read_tables(spark, input_dir, INCREMENTS, REQUESTS)
@@ -43,7 +45,7 @@ def run_warehouse(spark: SparkSession, input_dir: str, output_dir: str, run_id:
     run = partial(run_once, warehouse, run_id)
     run("inputs", partial(_take_inputs, input_dir=input_dir))
     run("increments", partial(load_increments, files=files))
-    run("requests", partial(apply_requests, requests=requests))
+    run("requests", partial(_change_visits, requests=requests))
     run("patches", partial(apply_patches, requests=requests))
     run("stock_mart", refresh_stock_mart, retries=MART_RETRIES)
     run("profit_mart", refresh_profit_mart, retries=MART_RETRIES)
@@ -62,15 +64,23 @@ def _take_inputs(tx: Transaction, input_dir: str) -> None:
     """Fill in the tables of which the warehouse has no rows of its own.
 
     Those that a run changes are copied, once. Those that it only reads are read where they lie.
+    The copy of the visits is left to the requests, whose deletes would rewrite it straight away.
     """
-    for table in CHANGED_INPUTS:
-        if not tx.is_written(table):
-            tx.append(table, read_table(tx.spark, input_dir, table))
+    if not tx.is_written(VISITS):
+        tx.create(with_stored_columns(tx, VISITS), source=table_path(input_dir, VISITS))
+    if not tx.is_written(SETTINGS_LOG):
+        tx.append(SETTINGS_LOG, read_table(tx.spark, input_dir, SETTINGS_LOG))
     for table in MART_INPUTS:
         if not tx.folders(table):
             tx.create(table, source=table_path(input_dir, table))
 
 
+def _change_visits(tx: Transaction, requests: DataFrame) -> None:
+    """Apply the requests, and leave all visits in the warehouse's own files even if none was a delete."""
+    apply_requests(tx, requests)
+    adopt(tx, VISITS)
+
+
 def run_once(
     warehouse: Warehouse,
     run_id: str,

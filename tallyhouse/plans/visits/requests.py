@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.as_of import as_of_join
-from tallyhouse.operators.joins import broadcast_if_small, join_null_safe, union_all
+from tallyhouse.operators.joins import broadcast_if_small, union_all
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.plans.visits.table import TRACED_VISITS, batch_records, new_visits
 from tallyhouse.schemas import REQUESTS, VISIT_FIELDS, VISITS, Table
 from tallyhouse.sources.changes import partitions_of, unseen, with_stored_columns
@@ -97,20 +98,24 @@ def _deletes(parsed: DataFrame) -> DataFrame:
     return records.selectExpr(*FIELDS, "struct(entered_at, origin_id) AS turn")
 
 
-def _last_deletes(deletes: DataFrame) -> DataFrame:
-    """The last turn of each deleted record. They come out of an explode, so their size is measured."""
-    return broadcast_if_small(deletes.groupBy(*FIELDS).agg(F.max("turn").alias("last_turn")))
+def _last_deletes(deletes: DataFrame) -> Sieve:
+    """The last turn of each deleted record."""
+    return Sieve(deletes.groupBy(*FIELDS).agg(F.max("turn").alias("last_turn")), FIELDS)
 
 
-def _against_deletes(visits: DataFrame, last_deletes: DataFrame, how: str) -> DataFrame:
-    """Join visits to later deletes. A visit that no request inserted is older than all of them."""
+def _against_deletes(visits: DataFrame, last_deletes: Sieve, removed: bool) -> DataFrame:
+    """The visits that a later delete has ``removed``, or else the others.
+
+    A visit that no request inserted is older than all deletes.
+    """
     turn = F.expr("IF(origin = 'inserted', struct(entered_at, origin_id), NULL)")
     deleted_later = F.expr("turn IS NULL OR turn < last_turn")
-    return join_null_safe(visits.withColumn("turn", turn), last_deletes, FIELDS, how, deleted_later)
+    sift = last_deletes.matched if removed else last_deletes.unmatched
+    return sift(visits.withColumn("turn", turn), deleted_later)
 
 
-def _removed(visits: DataFrame, last_deletes: DataFrame) -> DataFrame:
-    return stage(_against_deletes(visits, last_deletes, "left_semi").select("id", *FIELDS, "turn"))
+def _removed(visits: DataFrame, last_deletes: Sieve) -> DataFrame:
+    return stage(_against_deletes(visits, last_deletes, removed=True).select("id", *FIELDS, "turn"))
 
 
 def _receipts(
@@ -160,7 +165,7 @@ def apply_requests(tx: Transaction, requests: DataFrame) -> None:
         table, last_deletes = with_stored_columns(tx, TRACED_VISITS), _last_deletes(deletes)
         months = partitions_of(deletes, table)
         visits = union_all([tx.read(table, months), *map(stage, inserted)])
-        tx.replace(table, _against_deletes(visits, last_deletes, "left_anti"), months)
+        tx.replace(table, _against_deletes(visits, last_deletes, removed=False), months)
         tx.append(RECEIPTS, _receipts(parsed, _removed(visits, last_deletes), deletes))
     elif totals.requests:
         if inserted:
@@ -176,7 +181,7 @@ def _surviving_inserts(tx: Transaction, parsed: DataFrame, count: int) -> DataFr
     records = batch_records(_batches(parsed, "insert")).select(*FIELDS)
     history = tx.read(DELETE_LOG, partitions_of(records, DELETE_LOG))
     waiting = history.join(broadcast_if_small(records), FIELDS, "left_semi")
-    return _against_deletes(inserted, _last_deletes(waiting), "left_anti")
+    return _against_deletes(inserted, _last_deletes(waiting), removed=False)
 
 
 def _visits_after(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:

@@ -52,6 +52,13 @@ def upsert(tx: Transaction, table: Table, rows: DataFrame) -> None:
         tx.replace(table, union_all([kept, rows]), touched)
 
 
+def adopt(tx: Transaction, table: Table) -> None:
+    """Copy in the outside data that the table still begins with, so that it no longer depends on it."""
+    if tx.source(table):
+        table = with_stored_columns(tx, table)
+        tx.replace(table, tx.read(table, partitions=()), partitions=())
+
+
 def compact(tx: Transaction, table: Table) -> None:
     """Rewrite each partition that appends have left in several folders."""
     table = with_stored_columns(tx, table)

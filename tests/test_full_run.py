@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+from datetime import date, datetime
 from itertools import chain, repeat
 from pathlib import Path
 from unittest.mock import DEFAULT, Mock
@@ -10,6 +12,7 @@ import pytest
 
 from tallyhouse.plans import full_run
 from tallyhouse.plans.full_run import WRITTEN_TABLES, run_once, run_warehouse
+from tallyhouse.schemas import VISIT_FIELDS, VISITS
 from tallyhouse.sources.tables import SchemaMismatch
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import bag, scratch_entries, write_tables
@@ -50,6 +53,18 @@ def test_a_run_stopped_after_every_job_ends_like_an_unbroken_one(
         assert bag(broken.read(table)) == bag(unbroken.read(table)), table.name
 
 
+@pytest.mark.parametrize(("route", "ids"), [("delete", [2]), ("insert", [1, 2, 4])])
+def test_a_first_run_writes_the_visits_once_and_then_owns_them(spark, warehouse, tmp_path, route, ids):
+    visits = [(1, 7, date(2024, 5, 1), 0.5, 2, 3), (2, 7, date(2024, 6, 1), 0.5, 2, 3)]
+    first = json.dumps([dict(zip(VISIT_FIELDS, visits[0][1:]))], default=str)
+    requests = [(1, datetime(2024, 7, 1), route, first)]
+    data_dir = write_tables(tmp_path / "in", visits=visits, api_requests=requests)
+    run_warehouse(spark, data_dir, warehouse.root, "night")
+    write_tables(tmp_path / "in")
+    assert bag(warehouse.read(VISITS), "id") == bag(zip(ids))
+    assert not [folder for folder in warehouse.unused_folders() if "/retail/visits/" in folder]
+
+
 def test_a_job_is_retried_up_to_its_limit(warehouse):
     recovers = Mock(side_effect=[OSError, OSError, OSError, None])
     run_once(warehouse, "night", "mart", recovers, retries=3)
