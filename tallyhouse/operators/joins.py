@@ -40,10 +40,12 @@ def join_dimension(
     keys: Sequence[str],
     how: str = "inner",
     sample_from: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join the rows of a large table to a table that has one row per key.
 
     ``sample_from`` is where to look for hot keys if ``rows`` has already been joined to something.
+    If the join needs a shuffle, ``partitions`` takes the place of the session's number.
     """
 
     def join(facts: DataFrame, members: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def join_dimension(
 
     if _spark_would_broadcast(dimension):
         return join(rows, dimension)
-    return _isolating_hot_keys(join, rows, dimension, keys, sample_from or rows)
+    spread = _spread(rows, keys, partitions)
+    return _isolating_hot_keys(join, rows, spread, dimension, keys, sample_from or rows)
 
 
 def join_star(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
@@ -68,11 +71,13 @@ def join_aggregate(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``join_null_safe`` for the rows of a large table and a derived frame with one row per key.
 
     Spark can only guess the size of such a frame. Adaptive execution corrects a guess that is too
     high, but not before it has shuffled the large side, so the frame is measured instead.
+    If the join needs a shuffle, ``partitions`` takes the place of the session's number.
     """
     join = partial(join_null_safe, keys=keys, how=how, condition=condition)
     if _spark_would_broadcast(aggregate):
@@ -80,7 +85,8 @@ def join_aggregate(
     aggregate = stage(aggregate)
     if fits_broadcast(aggregate):
         return join(rows, F.broadcast(aggregate))
-    return _isolating_hot_keys(join, rows, aggregate, keys, rows)
+    spread = _spread(rows, keys, partitions, null_safe=True)
+    return _isolating_hot_keys(join, rows, spread, aggregate, keys, rows)
 
 
 def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -112,9 +118,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def _spread(
+    rows: DataFrame, keys: Sequence[str], partitions: int | None, null_safe: bool = False
+) -> DataFrame:
+    """``rows`` in that many partitions, if any are asked for, as a join on ``keys`` can use them."""
+    if partitions is None:
+        return rows
+    if not null_safe:
+        return rows.repartition(partitions, *keys)
+    # A null-safe join goes by each key with its type's zero for null, and by whether it was null.
+    kinds, parts = dict(rows.dtypes), []
+    for key in keys:
+        zero = F.lit({"string": "", "date": "1970-01-01"}.get(kinds[key], "0")).try_cast(kinds[key])
+        parts += [F.coalesce(key, zero), F.isnull(key)]
+    return rows.repartition(partitions, *parts)
+
+
 def _isolating_hot_keys(
     join: Callable[[DataFrame, DataFrame], DataFrame],
     rows: DataFrame,
+    spread_rows: DataFrame,
     one_per_key: DataFrame,
     keys: Sequence[str],
     sample_from: DataFrame,
@@ -122,9 +145,9 @@ def _isolating_hot_keys(
     """Shuffle only the rows of ordinary keys. Hot ones stay put, and their few partners come to them."""
     skew = find_skew(sample_from, keys)
     if skew is None:
-        return join(rows, one_per_key)
+        return join(spread_rows, one_per_key)
     hot = join(rows.where(skew.is_hot), F.broadcast(one_per_key.where(skew.is_hot)))
-    return join(rows.where(~skew.is_hot), one_per_key).unionByName(hot)
+    return join(spread_rows.where(~skew.is_hot), one_per_key).unionByName(hot)
 
 
 def _spark_would_broadcast(rows: DataFrame) -> bool:

@@ -1,7 +1,8 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and how many tasks a shuffle needs."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,10 @@ DEFAULT_HOT_ROWS = 40_000
 # How many rows of the smallest hot key the sample is expected to hold.
 SAMPLES_PER_HOT_KEY = 32
 
+# How many rows a task of a sized shuffle should get. The session setting overrides it.
+TASK_ROWS_SETTING = "spark.tallyhouse.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Skew:
@@ -31,6 +36,12 @@ def hot_size(spark: SparkSession, total_rows: float) -> float:
     return max(fair_share, int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))))
 
 
+def partitions_for(spark: SparkSession, total_rows: int) -> int:
+    """Enough partitions to use every core and to keep a task's rows from growing with the data."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(total_rows / task_rows))
+
+
 def find_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
     """Sample ``rows``, which should be a table or staged; None if no key is hot.
 

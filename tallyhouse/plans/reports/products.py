@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.joins import join_aggregate, join_dimension
-from tallyhouse.operators.ordered import group_sum, row_number, running_sum, scan
+from tallyhouse.operators.ordered import Ordering, group_sum, row_number, running_sum, scan
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.skew import partitions_for
 from tallyhouse.schemas import STOCK_COUNTS, VISITS
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import read_tables
@@ -19,15 +22,18 @@ from tallyhouse.sources.tables import read_tables
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
+# Even if all visits have one name and amount, no task counts more than this many tasks' share of them.
+PARTITIONS_PER_LANE = 16
+
 
 def product_names(counts: DataFrame) -> DataFrame:
     """The ``product_name`` of every ``product_id`` that has one, in whichever shop."""
     return counts.where(not_null("product_name")).selectExpr("id AS product_id", "product_name")
 
 
-def with_product_name(rows: DataFrame, counts: DataFrame) -> DataFrame:
+def with_product_name(rows: DataFrame, counts: DataFrame, partitions: int | None = None) -> DataFrame:
     """The visits or deliveries that have a named product, with that name."""
-    return join_dimension(rows, product_names(counts), ["product_id"])
+    return join_dimension(rows, product_names(counts), ["product_id"], partitions=partitions)
 
 
 def monthly_name_visits(visits: DataFrame, counts: DataFrame, *keys: str) -> DataFrame:
@@ -85,14 +91,14 @@ def outlying_amounts(
     """Visits more than ``spreads`` interquartile ranges outside their product's quartiles.
 
     The quartiles are exact, and come from a histogram of each name's amounts rather than a sort of
-    its visits.
+    its visits. More visits bring more tasks rather than larger ones.
     """
+    partitions = partitions_for(visits.sparkSession, visits.count())
     cents = to_cents(F.col("line_size")).alias("cents")
     amounts = visits.where(not_null("line_size")).select("id", "product_id", cents)
-    histogram = scan(
-        stage(with_product_name(amounts, counts).groupBy("product_name", "cents").count()),
-        ["product_name"],
-        ["cents"],
+    bars = stage(_count_amounts(with_product_name(amounts, counts, partitions), partitions))
+    histogram = Ordering.of(bars, ["product_name"], ["cents"]).scan(
+        bars.repartition(partitions, "product_name"),
         so_far=running_sum("count"),
         visits=group_sum("count"),
     )
@@ -110,13 +116,20 @@ def outlying_amounts(
     # Bringing the quartiles to the product ids first leaves the visits a single join.
     limits = join_aggregate(product_names(counts), quartiles, ["product_name"])
     return (
-        join_aggregate(amounts, limits, ["product_id"])
+        join_aggregate(amounts, limits, ["product_id"], partitions=partitions)
         .withColumn("side", F.expr(side))
         .where("side IS NOT NULL")
         .select("id", "product_name", "cents", "lower_quartile", "upper_quartile", "side")
     )
 
 
+def _count_amounts(named: DataFrame, partitions: int) -> DataFrame:
+    """The ``count`` of each name and amount, in one row for each lane that its visits are dealt to."""
+    lane = F.pmod(F.xxhash64("id"), math.ceil(partitions / PARTITIONS_PER_LANE))
+    keys = ["product_name", "cents", "lane"]
+    return named.withColumn("lane", lane).repartition(partitions, *keys).groupBy(*keys).count().drop("lane")
+
+
 def top_products_per_shop_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most visited products of every shop in every month."""
     return top_products(*read_tables(spark, data_dir, VISITS, STOCK_COUNTS))

@@ -89,6 +89,31 @@ def inspecting(spark: SparkSession, inspect: Callable[[DataFrame], None]) -> Ite
         yield
 
 
+def shuffles_of(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The job's result, and the rows and partitions of every shuffle on the way to it."""
+    found = []
+
+    def visit(node) -> None:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            visit(node.plan())
+        elif node.nodeName() == "Exchange":
+            found.append((node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()))
+        for place in range(node.children().size()):
+            visit(node.children().apply(place))
+
+    def run(rows: DataFrame) -> None:
+        copy = rows.select("*")
+        copy.collect()
+        visit(copy._jdf.queryExecution().executedPlan())
+
+    with inspecting(spark, run):
+        result = job()
+    run(result)
+    return result, found
+
+
 def scratch_entries(spark: SparkSession) -> set[Path]:
     """What lies in the session's scratch folder."""
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
