@@ -9,10 +9,15 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.nulls import not_null
 from tallyhouse.operators.as_of import as_of_join
+from tallyhouse.operators.skew import partitions_for
 from tallyhouse.plans.inventory.sales import month_gross_margin
 from tallyhouse.schemas import EMPLOYEES, MARKET_BANDS, SHOPS, VISITS
 from tallyhouse.sources.tables import read_table, read_tables
 
+# The grain at place n of the roll-up groups by the first n levels.
+GRAINS = ["chain", "city", "shop", "month"]
+LEVELS = ["city", "shop_id", "visit_month"]
+
 
 def with_size_band(shops: DataFrame, bands: DataFrame) -> DataFrame:
     """Add ``band``, the one with the greatest least area that the shop's area reaches."""
@@ -126,33 +131,63 @@ def monthly_performance(visits: DataFrame, shops: DataFrame, employees: DataFram
 def roll_up(visits: DataFrame, shops: DataFrame) -> DataFrame:
     """Totals and exact distinct counts for the chain, each city, each shop and each shop's months.
 
-    Visits are first reduced to the distinct employees and products of each shop and month, and
-    only those are repeated for the four grains. The employee rows carry the totals.
+    Within each group of a grain, an employee or product is counted in its first shop and month
+    alone. Such counts add up like the totals, so only one row per shop and month is repeated for
+    the four grains.
     """
-    grain = """CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'shop' WHEN 3 THEN 'city'
-               ELSE 'chain' END AS grain"""
-    levels = ["city", "shop_id", "visit_month"]
-    grains = [["kind", "member", *levels[:depth]] for depth in range(len(levels) + 1)]
+
+    def first_seen(kind: str) -> Column:
+        is_member = (F.col("kind") == kind) & F.isnotnull("member")
+        return F.array(*[F.count_if(is_member & F.col(f"first_in_{grain}")) for grain in GRAINS])
+
+    in_grain = [F.expr(f"IF(depth > {place}, {name}, NULL) AS {name}") for place, name in enumerate(LEVELS)]
     return (
-        visits.withColumn("visit_month", month_start("visit_date"))
-        .unpivot(
-            ["shop_id", "visit_month", "line_size"], ["employer_id", "product_id"], "kind", "member"
-        )
-        .groupBy("shop_id", "visit_month", "kind", "member")
-        .agg(F.count("*").alias("visits"), F.sum("line_size").alias("amount"))
-        .join(shops.selectExpr("id AS shop_id", "city"), "shop_id", "left")
-        .groupingSets(grains, "kind", "member", *levels)
-        .agg(F.expr(grain), F.sum("visits").alias("visits"), F.sum("amount").alias("amount"))
-        .groupBy("grain", *levels)
+        _monthly_members(visits, shops)
+        .groupBy(*LEVELS)
         .agg(
             F.expr("sum(IF(kind = 'employer_id', visits, 0)) AS visit_count"),
             F.expr("sum(IF(kind = 'employer_id', amount, 0)) AS line_total"),
-            F.expr("count(member) FILTER (WHERE kind = 'employer_id') AS employees"),
-            F.expr("count(member) FILTER (WHERE kind = 'product_id') AS products"),
+            first_seen("employer_id").alias("employees"),
+            first_seen("product_id").alias("products"),
+        )
+        .select("*", F.posexplode(F.lit(GRAINS)).alias("depth", "grain"))
+        .groupBy("grain", *in_grain)
+        .agg(
+            F.expr("sum(visit_count) AS visit_count"),
+            F.expr("sum(line_total) AS line_total"),
+            F.expr("sum(employees[depth]) AS employees"),
+            F.expr("sum(products[depth]) AS products"),
         )
     )
 
 
+def _monthly_members(visits: DataFrame, shops: DataFrame) -> DataFrame:
+    """The employees and products of each shop and month, with their totals and ``first_in_<grain>``.
+
+    A member has one row per shop and month, however many visits it has. More visits bring more tasks
+    rather than larger ones.
+    """
+    kinds, monthly_key = ["employer_id", "product_id"], ["shop_id", "visit_month", "kind", "member"]
+    partitions = partitions_for(visits.sparkSession, len(kinds) * visits.count())
+    # Nulls are not counted, so they need not meet in one task.
+    member_key = ["member", "kind", "shop_of_null"]
+    before = F.lag(F.struct(*LEVELS)).over(Window.partitionBy(*member_key).orderBy(*LEVELS))
+    changes = ["before IS NULL", *[f"before.{name} IS DISTINCT FROM {name}" for name in LEVELS]]
+    firsts = {f"first_in_{grain}": F.expr(" OR ".join(changes[:n])) for n, grain in enumerate(GRAINS, 1)}
+    return (
+        visits.withColumn("visit_month", month_start("visit_date"))
+        .unpivot(["shop_id", "visit_month", "line_size"], kinds, "kind", "member")
+        .repartition(partitions, *monthly_key)
+        .groupBy(*monthly_key)
+        .agg(F.count("*").alias("visits"), F.sum("line_size").alias("amount"))
+        .join(shops.selectExpr("id AS shop_id", "city"), "shop_id", "left")
+        .withColumn("shop_of_null", F.expr("IF(member IS NULL, shop_id, NULL)"))
+        .repartition(partitions, *member_key)
+        .withColumn("before", before)
+        .withColumns(firsts)
+    )
+
+
 def shop_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop in its floor-area band, with its staff compared to the band's norm."""
     return staffing_against_band(*read_tables(spark, data_dir, SHOPS, MARKET_BANDS, EMPLOYEES))
