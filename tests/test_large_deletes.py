@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
-from tallyhouse.plans.visits.requests import replay_visit_requests
+from tallyhouse.plans.visits.requests import delete_visits, replay_visit_requests
 from tallyhouse.schemas import VISIT_FIELDS
 from tests.support import assert_matches_definition, session_settings, shuffles_of, write_tables
 
@@ -18,7 +18,7 @@ def request(number, route, visits):
     return number, datetime(2024, 7, 1), route, json.dumps(records, default=str)
 
 
-@pytest.mark.parametrize("query", [replay_visit_requests])
+@pytest.mark.parametrize("query", [replay_visit_requests, delete_visits])
 def test_deletes_too_many_to_broadcast_shuffle_the_visits_only_to_write_them(spark, tmp_path, query):
     visits = [(n, n, date(2024, 1 + n % 3, 1), 0.5, 2, 3) for n in range(5000)]
     requests = [
