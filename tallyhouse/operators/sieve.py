@@ -8,6 +8,7 @@ much is shuffled, never what the result is.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,13 @@ class Sieve:
         self._filter = None if fits_broadcast(other) else BloomFilter(other.select(*keys))
         self._other = other.hint("merge" if self._filter else "broadcast")
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have a partner, and those that surely have none. Neither are shuffled."""
+        if self._filter:
+            return self._filter.split(rows)
+        join = partial(join_null_safe, rows, self._other, self._keys)
+        return join("left_semi"), join("left_anti")
+
     def matched(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
         candidates = self._filter.split(rows)[0] if self._filter else rows
         return join_null_safe(candidates, self._other, self._keys, "left_semi", condition)

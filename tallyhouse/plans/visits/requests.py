@@ -144,7 +144,8 @@ def _receipts(
 def apply_requests(tx: Transaction, requests: DataFrame) -> None:
     """Apply the inserts and deletes that have no receipt yet, each request whole or not at all.
 
-    Deletes read and rewrite only the months that they name.
+    Deletes read and rewrite only the months that they name. The visits in those that no delete can
+    match take no part in a shuffled join, and are written back as they are read.
     """
     parsed = stage(parse_visit_requests(unseen(tx, on_all_cores(requests, REQUESTS), RECEIPTS)))
     totals = parsed.selectExpr(
@@ -164,8 +165,9 @@ def apply_requests(tx: Transaction, requests: DataFrame) -> None:
         ensure_sequence(tx, VISITS)
         table, last_deletes = with_stored_columns(tx, TRACED_VISITS), _last_deletes(deletes)
         months = partitions_of(deletes, table)
-        visits = union_all([tx.read(table, months), *map(stage, inserted)])
-        tx.replace(table, _against_deletes(visits, last_deletes, removed=False), months)
+        candidates, untouched = last_deletes.split(tx.read(table, months))
+        visits = stage(union_all([candidates, *inserted]))
+        tx.replace(table, _against_deletes(visits, last_deletes, removed=False), months, kept=untouched)
         tx.append(RECEIPTS, _receipts(parsed, _removed(visits, last_deletes), deletes))
     elif totals.requests:
         if inserted:

@@ -13,7 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict
 from typing import Any
 from urllib.parse import quote
@@ -27,6 +27,7 @@ from tallyhouse.schemas import LAST_PARTITION, Table
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder, staging
 from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.unshuffled import fills_files, unsorted
 
 # What a commit file holds: the "tables" and the "marks", each by name.
 State = dict[str, dict[str, Any]]
@@ -48,6 +49,15 @@ def in_partitions(table: Table, partitions: Collection[int] | None) -> Column:
     return F.lit(True) if partitions is None else partition_of(table).isin(list(partitions))
 
 
+def _laid_out(table: Table, rows: DataFrame, rebalance: bool) -> DataFrame:
+    """``rows`` with the table's types and order, and with their partition as ``part``."""
+    typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+    rows = rows.selectExpr(*typed).withColumn("part", partition_of(table))
+    if table.partition_by and rebalance:
+        rows = rows.hint("rebalance", "part")
+    return rows.sortWithinPartitions("part", *table.sort_by) if table.sort_by else rows
+
+
 class Snapshot:
     """The warehouse as one commit left it. Later commits do not affect it."""
 
@@ -133,33 +143,23 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows. Rebalancing gathers a partition into few files and still splits one that is too large."""
-        if self.declared(table.full_name) is None:
-            self.create(table)
-        entry = self._entry(table)
-        # A write may bring further columns, which older files read as null.
-        entry["declared"]["columns"].update(table.columns)
-        typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
-        rows = rows.selectExpr(*typed).withColumn("part", partition_of(table))
-        if table.partition_by and rebalance:
-            rows = rows.hint("rebalance", "part")
-        if table.sort_by:
-            rows = rows.sortWithinPartitions("part", *table.sort_by)
-        folder = files.OwnFolder(self.spark, f"{self._table_folder(table)}/write=")
-        self._made.append(folder)
-
-        @inheritable_thread_target(self.spark)
-        def write() -> None:
-            rows.write.partitionBy("part").parquet(folder.path)
-            names = [name for name in files.names_in(self.spark, folder.path) if name.startswith("part=")]
-            entry["folders"] += sorted([int(name.removeprefix("part=")), folder.suffix] for name in names)
-
-        self._running[table.full_name].append(self._threads.submit(write))
-
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        self._write(table, _laid_out(table, rows, rebalance))
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        kept: DataFrame | None = None,
+    ) -> None:
         """Put ``rows`` in place of the table, or of some partitions while the others keep their files.
 
+        ``kept`` are stored rows that stay there beside them, read and filtered but not shuffled. The
+        tasks that read those also write them, unless that would scatter them over small files.
         Outside data has no partitions, so the first such change takes the rest of it in as well.
         """
+        unmoved = [] if kept is None else [kept]
+        stay_put = bool(unmoved) and self._needs_no_gathering(table, partitions)
         if partitions is None:
             self.create(table)
         entry = self._entry(table)
@@ -168,11 +168,38 @@ class Transaction(Snapshot):
             rows = union_all([rows, adopted.where(~in_partitions(table, partitions))])
         entry["source"] = None
         entry["folders"] = [folder for folder in entry["folders"] if folder[0] not in partitions]
-        self.append(table, rows)
+        if stay_put:
+            as_read = _laid_out(table, union_all(unmoved), rebalance=False)
+            self._write(table, as_read.union(_laid_out(table, rows, rebalance=True)), sort=False)
+        else:
+            self.append(table, union_all([rows, *unmoved]))
 
     def set_mark(self, name: str, value: Any) -> None:
         self._state["marks"][name] = json.loads(json.dumps(value))
 
+    def _needs_no_gathering(self, table: Table, partitions: Collection[int] | None) -> bool:
+        if not table.partition_by or table.sort_by:
+            return False
+        return fills_files(self.read(table, partitions), partition_of(table))
+
+    def _write(self, table: Table, rows: DataFrame, sort: bool = True) -> None:
+        if self.declared(table.full_name) is None:
+            self.create(table)
+        entry = self._entry(table)
+        # A write may bring further columns, which older files read as null.
+        entry["declared"]["columns"].update(table.columns)
+        folder = files.OwnFolder(self.spark, f"{self._table_folder(table)}/write=")
+        self._made.append(folder)
+
+        @inheritable_thread_target(self.spark)
+        def write() -> None:
+            with nullcontext(rows) if sort else unsorted(rows) as output:
+                output.write.partitionBy("part").parquet(folder.path)
+            names = [name for name in files.names_in(self.spark, folder.path) if name.startswith("part=")]
+            entry["folders"] += sorted([int(name.removeprefix("part=")), folder.suffix] for name in names)
+
+        self._running[table.full_name].append(self._threads.submit(write))
+
     def _entry(self, table: Table) -> dict:
         for write in self._running[table.full_name]:
             write.result()

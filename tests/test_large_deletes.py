@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
 from tallyhouse.plans.visits.requests import delete_visits, replay_visit_requests
 from tallyhouse.schemas import VISIT_FIELDS
+from tallyhouse.sources.unshuffled import DEFAULT_FILE_ROWS, FILE_ROWS_SETTING
 from tests.support import assert_matches_definition, session_settings, shuffles_of, write_tables
 
 TINY_BROADCASTS = {BROADCAST_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -31,3 +32,28 @@ def test_deletes_too_many_to_broadcast_shuffle_the_visits_only_to_write_them(spa
         result, shuffles = shuffles_of(spark, lambda: query(spark, data_dir))
     assert_matches_definition(result, query.__name__, data_dir)
     assert result.count() <= sum(rows for rows, _ in shuffles) < 1.2 * len(visits)
+
+
+def two_full_months():
+    """Visits of January and February in turn, enough to fill a file for each."""
+    return [(n, n, date(2024, 1 + n % 2, 1), 0.5, 2, 3) for n in range(2 * DEFAULT_FILE_ROWS)]
+
+
+@pytest.mark.parametrize("settings", [{}, TINY_BROADCASTS], ids=["broadcast", "filtered"])
+def test_a_replay_over_full_months_does_not_shuffle_the_untouched_visits(spark, tmp_path, settings):
+    visits = two_full_months()
+    requests = [
+        request(1, "insert", visits[:5]),
+        request(2, "delete", visits[:40]),
+        request(3, "insert", visits[3:8]),
+    ]
+    data_dir = write_tables(tmp_path, visits=visits, api_requests=requests)
+    with session_settings(spark, settings):
+        result, shuffles = shuffles_of(spark, lambda: replay_visit_requests(spark, data_dir))
+    assert_matches_definition(result, "replay_visit_requests", data_dir)
+    assert 0 < sum(rows for rows, _ in shuffles) < 0.05 * len(visits)
+
+
+def test_odd_visits_come_through_an_unshuffled_rewrite(spark, odd_dir):
+    with session_settings(spark, {**TINY_BROADCASTS, FILE_ROWS_SETTING: "1"}):
+        assert_matches_definition(replay_visit_requests(spark, odd_dir), "replay_visit_requests", odd_dir)
