@@ -156,16 +156,17 @@ class Transaction(Snapshot):
 
         ``kept`` are stored rows that stay there beside them, read and filtered but not shuffled. The
         tasks that read those also write them, unless that would scatter them over small files.
-        Outside data has no partitions, so the first such change takes the rest of it in as well.
+        Outside data has no partitions, so the first such change takes the rest of it in, the same way.
         """
-        unmoved = [] if kept is None else [kept]
-        stay_put = bool(unmoved) and self._needs_no_gathering(table, partitions)
+        unmoved, rewritten = [] if kept is None else [kept], partitions
+        if partitions is not None and (source := self.source(table)):
+            adopted = self.spark.read.schema(table.ddl).parquet(source)
+            unmoved.append(adopted.where(~in_partitions(table, partitions)))
+            rewritten = None
+        stay_put = bool(unmoved) and self._needs_no_gathering(table, rewritten)
         if partitions is None:
             self.create(table)
         entry = self._entry(table)
-        if entry["source"]:
-            adopted = self.spark.read.schema(table.ddl).parquet(entry["source"])
-            rows = union_all([rows, adopted.where(~in_partitions(table, partitions))])
         entry["source"] = None
         entry["folders"] = [folder for folder in entry["folders"] if folder[0] not in partitions]
         if stay_put:

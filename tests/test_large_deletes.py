@@ -57,3 +57,14 @@ def test_a_replay_over_full_months_does_not_shuffle_the_untouched_visits(spark,
 def test_odd_visits_come_through_an_unshuffled_rewrite(spark, odd_dir):
     with session_settings(spark, {**TINY_BROADCASTS, FILE_ROWS_SETTING: "1"}):
         assert_matches_definition(replay_visit_requests(spark, odd_dir), "replay_visit_requests", odd_dir)
+
+
+@pytest.mark.parametrize("settings", [{}, TINY_BROADCASTS], ids=["broadcast", "filtered"])
+def test_a_first_delete_copies_in_the_other_months_without_a_shuffle(spark, tmp_path, settings):
+    visits = two_full_months()
+    requests = [request(1, "delete", visits[:80:2])]
+    data_dir = write_tables(tmp_path, visits=visits, api_requests=requests)
+    with session_settings(spark, settings):
+        result, shuffles = shuffles_of(spark, lambda: delete_visits(spark, data_dir))
+    assert_matches_definition(result, "delete_visits", data_dir)
+    assert 0 < sum(rows for rows, _ in shuffles) < 0.05 * len(visits)

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.schemas import Table
+from tallyhouse.sources.changes import adopt, upsert
 from tallyhouse.sources.unshuffled import FILE_ROWS_SETTING, OPEN_FILES_PER_TASK, fills_files, unsorted
-from tests.support import bag, session_settings
+from tests.support import bag, frame, session_settings
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -38,3 +41,17 @@ def test_a_task_with_more_partitions_than_open_files_writes_every_row(spark, tmp
     with unsorted(rows) as output:
         output.write.partitionBy("part").parquet(str(tmp_path / "rows"))
     assert bag(spark.read.parquet(str(tmp_path / "rows"))) == bag(rows)
+
+
+@pytest.mark.parametrize("changes", [{}, {1: "ccc", 5: "a"}], ids=["adopt", "upsert"])
+def test_outside_data_is_taken_in_whole_without_gathering(spark, warehouse, tmp_path, changes):
+    notes = Table("test", "notes", {"id": "bigint", "text": "string"}, ["id"], partition_by="length(text)")
+    stored = {1: "a", 2: "a", None: "bb", 4: None}
+    frame(spark, notes, stored.items()).write.parquet(str(tmp_path / "source"))
+    with session_settings(spark, {FILE_ROWS_SETTING: "1"}), warehouse.transaction() as tx:
+        tx.create(notes, source=str(tmp_path / "source"))
+        upsert(tx, notes, frame(spark, notes, changes.items()))
+        adopt(tx, notes)
+    assert warehouse.snapshot().source(notes) is None
+    assert bag(warehouse.read(notes)) == bag({**stored, **changes}.items())
+    assert bag(warehouse.snapshot().read(notes, [2])) == bag([(None, "bb")])
