@@ -41,6 +41,9 @@ def sample_per_group(
     ``used`` has the keys and identity of rows that no longer count. They are subtracted in the first
     pass, so that only the few low draws have to be compared with them.
     """
+    if k < 1:
+        # An empty sample needs neither pass.
+        rows, used = rows.limit(0), None
 
     def with_draws(frame: DataFrame, weight: int) -> DataFrame:
         frame = frame.withColumns({"_draw": uniform(seed, *identity), "_weight": F.lit(weight)})

@@ -33,7 +33,7 @@ def count_candidates(snapshot: Snapshot, pool: Table, day: date | None = None) -
     """How many rows can still be drawn, of one day or of all; 0 if there are none."""
     days = [day_partition(day)] if day else None
     filled, drawn = (
-        snapshot.read(table, days).count() if snapshot.is_written(table) else 0
+        snapshot.count(table, days) if snapshot.is_written(table) else 0
         for table in (pool, drawn_table(pool))
     )
     return filled - drawn

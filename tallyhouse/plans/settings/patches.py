@@ -125,11 +125,12 @@ def apply_patches(tx: Transaction, requests: DataFrame) -> None:
     A late patch changes what the patches after it carry forward. Their versions are then appended
     again, corrected, so the settings in force at any time do not depend on the order of arrival.
     """
-    patches, log = parse_patches(unseen(tx, requests, PATCH_RESULTS)), tx.read(PATCHED_LOG)
+    patches, log = unseen(tx, stage(parse_patches(requests)), PATCH_RESULTS), tx.read(PATCHED_LOG)
     earlier = _versions_of_patches(log) if tx.is_written(PATCH_RESULTS) else None
     if earlier:
         same_pools = earlier.join(patches, "day_gen_store", "left_semi")
-        patches = union_all([patches, same_pools.select("dt", "day_gen_store", "patch.*")])
+        # The timeline is sampled before it is sorted, and would otherwise repeat these joins.
+        patches = stage(union_all([patches, same_pools.select("dt", "day_gen_store", "patch.*")]))
     outcomes = stage(patched_versions(log.where("patch IS NULL"), patches))
 
     results = outcomes.where("sent IS NOT NULL")

@@ -71,8 +71,9 @@ def _run_and_report(tx: Transaction, cycle_at: datetime, increments_folder: str
         "rows_added": F.lit(rows_added),
         "rows_drawn": F.lit(rows_drawn),
         "pool_rows": F.lit(count_candidates(tx, VISIT_POOL)),
+        "visit_rows": F.lit(tx.count(VISITS)),
     }
-    tx.append(GOVERNED_CYCLES, tx.read(VISITS).agg(F.count("*").alias("visit_rows")).withColumns(report))
+    tx.append(GOVERNED_CYCLES, tx.spark.range(1, numPartitions=1).withColumns(report))
 
 
 def stream_governed_sampling(

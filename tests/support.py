@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pyarrow as pa
@@ -114,6 +115,18 @@ def shuffles_of(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[Data
     return result, found
 
 
+def rows_read_by(spark: SparkSession, job: Callable[[], Any]) -> tuple[Any, int]:
+    """The job's result, and how many rows its tasks have read from files."""
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    result = job()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    # Spark soon forgets the stages that it has skipped.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return result, sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def scratch_entries(spark: SparkSession) -> set[Path]:
     """What lies in the session's scratch folder."""
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*"))
