@@ -2,16 +2,44 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.randomness import Seed, uniform
-from tallyhouse.operators.joins import join_aggregate, union_all
+from tallyhouse.operators.joins import join_aggregate, join_null_safe, union_all
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.scratch import stage
 
+# The largest share of all rows that is ranked to save the pass that counts them.
+MAX_RANKED_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class Cutoff:
+    """A random ``draw`` below which all ``sample_rows`` of groups of known ``sizes`` very likely lie."""
+
+    sizes: DataFrame
+    draw: float
+    sample_rows: int
+
+
+def likely_cutoff(sizes: DataFrame, k: int) -> Cutoff | None:
+    """One cut-off for ``k`` rows of every group, or None if the groups are too small or uneven for that.
+
+    ``sizes`` has the keys and the ``group_size`` of each group with rows left, and should be staged.
+    """
+    groups, smallest, largest = sizes.selectExpr("count(*)", "min(group_size)", "max(group_size)").first()
+    if not groups or largest > 2 * smallest:
+        return None
+    # By a Chernoff bound, a group has under k draws this low with a chance of exp(-margin) at most.
+    margin = math.log(10 * groups)
+    draw = (k + math.sqrt(2 * k * margin) + margin) / smallest
+    return Cutoff(sizes, draw, k * groups) if draw <= MAX_RANKED_SHARE else None
+
 
 def sample_n(rows: DataFrame, identity: Sequence[str], n: int, seed: Seed) -> DataFrame:
     """``min(n, rows)`` rows, numbered by ``sample_no``. ``identity`` must be unique."""
@@ -31,6 +59,7 @@ def sample_per_group(
     k: int,
     seed: Seed,
     used: DataFrame | None = None,
+    cutoff: Cutoff | None = None,
 ) -> DataFrame:
     """``min(k, group size)`` rows of every group, with ``sample_no`` and ``group_size``.
 
@@ -40,6 +69,9 @@ def sample_per_group(
 
     ``used`` has the keys and identity of rows that no longer count. They are subtracted in the first
     pass, so that only the few low draws have to be compared with them.
+
+    A ``cutoff`` saves the first pass. The sample is the very same if it has ``cutoff.sample_rows`` rows.
+    In the rare case that it has fewer, the caller must take it again without one.
     """
     if k < 1:
         # An empty sample needs neither pass.
@@ -49,7 +81,19 @@ def sample_per_group(
         frame = frame.withColumns({"_draw": uniform(seed, *identity), "_weight": F.lit(weight)})
         return frame.withColumn("_level", F.expr("coalesce(floor(log2(_draw)), -64)"))
 
+    def lowest(contenders: DataFrame) -> DataFrame:
+        sample = top_per_group(contenders, keys, ["_draw", *identity], k, rank_as="sample_no")
+        return sample.drop("_draw", "_weight", "_level", "_cutoff")
+
     drawn = with_draws(rows, 1)
+    if cutoff:
+        is_low = F.col("_draw") < cutoff.draw
+        contenders = drawn.where(is_low)
+        if used is not None:
+            spent = with_draws(used, -1).where(is_low).select(*identity)
+            contenders = join_aggregate(contenders, spent, identity, "left_anti")
+        return join_null_safe(lowest(contenders), cutoff.sizes, keys)
+
     counted = drawn if used is None else union_all([drawn, with_draws(used.select(*keys, *identity), -1)])
     levels = Window.partitionBy(*keys).orderBy("_level")
     cutoffs = (
@@ -66,5 +110,4 @@ def sample_per_group(
     if used is not None:
         # Staging keeps Spark from moving the anti-join ahead of the cut-off, onto all rows.
         contenders = stage(contenders).join(used, list(identity), "left_anti")
-    sample = top_per_group(contenders, keys, ["_draw", *identity], k, rank_as="sample_no")
-    return sample.drop("_draw", "_weight", "_level", "_cutoff")
+    return lowest(contenders)

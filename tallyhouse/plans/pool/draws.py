@@ -14,8 +14,8 @@ from tallyhouse.functions.nulls import nulls_last
 from tallyhouse.functions.randomness import DEFAULT_SEED, Seed, uniform
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import assign_ids, group_sum, row_number, scan
-from tallyhouse.operators.sampling import sample_per_group
-from tallyhouse.plans.pool.fill import DEFAULT_DAY, DEFAULT_SOURCES, VISIT_POOL_SETTINGS, fill_pool
+from tallyhouse.operators.sampling import Cutoff, likely_cutoff, sample_per_group
+from tallyhouse.plans.pool.fill import DEFAULT_DAY, DEFAULT_SOURCES, VISIT_POOL_SETTINGS, Fill, fill_pool
 from tallyhouse.plans.pool.spec import SpecError
 from tallyhouse.plans.pool.store import drawn_table, remaining_candidates, sweep_drawn
 from tallyhouse.plans.settings.versions import Settings, settings_in_force
@@ -61,12 +61,14 @@ CYCLE_LOG = Table(
 )
 
 
-def draw(pool: DataFrame, k: int, seed: Seed, drawn_before: DataFrame | None = None) -> DataFrame:
+def draw(
+    pool: DataFrame, k: int, seed: Seed, drawn_before: DataFrame | None = None, cutoff: Cutoff | None = None
+) -> DataFrame:
     """Up to ``k`` random rows per employee, from any pool day, with the ``rows_left`` after.
 
-    The pool is only scanned: about ``2k`` rows per employee are shuffled and sorted.
+    The pool is only scanned: just each employee's lowest random draws are shuffled and sorted.
     """
-    sample = sample_per_group(pool, ["employers_id"], ["id"], k, seed, used=drawn_before)
+    sample = sample_per_group(pool, ["employers_id"], ["id"], k, seed, used=drawn_before, cutoff=cutoff)
     return sample.withColumnsRenamed(POOL_TO_VISIT).selectExpr(
         "employer_id",
         "sample_no AS draw_no",
@@ -106,6 +108,7 @@ def consume_draw(
     run_at: datetime,
     seed: Seed = DEFAULT_SEED,
     increments_folder: str | None = None,
+    cutoff: Cutoff | None = None,
 ) -> tuple[DataFrame, int]:
     """Move one draw from the pool into visits by way of a CSV increment; return it and its size.
 
@@ -116,8 +119,12 @@ def consume_draw(
         raise SpecError(f"pool {pool.name} cannot give visits without {', '.join(sorted(missing))}")
     ledger = drawn_table(pool)
     drawn_before = tx.read(ledger) if tx.is_written(ledger) else None
-    drawn = stage(draw(tx.read(pool), k, f"{seed}/{run_at.isoformat()}", drawn_before))
-    if count := drawn.count():
+    drawn = stage(draw(tx.read(pool), k, f"{seed}/{run_at.isoformat()}", drawn_before, cutoff))
+    count = drawn.count()
+    if cutoff and count != cutoff.sample_rows:
+        logger.info("pool %s: the cut-off left an employee short, drawing again without it", pool.name)
+        return consume_draw(tx, pool, k, run_at, seed, increments_folder)
+    if count:
         tx.append(ledger, drawn.select("pool_id", "visit_date", "employer_id").toDF(*ledger.columns))
         label = f"{INCREMENT_PREFIX}{run_at:%Y%m%d_%H%M}"
         increment = scratch_folder(tx.spark, label, increments_folder or f"{tx.root}/increments")
@@ -154,17 +161,56 @@ def run_cycle(
         logger.info("sampling is switched off")
         return 0, 0
     fill = fill_pool(tx, settings, run_at.date(), f"{seed}/{run_at.time()}")
-    drawn, count = consume_draw(tx, fill.pool, settings.rows_per_draw, run_at, seed, increments_folder)
-    if settings.rows_per_draw:
+    k, sizes = settings.rows_per_draw, _known_sizes(tx, fill)
+    cutoff = likely_cutoff(stage(sizes), k) if k and sizes is not None else None
+    drawn, count = consume_draw(tx, fill.pool, k, run_at, seed, increments_folder, cutoff)
+    if k:
         report = drawn.groupBy("employer_id", "rows_left").agg(F.count("*").alias("rows_drawn"))
     else:
         report = remaining_candidates(tx, fill.pool).groupBy(F.col("employers_id").alias("employer_id"))
         report = report.agg(F.count("*").alias("rows_left"), F.lit(0).alias("rows_drawn"))
     stamps = {"run_at": clock_time(run_at), "refilled": F.lit(fill.was_due)}
     tx.append(CYCLE_LOG, report.withColumns(stamps))
+    if sizes is not None:
+        tx.set_mark(_left_mark(fill.pool), {"run_at": run_at.isoformat(), **_layouts(tx, fill.pool)})
     return fill.rows_added, count
 
 
+def _left_mark(pool: Table) -> str:
+    return f"left_by_cycle/{pool.full_name}"
+
+
+def _layouts(snapshot: Snapshot, pool: Table) -> dict[str, list]:
+    tables = {"filled": pool, "drawn": drawn_table(pool)}
+    return {name: list(map(list, snapshot.layout(table))) for name, table in tables.items()}
+
+
+def _known_sizes(snapshot: Snapshot, fill: Fill) -> DataFrame | None:
+    """Each employee's ``group_size``: what the last cycle logged as left, plus their share of the fill.
+
+    None unless cycles alone have made the pool what it is, filling it employee by employee.
+    """
+    if snapshot.source(fill.pool) or fill.pool.columns.get("employers_id") != "bigint":
+        return None
+    parts, before_fill = [], _layouts(snapshot, fill.pool)
+    if fill.rows_added:
+        if ("employers_id", "bigint") not in fill.shares.dtypes:
+            return None
+        parts.append(fill.shares)
+        # A fill is of one day, so it has added one folder.
+        before_fill["filled"].pop()
+    if any(before_fill.values()):
+        left = snapshot.mark(_left_mark(fill.pool))
+        if not left or any(left[name] != layout for name, layout in before_fill.items()):
+            return None
+        is_last = F.col("run_at") == clock_time(datetime.fromisoformat(left["run_at"]))
+        logged = snapshot.read(CYCLE_LOG).where(is_last & (F.col("rows_left") > 0))
+        parts.append(logged.selectExpr("employer_id AS employers_id", "rows_left AS _rows"))
+    if not parts:
+        return None
+    return union_all(parts).groupBy("employers_id").agg(F.sum("_rows").alias("group_size"))
+
+
 def expire_before(tx: Transaction, pool: Table, day: date | None = None) -> None:
     """Drop the candidates that are undated or older than ``day``, by default the pool's newest.
 

@@ -76,11 +76,13 @@ class Candidates:
     """The rows of one fill, with ``id`` running from 1 to ``count``.
 
     ``places`` tells from such an id, for each extra key, which of its sampled values the row has.
+    ``shares`` has a row for each source row of the primary key, with the number of ``_rows`` made for it.
     """
 
     rows: DataFrame
     count: int
     places: Mapping[str, Callable[[Column], Column]]
+    shares: DataFrame
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,7 @@ class Fill:
     was_due: bool
     rows_added: int = 0
     places: Mapping[str, Column] = field(default_factory=dict)
+    shares: DataFrame | None = None
 
 
 def build_candidates(
@@ -120,7 +123,8 @@ def build_candidates(
         values[column.name] = random_in_range(facts[column.name].low, facts[column.name].high, draw)
 
     numbered = assign_ids(keys, [primary.name], after=0, count=facts.key_count)
-    return Candidates(_expand(numbered, per_key, count).withColumns(values), count, places)
+    shares = keys.withColumn("_rows", F.lit(per_key))
+    return Candidates(_expand(numbered, per_key, count).withColumns(values), count, places, shares)
 
 
 def _place(candidate_id: Column, stride: int, size: int) -> Column:
@@ -249,7 +253,7 @@ def fill_pool(tx: Transaction, settings: Settings, day: date, seed: Seed = DEFAU
     tx.append(pool, candidates.rows.withColumn("id", F.col("id") + before), rebalance=False)
     logger.info("pool %s: %d candidates for %s", pool.name, candidates.count, day)
     places = {name: place(F.col("id") - before) for name, place in candidates.places.items()}
-    return Fill(pool, True, candidates.count, places)
+    return Fill(pool, True, candidates.count, places, candidates.shares)
 
 
 def fill_candidate_pool(
