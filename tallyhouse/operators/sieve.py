Apply deletes in one pass over the visits in stream_visit_requests

Symptom: Every batch read the affected visits three times: to find those a delete may match, to size the new files and to rewrite them. The first batch read outside data twice for the rewrite alone.
Evidence: Over 0.01 GB on 3 executors, 550,000 visits cost 12 scans of that table and 6,716,058 rows read in all.
Fix: The rewrite itself sets aside the visits that a delete may match, and only those are read back and compared. Outside data is rewritten from one scan, and file sizes come from the Parquet footers where those settle it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1701 -> 1238 s, shuffle 2.05 -> 2.07 GB, spill 0.34 -> 0.00 GB, read 6.38 -> 3.41 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6234 -> 4647 s, shuffle 14.10 -> 14.09 GB, spill 0.15 -> 0.15 GB, read 38.96 -> 20.96 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 856 -> 858 MB; with hot keys, at 1 GB of input CPU 1338 -> 1174 s, shuffle 2.01 -> 2.02 GB, spill 0.37 -> 0.00 GB, read 6.25 -> 3.33 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -7,8 +7,8 @@ much is shuffled, never what the result is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ BITS_PER_KEY = 4
 
 _WORD_ROW_BYTES = 24
 
+_Parts = TypeVar("_Parts")
+
+
+def _by_filters(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col(flag)).drop(flag), rows.where(~F.col(flag)).drop(flag)
+
 
 class BloomFilter:
     """A broadcast summary of the rows of ``keys``, which should be a table or staged."""
@@ -33,11 +39,11 @@ class BloomFilter:
         self._size = max(1, min(keys.count() // KEYS_PER_WORD, most_words))
         self._words = stage(self._locate(keys).groupBy("_word").agg(F.bit_or("_mask").alias("_bits")))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split(self, rows: DataFrame, divide: Callable[[DataFrame, str], _Parts] = _by_filters) -> _Parts:
         """The rows whose key may be among the keys, and those whose key surely is not."""
         probed = self._locate(rows).join(F.broadcast(self._words), "_word", "left")
         passes = F.expr("(_bits & _mask) <=> _mask")
-        return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+        return divide(probed.select(*rows.columns, passes.alias("_candidate")), "_candidate")
 
     def _locate(self, rows: DataFrame) -> DataFrame:
         """Add the key's ``_mask``, from the low end of its hash, and its ``_word``, from the rest."""
@@ -63,12 +69,17 @@ class Sieve:
         self._filter = None if fits_broadcast(other) else BloomFilter(other.select(*keys))
         self._other = other.hint("merge" if self._filter else "broadcast")
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have a partner, and those that surely have none. Neither are shuffled."""
+    def split(self, rows: DataFrame, divide: Callable[[DataFrame, str], _Parts] = _by_filters) -> _Parts:
+        """The rows that may have a partner, and those that surely have none. Neither are shuffled.
+
+        Each of the two reads ``rows``. To part them in one pass instead, give a ``divide``: it gets
+        all rows and the name of a column that flags the first kind, and its result is returned.
+        """
         if self._filter:
-            return self._filter.split(rows)
-        join = partial(join_null_safe, rows, self._other, self._keys)
-        return join("left_semi"), join("left_anti")
+            return self._filter.split(rows, divide)
+        partners = self._other.select(*self._keys).distinct().withColumn("_candidate", F.lit(True))
+        flagged = join_null_safe(rows, partners, self._keys, "left").fillna({"_candidate": False})
+        return divide(flagged, "_candidate")
 
     def matched(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
         candidates = self._filter.split(rows)[0] if self._filter else rows

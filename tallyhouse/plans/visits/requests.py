@@ -8,6 +8,7 @@ That makes a log of any length a single join, and lets requests arrive in any or
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tallyhouse.sources.json_batches import parse_json_batches
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.sequences import ensure_sequence
 from tallyhouse.sources.tables import on_all_cores, read_table, read_tables
-from tallyhouse.sources.warehouse import Transaction, scratch_warehouse
+from tallyhouse.sources.warehouse import SET_ASIDE, Transaction, scratch_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -144,8 +145,8 @@ def _receipts(
 def apply_requests(tx: Transaction, requests: DataFrame) -> None:
     """Apply the inserts and deletes that have no receipt yet, each request whole or not at all.
 
-    Deletes read and rewrite only the months that they name. The visits in those that no delete can
-    match take no part in a shuffled join, and are written back as they are read.
+    Deletes read and rewrite only the months that they name, in one pass. It writes back the visits
+    that no delete can match, and sets aside the few others to be compared with the deletes.
     """
     parsed = stage(parse_visit_requests(unseen(tx, on_all_cores(requests, REQUESTS), RECEIPTS)))
     totals = parsed.selectExpr(
@@ -165,9 +166,10 @@ def apply_requests(tx: Transaction, requests: DataFrame) -> None:
         ensure_sequence(tx, VISITS)
         table, last_deletes = with_stored_columns(tx, TRACED_VISITS), _last_deletes(deletes)
         months = partitions_of(deletes, table)
-        candidates, untouched = last_deletes.split(tx.read(table, months))
+        stored = tx.read_to_rewrite(table, months)
+        candidates = last_deletes.split(stored, divide=partial(tx.set_aside, table, months))
         visits = stage(union_all([candidates, *inserted]))
-        tx.replace(table, _against_deletes(visits, last_deletes, removed=False), months, kept=untouched)
+        tx.replace(table, _against_deletes(visits, last_deletes, removed=False), [SET_ASIDE])
         tx.append(RECEIPTS, _receipts(parsed, _removed(visits, last_deletes), deletes))
     elif totals.requests:
         if inserted:

@@ -84,3 +84,7 @@ class OwnFolder:
     def remove(self) -> None:
         file_system, location = _locate(self._spark, self.path)
         file_system.delete(location, True)
+
+    def remove_partition(self, partition: int) -> None:
+        file_system, location = _locate(self._spark, f"{self.path}/part={partition:d}")
+        file_system.delete(location, True)

@@ -58,6 +58,11 @@ def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -
     return folder.path
 
 
+def scratch_partition(folder: OwnFolder, partition: int) -> None:
+    """Make one partition of a folder that has just been written an intermediate result."""
+    _at_end_of_block(lambda: folder.remove_partition(partition))
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, in a copy that outlives any executor."""
     _shared_folder(rows.sparkSession)

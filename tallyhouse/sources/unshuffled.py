@@ -28,6 +28,19 @@ def fills_files(rows: DataFrame, partition: Column) -> bool:
     return (average or 0) >= least
 
 
+def refills_files(rows: DataFrame, partition: Column, count: int, partitions: int) -> bool:
+    """``fills_files`` for ``count`` rows that are stored by partition already, in so many ``partitions``.
+
+    They would make at least a file per partition, and at most one per stored file plus one per task.
+    The rows are read only if these bounds leave the answer open.
+    """
+    least = int(rows.sparkSession.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS)))
+    if count < least * max(partitions, 1):
+        return False
+    most_files = len(rows.inputFiles()) + rows.rdd.getNumPartitions()
+    return count >= least * most_files or fills_files(rows, partition)
+
+
 @contextmanager
 def unsorted(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` for a writer that keeps a file open per partition instead of sorting by partition.

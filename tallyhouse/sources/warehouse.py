@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import cached_property
 from typing import Any
 from urllib.parse import quote
@@ -27,13 +27,16 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.schemas import LAST_PARTITION, Table
 from tallyhouse.session import session_with
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import scratch_folder, staging
+from tallyhouse.sources.scratch import scratch_folder, scratch_partition, staging
 from tallyhouse.sources.tables import table_path
-from tallyhouse.sources.unshuffled import fills_files, unsorted
+from tallyhouse.sources.unshuffled import fills_files, refills_files, unsorted
 
 # What a commit file holds: the "tables" and the "marks", each by name.
 State = dict[str, dict[str, Any]]
 
+# The partition that holds the rows which a transaction has set aside. No table's rule gives it.
+SET_ASIDE = LAST_PARTITION + 1
+
 # With these, Spark answers an unfiltered count from the Parquet footers. Only its newer reader can.
 _COUNT_FROM_FOOTERS = {"spark.sql.parquet.aggregatePushdown": "true", "spark.sql.sources.useV1SourceList": ""}
 
@@ -109,6 +112,13 @@ class Snapshot:
             return self.spark.range(1).selectExpr(*nulls).where("false")
         return union_all(scans)
 
+    def read_to_rewrite(self, table: Table, partitions: Collection[int]) -> DataFrame:
+        """The rows that a rewrite of some partitions must cover: theirs, and all outside data."""
+        if not (source := self.source(table)):
+            return self.read(table, partitions)
+        _, *own = self._scans(self.spark, table, partitions)
+        return union_all([self.spark.read.schema(table.ddl).parquet(source), *own])
+
     def count(self, table: Table, partitions: Collection[int] | None = None) -> int:
         """How many rows ``read`` gives, read back from the footers of the files.
 
@@ -198,6 +208,27 @@ class Transaction(Snapshot):
         else:
             self.append(table, union_all([rows, *unmoved]))
 
+    def set_aside(self, table: Table, partitions: Collection[int], rows: DataFrame, flag: str) -> DataFrame:
+        """Rewrite some partitions in one pass that also picks out the rows with a ``flag``; return those.
+
+        ``rows`` are those of ``read_to_rewrite``, flagged but not shuffled. The flagged ones go to the
+        partition ``SET_ASIDE``, which the caller must ``replace``: its files go when the transaction ends.
+        """
+        if self.source(table):
+            stay_put = self._needs_no_gathering(table, None)
+        else:
+            stored = {partition for partition, _ in self.layout(table) if partition in partitions}
+            count = self.count(table, partitions)
+            stay_put = refills_files(self.read(table, partitions), partition_of(table), count, len(stored))
+        entry = self._entry(table)
+        entry["source"] = None
+        entry["folders"] = [folder for folder in entry["folders"] if folder[0] not in partitions]
+        rule = f"IF({flag}, {SET_ASIDE}, {table.partition_by or 0})"
+        flagged = replace(table, columns={**table.columns, flag: "boolean"}, partition_by=rule)
+        self._write(table, _laid_out(flagged, rows, rebalance=not stay_put).drop(flag), sort=not stay_put)
+        scratch_partition(self._made[-1], SET_ASIDE)
+        return self.read(table, [SET_ASIDE])
+
     def set_mark(self, name: str, value: Any) -> None:
         self._state["marks"][name] = json.loads(json.dumps(value))
 

@@ -6,10 +6,19 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
-from tallyhouse.plans.visits.requests import delete_visits, replay_visit_requests
-from tallyhouse.schemas import VISIT_FIELDS
+from tallyhouse.plans.visits.requests import RECEIPTS, apply_requests, delete_visits, replay_visit_requests
+from tallyhouse.schemas import REQUESTS, VISIT_FIELDS, VISITS
 from tallyhouse.sources.unshuffled import DEFAULT_FILE_ROWS, FILE_ROWS_SETTING
-from tests.support import assert_matches_definition, session_settings, shuffles_of, write_tables
+from tallyhouse.sources.warehouse import SET_ASIDE, scratch_warehouse
+from tests.support import (
+    assert_matches_definition,
+    bag,
+    frame,
+    rows_read_by,
+    session_settings,
+    shuffles_of,
+    write_tables,
+)
 
 TINY_BROADCASTS = {BROADCAST_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -68,3 +77,24 @@ def test_a_first_delete_copies_in_the_other_months_without_a_shuffle(spark, tmp_
         result, shuffles = shuffles_of(spark, lambda: delete_visits(spark, data_dir))
     assert_matches_definition(result, "delete_visits", data_dir)
     assert 0 < sum(rows for rows, _ in shuffles) < 0.05 * len(visits)
+
+
+@pytest.mark.parametrize(
+    "settings", [{}, {**TINY_BROADCASTS, FILE_ROWS_SETTING: "100"}], ids=["gathered", "filtered in place"]
+)
+def test_a_later_delete_reads_its_months_once_and_keeps_their_odd_rows(spark, tmp_path, settings):
+    visits = [(n, n, date(2024, 1 + n % 3, 1), 0.5, 2, 3) for n in range(6000)]
+    odd = [(7000, None, date(2024, 1, 1), 0.5, 2, 3), (None,) * 6, visits[99]]
+    data_dir = write_tables(tmp_path, visits=[*visits, *odd, visits[1]])
+    warehouse = scratch_warehouse(spark, data_dir, VISITS)
+
+    def delete(number, records):
+        with session_settings(spark, settings), warehouse.transaction() as tx:
+            apply_requests(tx, frame(spark, REQUESTS, [request(number, "delete", records)]))
+
+    delete(1, visits[:1])
+    _, read = rows_read_by(spark, lambda: delete(2, [*visits[:40], visits[2], *odd[:2]]))
+    assert read < 1.5 * len(visits)
+    assert bag(warehouse.read(VISITS)) == bag([*visits[40:], *odd])
+    assert bag(warehouse.read(RECEIPTS), "request_id", "rows_changed") == bag([(1, 1), (2, 40)])
+    assert not [folder for folder in warehouse.unused_folders() if folder.endswith(str(SET_ASIDE))]
