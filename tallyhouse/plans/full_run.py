Count the written tables from their footers in warehouse_full_run

Symptom: The closing report scanned all five written tables only to count their rows.
Evidence: Over 0.01 GB on 3 executors that report read 726,947 of the run's 4,571,608 rows.
Fix: The sizes are read back from the Parquet footers of the committed files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1443 -> 1230 s, shuffle 4.32 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.70 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6274 -> 4446 s, shuffle 28.13 -> 28.12 GB, spill 0.18 -> 0.18 GB, read 18.11 -> 10.27 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1892 -> 1371 s, shuffle 4.24 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.76 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -51,10 +51,11 @@ def run_warehouse(spark: SparkSession, input_dir: str, output_dir: str, run_id:
     run("profit_mart", refresh_profit_mart, retries=MART_RETRIES)
     run("lookups", partial(answer_lookups, requests=requests))
 
-    snapshot = warehouse.snapshot()
+    snapshot, one_row = warehouse.snapshot(), spark.range(1, numPartitions=1)
     return union_all(
-        snapshot.read(table).agg(
-            F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
+        one_row.select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(snapshot.count(table)).cast("bigint").alias("row_count"),
         )
         for table in WRITTEN_TABLES
     )

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.operators.sampling import sample_per_group
+from tallyhouse.plans.full_run import WRITTEN_TABLES, run_warehouse
 from tallyhouse.plans.settings.patches import PATCH_RESULTS, apply_patches
 from tallyhouse.schemas import LAST_PARTITION, REQUESTS, VISITS
 from tallyhouse.sources.tables import read_table
@@ -67,3 +68,16 @@ def test_a_batch_of_patches_is_read_once(spark, warehouse, tmp_path):
     results = [(1, "no_base"), (2, "no_base"), (2, "no_base"), (3, "invalid")]
     assert bag(warehouse.read(PATCH_RESULTS), "request_id", "status") == bag(results)
     assert read < 2 * len(lookups)
+
+
+def test_a_run_reports_the_sizes_of_its_tables_without_going_through_them(spark, warehouse, tmp_path):
+    visits = [*MANY_VISITS, MANY_VISITS[0], (None, None, None)]
+    data_dir = write_tables(tmp_path / "in", visits=visits)
+
+    def report():
+        return dict(run_warehouse(spark, data_dir, warehouse.root, "night").collect())
+
+    first = report()
+    again, read = rows_read_by(spark, report)
+    assert first == again == {table.name: 0 for table in WRITTEN_TABLES} | {VISITS.name: len(visits)}
+    assert read < 0.1 * len(visits)
